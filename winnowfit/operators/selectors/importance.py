@@ -1,0 +1,38 @@
+"""Feature scores that come from tree ensembles."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+import numpy as np
+
+from winnowfit.catalog import DEFAULT_SEED
+from winnowfit.operators.blocks import HOLDOUT
+from winnowfit.operators.regressors.boosting import boost
+from winnowfit.operators.rows import Rows
+from winnowfit.operators.trees.forests import Forest, forest_importances
+
+# Leaf-wise boosting. Each level of a tree is a pass over the rows, hence the bound on its depth.
+LEAF_WISE_BOOSTING = {
+    "n_estimators": 100,
+    "learning_rate": 0.1,
+    "max_leaf_nodes": 31,
+    "min_samples_leaf": 20,
+    "max_depth": 8,
+    "leaf_penalty": 0.0,
+}
+
+
+def forest_importance(
+    rows: Rows, columns: Iterable[int], trees: int, seed: int = DEFAULT_SEED
+) -> np.ndarray:
+    """The impurity importance of some features in a forest of fully grown trees on just those."""
+    return forest_importances(rows, [Forest(tuple(columns), trees, seed)])[0]
+
+
+def boosted_splits(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+    """Per feature: how often boosted trees split on it, and the squared error that removed."""
+    (ensemble,) = rows.fit_each(lambda own, params: boost(own, params, [HOLDOUT]), [LEAF_WISE_BOOSTING])
+    split_on = np.concatenate([stage.feature[stage.is_split] for stage in ensemble.stages])
+    gains = sum(stage.gain_by_feature(rows.width)[0] for stage in ensemble.stages)
+    return np.bincount(split_on, minlength=rows.width), gains * ensemble.coding.unit**2

@@ -1,0 +1,145 @@
+"""Exact squared-error splits over the rows of one cell, a whole tree level at a time."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from winnowfit.operators.trees.nodes import Limits, Trees
+
+# A sort key packs a node, the rank of a feature value and a position, in this many bits each.
+_BITS = 21
+_POSITION = 2**_BITS - 1
+# Features are searched in groups of about this many values, which stay in the processor's cache.
+_GROUP_CELLS = 2**14
+
+
+class _Level:
+    """The sampled rows of some nodes, lying node by node."""
+
+    def __init__(self, nodes: np.ndarray, sizes: np.ndarray, row: np.ndarray, weight: np.ndarray):
+        self.nodes, self.sizes, self.row, self.weight = nodes, sizes, row, weight
+        self.starts = np.cumsum(sizes) - sizes
+        self.owner = np.arange(len(sizes)).repeat(sizes)
+        self.position = np.arange(len(row))
+
+    def keep(self, kept: np.ndarray) -> _Level:
+        rows = np.flatnonzero(kept[self.owner])
+        return _Level(self.nodes[kept], self.sizes[kept], self.row[rows], self.weight[rows])
+
+    def per_node(self, reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return reduction.reduceat(values, self.starts)
+
+
+class ExactSplitter:
+    """Ranks a cell's feature values once and then grows any number of trees on them."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, limits: Limits, features_per_split: int):
+        self._x, self._y, self._limits, self._drawn = x, y, limits, features_per_split
+        order = np.argsort(x.T, axis=1)
+        ascending = np.take_along_axis(x.T, order, axis=1)
+        ranks = np.cumsum(np.diff(ascending, axis=1, prepend=ascending[:, :1]) > 0, axis=1)
+        self._ranks = np.empty(ranks.shape, dtype=np.int64)
+        np.put_along_axis(self._ranks, order, ranks << _BITS, axis=1)
+
+    def grow(self, weights: np.ndarray, rng: np.random.Generator) -> Trees:
+        """One tree per line of ``weights``, which says how often each row was drawn."""
+        tree, row = np.nonzero(weights)
+        sizes = np.bincount(tree)
+        level = _Level(np.arange(len(sizes)), sizes, row, weights[tree, row].astype(float))
+        trees = Trees.unsplit(self._mass_and_mean(level)[1], sizes)
+        smallest = max(self._limits.min_split, 2 * self._limits.min_leaf)
+        while trees.depth[-1] < self._limits.max_depth:
+            level = level.keep((level.sizes >= smallest) & (self._spread(level) > 0))
+            if not len(level.nodes):
+                break
+            feature, left_size = self._choose(level, trees.value[level.nodes], rng)
+            found = left_size > 0
+            if not found.any():
+                break
+            trees, level = self._split(trees, level.keep(found), feature[found], left_size[found])
+        return trees
+
+    def _mass_and_mean(self, level: _Level) -> tuple[np.ndarray, np.ndarray]:
+        y, mass = self._y[level.row], level.per_node(np.add, level.weight)
+        first = y[level.starts]
+        return mass, first + level.per_node(np.add, level.weight * (y - first[level.owner])) / mass
+
+    def _spread(self, level: _Level) -> np.ndarray:
+        y = self._y[level.row]
+        return level.per_node(np.maximum, y) - level.per_node(np.minimum, y)
+
+    def _choose(
+        self, level: _Level, mean: np.ndarray, rng: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's feature and the size of its left child, which is 0 if it cannot be split."""
+        width = self._x.shape[1]
+        every_feature = rng.permutation(width)[:, None]
+        if self._drawn >= width:
+            return self._search(level, mean, every_feature)
+        drawn = rng.random((len(mean), width), dtype=np.float32).argpartition(self._drawn, axis=1)
+        feature, left_size = self._search(level, mean, drawn[:, : self._drawn].T)
+        stuck = left_size == 0
+        if stuck.any():
+            retried = self._search(level.keep(stuck), mean[stuck], every_feature)
+            feature[stuck], left_size[stuck] = retried
+        return feature, left_size
+
+    def _search(
+        self, level: _Level, mean: np.ndarray, candidates: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Try every cut of the candidate features: one column of them, or one column per node."""
+        owner, count = level.owner, len(level.row)
+        left_size = level.position - level.starts[owner] + 1
+        allowed = np.minimum(left_size, level.sizes[owner] - left_size) >= self._limits.min_leaf
+        mass = level.per_node(np.add, level.weight)
+        mass_before = (np.cumsum(mass) - mass)[owner].astype(np.float32)
+        mass_through = (np.cumsum(mass)[owner] + ~allowed).astype(np.float32)
+        # Residuals add up to zero in each node, so one running sum serves all nodes. Weights ride
+        # along as the imaginary part.
+        residual = (self._y[level.row] - mean[owner]) / self._spread(level)[owner]
+        summands = level.weight * (residual + 1j)
+        node_and_position = (owner << 2 * _BITS) | level.position
+
+        scores = np.zeros((len(candidates), count), dtype=np.float32)
+        step = max(_GROUP_CELLS // count, 1)
+        for first in range(0, len(candidates), step):
+            group = candidates[first : first + step] * len(self._y)
+            keys = self._ranks.take((group if group.shape[1] == 1 else group[:, owner]) + level.row)
+            keys |= node_and_position
+            keys.sort(axis=1)
+            running = summands.take(keys & _POSITION).cumsum(axis=1)
+            score, left_mass = running.real.astype(np.float32), running.imag.astype(np.float32)
+            score *= score
+            # A cut without gain still beats no cut: it may open the way to later ones.
+            score += 1e-20
+            score /= (left_mass - mass_before) * (mass_through - left_mass)
+            keys >>= _BITS
+            np.multiply(score[:, :-1], keys[:, 1:] > keys[:, :-1], scores[first : first + step, :-1])
+
+        by_position = scores.max(axis=0) * allowed
+        best = level.per_node(np.maximum, by_position)
+        cut = level.per_node(np.minimum, np.where(by_position == best[owner], level.position, count))
+        winner = scores.take(cut, axis=1).argmax(axis=0)
+        feature = candidates[winner, np.arange(len(cut)) % candidates.shape[1]]
+        return feature, np.where(best > 0, left_size[cut], 0)
+
+    def _split(
+        self, trees: Trees, level: _Level, feature: np.ndarray, left_size: np.ndarray
+    ) -> tuple[Trees, _Level]:
+        ranks = self._ranks[feature[level.owner], level.row]
+        order = np.sort((level.owner << 2 * _BITS) | ranks | level.position) & _POSITION
+        sizes = np.column_stack([left_size, level.sizes - left_size]).ravel()
+        nodes = len(trees) + np.arange(len(sizes))
+        children = _Level(nodes, sizes, level.row[order], level.weight[order])
+
+        cut = level.starts + left_size
+        below, above = self._x[children.row[cut - 1], feature], self._x[children.row[cut], feature]
+        mass, mean = self._mass_and_mean(children)
+        gain = (mean[::2] - mean[1::2]) ** 2 / (1 / mass[::2] + 1 / mass[1::2])
+        return trees.split(level.nodes, feature, midpoint(below, above), gain, mean, sizes), children
+
+
+def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """A threshold that separates two values, even if they are neighbouring doubles."""
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)

@@ -1,0 +1,105 @@
+"""The queue's unit of work, one method of one request, and how it runs on a small upload."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from winnowfit.errors import describe, require_training_rows
+from winnowfit.operators.blocks import HOLDOUT, Block, matrix_of, uniform
+from winnowfit.operators.regressors import choose_trials, regressor
+from winnowfit.operators.regressors.base import every_fold
+from winnowfit.operators.rows import TaskRows
+from winnowfit.operators.selectors import SELECTORS, SelectionSettings
+from winnowfit.plans.training import TrainingSettings
+
+# Stands in for the algorithm of a task that only selects. No list entry is empty.
+SELECTION_ONLY = ""
+
+
+@dataclass(frozen=True)
+class WorkUnit:
+    """``tasks`` are the pending (size, algorithm) pairs. ``label`` is None if nothing is trained."""
+
+    run_id: int
+    dataset_id: int
+    method: str
+    tasks: Sequence[tuple[int, str]]
+    names: Mapping[str, Sequence[str]]
+    features: Sequence[str]
+    target: str
+    label: str | None
+    selection: SelectionSettings
+    training: TrainingSettings
+
+    @classmethod
+    def of(cls, row: Mapping[str, Any]) -> WorkUnit:
+        """From a validated request that is joined to one of its methods and that method's tasks."""
+        tasks = sorted((task["k"], task["algo"]) for task in row["tasks"])
+        sizes, algorithms = (sorted(set(column)) for column in zip(*tasks))
+        label = None if algorithms == [SELECTION_ONLY] else row["training_label"]
+        return cls(
+            row["run_id"],
+            row["dataset_id"],
+            row["method"],
+            tasks,
+            names={"train": row["train_names"], "test": row["test_names"]},
+            features=[name for name in row["features"] if name != label],
+            target=row["target_col"] or row["train_names"][-1],
+            label=label,
+            selection=SelectionSettings([row["method"]], sizes, scale=not row["skip_scaling"]),
+            training=TrainingSettings(algorithms, row["kfold"], row["param_opt"] == "Y", row["scale"] == "Y"),
+        )
+
+    def block(self, lines: pa.RecordBatch, role: str, target: str) -> Block:
+        own = lines.filter(pc.field("role") == role).sort_by("row_no")
+        values, places = matrix_of(own["values"]), list(map(self.names[role].index, self.features))
+        y = values[:, self.names[role].index(target)]
+        return Block(own["row_no"].to_numpy(), np.full(len(y), HOLDOUT), y, values.take(places, axis=1))
+
+
+def run_in_task(unit: WorkUnit, lines: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+    """One record per task: its features, parameters and predictions, or the reason it failed."""
+
+    @cache
+    def sets() -> Mapping[int, Sequence[int]]:
+        rows = TaskRows(unit.block(lines, "train", unit.target), folds=1)
+        require_training_rows(rows.count)
+        unit.selection.check_sizes(rows.width)
+        return SELECTORS[unit.method](rows, unit.selection)
+
+    for k, algo in unit.tasks:
+        record = {"run_id": unit.run_id, "method": unit.method, "k": k, "algo": algo}
+        try:
+            record["features"] = [unit.features[column] for column in sets()[k]]
+            if algo != SELECTION_ONLY:
+                record |= _train(replace(unit, features=record["features"]), algo, lines)
+        except Exception as error:
+            record["reason"] = describe(error)
+        yield record
+
+
+def _train(unit: WorkUnit, algo: str, lines: pa.RecordBatch) -> dict[str, Any]:
+    settings, model = unit.training, (regressor(algo), range(len(unit.features)))
+    train, test = unit.block(lines, "train", unit.label), unit.block(lines, "test", unit.label)
+    require_training_rows(len(train), settings.folds)
+    # Hashing so few rows would leave the folds uneven, so they are shuffled and dealt in turn.
+    turn = uniform(train.row_id, settings.seed).argsort().argsort()
+    rows = TaskRows(replace(train, fold=turn % settings.folds), settings.folds)
+    if settings.scale:
+        rows, test = rows.standardized(), rows.standardizer()(test)
+    learner, scored = settings.learner_of(algo), rows.block + test
+    ((trial, _),) = choose_trials(rows, learner, [model], settings.tune)
+    (predicted,) = learner.fit(rows, [trial], every_fold(rows))(scored)
+    columns = np.where(scored.fold == HOLDOUT, "test", "cv"), scored.row_id, scored.y, predicted
+    return {
+        "parameters": json.dumps(trial.params),
+        "predictions": list(zip(*(column.tolist() for column in columns))),
+    }
