@@ -15,8 +15,8 @@ class TooLarge(InvalidInput):
     """Something that has to fit one process exceeds its size bound."""
 
 
-def require_training_rows(count: int, minimum: int = MIN_TRAINING_ROWS) -> None:
-    if count < minimum:
+def require_training_rows(count: int, folds: int = 1) -> None:
+    if count < (minimum := max(MIN_TRAINING_ROWS, folds)):
         raise NothingToFit(f"{count} usable training rows, but at least {minimum} are needed")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar
+from typing import ClassVar, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 
 from winnowfit.operators.moments import Moments, Summary
 
-BLOCK_CELLS = 2**20
+T = TypeVar("T")
+
+BLOCK_CELLS = 2**22
 
 # The fold of held-out rows. The model "for fold f" is fitted on all training rows outside f and
 # predicts the rows inside, so the model for this fold is the refit on every training row.
@@ -34,6 +36,11 @@ def uniform(row_id: np.ndarray, seed: int) -> np.ndarray:
     return ((bits ^ (bits >> 31)) >> 11) / 2.0**53
 
 
+def generator(*keys: int) -> np.random.Generator:
+    """Random numbers that depend on the keys only, so retries agree."""
+    return np.random.default_rng([int(key) % 2**64 for key in keys])
+
+
 def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
@@ -47,21 +54,25 @@ def lists_of(matrix: np.ndarray) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class Block:
+    """``x`` has a column per feature. ``state`` has one per model, while an iterative fit runs."""
+
     SCHEMA: ClassVar[str] = "row_id bigint, fold int, y double, x array<double>"
 
     row_id: np.ndarray
     fold: np.ndarray
     y: np.ndarray
     x: np.ndarray
+    state: np.ndarray | None = None
 
     @classmethod
     def from_arrow(cls, rows: pa.RecordBatch | pa.Table) -> Block:
         scalars = (rows[name].to_numpy(zero_copy_only=False) for name in ("row_id", "fold", "y"))
-        return cls(*scalars, matrix_of(rows["x"]))
+        return cls(*scalars, *(matrix_of(rows[name]) for name in ("x", "state") if name in rows.schema.names))
 
     def to_arrow(self, **more: np.ndarray | pa.Array) -> pa.RecordBatch:
-        columns = {"row_id": self.row_id, "fold": self.fold.astype(np.int32), "y": self.y}
-        return pa.record_batch(columns | {"x": lists_of(self.x)} | more)
+        scalars = {"row_id": self.row_id, "fold": self.fold.astype(np.int32), "y": self.y}
+        matrices = dict(zip(("x", "state"), map(lists_of, self._arrays()[len(scalars) :])))
+        return pa.record_batch(scalars | matrices | more)
 
     def __len__(self) -> int:
         return len(self.y)
@@ -69,8 +80,8 @@ class Block:
     def __add__(self, other: Block) -> Block:
         return Block(*map(np.concatenate, zip(self._arrays(), other._arrays())))
 
-    def _arrays(self) -> tuple[np.ndarray, ...]:
-        return self.row_id, self.fold, self.y, self.x
+    def _arrays(self) -> list[np.ndarray]:
+        return [array for array in vars(self).values() if array is not None]
 
     def take(self, rows: np.ndarray | slice) -> Block:
         return Block(*(array[rows] for array in self._arrays()))
@@ -101,19 +112,21 @@ class Block:
     def summary(self) -> Summary:
         return Summary.of(np.column_stack([self.x, self.y]))
 
-    def fold_moments(self) -> dict[int, Moments]:
-        values = np.column_stack([self.x, self.y])
-        return {int(fold): Moments.of(values[self.fold == fold]) for fold in np.unique(self.fold)}
+    def moments(self) -> Moments:
+        return Moments.of(np.column_stack([self.x, self.y]))
+
+    def per_fold(self, measure: Callable[[Block], T]) -> Iterator[tuple[int, T]]:
+        return ((int(fold), measure(self.take(self.fold == fold))) for fold in np.unique(self.fold))
 
 
 def blocks_of(
     rows: pa.RecordBatch | pa.Table, views: Sequence[Callable[[Block], Block]] = ()
 ) -> Iterator[Block]:
-    """Cut Arrow rows into equal blocks of a few ``BLOCK_CELLS`` at most and apply the views."""
+    """Cut Arrow rows into equal blocks of ``BLOCK_CELLS`` at most and apply the views."""
     if not rows.num_rows:
         return
     whole = Block.from_arrow(rows)
-    pieces = min(whole.x.size // (4 * BLOCK_CELLS) + 1, len(whole))
+    pieces = min(whole.x.size // BLOCK_CELLS + 1, len(whole))
     bounds = np.linspace(0, len(whole), pieces + 1).astype(int)
     for start, stop in zip(bounds, bounds[1:]):
         block = whole.take(slice(start, stop))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from winnowfit.catalog import DEFAULT_FOLDS, DEFAULT_SEED
 from winnowfit.errors import InvalidInput
+from winnowfit.session import cached
 
 # Each search pass counts rows in at most 2 ** _SEARCH_BITS + 1 buckets per fold.
 _SEARCH_BITS = 11
@@ -39,9 +40,13 @@ def fold_starts(frame: DataFrame, key: Column, folds: int) -> list[int]:
     """The values of a unique integer key at which equally large folds begin, in key order.
 
     Nothing is sorted. Each pass counts rows per key range and narrows in on the ranges that hold
-    the wanted places, so even 64-bit keys take six passes over one column at most.
+    the wanted places, so even 64-bit keys take six passes at most, over one cached column.
     """
-    keys = frame.select(key.cast("long").alias("key"))
+    with cached(frame.select(key.cast("long").alias("key"))) as keys:
+        return _values_at_offsets(keys, folds)
+
+
+def _values_at_offsets(keys: DataFrame, folds: int) -> list[int]:
     rows, lowest, highest = keys.agg(F.count("*"), F.min("key"), F.max("key")).first()
     searches = [(place, lowest, highest) for place in fold_offsets(rows, folds)]
     while ranges := {(low, high) for place, low, high in searches if place and low < high}:

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
+from typing import TypeVar
 
 import numpy as np
 
@@ -17,6 +18,10 @@ from winnowfit.errors import NothingToFit
 from winnowfit.functions.numeric import PERFECT_FIT_GAP
 
 
+def submatrix(matrix: np.ndarray, places: Sequence[int]) -> np.ndarray:
+    return matrix.take(places, axis=0).take(places, axis=1)
+
+
 @dataclass(frozen=True)
 class Summary:
     """Per column: mean, range, and centred sums of squares and of products with the target."""
@@ -121,7 +126,7 @@ class Moments:
     def select(self, features: Sequence[int]) -> Moments:
         """The moments of some features and the target."""
         columns = [*features, -1]
-        return Moments(self.summary.take(columns), self.scatter[columns][:, columns])
+        return Moments(self.summary.take(columns), submatrix(self.scatter, columns))
 
     def squared_error(self, model: np.ndarray) -> float:
         """The summed squared error on these rows of weights followed by an intercept."""
@@ -137,13 +142,16 @@ class Moments:
         return np.where(1 - matrix**2 < PERFECT_FIT_GAP, np.sign(matrix), matrix)
 
 
-def pooled(parts: Iterable[Moments]) -> Moments:
+Mergeable = TypeVar("Mergeable", Summary, Moments)
+
+
+def pooled(parts: Iterable[Mergeable]) -> Mergeable:
     parts = list(parts)
     if not parts:
         raise NothingToFit("no rows are left to fit a model on")
     return reduce(add, parts)
 
 
-def without_fold(by_fold: Mapping[int, Moments], held_out: int) -> Moments:
-    """The moments of the rows that the model for fold ``held_out`` is fitted on."""
+def without_fold(by_fold: Mapping[int, Mergeable], held_out: int) -> Mergeable:
+    """The statistics of the rows that the model for fold ``held_out`` is fitted on."""
     return pooled(by_fold[fold] for fold in sorted(by_fold) if fold != held_out)

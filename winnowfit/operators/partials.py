@@ -1,8 +1,8 @@
-"""Aggregating array-valued partial results, such as cross-products and histograms.
+"""Aggregates whose values are matrices, such as cross-products and histograms.
 
-Tasks reduce their partition to one partial result. Partials are then merged in a tree of
-shuffles until what is left is small enough to collect, so no process ever holds one per
-partition. The merge order is fixed, which makes floating-point totals repeatable.
+Spark SQL has no such aggregate, and a pandas aggregate is not combined before the shuffle. Here
+each task reduces its partition to one partial result per key. Shuffles merge those until what is
+left is small enough to collect. The merge order is fixed, so floating-point totals are repeatable.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -25,93 +26,105 @@ from winnowfit.session import ship_package
 T = TypeVar("T")
 R = TypeVar("R")
 
-PAYLOADS = StructType().add("slot", LongType()).add("payload", BinaryType())
-
-# Bounds in bytes: on one value that is collected or sent to tasks, on the partials that one task
-# merges, and on the partials that are collected without a further merge.
+# Bounds in bytes: on what one task holds or is sent, and on the partial results that are collected.
 MAX_SHARED_BYTES = 2**29
-_MERGED_BYTES = 2**27
-_COLLECTED_BYTES = 2**26
-_MAX_FAN_IN = 256
+COLLECTED_BYTES = 2**26
+# How many partial results of a key one task merges, depending on their size.
+MIN_FAN_IN, MAX_FAN_IN = 32, 512
+
+_MERGE_TASK_BYTES = 2**23
+_PARTIALS = StructType().add("key", LongType()).add("source", LongType()).add("payload", BinaryType())
 
 
 def require_shareable(size: int, what: str) -> None:
     if size > MAX_SHARED_BYTES:
         raise TooLarge(
             f"{what} would take {size >> 20} MiB, over the limit of {MAX_SHARED_BYTES >> 20} MiB; "
-            "use fewer models at a time, or screen the features with kbest_f first"
+            "use fewer folds or models at a time, or screen the features with kbest_f first"
         )
 
 
 def add(left: Any, right: Any) -> Any:
-    """Add numbers or arrays, tuples place by place, and dictionaries key by key."""
-    if isinstance(left, tuple):
-        return tuple(map(add, left, right))
-    if isinstance(left, dict):
-        return left | {key: add(left[key], right[key]) if key in left else right[key] for key in right}
-    return left + right
+    """Merge two partial results; tuples are added place by place."""
+    return tuple(map(add, left, right)) if isinstance(left, tuple) else left + right
 
 
-def pack(slot: int, value: Any) -> pa.RecordBatch:
-    """One row of the ``PAYLOADS`` schema."""
-    payload = pa.array([cloudpickle.dumps(value)], pa.binary())
-    return pa.record_batch({"slot": pa.array([slot], pa.int64()), "payload": payload})
+def unchanged(total: T) -> T:
+    return total
 
 
-def unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[Any]:
-    """The values of ``PAYLOADS`` rows, in slot order."""
-    for place in rows["slot"].to_numpy().argsort(kind="stable"):
-        yield pickle.loads(rows["payload"][place].as_buffer())
+def summed_by_key(partials: Iterable[tuple[int, T]]) -> dict[int, T]:
+    totals: dict[int, T] = {}
+    for key, value in partials:
+        totals[key] = add(totals[key], value) if key in totals else value
+    return dict(sorted(totals.items()))
 
 
-def aggregate_partials(
+def aggregate_by_key(
     frame: DataFrame,
     partitions: int,
-    partials_of: Callable[[pa.RecordBatch], Iterable[T]],
-    merge: Callable[[T, T], T],
+    partials_of: Callable[[pa.RecordBatch], Iterable[tuple[int, T]]],
     size: int,
-) -> T | None:
-    """Merge the partial results of all batches of ``frame``; None if it has no rows.
+    finish: Callable[[T], R] = unchanged,
+) -> dict[int, R]:
+    """Add up the keyed partial results of all batches of ``frame``, and ``finish`` each total.
 
-    ``size`` bounds the bytes of one result, whatever the number of rows behind it.
+    ``size`` bounds the bytes of one result for every key, whatever the number of rows behind it.
+    A total is finished where it is complete, so large ones need never leave the executors.
     """
     require_shareable(size, "an aggregate")
     ship_package(frame.sparkSession)
 
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partials = (partial for batch in batches for partial in partials_of(batch))
-        first = next(partials, None)
-        if first is not None:
-            yield pack(TaskContext.get().partitionId(), reduce(merge, partials, first))
-
-    def reduce_group(group: pa.Table) -> pa.Table:
-        merged = reduce(merge, unpack(group))
-        return pa.Table.from_batches([pack(group["parent"][0].as_py(), merged)])
-
-    results = frame.mapInArrow(reduce_partition, PAYLOADS)
-    fan_in = min(max(_MERGED_BYTES // max(size, 1), 2), _MAX_FAN_IN)
-    while partitions > 1 and (partitions > _MAX_FAN_IN or partitions * size > _COLLECTED_BYTES):
+    def combine(then: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = summed_by_key(pair for batch in batches for pair in partials_of(batch))
+        for key, total in totals.items():
+            yield _row(key, TaskContext.get().partitionId(), then(total))
+
+    def merge(then: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (key, parent), run in groupby(_entries(batches, "key", "parent"), lambda entry: entry[:-1]):
+            yield _row(key, parent, then(reduce(add, (value for *_, value in run))))
+
+    if partitions == 1:
+        results = frame.coalesce(1).mapInArrow(partial(combine, finish), _PARTIALS)
+    else:
+        results = frame.mapInArrow(partial(combine, unchanged), _PARTIALS)
+    fan_in = min(max(MAX_SHARED_BYTES // max(size, 1), MIN_FAN_IN), MAX_FAN_IN)
+    while partitions > 1 and (partitions > MAX_FAN_IN or partitions * size > COLLECTED_BYTES):
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        tasks = min(math.ceil(partitions * size / _MERGE_TASK_BYTES), cores)
         partitions = math.ceil(partitions / fan_in)
         results = (
-            results.withColumn("parent", F.expr(f"int(slot div {fan_in})"))
-            .repartitionById(partitions, "parent")
-            .groupBy("parent")
-            .applyInArrow(reduce_group, PAYLOADS)
+            results.withColumn("parent", F.col("source") % partitions)
+            .repartition(max(tasks, partitions), "key", "parent")
+            .sortWithinPartitions("key", "parent", "source")
+            .mapInArrow(partial(merge, finish if partitions == 1 else unchanged), _PARTIALS)
         )
-    collected = results.toArrow()
-    return reduce(merge, unpack(collected)) if collected.num_rows else None
+    collected = sorted(_entries(results.toArrow().to_batches(), "key", "source"), key=lambda entry: entry[:-1])
+    totals = summed_by_key((key, value) for key, _, value in collected)
+    return totals if partitions == 1 else {key: finish(total) for key, total in totals.items()}
 
 
 def run_as_tasks(spark: SparkSession, solve: Callable[[T], R], problems: Sequence[T]) -> list[R]:
     """Spread independent problems, each of a size that does not grow with the rows, over tasks."""
     ship_package(spark)
+    tasks = max(min(len(problems), spark.sparkContext.defaultParallelism), 1)
 
-    def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for task in batch["id"].to_pylist():
-                for slot in range(task, len(problems), tasks):
-                    yield pack(slot, solve(problems[slot]))
+    def solve_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (number for batch in batches for number in batch["id"].to_pylist()):
+            for place in range(task, len(problems), tasks):
+                yield _row(place, task, solve(problems[place]))
 
-    tasks = max(min(len(problems), spark.sparkContext.defaultParallelism), 1)
-    solved = spark.range(tasks, numPartitions=tasks).mapInArrow(solve_batches, PAYLOADS)
-    return list(unpack(solved.toArrow()))
+    solved = spark.range(tasks, numPartitions=tasks).mapInArrow(solve_share, _PARTIALS)
+    return list(summed_by_key(_entries(solved.toArrow().to_batches(), "key")).values())
+
+
+def _row(key: int, source: int, value: Any) -> pa.RecordBatch:
+    payload = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch({"key": [int(key)], "source": [source], "payload": [payload]})
+
+
+def _entries(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """Per row: the named columns, followed by the partial result."""
+    for batch in batches:
+        values = (pickle.loads(payload.as_buffer()) for payload in batch["payload"])
+        yield from zip(*(batch[name].to_pylist() for name in columns), values)

@@ -24,7 +24,7 @@ from winnowfit.functions.numeric import (
 from winnowfit.functions.ranking import TIE_TOLERANCE, with_rank
 from winnowfit.functions.text import name_at
 from winnowfit.operators.skew import with_value_ranks
-from winnowfit.sources.frames import small_frame
+from winnowfit.sources.frames import small_frame, spread
 
 # Spark sorts a task's input once a sketching aggregate meets 128 groups, so stay below that.
 _SKETCH_GROUPS = 120
@@ -48,7 +48,7 @@ def per_feature(statistics: DataFrame, features: Sequence[str], counts: Sequence
 def missing_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the cells that no model accepts, the first row with one, and if it is constant."""
     value, finite = F.col("value"), finite_or_null("value")
-    report = cells(frame, double_array(columns), "row_id").groupBy("ordinal").agg(
+    report = cells(spread(frame), double_array(columns), "row_id").groupBy("ordinal").agg(
         F.count("*").alias("n_rows"),
         F.count_if(value.isNull()).alias("n_null"),
         F.count_if(value.isNaN()).alias("n_nan"),
@@ -80,7 +80,8 @@ def sketch_profile(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     values = {f"lane_{lane}": finite_or_null(F.get("x", F.col("first") + lane)) for lane in range(lanes)}
     quartiles = {name: F.get("quartiles", place) for place, name in enumerate(("p25", "p50", "p75"))}
     profiles = (
-        frame.select(double_array(features).alias("x"))
+        spread(frame)
+        .select(double_array(features).alias("x"))
         .select("x", first.alias("first"))
         .withColumns(values)
         .groupBy("first")

@@ -107,8 +107,8 @@ def search_grids(
     blocks = rows.in_contiguous_folds(rows.folds)
     errors = learner.squared_errors(blocks, [trial for grid in grids for trial in grid])
     spread = np.full(rows.folds, np.nan)
-    for fold, moments in (blocks if learner is LINEAR else blocks.select([])).fold_moments().items():
-        spread[fold] = moments.summary.squares[-1] or np.nan
+    for fold, summary in blocks.fold_summaries().items():
+        spread[fold] = summary.squares[-1] or np.nan
     # Rounding lets trials with equal predictions tie, in whatever order their errors were summed.
     scores = np.round((1 - errors / spread).mean(axis=1), 12)
     ends = np.cumsum([len(grid) for grid in grids])

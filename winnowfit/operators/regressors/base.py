@@ -11,8 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from winnowfit.catalog import Params
+from winnowfit.errors import InvalidInput
 from winnowfit.operators.blocks import HOLDOUT, Block
 from winnowfit.operators.partials import require_shareable
 from winnowfit.operators.rows import Rows, SparkRows
@@ -90,21 +92,47 @@ def _checked(predictor: Predictor) -> Predictor:
     return predictor
 
 
+class TableLearner(Learner):
+    """A learner whose models stay inside Spark, so that all it hands out is a table of predictions."""
+
+    @abstractmethod
+    def predict_folds(self, rows: SparkRows, trials: Sequence[Trial], folds: Sequence[int]) -> DataFrame:
+        """``PREDICTIONS`` for the rows of each of ``folds``, from the training rows outside it."""
+
+    def fit(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> Predictor:
+        raise InvalidInput(f"the models of {trials[0].algo} cannot be gathered; ask for their predictions")
+
+    def squared_errors(self, rows: Rows, trials: Sequence[Trial]) -> np.ndarray:
+        if not isinstance(rows, SparkRows):
+            return super().squared_errors(rows, trials)
+        by_fold = self.predict_folds(rows, trials, range(rows.folds)).groupBy("trial", "fold")
+        errors = np.zeros((len(trials), rows.folds))
+        for trial, fold, error in by_fold.agg(F.sum((F.col("y_pred") - F.col("y_true")) ** 2)).collect():
+            errors[trial, fold] = error
+        return errors
+
+    def predictions(self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial]) -> DataFrame:
+        return self.predict_folds(scored, trials, every_fold(train))
+
+
 class IterativeLearner(Learner):
     """A learner that needs many passes. Trials that agree in ``separate_by`` share them."""
 
-    separate_by: tuple[str, ...]
+    separate_by: tuple[str, ...] = ()
+
+    def fit_key(self, params: Params) -> Hashable:
+        return tuple(map(params.get, self.separate_by))
 
     @abstractmethod
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
         """Fit parameter sets that can share their passes, on all features of ``rows``."""
 
     def fit(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> Predictor:
-        groups = places_by(trials, lambda t: (t.columns, *map(t.params.get, self.separate_by)))
+        groups = places_by(trials, lambda trial: (trial.columns, self.fit_key(trial.params)))
 
-        def fit_group(all_rows: Rows, places: list[int]) -> Predictor:
+        def fit_group(places: list[int]) -> Predictor:
             variants = [trials[place].params for place in places]
-            return self.fit_variants(all_rows.select(trials[places[0]].columns), variants, folds)
+            return self.fit_variants(rows.select(trials[places[0]].columns), variants, folds)
 
         predictors = rows.fit_each(fit_group, groups)
 

@@ -1,140 +1,217 @@
-"""Gradient boosting and AdaBoost.R2 over histogram trees.
+"""Gradient boosting and AdaBoost.R2 over histogram trees, at one pass over the rows per stage.
 
-The ensembles of all folds grow in the same passes, and a shorter ensemble is the beginning of a
-longer one, so ``n_estimators`` is tuned without further fits.
+Growing the trees strictly in turn takes a pass per level. Here consecutive stages overlap instead:
+each starts one pass after the one before, and a pass adds a level to all unfinished ones. Every
+split is still chosen on all rows. The parameter ``overlap=False`` gives the textbook order.
+
+The ensembles of all folds and learning rates grow in the same passes, and a shorter ensemble is
+the beginning of a longer one, so a whole grid costs no more passes than its longest point.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Any
 
 import numpy as np
 
 from winnowfit.catalog import Params
 from winnowfit.operators.blocks import Block
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
-from winnowfit.operators.regressors.forest import tree_limits
 from winnowfit.operators.rows import Rows
-from winnowfit.operators.trees.histograms import CodedRows, Coding, HistogramGrower
+from winnowfit.operators.trees.binning import Coding
+from winnowfit.operators.trees.histograms import HistogramGrower, Summands, bounded_limits, coded_state
 from winnowfit.operators.trees.nodes import Trees
 
-_SAVE_EVERY = 5
 # AdaBoost's row weights are whole numbers with about this mean.
 _MEAN_WEIGHT = 2**10
 
 
 @dataclass(frozen=True)
 class Ensembles:
-    """Stage by stage one tree per fold, in the units of ``coding``. Stage 0 is the mean target."""
+    """Stage by stage one tree per learning rate and fold, in the units of ``coding``."""
 
     coding: Coding
-    stages: list[Trees]
-
-
-def _subtract(stage: Trees, rows: CodedRows) -> None:
-    rows.target = rows.target - stage.predict(rows.codes)
-
-
-def _weights_and_sums(rows: CodedRows) -> np.ndarray:
-    return np.stack([rows.weight.sum(axis=1), (rows.weight * rows.target).sum(axis=1)])
-
-
-def boost(rows: Rows, params: Params, folds: Sequence[int]) -> Ensembles:
-    """Start at the mean and add ``n_estimators`` shrunken trees, each fitted to the residuals."""
-    coding = Coding.fit(rows)
-    with rows.with_state(partial(CodedRows.start, coding, folds), _SAVE_EVERY) as state:
-        grower = HistogramGrower(state, coding, len(folds), tree_limits(params), params["leaf_penalty"])
-        weights, sums = state.total(_weights_and_sums, 16 * len(folds))
-        stages = [Trees.unsplit(np.rint(sums / weights), weights)]
+    rates: Sequence[float]
+    folds: Sequence[int]
+    stages: list[Trees] = field(default_factory=list)
+
+    @property
+    def fold_of_tree(self) -> np.ndarray:
+        return np.tile(self.folds, len(self.rates))
+
+    @property
+    def rate_of_tree(self) -> np.ndarray:
+        return np.repeat(self.rates, len(self.folds))
+
+    def trees_for(self, block: Block) -> np.ndarray:
+        """Per learning rate and row: the tree of each stage that was fitted without the row's fold."""
+        return np.arange(len(self.rates))[:, None] * len(self.folds) + block.predicted_by(self.folds)
+
+    def values(self, block: Block) -> np.ndarray:
+        """Per learning rate, stage and row: what that tree predicts."""
+        codes, trees = self.coding.codes(block.x), self.trees_for(block)
+        return np.stack([stage.predict(codes, trees) for stage in self.stages], axis=1)
+
+
+class _Stages:
+    """Hands out the stages of some ensembles one by one, while the next ones already grow."""
+
+    def __init__(self, ensembles: Ensembles, params: Params, summands: Summands):
+        self.limits, self.overlap = bounded_limits(params), params.get("overlap", True)
+        self._grower = HistogramGrower(ensembles.coding, self.limits, summands, params.get("leaf_penalty", 0.0))
+        self._roots = Trees.unsplit(*np.zeros((2, len(ensembles.fold_of_tree))))
+        self._unstarted = params["n_estimators"]
+        self._growing, self._levels = self._roots.between(0, 0), []
+
+    def take(self, rows: Rows, along: Callable[[Block], Any] = len) -> tuple[Trees, Any]:
+        """The next stage, and the sum of ``along`` from the pass that completed it."""
+        while not self._levels or self._levels[0] < self.limits.max_depth:
+            if self._unstarted and (self.overlap or not self._levels):
+                self._growing += self._roots
+                self._levels.append(0)
+                self._unstarted -= 1
+            self._growing, summed = self._grower.deepened(rows, self._growing, along)
+            self._levels = [levels + 1 for levels in self._levels]
+        stage = self._growing.between(0, len(self._roots))
+        self._growing, self._levels = self._growing.between(len(self._roots)), self._levels[1:]
+        return stage, summed
+
+
+def _longest(variants: Sequence[Params]) -> tuple[Params, list[float]]:
+    """The parameters of the longest ensemble, and all learning rates."""
+    rates = sorted({params["learning_rate"] for params in variants})
+    return max(variants, key=lambda params: params["n_estimators"]), rates
+
+
+def _residuals_after(stage: Trees, block: Block) -> np.ndarray:
+    return (block.state.T - stage.predict(block.x)).T
+
+
+def boost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[int]) -> Ensembles:
+    """Stage 0 is the mean; each further one adds the shrunken mean residuals of its leaves."""
+    ensembles = Ensembles(Coding.fit(rows), rates, folds)
+    fold, rate = ensembles.fold_of_tree, ensembles.rate_of_tree
+
+    def targets(block: Block) -> np.ndarray:
+        return block.y[:, None].repeat(len(fold), axis=1)
+
+    def counts_and_sums(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        fitting = block.fitted_by(fold)
+        return fitting.sum(axis=1), fitting @ block.y
+
+    def summands(block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each unfinished stage is fitted to what the earlier ones leave, as far as they have grown."""
+        steps = np.rint(rate[:, None] * predicted.reshape(-1, len(fold), len(block)))
+        return block.fitted_by(fold), block.state.T - (steps.cumsum(axis=0) - steps)
+
+    stages = _Stages(ensembles, params, summands)
+    with coded_state(rows.viewed(ensembles.coding.coded), stages.limits, targets) as residuals:
+        counts, sums = residuals.rows.total(counts_and_sums, 16 * len(fold))
+        ensembles.stages.append(Trees.unsplit(np.rint(sums / np.maximum(counts, 1)), counts))
         for _ in range(params["n_estimators"]):
-            state.update(partial(_subtract, stages[-1]))
-            trees = grower.grow()
-            stages.append(replace(trees, value=np.rint(params["learning_rate"] * trees.value)))
+            residuals.update(partial(_residuals_after, ensembles.stages[-1]))
+            trees, _ = stages.take(residuals.rows)
+            ensembles.stages.append(replace(trees, value=np.rint(rate[trees.tree] * trees.value)))
             if not trees.is_split.any():
                 break
-    return Ensembles(coding, stages)
+    return ensembles
 
 
 class GradientBoostingLearner(IterativeLearner):
-    separate_by = ("learning_rate", "max_depth", "leaf_penalty", "max_leaf_nodes", "min_samples_leaf")
+    separate_by = ("max_depth", "leaf_penalty", "max_leaf_nodes", "min_samples_leaf", "overlap")
 
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
-        lengths = [params["n_estimators"] for params in variants]
-        ensembles = boost(rows, {**variants[0], "n_estimators": max(lengths)}, folds)
+        ensembles = boost(rows, *_longest(variants), folds)
+        readings = [(ensembles.rates.index(own["learning_rate"]), own["n_estimators"]) for own in variants]
 
         def predict(block: Block) -> np.ndarray:
-            running = _stage_values(ensembles, folds, block).cumsum(axis=0)
-            return ensembles.coding.from_units(running.take(lengths, axis=0, mode="clip"))
+            values = ensembles.values(block)
+            sums = [values[rate, : length + 1].sum(axis=0) for rate, length in readings]
+            return ensembles.coding.from_units(np.stack(sums))
 
         return predict
 
 
-def _stage_values(ensembles: Ensembles, folds: Sequence[int], block: Block) -> np.ndarray:
-    codes, own_tree = ensembles.coding.codes(block.x), block.predicted_by(folds)
-    return np.stack([stage.predict(codes, own_tree) for stage in ensembles.stages])
+def _errors(stage: Trees, block: Block) -> np.ndarray:
+    return np.abs(stage.predict(block.x) - block.y) * (block.state.T > 0)
 
 
-def _start_weighted(coding: Coding, folds: Sequence[int], block: Block) -> CodedRows:
-    rows = CodedRows.start(coding, folds, block)
-    return replace(rows, weight=rows.weight * float(_MEAN_WEIGHT))
+@dataclass(frozen=True)
+class _ErrorTotals:
+    """Per tree: the total weight, the weighted absolute error and the largest error."""
 
+    weight: np.ndarray
+    error: np.ndarray
+    largest: np.ndarray
 
-def _error_totals(stage: Trees, rows: CodedRows) -> np.ndarray:
-    """Per tree: the total weight, the weighted absolute error and the largest error."""
-    error = np.abs(stage.predict(rows.codes) - rows.target) * (rows.weight > 0)
-    return np.stack([rows.weight.sum(axis=1), (rows.weight * error).sum(axis=1), error.max(axis=1)])
+    @classmethod
+    def of(cls, stage: Trees, block: Block) -> _ErrorTotals:
+        weight, errors = block.state.T, _errors(stage, block)
+        return cls(weight.sum(axis=1), (weight * errors).sum(axis=1), errors.max(axis=1, initial=1))
+
+    def __add__(self, other: _ErrorTotals) -> _ErrorTotals:
+        largest = np.maximum(self.largest, other.largest)
+        return _ErrorTotals(self.weight + other.weight, self.error + other.error, largest)
+
+
+def _weights_after(stage: Trees, slope: np.ndarray, offset: np.ndarray, block: Block) -> np.ndarray:
+    weight, factor = block.state.T, np.exp(slope[:, None] * _errors(stage, block) + offset[:, None])
+    return np.maximum(np.rint(weight * factor), weight > 0).T
 
 
-def _merge_error_totals(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.vstack([left[:2] + right[:2], np.maximum(left[2], right[2])])
+def _weighted_targets(block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    weight = np.tile(block.state.T, (len(predicted) // block.state.shape[1], 1))
+    return weight, weight * block.y
 
 
-def _reweigh(stage: Trees, slope: np.ndarray, offset: np.ndarray, rows: CodedRows) -> None:
-    error = np.abs(stage.predict(rows.codes) - rows.target) * (rows.weight > 0)
-    factor = np.exp(slope[:, None] * error + offset[:, None])
-    rows.weight = np.maximum(np.rint(rows.weight * factor), rows.weight > 0)
+def adaboost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[int]) -> tuple[Ensembles, np.ndarray]:
+    """The trees, and their votes per stage and tree. Votes are 0 once an ensemble has stopped."""
+    ensembles, votes = Ensembles(Coding.fit(rows), rates, folds), []
+    stages, fold = _Stages(ensembles, params, _weighted_targets), ensembles.fold_of_tree
+    growing, following = np.ones(len(fold), dtype=bool), None
+
+    def equal_weights(block: Block) -> np.ndarray:
+        return block.fitted_by(fold).T * float(_MEAN_WEIGHT)
+
+    with coded_state(rows.viewed(ensembles.coding.coded), stages.limits, equal_weights) as weights:
+        for remaining in reversed(range(params["n_estimators"])):
+            trees = following or stages.take(weights.rows)[0]
+            stage = replace(trees, value=np.rint(trees.value))
+            if stages.overlap and remaining:
+                following, totals = stages.take(weights.rows, along=partial(_ErrorTotals.of, stage))
+            else:
+                totals = weights.rows.total(partial(_ErrorTotals.of, stage), 24 * len(fold))
+            loss = (totals.error / (totals.weight * totals.largest)).clip(1e-12, 0.5)
+            ensembles.stages.append(stage)
+            votes.append(growing * ensembles.rate_of_tree * np.log((1 - loss) / loss))
+            growing &= (totals.error > 0) & (loss < 0.5)
+            if not growing.any():
+                break
+            to_mean_weight = np.log(_MEAN_WEIGHT * rows.count / totals.weight) - votes[-1] * loss
+            weights.update(partial(_weights_after, stage, votes[-1] / totals.largest, to_mean_weight))
+    return ensembles, np.array(votes)
 
 
 class AdaBoostLearner(IterativeLearner):
     """AdaBoost.R2 with linear loss (Drucker 1997). Rows are reweighted instead of redrawn."""
 
-    separate_by = ("learning_rate", "max_depth")
+    separate_by = ("max_depth", "overlap")
 
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
-        lengths = [params["n_estimators"] for params in variants]
-        ensembles, votes = self._grow(rows, variants[0], max(lengths), folds)
+        ensembles, votes = adaboost(rows, *_longest(variants), folds)
+        readings = [(ensembles.rates.index(own["learning_rate"]), own["n_estimators"]) for own in variants]
         low, high = rows.summary().low[-1], rows.summary().high[-1]
 
         def predict(block: Block) -> np.ndarray:
-            values, own_votes = _stage_values(ensembles, folds, block), votes[:, block.predicted_by(folds)]
-            medians = [_weighted_median(values[:length], own_votes[:length]) for length in lengths]
+            values, trees = ensembles.values(block), ensembles.trees_for(block)
+            medians = [_weighted_median(values[rate, :stop], votes[:stop, trees[rate]]) for rate, stop in readings]
             return ensembles.coding.from_units(np.stack(medians)).clip(low, high)
 
         return predict
 
-    def _grow(
-        self, rows: Rows, params: Params, length: int, folds: Sequence[int]
-    ) -> tuple[Ensembles, np.ndarray]:
-        """The trees and their votes. A fold's votes are 0 once its ensemble has stopped."""
-        coding, stages, votes = Coding.fit(rows), [], []
-        growing = np.ones(len(folds), dtype=bool)
-        with rows.with_state(partial(_start_weighted, coding, folds), _SAVE_EVERY) as state:
-            grower = HistogramGrower(state, coding, len(folds), tree_limits(params))
-            while len(stages) < length and growing.any():
-                trees = grower.grow()
-                stages.append(replace(trees, value=np.rint(trees.value)))
-                totals = partial(_error_totals, stages[-1])
-                weight, error, largest = state.total(totals, 24 * len(folds), _merge_error_totals)
-                largest = np.maximum(largest, 1)
-                loss = (error / (weight * largest)).clip(1e-12, 0.5)
-                votes.append(growing * params["learning_rate"] * np.log((1 - loss) / loss))
-                growing &= (error > 0) & (loss < 0.5)
-                to_mean_weight = np.log(_MEAN_WEIGHT * rows.count / weight) - votes[-1] * loss
-                state.update(partial(_reweigh, stages[-1], votes[-1] / largest, to_mean_weight))
-        return Ensembles(coding, stages), np.array(votes)
-
 
 def _weighted_median(values: np.ndarray, votes: np.ndarray) -> np.ndarray:
     """Per column; the first value where nothing has a vote."""

@@ -8,102 +8,94 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 
 from winnowfit.catalog import Params
-from winnowfit.errors import InvalidInput
 from winnowfit.operators.blocks import Block
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
-from winnowfit.operators.regressors.forest import tree_limits
 from winnowfit.operators.rows import Rows
-from winnowfit.operators.state import RowState
-from winnowfit.operators.trees.histograms import CodedRows, Coding, HistogramGrower, bin_edges
+from winnowfit.operators.trees.binning import Coding, Quantiles, bin_edges
+from winnowfit.operators.trees.histograms import HistogramGrower, bounded_limits, coded_state
 from winnowfit.operators.trees.nodes import Limits, Trees
 
-MAX_DEPTH = 12
 _TARGET_LEVELS = 256
-_LEVEL_SAMPLE_ROWS = 8192
 
 
 class BoundedTreeLearner(IterativeLearner):
     separate_by = ("criterion", "min_samples_leaf")
 
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
-        prunings = [tree_limits(params) for params in variants]
-        loosest = Limits(max(p.max_depth for p in prunings), min_leaf=prunings[0].min_leaf)
-        if loosest.max_depth > MAX_DEPTH:
-            raise InvalidInput(f"a tuned tree needs a max_depth between 1 and {MAX_DEPTH}")
+        prunings = [bounded_limits(params) for params in variants]
+        loosest = Limits(max(limits.max_depth for limits in prunings), min_leaf=prunings[0].min_leaf)
         coding = Coding.fit(rows)
         by_median = variants[0].get("criterion") == "absolute_error"
         deepest = (_median_trees if by_median else _mean_trees)(rows, coding, loosest, folds)
+        fitted = [deepest.pruned(limits) for limits in prunings]
         low, high = rows.summary().low[-1], rows.summary().high[-1]
 
         def predict(block: Block) -> np.ndarray:
             codes, own_tree = coding.codes(block.x), block.predicted_by(folds)
-            predicted = [deepest.pruned(limits).predict(codes, own_tree) for limits in prunings]
-            return np.clip(predicted, low, high)
+            return np.clip([trees.predict(codes, own_tree) for trees in fitted], low, high)
 
         return predict
 
 
-def _mean_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[int]) -> Trees:
-    with rows.with_state(partial(CodedRows.start, coding, folds), save_every=1) as state:
-        trees = HistogramGrower(state, coding, len(folds), limits).grow()
-    return replace(trees, value=coding.from_units(trees.value))
-
+def _no_state(block: Block) -> np.ndarray:
+    return np.empty((len(block), 0))
 
-class _SignedRows(CodedRows):
-    """Targets are quantile levels, and a row counts as above or below the median of its node."""
 
-    def summands(self, trees: Trees, node: np.ndarray) -> np.ndarray:
-        return np.sign(self.target - trees.value.take(node))
+def _mean_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[int]) -> Trees:
+    grower = HistogramGrower(coding, limits, lambda block, _: (block.fitted_by(folds), block.y))
+    trees = Trees.unsplit(*np.zeros((2, len(folds))))
+    with coded_state(rows.viewed(coding.coded), limits, _no_state) as state:
+        for depth in range(1, limits.max_depth + 1):
+            trees, _ = grower.deepened(state.rows, trees)
+            if trees.depth.max() < depth:
+                break
+    return replace(trees, value=coding.from_units(trees.value))
 
 
 def _median_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[int]) -> Trees:
     """Leaves predict medians, and splits follow the gradient of the absolute error.
 
     The exact criterion would need the target's distribution per node, feature and bin. The
-    gradient, a sign per row (Friedman 2001), needs it per node only.
+    gradient, a sign per row (Friedman 2001), needs it per node only: as counts of quantile levels.
     """
-    targets = np.sort(rows.select([0]).sample(_LEVEL_SAMPLE_ROWS, seed=1).y)
+    (targets,) = rows.total(lambda block: Quantiles.of(block.y[:, None]), Quantiles.size(1)).points
     edges = bin_edges(targets, _TARGET_LEVELS)
-    levels = np.split(targets, np.searchsorted(targets, edges, side="right"))
-    level_values = np.array([np.median(level) for level in levels])
-
-    def start(block: Block) -> _SignedRows:
-        return _SignedRows(coding.codes(block.x), block.fitted_by(folds), np.searchsorted(edges, block.y))
-
-    with rows.with_state(start, save_every=1) as state:
-        grower = HistogramGrower(state, coding, len(folds), limits)
-        nodes = np.arange(len(folds))
-        trees = Trees.unsplit(np.zeros(len(nodes)), np.zeros(len(nodes)))
-        errors = _settle_medians(state, trees, nodes, level_values)
-        while len(nodes) and trees.depth[-1] < limits.max_depth:
-            splits = grower.best_splits(grower.measure(trees, nodes))
-            useful = splits.gain > 0
-            parents, splits = nodes[useful], splits.take(useful)
-            nodes = len(trees) + np.arange(2 * len(parents))
-            trees = trees.split(parents, *splits[:3], np.zeros(len(nodes)), np.zeros(len(nodes)))
-            before, errors = errors[useful], _settle_medians(state, trees, nodes, level_values)
-            trees.gain[parents] = before - errors[::2] - errors[1::2]
-    return replace(trees, value=np.interp(trees.value, np.arange(len(levels)), level_values))
-
-
-def _settle_medians(
-    state: RowState, trees: Trees, nodes: np.ndarray, level_values: np.ndarray
-) -> np.ndarray:
-    """Set the size and median level of the newest nodes, and return their absolute errors."""
-    first, levels = len(trees) - len(nodes), len(level_values)
-
-    def count_levels(rows: CodedRows) -> np.ndarray:
-        place = trees.leaves(rows.codes) - first
-        cell = (place * levels + rows.target)[rows.weight & (place >= 0)]
-        return np.bincount(cell, minlength=len(nodes) * levels).reshape(-1, levels)
-
-    counts = state.total(count_levels, 8 * len(nodes) * levels)
+    levels = np.array([np.median(own) for own in np.split(targets, targets.searchsorted(edges, side="right"))])
+
+    def coded(block: Block) -> Block:
+        return replace(block, x=coding.codes(block.x), y=edges.searchsorted(block.y).astype(float))
+
+    def signs(block: Block, medians: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return block.fitted_by(folds), np.sign(block.y - medians)
+
+    grower, trees = HistogramGrower(coding, limits, signs), Trees.unsplit(*np.zeros((2, len(folds))))
+    with coded_state(rows.viewed(coded), limits, _no_state) as state:
+        errors = _settle_medians(state.rows, trees, 0, levels, folds)
+        for _ in range(limits.max_depth):
+            trees, _, _ = grower.split_leaves(state.rows, trees)
+            if len(trees) == len(errors):
+                break
+            errors = np.append(errors, _settle_medians(state.rows, trees, len(errors), levels, folds))
+    left = trees.left[trees.is_split]
+    trees.gain[trees.is_split] = errors[trees.is_split] - errors[left] - errors[left + 1]
+    return replace(trees, value=np.interp(trees.value, np.arange(len(levels)), levels))
+
+
+def _settle_medians(rows: Rows, trees: Trees, first: int, levels: np.ndarray, folds: Sequence[int]) -> np.ndarray:
+    """Set the size and median level of the nodes from ``first`` on, and return their absolute errors."""
+    cells = (len(trees) - first) * len(levels)
+
+    def count_levels(block: Block) -> np.ndarray:
+        place = trees.leaves(block.x) - first
+        cell = (place * len(levels) + block.y.astype(int))[block.fitted_by(folds) & (place >= 0)]
+        return np.bincount(cell, minlength=cells).reshape(-1, len(levels))
+
+    counts = rows.total(count_levels, 8 * cells)
     balance = 2 * counts.cumsum(axis=1) - counts.sum(axis=1, keepdims=True)
     lower, upper = (balance >= 0).argmax(axis=1), (balance > 0).argmax(axis=1)
-    trees.rows[nodes], trees.value[nodes] = counts.sum(axis=1), (lower + upper) / 2
-    return (counts * np.abs(level_values - level_values[lower, None])).sum(axis=1)
+    trees.rows[first:], trees.value[first:] = counts.sum(axis=1), (lower + upper) / 2
+    return (counts * np.abs(levels - levels[lower, None])).sum(axis=1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -10,22 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winnowfit.catalog import DEFAULT_SEED, Params
+from winnowfit.catalog import DEFAULT_SEED
 from winnowfit.operators.blocks import Block
-from winnowfit.operators.regressors.base import Learner, Predictor, Trial, every_fold, places_by
-from winnowfit.operators.rows import Rows, SparkRows, TaskRows
+from winnowfit.operators.group_rows import GroupRows
+from winnowfit.operators.regressors.base import Predictor, TableLearner, Trial, places_by
+from winnowfit.operators.rows import Rows, SparkRows
 from winnowfit.operators.trees.forests import Cell, Forest, Reading, forest_predictions
 from winnowfit.operators.trees.nodes import Limits
-from winnowfit.sources.frames import small_frame
-
-
-def tree_limits(params: Params) -> Limits:
-    return Limits(
-        max_depth=params.get("max_depth") or math.inf,
-        max_leaves=params.get("max_leaf_nodes") or math.inf,
-        min_leaf=params.get("min_samples_leaf", 1),
-        min_split=params.get("min_samples_split", 2),
-    )
 
 
 def _plan(trials: Sequence[Trial], folds: Sequence[int]) -> list[tuple[Forest, list[int]]]:
@@ -41,7 +32,7 @@ def _plan(trials: Sequence[Trial], folds: Sequence[int]) -> list[tuple[Forest, l
     planned = []
     for places in places_by(trials, growth):
         variants = [trials[place].params for place in places]
-        readings = tuple(Reading(params["n_estimators"], tree_limits(params)) for params in variants)
+        readings = tuple(Reading(params["n_estimators"], Limits.of(params)) for params in variants)
         deepest = max(reading.limits.max_depth for reading in readings)
         forest = Forest(
             columns=trials[places[0]].columns,
@@ -56,47 +47,32 @@ def _plan(trials: Sequence[Trial], folds: Sequence[int]) -> list[tuple[Forest, l
     return planned
 
 
-class ForestLearner(Learner):
+class ForestLearner(TableLearner):
     """The trees are applied where they are grown, so there is no model to hand around."""
 
+    def predict_folds(self, rows: SparkRows, trials: Sequence[Trial], folds: Sequence[int]) -> DataFrame:
+        forests, places = zip(*_plan(trials, folds))
+        trial = F.get(F.get(F.from_json(F.lit(json.dumps(places)), "array<array<int>>"), "forest"), "reading")
+        return forest_predictions(rows, forests).select(trial.alias("trial"), "fold", "row_id", "y_true", "y_pred")
+
     def predictions(self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial]) -> DataFrame:
         summary = train.summary()
         # A mean of equal values can leave their range by a rounding error.
         inside = F.greatest(F.least("y_pred", F.lit(summary.high[-1])), F.lit(summary.low[-1]))
-        return _predictions(scored, trials, every_fold(train)).withColumn("y_pred", inside)
-
-    def squared_errors(self, rows: Rows, trials: Sequence[Trial]) -> np.ndarray:
-        if isinstance(rows, TaskRows):
-            return super().squared_errors(rows, trials)
-        by_fold = _predictions(rows, trials, range(rows.folds)).groupBy("trial", "fold")
-        errors = np.zeros((len(trials), rows.folds))
-        for trial, fold, error in by_fold.agg(F.sum(F.expr("pow(y_pred - y_true, 2)"))).collect():
-            errors[trial, fold] = error
-        return errors
+        return super().predictions(train, scored, trials).withColumn("y_pred", inside)
 
     def fit(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> Predictor:
-        """Rows inside a task are a single cell, whose trees are grown when asked to predict."""
-        if not isinstance(rows, TaskRows):
-            raise TypeError("a forest on distributed rows is too large to gather; use predictions()")
+        """The rows of a group are a single cell, whose trees are grown when asked to predict."""
+        if not isinstance(rows, GroupRows):
+            return super().fit(rows, trials, folds)
 
         def predict(block: Block) -> np.ndarray:
             predicted = np.empty((len(trials), len(block)))
             for forest, places in _plan(trials, [fold for fold in folds if fold in block.fold]):
-                fitting = forest.view(rows.block.take(rows.block.fold != forest.held_out))
+                fitting = rows.block.take(rows.block.fold != forest.held_out).select(forest.columns)
                 held = np.flatnonzero(block.fold == forest.held_out)
                 cell = Cell(forest, np.arange(forest.trees), fitting)
-                predicted[np.ix_(places, held)] = cell.votes(forest.view(block.take(held)).x)
+                predicted[np.ix_(places, held)] = cell.votes(block.take(held).select(forest.columns).x)
             return predicted
 
         return predict
-
-
-def _predictions(rows: SparkRows, trials: Sequence[Trial], folds: Sequence[int]) -> DataFrame:
-    forests, places = zip(*_plan(trials, folds))
-    trial_of_reading = small_frame(
-        rows.frame.sparkSession,
-        [(forest, *entry) for forest, own in enumerate(places) for entry in enumerate(own)],
-        "forest int, reading int, trial int",
-    )
-    predicted = forest_predictions(rows, forests).join(trial_of_reading, ["forest", "reading"])
-    return predicted.select("trial", "fold", "row_id", "y_true", "y_pred")

@@ -6,7 +6,8 @@ feature set is a submatrix, so that pass answers every algorithm, set, fold and
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -111,12 +112,17 @@ def problem_predictions(
     Returns ``PREDICTIONS``, whose ``trial`` counts through the trials problem by problem, and the
     places of the problems that had enough rows to be fitted.
     """
+    stride, folds = train.folds, every_fold(train)
 
-    def moments_of(block: Block) -> dict[int, Mapping[int, Moments]]:
-        return {place: problem.view(block).fold_moments() for place, problem in enumerate(problems)}
+    def moments_of(block: Block) -> Iterator[tuple[int, Moments]]:
+        for place, problem in enumerate(problems):
+            for fold, part in problem.view(block).per_fold(Block.moments):
+                yield place * stride + fold, part
 
-    size = train.folds * sum(Moments.size(len(problem.features)) for problem in problems)
-    moments, folds = train.total(moments_of, size) or {}, every_fold(train)
+    moments: dict[int, dict[int, Moments]] = defaultdict(dict)
+    size = stride * sum(Moments.size(len(problem.features)) for problem in problems)
+    for key, part in train.totals(moments_of, size).items():
+        moments[key // stride][key % stride] = part
     counts = {place: sum(m.summary.count for m in parts.values()) for place, parts in moments.items()}
     fitted = [place for place, count in counts.items() if count >= MIN_TRAINING_ROWS]
 

@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 
 from winnowfit.catalog import DEFAULT_SEED, Params
-from winnowfit.operators.blocks import Block
+from winnowfit.operators.blocks import Block, generator
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
 
@@ -93,7 +93,7 @@ def _train_block(
     gradient = np.empty_like(parameters)
     layers, gradients = network.layers(parameters), network.layers(gradient)
     x, y = block.x.astype(np.float32), block.y.astype(np.float32)
-    rng = np.random.default_rng([epochs.start, int(block.row_id[0]) % 2**64])
+    rng = generator(epochs.start, block.row_id[0])
     batches = math.ceil(len(block) / _BATCH_ROWS)
     for epoch in epochs:
         loss = np.zeros(len(parameters))
@@ -127,7 +127,7 @@ class NetworkLearner(IterativeLearner):
 
         parameters = network.initial(len(folds))
         shared = np.stack([parameters, 0 * parameters, 0 * parameters], dtype=np.float32)
-        block_rows = rows.count / rows.total(lambda block: 1, 8)
+        block_rows = rows.count / rows.block_count()
         stride = math.ceil(_STEPS_PER_MERGE / math.ceil(block_rows / _BATCH_ROWS))
         last_loss = np.inf
         for first in range(0, params["max_iter"], stride):

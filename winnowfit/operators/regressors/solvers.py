@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from winnowfit.operators.moments import Moments
+from winnowfit.operators.moments import Moments, submatrix
 
 # Relative size below which an eigenvalue, or the difference of two columns, is rounding noise.
 _NOISE = 1e-13
@@ -24,7 +24,7 @@ def _with_intercept(moments: Moments, weights: np.ndarray) -> np.ndarray:
 def _normalised(moments: Moments, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The normal equations of varying columns scaled to unit length, and those lengths."""
     lengths = np.sqrt(moments.scatter[columns, columns])
-    gram = moments.scatter[columns][:, columns] / np.outer(lengths, lengths)
+    gram = submatrix(moments.scatter, columns) / np.outer(lengths, lengths)
     return gram, moments.scatter[columns, -1] / lengths, lengths
 
 
@@ -59,7 +59,7 @@ class PenalisedSolver:
         self._sign = np.sign(scatter[self._first_twin, np.arange(len(squares))])
         self._copies = np.bincount(self._first_twin)[self._first_twin]
         self._solved = np.flatnonzero(self._is_first & (squares > 0))
-        self._gram, self._target, self._lengths = _normalised(moments, self._solved)
+        self._hessian, self._target, self._lengths = _normalised(moments, self._solved)
         self._last = np.zeros(len(self._solved))
 
     def ridge(self, alpha: float) -> np.ndarray:
@@ -72,11 +72,11 @@ class PenalisedSolver:
         return self._solve(strength * l1_ratio, strength * (1 - l1_ratio))
 
     def _solve(self, l1: float, l2: float) -> np.ndarray:
-        hessian = self._gram + np.diag(l2 / self._copies[self._solved] / self._lengths**2)
+        np.fill_diagonal(self._hessian, 1 + l2 / self._copies[self._solved] / self._lengths**2)
         if l1:
-            self._last = _active_set(hessian, self._target, l1 / self._lengths, self._last)
+            self._last = _active_set(self._hessian, self._target, l1 / self._lengths, self._last)
         else:
-            self._last = np.linalg.solve(hessian, self._target)
+            self._last = np.linalg.solve(self._hessian, self._target)
         joint = np.zeros(len(self._first_twin))
         joint[self._solved] = self._last / self._lengths
         share = self._sign / self._copies if l2 else self._is_first
@@ -97,7 +97,7 @@ def _active_set(
         if violation.max(initial=0) <= tolerance:
             return weights
         free = np.flatnonzero((weights != 0) | (violation > tolerance))
-        weights[free] = _best_with_signs(hessian[free][:, free], pull[free], sign[free], weights[free])
+        weights[free] = _best_with_signs(submatrix(hessian, free), pull[free], sign[free], weights[free])
     raise ArithmeticError("the penalised fit did not converge")
 
 
@@ -107,7 +107,7 @@ def _best_with_signs(
     """Take Newton steps, fixing at zero every weight that would change its sign."""
     free = np.arange(len(weights))
     # With more free weights than rows the system is singular; a trace of damping keeps it solvable.
-    hessian = hessian + _OPTIMALITY * np.eye(len(free))
+    hessian[free, free] += _OPTIMALITY
     while True:
         current, step = weights[free], np.linalg.solve(hessian, pull)
         crossing = (current + step) * sign < 0
@@ -124,4 +124,4 @@ def _best_with_signs(
             weights[free] += moves[:, best]
             pull, stopped = pull - curved[:, best], lengths[best] >= reach
         kept = np.flatnonzero(~stopped)
-        free, pull, sign, hessian = free[kept], pull[kept], sign[kept], hessian[kept][:, kept]
+        free, pull, sign, hessian = free[kept], pull[kept], sign[kept], submatrix(hessian, kept)

@@ -1,39 +1,47 @@
 """Support vector regression: least ``sum(w^2)/2 + C * sum(max(0, |error| - epsilon))``.
 
-The solver is ADMM (Boyd et al. 2011). Each row keeps its own dual value on the executors; a pass
+The solver is ADMM (Boyd et al. 2011). Each row keeps its own dual values on the executors; a pass
 updates those and sums them into one vector per model. In the eigenbasis of the features' scatter
 the weight update is a division, so all folds, costs and margins share every pass. The Gaussian
-kernel becomes linear through the Nystroem map (Williams and Seeger 2001), which is exact for
-tables of up to ``LANDMARKS`` rows.
+kernel becomes linear through the Nystroem map (Williams and Seeger 2001): all rows are fitted, as
+similarities to about ``LANDMARKS`` of them.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 
 from winnowfit.catalog import DEFAULT_SEED, Params
+from winnowfit.errors import InvalidInput
 from winnowfit.operators.blocks import HOLDOUT, Block
 from winnowfit.operators.moments import Moments
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
+from winnowfit.operators.state import RowState
 
 log = logging.getLogger(__name__)
 
 LANDMARKS = 1024
-_SAVE_EVERY = 10
-_MAX_PASSES = 20_000
+_SAVE_EVERY = 20
+_MAX_PASSES = 5000
+# The step size is balanced this often, at first only, so that the iteration is sure to settle.
+_BALANCE_EVERY, _BALANCE_UNTIL = 5, 200
 # Relative duality gaps at which to stop: for predictions, and where the weights are the result.
 _PREDICTION_GAP = 1e-3
-_WEIGHT_GAP = 2e-5
+_WEIGHT_GAP = 1e-5
 
 FeatureMap = Callable[[np.ndarray], np.ndarray]
 
 
+def _centred(centre: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return x - centre
+
+
 def _gaussian(centre: np.ndarray, landmarks: np.ndarray, gamma: float, x: np.ndarray) -> np.ndarray:
     x, landmarks = x - centre, landmarks - centre
     exponent = x @ (2 * gamma * landmarks.T)
@@ -42,111 +50,121 @@ def _gaussian(centre: np.ndarray, landmarks: np.ndarray, gamma: float, x: np.nda
     return np.exp(exponent, out=exponent)
 
 
-def _feature_space(rows: Rows, params: Params) -> tuple[FeatureMap, np.ndarray]:
-    """A map of the rows, and a basis of its image in which the penalty is a plain sum of squares."""
-    if params["kernel"] == "linear":
-        return np.asarray, np.eye(rows.width)[:, rows.summary().std[:-1] > 0]
+@dataclass(frozen=True)
+class _Space:
+    """Mapped features with their ``mean``, and a ``basis`` in which the penalty is a plain sum of
+    squares and their scatter is the diagonal ``curvature``."""
+
+    feature_map: FeatureMap
+    mean: np.ndarray
+    basis: np.ndarray
+    curvature: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Rows, params: Params) -> _Space:
+        feature_map, basis = _kernel(rows, params)
+        moments = rows.total(lambda block: Moments.of(feature_map(block.x)), Moments.size(len(basis)))
+        curvature, rotation = np.linalg.eigh(basis.T @ moments.scatter @ basis)
+        # Too much curvature only shortens steps, so that is the side on which to allow for rounding.
+        curvature = curvature.clip(0) + 1e-15 * curvature.max(initial=0)
+        return cls(feature_map, moments.summary.mean, basis @ rotation, curvature[:, None])
+
+
+def _kernel(rows: Rows, params: Params) -> tuple[FeatureMap, np.ndarray]:
     mean, std = rows.summary().mean[:-1], rows.summary().std[:-1]
+    if params["kernel"] == "linear":
+        return partial(_centred, mean), np.eye(rows.width)[:, std > 0]
+    if params["kernel"] != "rbf":
+        raise InvalidInput(f"the kernel must be 'rbf' or 'linear', not {params['kernel']!r}")
     variance_of_all = (np.mean(std**2) + np.var(mean)) or 1.0
     named = {"scale": 1 / (rows.width * variance_of_all), "auto": 1 / rows.width}
-    landmarks = rows.sample(LANDMARKS, DEFAULT_SEED).x
+    draw = partial(Block.sample, share=LANDMARKS / rows.count, seed=DEFAULT_SEED)
+    landmarks = rows.total(draw, 10 * LANDMARKS * (rows.width + 3)).in_id_order().x
     kernel = partial(_gaussian, mean, landmarks, named.get(params["gamma"], params["gamma"]))
     values, vectors = np.linalg.eigh(kernel(landmarks))
     spanned = values > 1e-10 * values.max()
     return kernel, vectors[:, spanned] / np.sqrt(values[spanned])
 
 
-@dataclass
-class _DualRows:
-    """The state of a block. Matrices have a row per sample and a column per model."""
-
-    feature_map: FeatureMap
-    block: Block
-    fitting: np.ndarray
-    duals: np.ndarray
-    mapped: np.ndarray | None = field(default=None, init=False)
-
-    def __getstate__(self) -> dict:
-        # Kernel values are cheaper to compute again than to store.
-        return self.__dict__ | {"mapped": None}
-
-    def features(self) -> np.ndarray:
-        if self.mapped is None:
-            self.mapped = self.feature_map(self.block.x)
-        return self.mapped
-
-
 @dataclass(frozen=True)
 class _Iterate:
-    """The models of one pass, and the step size with which duals follow their errors."""
+    """The models of one pass, a column each, and the step with which duals follow their errors."""
 
     coefficients: np.ndarray
     intercept: np.ndarray
-    cost: np.ndarray
-    margin: np.ndarray
     step: np.ndarray
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         return features @ self.coefficients + self.intercept
 
-    def _errors_and_duals(self, rows: _DualRows) -> tuple[np.ndarray, np.ndarray]:
-        errors = (rows.block.y[:, None] - self.predict(rows.features())) * rows.fitting
-        pushed, dead_zone = rows.duals + self.step * errors, self.step * self.margin
-        return errors, (pushed - pushed.clip(-dead_zone, dead_zone)).clip(-self.cost, self.cost)
 
-    def advance(self, rows: _DualRows) -> None:
-        rows.duals = self._errors_and_duals(rows)[1]
+@dataclass(frozen=True)
+class _Losses:
+    """The rows' side of the problem. Each model has a ``fold`` that it leaves out, a cost and a margin."""
+
+    feature_map: FeatureMap
+    fold: np.ndarray
+    cost: np.ndarray
+    margin: np.ndarray
 
-    def totals(self, rows: _DualRows) -> tuple[np.ndarray, ...]:
-        """The new duals summed with and without features, the loss, and its bound from the duals."""
-        errors, duals = self._errors_and_duals(rows)
+    def _replay(self, iterates: Sequence[_Iterate], block: Block) -> tuple[np.ndarray, ...]:
+        features, fitting, duals = self.feature_map(block.x), block.fitted_by(self.fold).T, block.state
+        for iterate in iterates:
+            errors = (block.y[:, None] - iterate.predict(features)) * fitting
+            pushed, dead_zone = duals + iterate.step * errors, iterate.step * self.margin
+            duals = (pushed - pushed.clip(-dead_zone, dead_zone)).clip(-self.cost, self.cost)
+        return features, errors, duals
+
+    def duals_after(self, iterates: Sequence[_Iterate], block: Block) -> np.ndarray:
+        return self._replay(iterates, block)[-1]
+
+    def totals_after(self, iterates: Sequence[_Iterate], block: Block) -> tuple[np.ndarray, ...]:
+        """The duals summed with and without features, the loss, and its lower bound from the duals."""
+        features, errors, duals = self._replay(iterates, block)
         loss = self.cost * np.maximum(np.abs(errors) - self.margin, 0).sum(axis=0)
         bound = (duals * errors - self.margin * np.abs(duals)).sum(axis=0)
-        return rows.features().T @ duals, duals.sum(axis=0), loss, bound
+        return features.T @ duals, duals.sum(axis=0), loss, bound
 
 
-def _solve(
-    rows: Rows, variants: Sequence[Params], folds: Sequence[int], gap_limit: float
-) -> tuple[FeatureMap, _Iterate, np.ndarray]:
-    """The feature map, one model per variant and fold, and their objectives."""
-    feature_map, basis = _feature_space(rows, variants[0])
-    moments = rows.total(
-        lambda block: Moments.of(np.column_stack([feature_map(block.x), block.y])),
-        Moments.size(len(basis)),
-    )
-    curvature, rotation = np.linalg.eigh(basis.T @ moments.scatter[:-1, :-1] @ basis)
-    basis, curvature, mean = basis @ rotation, curvature.clip(0)[:, None], moments.summary.mean[:-1]
-
-    cost, margin = (np.repeat([v[name] for v in variants], len(folds)) for name in ("c", "epsilon"))
-    weights, level = np.zeros((len(curvature), len(cost))), np.full(len(cost), moments.summary.mean[-1])
-    step = cost / moments.summary.scale[-1]
-
-    def start(block: Block) -> _DualRows:
-        fitting = np.tile(block.fitted_by(folds).T, len(variants))
-        return _DualRows(feature_map, block, fitting, np.zeros(fitting.shape))
-
-    with rows.with_state(start, _SAVE_EVERY) as state:
+def _solve(rows: Rows, space: _Space, losses: _Losses, gap_limit: float) -> tuple[_Iterate, np.ndarray]:
+    """The models and their objectives. A model's ``level`` is its prediction for the mean row."""
+    target, models = rows.summary().take([-1]), len(losses.cost)
+    weights, level = np.zeros((len(space.curvature), models)), target.mean.repeat(models)
+    step, negligible = losses.cost / target.scale, 1e-9 * losses.cost * target.scale
+    unsaved, last_pull, last_pull_on_level = (), 0.0, 0.0
+    with RowState(rows, lambda block: np.zeros((len(block), models))) as duals:
         for done in range(1, _MAX_PASSES + 1):
-            coefficients = basis @ weights
-            iterate = _Iterate(coefficients, level - mean @ coefficients, cost, margin, step)
-            sums, pull_on_level, loss, bound = state.total(iterate.totals, coefficients.nbytes)
-            pull = basis.T @ (sums - np.outer(mean, pull_on_level))
-            objective = (weights**2).sum(axis=0) / 2 + loss
-            imbalance = ((pull - weights) ** 2 / (1 + step * curvature)).sum(axis=0)
-            gap = loss - bound + imbalance + pull_on_level**2 / (step * rows.count)
-            if np.all(gap <= gap_limit * objective):
+            coefficients = space.basis @ weights
+            iterate = _Iterate(coefficients, level - space.mean @ coefficients, step)
+            unsaved += (iterate,)
+            totals = duals.rows.total(partial(losses.totals_after, unsaved), coefficients.nbytes)
+            sums, pull_on_level, loss, bound = totals
+            pull, stiffness = space.basis.T @ (sums - np.outer(space.mean, pull_on_level)), step * space.curvature
+            objective, rows_gap = (weights**2).sum(axis=0) / 2 + loss, (loss - bound).clip(0)
+            model_gap = ((pull - weights) ** 2 / (1 + stiffness)).sum(axis=0) + pull_on_level**2 / (step * rows.count)
+            if np.all(rows_gap + model_gap <= gap_limit * objective + negligible):
                 break
-            state.update(iterate.advance)
-            if done == 1:
-                last_pull, last_pull_on_level = 0.0, 0.0
-            weights = (step * curvature * weights + 2 * pull - last_pull) / (1 + step * curvature)
+            weights = (stiffness * weights + 2 * pull - last_pull) / (1 + stiffness)
             level = level + (2 * pull_on_level - last_pull_on_level) / (step * rows.count)
             last_pull, last_pull_on_level = pull, pull_on_level
-            if done % 5 == 0 and done <= 100:
-                step = step * np.sqrt((loss - bound + 1e-300) / (gap - loss + bound + 1e-300)).clip(0.5, 2)
+            if done % _BALANCE_EVERY == 0 and done <= _BALANCE_UNTIL:
+                step = step * np.sqrt((rows_gap + negligible) / (model_gap + negligible)).clip(0.5, 2)
+            if len(unsaved) == _SAVE_EVERY:
+                duals.update(partial(losses.duals_after, unsaved))
+                unsaved = ()
         else:
             log.warning("support vector regression stopped unconverged after %d passes", _MAX_PASSES)
-    return feature_map, iterate, objective
+    return iterate, objective
+
+
+def _fit(
+    rows: Rows, variants: Sequence[Params], folds: Sequence[int], gap_limit: float
+) -> tuple[FeatureMap, _Iterate, np.ndarray]:
+    """The feature map, one model per variant and fold, and their objectives."""
+    space = _Space.of(rows, variants[0])
+    cost, margin = (np.repeat([own[name] for own in variants], len(folds)) for name in ("c", "epsilon"))
+    losses = _Losses(space.feature_map, np.tile(folds, len(variants)), cost, margin)
+    return space.feature_map, *_solve(rows, space, losses, gap_limit)
 
 
 @dataclass(frozen=True)
@@ -156,21 +174,19 @@ class LinearSvr:
     objective: float
 
 
-def fit_linear_svr(rows: Rows, columns: Sequence[int], c: float = 1.0, epsilon: float = 0.1) -> LinearSvr:
-    """The linear model of all rows on some features, converged far enough to compare weights."""
-
-    def fit(all_rows: Rows, params: Params) -> LinearSvr:
-        _, model, objective = _solve(all_rows.select(columns), [params], [HOLDOUT], _WEIGHT_GAP)
-        return LinearSvr(model.coefficients[:, 0] + 0.0, model.intercept[0], objective[0])
-
-    return rows.fit_each(fit, [{"kernel": "linear", "c": c, "epsilon": epsilon}])[0]
+def fit_linear_svr(rows: Rows, c: float = 1.0, epsilon: float = 0.1) -> LinearSvr:
+    """The linear model of all rows, converged far enough to compare its weights."""
+    _, model, (objective,) = _fit(rows, [{"kernel": "linear", "c": c, "epsilon": epsilon}], [HOLDOUT], _WEIGHT_GAP)
+    weights = model.coefficients[:, 0] + 0.0
+    return LinearSvr(weights, model.intercept[0] - rows.summary().mean[:-1] @ weights, objective)
 
 
 class SvrLearner(IterativeLearner):
-    separate_by = ("kernel", "gamma")
+    def fit_key(self, params: Params) -> Hashable:
+        return "linear" if params["kernel"] == "linear" else (params["kernel"], params["gamma"])
 
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
-        feature_map, models, _ = _solve(rows, variants, folds, _PREDICTION_GAP)
+        feature_map, models, _ = _fit(rows, variants, folds, _PREDICTION_GAP)
 
         def predict(block: Block) -> np.ndarray:
             by_model = models.predict(feature_map(block.x)).reshape(len(block), -1, len(folds))

@@ -8,12 +8,13 @@ number of rows. One pass serves the models of all folds at once.
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
-from typing import Any, Self, TypeVar
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,37 +24,31 @@ from pyspark.sql import functions as F
 from winnowfit.catalog import DEFAULT_FOLDS, DEFAULT_SEED
 from winnowfit.errors import require_training_rows
 from winnowfit.functions.numeric import as_double, complete_rows, double_array
-from winnowfit.operators.blocks import BLOCK_CELLS, Block, blocks_of
-from winnowfit.operators.folds import fold_offsets, fold_starts, hashed_fold, require_folds
+from winnowfit.operators.blocks import Block, blocks_of
+from winnowfit.operators.folds import fold_starts, hashed_fold, require_folds
 from winnowfit.operators.moments import Moments, Summary
-from winnowfit.operators.partials import (
-    PAYLOADS,
-    add,
-    aggregate_partials,
-    pack,
-    run_as_tasks,
-    unpack,
-)
-from winnowfit.operators.state import RowState, SparkState, TaskState
-from winnowfit.session import cached, concurrently, ship_package
+from winnowfit.operators.partials import add, aggregate_by_key, run_as_tasks, unchanged
+from winnowfit.session import cached, checkpoint, concurrently, ship_package
+from winnowfit.sources.frames import scan_partitions
 from winnowfit.sources.samples import Dataset
 
 T = TypeVar("T")
 R = TypeVar("R")
 View = Callable[[Block], Block]
 
-# Cells per partition of shuffled rows: fewer do not repay a task, more do not fit one well.
-_MIN_PARTITION_CELLS = 2**17
 _MAX_PARTITION_CELLS = 2**24
 # Beyond this many cells per core, scanning the compressed files again beats caching doubles.
 _CACHED_CELLS_PER_CORE = 2**28
 
 
+@dataclass(frozen=True, eq=False)
 class Rows(ABC):
     """Complete training rows with ``width`` features, in folds numbered below ``folds``."""
 
     width: int
     folds: int
+    _known: dict = field(default_factory=dict, init=False, repr=False)
+    _lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
 
     @property
     @abstractmethod
@@ -61,21 +56,17 @@ class Rows(ABC):
         """The number of rows."""
 
     @abstractmethod
-    def total(self, of_block: Callable[[Block], T], size: int, merge: Callable = add) -> T:
-        """One pass: merge ``of_block`` over all rows. A result takes ``size`` bytes at most."""
+    def totals(
+        self, of_block: Callable[[Block], Iterable[tuple[int, T]]], size: int, finish: Callable[[T], R] = unchanged
+    ) -> dict[int, R]:
+        """One pass: add up the blocks' results per key. Those of all keys take ``size`` bytes at most."""
 
     @abstractmethod
     def viewed(self, view: View, **changes: int) -> Self:
         """The same rows with ``view`` applied to each block as it is read."""
 
     @abstractmethod
-    def with_state(
-        self, start: Callable[[Block], Any], save_every: int
-    ) -> AbstractContextManager[RowState]:
-        """Per-row state, such as residuals, that an iterative fit updates between passes."""
-
-    @abstractmethod
-    def fit_each(self, fit: Callable[[Rows, T], R], specs: Sequence[T]) -> list[R]:
+    def fit_each(self, fit: Callable[[T], R], specs: Sequence[T]) -> list[R]:
         """Run independent iterative fits side by side."""
 
     @abstractmethod
@@ -86,25 +77,34 @@ class Rows(ABC):
     def _fold_starts(self, folds: int) -> Sequence[int]:
         """The row ids at which contiguous folds begin."""
 
-    @cached_property
-    def _known(self) -> dict:
-        return {}
+    def _once(self, key: Hashable, compute: Callable[[], T]) -> T:
+        """Learners that run side by side wait for a statistic instead of each making the pass."""
+        with self._lock:
+            if key not in self._known:
+                self._known[key] = compute()
+            return self._known[key]
+
+    def total(self, of_block: Callable[[Block], T], size: int) -> T:
+        """One pass: add up ``of_block`` over all rows."""
+        return self.totals(lambda block: [(0, of_block(block))], size)[0]
 
-    def _once(self, key: Any, compute: Callable[[], T]) -> T:
-        if key not in self._known:
-            self._known[key] = compute()
-        return self._known[key]
+    def block_count(self) -> int:
+        return self._once("blocks", lambda: self.total(lambda block: 1, 8))
 
     def fold_moments(self) -> dict[int, Moments]:
         """The moments of each fold: one pass that answers every linear fit on these rows."""
-        size = self.folds * Moments.size(self.width)
-        return self._once("moments", lambda: self.total(Block.fold_moments, size) or {})
+        of_block, size = partial(Block.per_fold, measure=Block.moments), self.folds * Moments.size(self.width)
+        return self._once("moments", lambda: self.totals(of_block, size))
 
-    def summary(self) -> Summary:
-        """Column statistics; they cost no further pass once the moments are known."""
+    def fold_summaries(self) -> dict[int, Summary]:
+        """The column statistics of each fold; they cost no further pass once the moments are known."""
         if "moments" in self._known:
-            return reduce(add, (part.summary for _, part in sorted(self.fold_moments().items())))
-        return self._once("summary", lambda: self.total(Block.summary, Summary.size(self.width)))
+            return {fold: moments.summary for fold, moments in self._known["moments"].items()}
+        of_block, size = partial(Block.per_fold, measure=Block.summary), self.folds * Summary.size(self.width)
+        return self._once("summaries", lambda: self.totals(of_block, size))
+
+    def summary(self) -> Summary:
+        return reduce(add, self.fold_summaries().values())
 
     def standardizer(self) -> View:
         """The view that standardises any rows by the statistics of these."""
@@ -113,13 +113,16 @@ class Rows(ABC):
 
     def standardized(self) -> Self:
         """Features with mean 0 and population deviation 1; constant ones become 0."""
-        rows = self._once("standardized", lambda: self.viewed(self.standardizer()))
-        summary = self.summary()
+        summary, rows = self.summary(), self.viewed(self.standardizer())
         shift, scale = np.append(summary.mean[:-1], 0), np.append(summary.scale[:-1], 1)
-        rows._known["summary"] = summary.rescaled(shift, scale)
-        if "moments" in self._known:
-            parts = self.fold_moments().items()
-            rows._once("moments", lambda: {fold: m.rescaled(shift, scale) for fold, m in parts})
+        for name in self._known.keys() & {"moments", "summaries"}:
+            rows._known[name] = {fold: part.rescaled(shift, scale) for fold, part in self._known[name].items()}
+        return rows
+
+    def select(self, columns: Sequence[int]) -> Self:
+        """The same rows with some of the features."""
+        rows = self.viewed(partial(Block.select, columns=columns), width=len(columns))
+        rows._known["summaries"] = {fold: part.take([*columns, -1]) for fold, part in self.fold_summaries().items()}
         return rows
 
     def in_contiguous_folds(self, folds: int) -> Self:
@@ -127,30 +130,16 @@ class Rows(ABC):
         require_folds(folds)
 
         def refold() -> Self:
-            view = partial(Block.refolded, starts=self._fold_starts(folds))
-            return self.viewed(view, folds=folds)
+            return self.viewed(partial(Block.refolded, starts=self._fold_starts(folds)), folds=folds)
 
         return self._once(("contiguous", folds), refold)
 
-    def select(self, columns: Sequence[int]) -> Self:
-        """The same rows with some of the features."""
-        rows = self.viewed(partial(Block.select, columns=columns), width=len(columns))
-        rows._known["summary"] = self.summary().take([*columns, -1])
-        return rows
-
-    def sample(self, expected: int, seed: int) -> Block:
-        """About ``expected`` rows drawn by id, for choosing bin edges or kernel centres."""
-        draw = partial(Block.sample, share=expected / self.count, seed=seed)
-        return self.total(draw, 10 * expected * (self.width + 3)).in_id_order()
-
 
 @dataclass(frozen=True, eq=False)
 class SparkRows(Rows):
     """Rows spread over the partitions of a DataFrame ``row_id, fold, y, x``."""
 
     frame: DataFrame
-    width: int
-    folds: int
     partitions: int
     views: tuple[View, ...] = ()
     known_count: int | None = None
@@ -159,19 +148,20 @@ class SparkRows(Rows):
     def count(self) -> int:
         if self.known_count is not None:
             return self.known_count
-        if "moments" in self._known:
-            return sum(part.summary.count for part in self.fold_moments().values())
+        if self._known.keys() & {"moments", "summaries"}:
+            return sum(part.count for part in self.fold_summaries().values())
         return self._once("count", self.frame.count)
 
-    def total(self, of_block: Callable[[Block], T], size: int, merge: Callable = add) -> T:
+    def totals(
+        self, of_block: Callable[[Block], Iterable[tuple[int, T]]], size: int, finish: Callable[[T], R] = unchanged
+    ) -> dict[int, R]:
         views = self.views
-        return aggregate_partials(
-            self.frame,
-            self.partitions,
-            lambda batch: map(of_block, blocks_of(batch, views)),
-            merge,
-            size,
-        )
+
+        def of_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, T]]:
+            for block in blocks_of(batch, views):
+                yield from of_block(block)
+
+        return aggregate_by_key(self.frame, self.partitions, of_batch, size, finish)
 
     def flat_map(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """The DataFrame of everything that ``emit`` yields for each block."""
@@ -185,49 +175,26 @@ class SparkRows(Rows):
         ship_package(self.frame.sparkSession)
         return self.frame.mapInArrow(emit_all, schema)
 
-    def table(self) -> DataFrame:
+    def table(self, schema: str = Block.SCHEMA) -> DataFrame:
         """The rows as a DataFrame, with all views applied."""
-        if not self.views:
-            return self.frame
-        return self.flat_map(lambda block: [block.to_arrow()], Block.SCHEMA)
+        return self.flat_map(lambda block: [block.to_arrow()], schema) if self.views else self.frame
+
+    def stored(self, schema: str, partitions: int, durable: bool) -> SparkRows:
+        """The rows with their views applied once and cached; if ``durable``, checkpointed as well."""
+        table = self.table(schema).coalesce(partitions)
+        frame = (checkpoint(table) if durable else table).persist()
+        return replace(self, frame=frame, partitions=partitions, views=(), known_count=self.count)
 
     def followed_by(self, other: SparkRows) -> SparkRows:
         """These rows and the other ones, both seen through the views of these."""
-        return replace(
-            self,
-            frame=self.frame.unionByName(other.frame),
-            known_count=None,
-            partitions=self.partitions + other.partitions,
-        )
+        frame = self.frame.unionByName(other.frame)
+        return replace(self, frame=frame, partitions=self.partitions + other.partitions, known_count=None)
 
     def viewed(self, view: View, **changes: int) -> SparkRows:
         return replace(self, views=(*self.views, view), known_count=self.count, **changes)
 
-    def with_state(self, start: Callable[[Block], Any], save_every: int) -> SparkState:
-        states = self.flat_map(lambda block: [pack(0, start(block))], PAYLOADS.simpleString())
-        return SparkState(states, self.partitions, save_every)
-
-    def fit_each(self, fit: Callable[[Rows, T], R], specs: Sequence[T]) -> list[R]:
-        """Fits share out the rows, unless these are no more than a single block.
-
-        One block cannot be divided usefully, and hundreds of passes over it would be all
-        scheduling. Then the block is copied to one task per fit, which iterates in place.
-        """
-        spark, views, folds = self.frame.sparkSession, self.views, self.folds
-        if self.count * self.width > BLOCK_CELLS:
-            self.summary()
-            return concurrently(spark, partial(fit, self), specs)
-
-        def fit_in_task(copy: pa.Table) -> pa.Table:
-            rows = TaskRows(reduce(add, blocks_of(copy, views)).in_id_order(), folds)
-            slots = range(copy["task"][0].as_py(), len(specs), tasks)
-            return pa.Table.from_batches([pack(slot, fit(rows, specs[slot])) for slot in slots])
-
-        ship_package(spark)
-        tasks = min(len(specs), 4 * spark.sparkContext.defaultParallelism)
-        copies = self.frame.withColumn("task", F.explode(F.lit(list(range(tasks)))))
-        by_task = copies.repartitionById(tasks, "task").groupBy("task")
-        return list(unpack(by_task.applyInArrow(fit_in_task, PAYLOADS).toArrow()))
+    def fit_each(self, fit: Callable[[T], R], specs: Sequence[T]) -> list[R]:
+        return concurrently(self.frame.sparkSession, fit, specs)
 
     def solve_each(self, solve: Callable[[T], R], problems: Sequence[T]) -> list[R]:
         return run_as_tasks(self.frame.sparkSession, solve, problems)
@@ -236,40 +203,7 @@ class SparkRows(Rows):
         return fold_starts(self.frame, F.col("row_id"), folds)
 
 
-class TaskRows(Rows):
-    """The rows of one size-checked group, inside the task that Spark shuffled it to."""
-
-    def __init__(self, block: Block, folds: int):
-        self.block, self.folds, self.width = block, folds, block.x.shape[1]
-
-    @property
-    def count(self) -> int:
-        return len(self.block)
-
-    def total(self, of_block: Callable[[Block], T], size: int, merge: Callable = add) -> T:
-        return of_block(self.block)
-
-    def viewed(self, view: View, **changes: int) -> TaskRows:
-        return TaskRows(view(self.block), changes.get("folds", self.folds))
-
-    def with_state(
-        self, start: Callable[[Block], Any], save_every: int
-    ) -> AbstractContextManager[RowState]:
-        return nullcontext(TaskState(start(self.block)))
-
-    def fit_each(self, fit: Callable[[Rows, T], R], specs: Sequence[T]) -> list[R]:
-        return [fit(self, spec) for spec in specs]
-
-    def solve_each(self, solve: Callable[[T], R], problems: Sequence[T]) -> list[R]:
-        return [solve(problem) for problem in problems]
-
-    def _fold_starts(self, folds: int) -> Sequence[int]:
-        return np.sort(self.block.row_id)[fold_offsets(self.count, folds)]
-
-
-def vectors(
-    frame: DataFrame, features: Sequence[str], target: str, fold: Column | int = 0
-) -> DataFrame:
+def vectors(frame: DataFrame, features: Sequence[str], target: str, fold: Column | int = 0) -> DataFrame:
     """``row_id, fold, y, x`` of the rows whose features and target are all finite."""
     return _as_vectors(complete_rows(frame, [*features, target]), features, as_double(target), fold)
 
@@ -283,24 +217,25 @@ def _as_vectors(frame: DataFrame, features: Sequence[str], y: Column, fold: Colu
     )
 
 
-def _scan_partitions(frame: DataFrame) -> int:
-    return frame.select("row_id").rdd.getNumPartitions()
-
-
 def scan_rows(
     frame: DataFrame, features: Sequence[str], target: str, fold: Column | int = 0, folds: int = 1
 ) -> SparkRows:
     """The complete rows of a sample table, read from the source on every pass."""
-    table = vectors(frame, features, target, fold)
-    return SparkRows(table, len(features), folds, _scan_partitions(frame))
+    return SparkRows(len(features), folds, vectors(frame, features, target, fold), scan_partitions(frame))
 
 
-def scan_unfiltered(
-    frame: DataFrame, columns: Sequence[str], fold: Column | int = 0, folds: int = 1
-) -> SparkRows:
+def scan_unfiltered(frame: DataFrame, columns: Sequence[str], fold: Column | int = 0, folds: int = 1) -> SparkRows:
     """All rows, nulls as NaN and with no target yet, for problems that each keep other rows."""
-    table = _as_vectors(frame, columns, F.lit(0.0), fold)
-    return SparkRows(table, len(columns), folds, _scan_partitions(frame))
+    return SparkRows(len(columns), folds, _as_vectors(frame, columns, F.lit(0.0), fold), scan_partitions(frame))
+
+
+def _even_partitions(count: int, width: int) -> int:
+    """A power of two that grows with the root of the rows, or more if partitions would not fit a task.
+
+    It does not depend on the cluster, so the same rows give the same models anywhere.
+    """
+    by_rows = 1 << max(math.isqrt(count // 128).bit_length() - 1, 0)
+    return max(by_rows, math.ceil(count * width / _MAX_PARTITION_CELLS))
 
 
 @contextmanager
@@ -317,17 +252,17 @@ def open_rows(
     learners even partitions whose content does not depend on how the input was stored; the
     linear learners do without it. ``moments_first`` lets the first scan sum the moments too.
     """
-    cores = dataset.spark.sparkContext.defaultParallelism
-    cells = dataset.train.count() * len(dataset.features)
+    count, width = dataset.train.count(), len(dataset.features)
     rows = scan_rows(dataset.train, dataset.features, dataset.target, hashed_fold(folds, seed), folds)
     if shuffled:
-        useful = min(math.ceil(cells / _MIN_PARTITION_CELLS), cores)
-        partitions = max(useful, math.ceil(cells / _MAX_PARTITION_CELLS), 1)
+        partitions = _even_partitions(count, width)
         dealt = rows.frame.repartition(partitions, "row_id").sortWithinPartitions(F.xxhash64("row_id"))
         rows = replace(rows, frame=dealt, partitions=partitions)
-    worth_caching = shuffled or cells <= _CACHED_CELLS_PER_CORE * cores
-    with cached(rows.frame) if worth_caching else nullcontext():
+    fits_cache = count * width <= _CACHED_CELLS_PER_CORE * dataset.spark.sparkContext.defaultParallelism
+    with cached(rows.frame) if shuffled or fits_cache else nullcontext():
         if moments_first:
             rows.fold_moments()
-        require_training_rows(rows.count)
+        elif shuffled:
+            rows.fold_summaries()
+        require_training_rows(rows.count, folds)
         yield rows

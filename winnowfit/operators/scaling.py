@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from winnowfit.functions.numeric import double_array, double_literals, finite_or_null, population_std
 from winnowfit.operators.profiling import cells, per_feature
-from winnowfit.sources.frames import collect_at_most
+from winnowfit.sources.frames import collect_at_most, spread
 
 MAX_FEATURES = 100_000
 
@@ -21,7 +21,7 @@ def scaler_statistics(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     ``std`` divides by n, where Spark ML's scaler divides by n - 1. A constant has the scale 1.
     """
     value, std = finite_or_null("value"), F.col("std")
-    statistics = cells(frame, double_array(features)).groupBy("ordinal").agg(
+    statistics = cells(spread(frame), double_array(features)).groupBy("ordinal").agg(
         F.count(value).alias("n"), F.avg(value).alias("mean"), population_std(value).alias("std")
     )
     scaled = statistics.withColumn("scale", F.when(std == 0, 1.0).otherwise(std))

@@ -16,14 +16,15 @@ from winnowfit.errors import InvalidInput
 from winnowfit.operators.moments import pooled
 from winnowfit.operators.regressors.svr import fit_linear_svr
 from winnowfit.operators.rows import Rows
+from winnowfit.operators.selectors.boosted import boosted_splits
 from winnowfit.operators.selectors.boruta import boruta_verdicts
 from winnowfit.operators.selectors.elimination import eliminate
-from winnowfit.operators.selectors.importance import boosted_splits, forest_importance
 from winnowfit.operators.selectors.information import mutual_information
 from winnowfit.operators.selectors.mrmr import mrmr_picks
 from winnowfit.operators.selectors.order import best_first, most_correlated
 from winnowfit.operators.selectors.penalised import penalty_path
 from winnowfit.operators.selectors.relief import relief_weights
+from winnowfit.operators.trees.forests import forest_importance
 
 Sets = Mapping[int, Sequence[int]]
 
@@ -125,7 +126,7 @@ def _svm_elimination(rows: Rows, settings: SelectionSettings) -> Sets:
     fitted = rows.standardized() if settings.scale else rows
 
     def strength(columns: Sequence[int]) -> np.ndarray:
-        return np.abs(fit_linear_svr(fitted, columns).weights)
+        return np.abs(fit_linear_svr(fitted.select(columns)).weights)
 
     return eliminate(rows.width, settings.sizes, settings.elimination_step, strength)
 

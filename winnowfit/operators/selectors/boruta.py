@@ -1,14 +1,21 @@
-"""Boruta (Kursa and Rudnicki 2010): a feature is relevant if it keeps beating shuffled copies."""
+"""Boruta (Kursa and Rudnicki 2010): a feature is relevant if it keeps beating shuffled copies.
+
+It takes up to a hundred forests, so these must not move any rows. The rows lie in random blocks;
+each block grows its share of a forest's trees, at least one, and the gains are summed over all
+blocks (Breiman, "Pasting small votes", 1999). One pass serves ten forests.
+"""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from winnowfit.operators.blocks import Block, generator
 from winnowfit.operators.rows import Rows
-from winnowfit.operators.trees.forests import Forest, forest_importances
+from winnowfit.operators.trees.forests import Cell, Forest
 from winnowfit.operators.trees.nodes import Limits
 
 DECISIONS = ("confirmed", "tentative", "rejected")
@@ -46,10 +53,8 @@ def boruta_verdicts(rows: Rows, trees: int, max_forests: int, seed: int) -> Verd
         if not len(undecided):
             break
         active = np.flatnonzero(verdicts.decision != _REJECTED)
-        shape = {"max_features": "third", "limits": _TREE_LIMITS, "shadows": max(len(active), _MIN_SHADOWS)}
         numbers = range(first, min(first + _FORESTS_PER_TEST, max_forests))
-        forests = [Forest(tuple(active), trees, seed + number, **shape) for number in numbers]
-        for importance in forest_importances(rows, forests):
+        for importance in _importances(rows, active, trees, [seed + number for number in numbers]):
             real, shadow = np.split(importance, [len(active)])
             verdicts.forests[active] += 1
             verdicts.hits[active] += real > shadow.max()
@@ -60,6 +65,21 @@ def boruta_verdicts(rows: Rows, trees: int, max_forests: int, seed: int) -> Verd
     return verdicts
 
 
+def _importances(rows: Rows, active: np.ndarray, trees: int, seeds: Sequence[int]) -> np.ndarray:
+    """Per forest: the shares of its gain that go to the active features, and then to their shadows."""
+    originals = np.resize(active, max(len(active), _MIN_SHADOWS))
+    columns, own_trees = tuple(range(len(active) + len(originals))), math.ceil(trees / rows.block_count())
+
+    def gains(block: Block, seed: int) -> np.ndarray:
+        shadows = generator(seed, block.row_id[0]).permuted(block.x[:, originals], axis=0)
+        extended = replace(block, x=np.hstack([block.x[:, active], shadows]))
+        forest = Forest(columns, own_trees, seed, max_features="third", limits=_TREE_LIMITS)
+        return Cell(forest, np.arange(own_trees), extended, key=block.row_id[0]).gains().sum(axis=0)
+
+    summed = rows.total(lambda block: np.array([gains(block, seed) for seed in seeds]), 8 * len(seeds) * len(columns))
+    return summed / summed.sum(axis=1, keepdims=True).clip(np.finfo(float).tiny)
+
+
 def _surprising(heads: np.ndarray, tosses: int, level: float) -> np.ndarray:
     """Which counts are too high for a fair coin, at a false discovery rate of ``level``."""
     ways = np.array([math.comb(tosses, count) / 2**tosses for count in range(tosses + 1)])

@@ -2,88 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import Any, Protocol, TypeVar
+import math
+from collections.abc import Callable
+from dataclasses import replace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import numpy as np
 
-from winnowfit.operators.partials import PAYLOADS, add, aggregate_partials, pack, unpack
-from winnowfit.session import checkpoint
+from winnowfit.operators.blocks import Block
+from winnowfit.operators.rows import Rows, SparkRows
 
-T = TypeVar("T")
-Step = Callable[[Any], None]
+# Gives a block's new state. It must give the same result whenever it is replayed.
+Step = Callable[[Block], np.ndarray]
 
 
-class RowState(Protocol):
-    def total(self, of_state: Callable[[Any], T], size: int, merge: Callable = add) -> T:
-        """One pass: merge ``of_state`` over the current state of all blocks."""
+class RowState:
+    """A cached table of rows with the column ``state``, and the steps taken since it was written.
 
-    def update(self, step: Step) -> None:
-        """Change every block's state in place. The step must give the same result if replayed."""
-
-
-class SparkState:
-    """One cached row of state per block, and the steps taken since it was saved.
-
-    Rewriting the state after every step would double the number of jobs, so passes replay the
-    latest steps instead. Every ``save_every`` steps the state is checkpointed: that keeps the
-    replay short, cuts the lineage, and lets a replaced executor pick up from there.
+    Rewriting the table after every step would double the number of jobs, so passes over ``rows``
+    replay the latest steps instead. Every ``save_every`` steps the table is checkpointed: that
+    keeps the replay short, cuts the lineage, and lets a replaced executor pick up from there.
     """
 
-    def __init__(self, states: DataFrame, partitions: int, save_every: int):
-        self._states = states.persist()
-        self._partitions = partitions
+    def __init__(self, rows: Rows, start: Step, save_every: int = 1, x_type: str = "double", min_rows: int = 1):
+        """``x_type`` is the SQL type of the features. Partitions under ``min_rows`` are merged."""
+        self._schema = f"row_id bigint, fold int, y double, x array<{x_type}>, state array<double>"
         self._save_every = save_every
-        self._steps: tuple[Step, ...] = ()
+        self.rows = _advanced(rows, start)
+        if isinstance(rows, SparkRows):
+            partitions = min(rows.partitions, math.ceil(rows.count / min_rows))
+            self.rows = self.rows.stored(self._schema, partitions, durable=False)
 
-    def __enter__(self) -> SparkState:
+    def __enter__(self) -> RowState:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._states.unpersist()
-
-    def total(self, of_state: Callable[[Any], T], size: int, merge: Callable = add) -> T:
-        if len(self._steps) >= self._save_every:
-            self._save()
-        steps = self._steps
-        return aggregate_partials(
-            self._states,
-            self._partitions,
-            lambda batch: map(of_state, _replayed(batch, steps)),
-            merge,
-            size,
-        )
+        if isinstance(self.rows, SparkRows):
+            self.rows.frame.unpersist()
 
     def update(self, step: Step) -> None:
-        self._steps += (step,)
-
-    def _save(self) -> None:
-        steps, previous = self._steps, self._states
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pack(0, state) for batch in batches for state in _replayed(batch, steps))
+        self.rows = replayed = _advanced(self.rows, step)
+        if isinstance(replayed, SparkRows) and len(replayed.views) >= self._save_every:
+            self.rows = replayed.stored(self._schema, replayed.partitions, durable=True)
+            replayed.frame.unpersist()
 
-        self._states = checkpoint(previous.mapInArrow(advance, PAYLOADS)).persist()
-        self._steps = ()
-        previous.unpersist()
 
-
-def _replayed(batch: pa.RecordBatch, steps: Sequence[Step]) -> Iterator[Any]:
-    for state in unpack(batch):
-        for step in steps:
-            step(state)
-        yield state
-
-
-class TaskState:
-    """The state of a single block, inside the task that holds it."""
-
-    def __init__(self, state: Any):
-        self._state = state
-
-    def total(self, of_state: Callable[[Any], T], size: int, merge: Callable = add) -> T:
-        return of_state(self._state)
-
-    def update(self, step: Step) -> None:
-        step(self._state)
+def _advanced(rows: Rows, step: Step) -> Rows:
+    return rows.viewed(lambda block: replace(block, state=step(block)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from winnowfit.operators.trees.nodes import Limits, Trees
+from winnowfit.operators.trees.nodes import Limits, Trees, midpoint
 
 # A sort key packs a node, the rank of a feature value and a position, in this many bits each.
 _BITS = 21
@@ -135,11 +135,7 @@ class ExactSplitter:
         cut = level.starts + left_size
         below, above = self._x[children.row[cut - 1], feature], self._x[children.row[cut], feature]
         mass, mean = self._mass_and_mean(children)
-        gain = (mean[::2] - mean[1::2]) ** 2 / (1 / mass[::2] + 1 / mass[1::2])
-        return trees.split(level.nodes, feature, midpoint(below, above), gain, mean, sizes), children
-
-
-def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """A threshold that separates two values, even if they are neighbouring doubles."""
-    middle = below / 2 + above / 2
-    return np.where(middle < above, middle, below)
+        trees = trees.split(level.nodes, feature, midpoint(below, above))
+        trees.gain[level.nodes] = (mean[::2] - mean[1::2]) ** 2 / (1 / mass[::2] + 1 / mass[1::2])
+        trees.value[nodes], trees.rows[nodes] = mean, sizes
+        return trees, children

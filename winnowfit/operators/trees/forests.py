@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,18 +25,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from winnowfit.operators.blocks import HOLDOUT, Block, lists_of, uniform
-from winnowfit.operators.rows import Rows, SparkRows, TaskRows
+from winnowfit.catalog import DEFAULT_SEED
+from winnowfit.operators.blocks import HOLDOUT, Block, generator, lists_of, uniform
+from winnowfit.operators.group_rows import GroupRows
+from winnowfit.operators.rows import Rows, SparkRows
 from winnowfit.operators.trees.exact import ExactSplitter
 from winnowfit.operators.trees.nodes import Limits, Trees
 from winnowfit.session import checkpoint
 from winnowfit.sources.frames import union_all
 
-TRUNKS = 8
+# Trunks per forest: at least so many once cells are cut, and more while the cells are few.
+MIN_TRUNKS, MAX_TRUNKS = 4, 8
 # A cell is grown in one task once it is within both of these bounds.
 CELL_ROWS = 2**16
 CELL_VALUES = 2**24
 
+_ENOUGH_CELLS = 48
 _BATCH_ROWS = 2**15
 _BROADCAST_CELLS = 100_000
 _MAX_PARTITIONS = 100_000
@@ -64,35 +68,18 @@ class Forest:
     bootstrap: bool = True
     max_features: str = "all"
     limits: Limits = Limits()
-    shadows: int = 0
     readings: tuple[Reading, ...] = ()
+    trunks: int = 1
 
     @property
     def width(self) -> int:
-        return len(self.columns) + self.shadows
-
-    @property
-    def trunks(self) -> int:
-        return min(self.trees, TRUNKS)
-
-    def view(self, block: Block) -> Block:
-        """The forest's features, followed by ``shadows`` shuffled copies of them."""
-        block = block.select(self.columns)
-        if not self.shadows:
-            return block
-        copies = block.x.take(np.arange(self.shadows), axis=1, mode="wrap")
-        shuffled = _generator(self.seed, block.row_id[0]).permuted(copies, axis=0)
-        return replace(block, x=np.hstack([block.x, shuffled]))
+        return len(self.columns)
 
     def splitter(self, block: Block, limits: Limits) -> ExactSplitter:
         drawn = max(int(_FEATURES_PER_SPLIT[self.max_features](self.width)), 1)
         return ExactSplitter(block.x, block.y, limits, drawn)
 
 
-def _generator(*keys: int) -> np.random.Generator:
-    return np.random.default_rng([int(key) % 2**64 for key in keys])
-
-
 @dataclass(frozen=True)
 class Cell:
     """The rows below one node of a trunk. ``path`` holds the mean targets of the nodes above."""
@@ -107,7 +94,7 @@ class Cell:
         return replace(limits, max_depth=limits.max_depth - len(self.path))
 
     def _rng(self) -> np.random.Generator:
-        return _generator(self.forest.seed, self.forest.held_out, self.tree_ids[0], self.key)
+        return generator(self.forest.seed, self.forest.held_out, self.tree_ids[0], self.key)
 
     def _grow(self) -> Iterator[tuple[np.ndarray, Trees]]:
         splitter = self.forest.splitter(self.fitting, self._below_path(self.forest.limits))
@@ -149,36 +136,37 @@ class Cell:
         return replace(tree, gain=tree.gain / share)
 
 
-def forest_importances(rows: Rows, forests: Sequence[Forest]) -> list[np.ndarray]:
-    """Per forest: each feature's share of a tree's decrease in squared error, averaged over trees."""
-    if isinstance(rows, TaskRows):
-        gains = (Cell(f, np.arange(f.trees), f.view(rows.block)).gains() for f in forests)
-        shares = [(1 / np.maximum(gain.sum(axis=1), 1e-300)) @ gain for gain in gains]
+def forest_importance(rows: Rows, columns: Iterable[int], trees: int, seed: int = DEFAULT_SEED) -> np.ndarray:
+    """Each feature's share of a tree's decrease in squared error, averaged over fully grown trees."""
+    forest = Forest(tuple(columns), trees, seed)
+    if isinstance(rows, GroupRows):
+        gains = Cell(forest, np.arange(trees), rows.block.select(forest.columns)).gains()
+        shares = (gains / gains.sum(axis=1, keepdims=True).clip(np.finfo(float).tiny)).sum(axis=0)
     else:
-        shares = [np.zeros(forest.width) for forest in forests]
-        for forest, feature, share in _summed_shares(rows, forests).collect():
-            shares[forest][feature] = share
+        shares = np.zeros(forest.width)
+        for feature, share in _summed_shares(rows, forest).collect():
+            shares[feature] = share
     # Rounding removes the trace of the order in which Spark added the cells up.
-    return [np.round(share / (share.sum() or 1), 14) for share in shares]
+    return np.round(shares / (shares.sum() or 1), 14)
+
 
+def _summed_shares(rows: SparkRows, forest: Forest) -> DataFrame:
+    forests = _with_trunks(rows, [forest])
 
-def _summed_shares(rows: SparkRows, forests: Sequence[Forest]) -> DataFrame:
     def cell_gains(table: pa.Table) -> pa.Table:
         cell, _ = _read_cell(table, forests)
-        forest = pa.repeat(table["forest"][0], len(cell.tree_ids))
-        return pa.table({"forest": forest, "tree": cell.tree_ids, "gains": lists_of(cell.gains())})
+        return pa.table({"tree": cell.tree_ids, "gains": lists_of(cell.gains())})
 
-    gains, cuts = _per_cell(rows, forests, cell_gains, "forest int, tree long, gains array<double>")
-    trunk_gains = (cut.select("forest", F.explode("trees").alias("tree"), "gains") for cut in cuts)
-    share = F.col("gain") / F.sum("gain").over(Window.partitionBy("forest", "tree"))
+    gains, cuts = _per_cell(rows, forests, cell_gains, "tree long, gains array<double>")
+    trunk_gains = (cut.select(F.explode("trees").alias("tree"), "gains") for cut in cuts)
     return (
         union_all([gains, *trunk_gains])
-        .select("forest", "tree", F.posexplode("gains").alias("feature", "gain"))
+        .select("tree", F.posexplode("gains").alias("feature", "gain"))
         .where(F.col("gain") > 0)
-        .groupBy("forest", "tree", "feature")
+        .groupBy("tree", "feature")
         .agg(F.sum("gain").alias("gain"))
-        .select("forest", "feature", share.alias("share"))
-        .groupBy("forest", "feature")
+        .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree")))
+        .groupBy("feature")
         .agg(F.sum("share"))
     )
 
@@ -188,6 +176,7 @@ def forest_predictions(rows: SparkRows, forests: Sequence[Forest]) -> DataFrame:
 
     ``rows`` holds the training rows and any held-out ones; no forest is fitted on the latter.
     """
+    forests = _with_trunks(rows, forests)
 
     def cell_votes(table: pa.Table) -> pa.Table:
         cell, held = _read_cell(table, forests)
@@ -206,6 +195,17 @@ def forest_predictions(rows: SparkRows, forests: Sequence[Forest]) -> DataFrame:
     )
 
 
+def _cell_limit(forests: Sequence[Forest]) -> int:
+    return min(CELL_ROWS, CELL_VALUES // max(forest.width for forest in forests))
+
+
+def _with_trunks(rows: SparkRows, forests: Sequence[Forest]) -> list[Forest]:
+    """Every trunk is a copy of the rows, so there are only as many as variety and parallelism need."""
+    cells = math.ceil(rows.count / _cell_limit(forests))
+    wanted = max(math.ceil(_ENOUGH_CELLS / (cells * len(forests))), MIN_TRUNKS if cells > 1 else 1)
+    return [replace(forest, trunks=min(wanted, MAX_TRUNKS, forest.trees)) for forest in forests]
+
+
 def _read_cell(table: pa.Table, forests: Sequence[Forest]) -> tuple[Cell, Block]:
     """A group of placed rows as the cell to grow and the rows to predict."""
     table = table.sort_by("row_id")
@@ -219,7 +219,7 @@ def _per_cell(
     rows: SparkRows, forests: Sequence[Forest], grow: Callable[[pa.Table], pa.Table], schema: str
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Apply ``grow`` to every cell, once all fit a task. Also returns the cuts that were made."""
-    limit = min(CELL_ROWS, CELL_VALUES // max(forest.width for forest in forests))
+    limit = _cell_limit(forests)
     cells = sum(forest.trunks for forest in forests) * math.ceil(rows.count / limit)
     cores = rows.frame.sparkSession.sparkContext.defaultParallelism
     partitions = min(cells, max(16 * cores, cells // 4), _MAX_PARTITIONS)
@@ -241,8 +241,8 @@ def _at_roots(rows: SparkRows, forests: Sequence[Forest]) -> DataFrame:
         for index, forest in enumerate(forests):
             used = block if forest.held_out == HOLDOUT else block.take(block.fold != HOLDOUT)
             if len(used):
-                held = used.fold == forest.held_out
-                yield forest.view(used).to_arrow(forest=np.full(len(used), index, np.int32), held=held)
+                added = {"forest": np.full(len(used), index, np.int32), "held": used.fold == forest.held_out}
+                yield used.select(forest.columns).to_arrow(**added)
 
     trunks = F.get(F.lit([forest.trunks for forest in forests]), "forest")
     return (

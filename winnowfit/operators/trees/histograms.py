@@ -1,189 +1,154 @@
 """Trees of bounded size, grown level by level from histograms summed over all partitions.
 
-Features are coded once into at most ``MAX_BINS`` bins, a byte per cell. One pass then sums weights
-and targets per node, feature and bin for the trees of all folds together. Targets are whole
-numbers of a fine unit, so these sums are exact: trees do not depend on how rows are partitioned,
-and only the smaller child of a split is measured, the other being the parent minus it.
+One pass sums weights and targets per leaf, feature and bin for the trees of all folds together,
+and each of them gains a level. Targets are whole numbers, so the sums are exact in any order.
+Large histograms are shuffled by leaf, and only the best split of each leaf is collected.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import Any
 
 import numpy as np
 
+from winnowfit.catalog import Params
+from winnowfit.errors import InvalidInput
 from winnowfit.operators.blocks import Block
 from winnowfit.operators.rows import Rows
-from winnowfit.operators.state import RowState
-from winnowfit.operators.trees.exact import midpoint
+from winnowfit.operators.state import RowState, Step
+from winnowfit.operators.trees.binning import MAX_BINS, Coding
 from winnowfit.operators.trees.nodes import Limits, Trees
 
-MAX_BINS = 64
-_EDGE_SAMPLE_ROWS = 8192
-_UNITS_PER_DEVIATION = 2**20
-_PASS_BYTES = 2**25
-_CHUNK_CELLS = 2**17
+MAX_DEPTH = 12
 
+_SAVE_EVERY = 20
+# Histograms are built, sent and searched in pieces of about this many cells, which stay in cache.
+_PIECE_CELLS = 2**16
+_ALONG = -1
 
-@dataclass(frozen=True)
-class Coding:
-    """Bin edges per feature, and the origin and unit in which targets are counted."""
-
-    edges: tuple[np.ndarray, ...]
-    origin: float
-    unit: float
-
-    @classmethod
-    def fit(cls, rows: Rows) -> Coding:
-        summary, sample = rows.summary(), rows.sample(_EDGE_SAMPLE_ROWS, seed=0)
-        deviation = 2.0 ** round(math.log2(summary.scale[-1]))
-        origin = round(summary.mean[-1] / deviation) * deviation if summary.std[-1] else summary.low[-1]
-        edges = tuple(bin_edges(column, MAX_BINS) for column in sample.x.T)
-        return cls(edges, origin, deviation / _UNITS_PER_DEVIATION)
-
-    def codes(self, x: np.ndarray) -> np.ndarray:
-        columns = [np.searchsorted(edges, column) for edges, column in zip(self.edges, x.T)]
-        return np.stack(columns, axis=1, dtype=np.uint8, casting="unsafe")
-
-    def in_units(self, y: np.ndarray) -> np.ndarray:
-        return np.rint((y - self.origin) / self.unit)
-
-    def from_units(self, units: np.ndarray) -> np.ndarray:
-        return self.origin + units * self.unit
+# Given what the trees predict so far, per tree and row: the weight, and the weighted target to fit.
+Summands = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Edges between all distinct values if they are few, else around their quantiles."""
-    distinct, counts = np.unique(values, return_counts=True)
-    edges = midpoint(distinct[:-1], distinct[1:])
-    if len(distinct) <= bins:
-        return edges
-    bin_of_value = (np.cumsum(counts) - counts / 2) * bins // len(values)
-    return edges[np.diff(bin_of_value) > 0]
+def bounded_limits(params: Params) -> Limits:
+    """The limits of a tree that is small enough to be sent to every task."""
+    limits = Limits.of(params)
+    if limits.max_depth > MAX_DEPTH:
+        raise InvalidInput(f"tuned and boosted trees need a max_depth between 1 and {MAX_DEPTH}")
+    return limits
 
 
-@dataclass
-class CodedRows:
-    """The state of a block: bin codes, and per tree and row a weight and the target to fit."""
+def coded_state(coded: Rows, limits: Limits, start: Step) -> RowState:
+    """Keep coded rows at a byte per cell, in partitions that are larger than their histograms."""
+    leaves = min(2**limits.max_depth, 2 * limits.max_leaves)
+    return RowState(coded, start, _SAVE_EVERY, "tinyint", min_rows=max(2 * MAX_BINS * leaves, 2**12))
 
-    codes: np.ndarray
-    weight: np.ndarray
-    target: np.ndarray
 
-    @classmethod
-    def start(cls, coding: Coding, folds: Sequence[int], block: Block) -> CodedRows:
-        return cls(coding.codes(block.x), block.fitted_by(folds), coding.in_units(block.y))
-
-    def summands(self, trees: Trees, node: np.ndarray) -> np.ndarray:
-        """What each row adds to the target sum of its bin, given the node it is in."""
-        return self.weight * self.target
-
-
-class Splits(NamedTuple):
-    """The best split of some nodes. ``weights`` and ``sums`` have a column per child."""
+@dataclass(frozen=True)
+class _Histograms:
+    """Weights and target sums per leaf and bin."""
 
-    feature: np.ndarray
-    code: np.ndarray
-    gain: np.ndarray
     weights: np.ndarray
     sums: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> Splits:
-        return Splits(*(array[chosen] for array in self))
+    def __add__(self, other: _Histograms) -> _Histograms:
+        return _Histograms(np.add(self.weights, other.weights, dtype=float), np.add(self.sums, other.sums, dtype=float))
+
+    def __getstate__(self) -> dict[str, np.ndarray]:
+        """They travel in the smallest integer type that holds them."""
+        return {name: own.astype(np.min_scalar_type(-1 - int(np.abs(own).max()))) for name, own in vars(self).items()}
 
 
 class HistogramGrower:
-    """Grows ``count`` squared-error trees at a time on a state of ``CodedRows``.
+    """Grows squared-error trees on coded rows.
 
-    A leaf's value is its target sum over its weight plus ``leaf_penalty``.
+    A node's value is its target sum over its weight plus ``leaf_penalty``.
     """
 
-    def __init__(
-        self, state: RowState, coding: Coding, count: int, limits: Limits, leaf_penalty: float = 0.0
-    ):
-        self._state, self._count, self._limits, self._penalty = state, count, limits, leaf_penalty
-        bins = np.array([len(edges) + 1 for edges in coding.edges])
-        self._first_bin = np.cumsum(bins) - bins
-        self._feature_of_bin = np.arange(len(bins)).repeat(bins)
-
-    def grow(self) -> Trees:
-        nodes = np.arange(self._count)
-        histograms = self.measure(Trees.unsplit(nodes * 0.0, nodes), nodes)
-        weights, sums = self._totals(histograms)
-        trees = Trees.unsplit(self._value(sums, weights), weights)
-        while True:
-            splits = self.best_splits(histograms)
-            useful = np.flatnonzero(splits.gain > 0)
-            nodes, splits = nodes[useful], splits.take(useful)
-            values, weights = self._value(splits.sums, splits.weights), splits.weights
-            trees = trees.split(nodes, *splits[:3], values.ravel(), weights.ravel())
-            # Below a split that already misses the leaf budget nothing can make it in any more.
-            promising = trees.kept_splits(self._limits)[nodes]
-            if trees.depth[-1] >= self._limits.max_depth or not promising.any():
-                return trees.pruned(self._limits)
-            left, smaller_side = trees.left[nodes[promising]], weights[promising].argmin(axis=1)
-            smaller = self.measure(trees, left + smaller_side)
-            histograms = np.hstack([smaller, histograms[:, useful[promising]] - smaller])
-            nodes = np.concatenate([left + smaller_side, left + 1 - smaller_side])
-
-    def measure(self, trees: Trees, nodes: np.ndarray) -> np.ndarray:
-        """Weights and target sums per leaf in ``nodes`` and bin, in passes of bounded size."""
-        bins = len(self._feature_of_bin)
-        step = max(_PASS_BYTES // (16 * bins), 1)
-        count = partial(_histograms, trees, self._first_bin, bins)
-        groups = (nodes[first : first + step] for first in range(0, len(nodes), step))
-        return np.hstack([self._state.total(partial(count, g), 16 * bins * len(g)) for g in groups])
-
-    def best_splits(self, histograms: np.ndarray) -> Splits:
-        totals = self._totals(histograms)[:, :, None]
-        # The bins of each feature add up to the node's totals; taking those off restarts the sum.
-        left = histograms.copy()
-        left[:, :, self._first_bin[1:]] -= totals
+    def __init__(self, coding: Coding, limits: Limits, summands: Summands, leaf_penalty: float = 0.0):
+        self._limits, self._summands, self._penalty = limits, summands, leaf_penalty
+        self._first_bin, self._bins = np.cumsum(coding.bins) - coding.bins, int(coding.bins.sum())
+
+    def deepened(self, rows: Rows, trees: Trees, along: Callable[[Block], Any] = len) -> tuple[Trees, Any]:
+        """Split every leaf that gains by it, and bring all values and gains up to date.
+
+        Also returns the sum of ``along`` over the blocks, which is taken in the same pass.
+        """
+        trees, totals, summed = self.split_leaves(rows, trees, along)
+        for depth in reversed(range(trees.depth.max())):
+            parents = np.flatnonzero(trees.is_split & (trees.depth == depth))
+            totals[:, parents] = totals[:, trees.left[parents]] + totals[:, trees.left[parents] + 1]
+        explained = self._explained(*totals)
+        children = explained[trees.left] + explained[trees.left + trees.is_split]
+        value = totals[1] / np.maximum(totals[0] + self._penalty, 1)
+        trees = replace(trees, gain=(children - explained) * trees.is_split, value=value, rows=totals[0])
+        return trees.pruned(self._limits).between(0), summed
+
+    def split_leaves(
+        self, rows: Rows, trees: Trees, along: Callable[[Block], Any] = len
+    ) -> tuple[Trees, np.ndarray, Any]:
+        """One pass: the trees with their best new splits, their leaves' weights and sums, and ``along``."""
+
+        def measure(block: Block) -> Iterator[tuple[int, Any]]:
+            yield _ALONG, along(block)
+            yield from enumerate(self._histograms(trees, block))
+
+        def finish(total: Any) -> Any:
+            return self._best_splits(total) if isinstance(total, _Histograms) else total
+
+        leaves = np.flatnonzero(~trees.is_split)
+        found = rows.totals(measure, 16 * self._bins * len(leaves), finish)
+        summed = found.pop(_ALONG)
+        last_bin, left, whole, useful = (np.concatenate(pieces, axis=-1) for pieces in zip(*found.values()))
+        feature = np.searchsorted(self._first_bin, last_bin[useful], side="right") - 1
+        grown = trees.split(leaves[useful], feature, last_bin[useful] - self._first_bin[feature])
+        totals = np.zeros((2, len(grown)))
+        totals[:, leaves] = whole
+        totals[:, len(trees) :: 2], totals[:, len(trees) + 1 :: 2] = left[:, useful], (whole - left)[:, useful]
+        return grown, totals, summed
+
+    def _histograms(self, trees: Trees, block: Block) -> Iterator[_Histograms]:
+        """The histograms of one block for all leaves, a piece of consecutive leaves at a time."""
+        leaf, is_leaf = trees.leaves(block.x), ~trees.is_split
+        weight, summand = map(np.ravel, np.broadcast_arrays(*self._summands(block, trees.value.take(leaf))))
+        counted = np.flatnonzero(weight)
+        place = (np.cumsum(is_leaf) - is_leaf).astype(np.min_scalar_type(len(trees))).take(leaf.take(counted))
+        order = place.argsort(kind="stable")
+        counted, place = counted[order], place[order].astype(int)
+
+        step = max(_PIECE_CELLS // block.x.shape[1], 1)
+        bounds = [*range(0, is_leaf.sum(), max(_PIECE_CELLS // self._bins, 1)), is_leaf.sum()]
+        for (first, stop), (begin, end) in zip(pairwise(bounds), pairwise(place.searchsorted(bounds))):
+            weights, sums = np.zeros((2, (stop - first) * self._bins))
+            for chunk in (slice(start, min(start + step, end)) for start in range(begin, end, step)):
+                own, offset = counted[chunk], (place[chunk] - first) * self._bins
+                cell = (offset - offset[0])[:, None] + self._first_bin
+                cell += block.x.take(own % len(block), axis=0)
+                touched, width = slice(offset[0], offset[-1] + self._bins), cell.shape[1]
+                repeated = None if weight.dtype == bool else weight[own].repeat(width)
+                weights[touched] += np.bincount(cell.ravel(), repeated, touched.stop - touched.start)
+                sums[touched] += np.bincount(cell.ravel(), summand[own].repeat(width), touched.stop - touched.start)
+            yield _Histograms(weights.reshape(-1, self._bins), sums.reshape(-1, self._bins))
+
+    def _best_splits(self, histograms: _Histograms) -> tuple[np.ndarray, ...]:
+        """Per leaf: the last bin to go left, the totals up to it and overall, and if that gains."""
+        left = np.array([histograms.weights, histograms.sums], dtype=float)
+        whole = left[:, :, self._first_bin[-1] :].sum(axis=2, keepdims=True)
+        # The bins of each feature add up to the leaf's totals; taking those off restarts the sum.
+        left[:, :, self._first_bin[1:]] -= whole
         left.cumsum(axis=2, out=left)
-        right = totals - left
-        score = self._value(left[1], left[0]) * left[1] + self._value(right[1], right[0]) * right[1]
+        right = whole - left
+        score = self._explained(*left)
+        score += self._explained(*right)
         score *= np.minimum(left[0], right[0]) >= self._limits.min_leaf
-        node, best = np.arange(len(score)), score.argmax(axis=1)
-        unsplit = (self._value(totals[1], totals[0]) * totals[1])[:, 0]
-        gain = score[node, best] - unsplit
-        gain[gain <= 1e-12 * unsplit] = 0
-        feature = self._feature_of_bin[best]
-        weights, sums = np.stack([left[:, node, best], right[:, node, best]], axis=2)
-        return Splits(feature, best - self._first_bin[feature], gain, weights, sums)
-
-    def _totals(self, histograms: np.ndarray) -> np.ndarray:
-        return histograms[:, :, self._first_bin[-1] :].sum(axis=2)
-
-    def _value(self, sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return sums / (weights + self._penalty if self._penalty else np.maximum(weights, 1))
-
-
-def _histograms(
-    trees: Trees, first_bin: np.ndarray, bins: int, nodes: np.ndarray, rows: CodedRows
-) -> np.ndarray:
-    start_of_node = np.full(len(trees), -1)
-    start_of_node[nodes] = np.arange(len(nodes)) * bins
-    node = trees.leaves(rows.codes)
-    start, summands = start_of_node.take(node).ravel(), rows.summands(trees, node).ravel()
-    weight = rows.weight.ravel()
-    counted = np.flatnonzero((start >= 0) & (weight > 0))
-    width = rows.codes.shape[1]
-    step = max(_CHUNK_CELLS // width, 1)
-    if len(counted) > step:
-        counted = counted[np.argsort((start[counted] // bins).astype(np.uint16), kind="stable")]
-
-    totals = np.zeros((2, len(nodes) * bins))
-    for first in range(0, len(counted), step):
-        chunk = counted[first : first + step]
-        offset = start[chunk]
-        low, high = offset.min(), offset.max() + bins
-        cell = (offset - low)[:, None] + first_bin
-        cell += rows.codes.take(chunk % len(rows.codes), axis=0)
-        weights = None if weight.dtype == bool else weight[chunk].repeat(width)
-        totals[0, low:high] += np.bincount(cell.ravel(), weights, high - low)
-        totals[1, low:high] += np.bincount(cell.ravel(), summands[chunk].repeat(width), high - low)
-    return totals.reshape(2, len(nodes), bins)
+        leaf, best, whole = np.arange(len(score)), score.argmax(axis=1), whole[:, :, 0]
+        return best, left[:, leaf, best], whole, score[leaf, best] > self._explained(*whole) * (1 + 1e-12)
+
+    def _explained(self, weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The squared error that giving these rows a value of their own removes."""
+        explained = sums * sums
+        explained /= weights + self._penalty if self._penalty else np.maximum(weights, 1)
+        return explained

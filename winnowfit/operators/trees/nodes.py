@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from winnowfit.catalog import Params
+
+
+def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """A threshold that separates two values, even if they are neighbouring doubles."""
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -18,11 +26,20 @@ class Limits:
     min_leaf: float = 1
     min_split: float = 2
 
+    @classmethod
+    def of(cls, params: Params) -> Limits:
+        return cls(
+            max_depth=params.get("max_depth") or math.inf,
+            max_leaves=params.get("max_leaf_nodes") or math.inf,
+            min_leaf=params.get("min_samples_leaf", 1),
+            min_split=params.get("min_samples_split", 2),
+        )
+
 
 @dataclass(frozen=True)
 class Trees:
-    """The first nodes are the roots. A split sends a row to ``left`` if its feature is at most
-    the threshold, else to ``left + 1``; a leaf sends every row to itself."""
+    """A split sends a row to ``left`` if its feature is at most the threshold, else to
+    ``left + 1``; a leaf sends every row to itself. ``tree`` numbers the trees from 0."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -31,7 +48,7 @@ class Trees:
     value: np.ndarray
     rows: np.ndarray
     depth: np.ndarray
-    root: np.ndarray
+    tree: np.ndarray
 
     @classmethod
     def unsplit(cls, value: np.ndarray, rows: np.ndarray) -> Trees:
@@ -41,6 +58,19 @@ class Trees:
     def __len__(self) -> int:
         return len(self.left)
 
+    def __add__(self, other: Trees) -> Trees:
+        """These trees, followed by the other ones."""
+        moved = replace(other, left=other.left + len(self), tree=other.tree + len(self.roots))
+        return Trees(*map(np.concatenate, zip(vars(self).values(), vars(moved).values())))
+
+    def between(self, first: int, stop: float = math.inf) -> Trees:
+        """Some of the trees, without the nodes that pruning has cut off."""
+        kept = self.depth == 0
+        kept[self.left[self.is_split]] = kept[self.left[self.is_split] + 1] = True
+        kept &= (self.tree >= first) & (self.tree < stop)
+        renumbered = replace(self, left=(np.cumsum(kept) - 1)[self.left], tree=self.tree - first)
+        return Trees(*(array[kept] for array in vars(renumbered).values()))
+
     @property
     def roots(self) -> np.ndarray:
         return np.flatnonzero(self.depth == 0)
@@ -49,16 +79,8 @@ class Trees:
     def is_split(self) -> np.ndarray:
         return self.threshold < np.inf
 
-    def split(
-        self,
-        nodes: np.ndarray,
-        feature: np.ndarray,
-        threshold: np.ndarray,
-        gain: np.ndarray,
-        child_values: np.ndarray,
-        child_rows: np.ndarray,
-    ) -> Trees:
-        """Give each of ``nodes`` two children, listed left, right, left, right and so on."""
+    def split(self, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> Trees:
+        """Append two children for each of ``nodes``. Their values and sizes are left to fill in."""
         children = len(self) + np.arange(2 * len(nodes))
         parents, zero = nodes.repeat(2), np.zeros_like(children)
         grown = Trees(
@@ -66,13 +88,12 @@ class Trees:
             np.concatenate([self.threshold, zero + np.inf]),
             np.concatenate([self.left, children]),
             np.concatenate([self.gain, zero]),
-            np.concatenate([self.value, child_values]),
-            np.concatenate([self.rows, child_rows]),
+            np.concatenate([self.value, zero]),
+            np.concatenate([self.rows, zero]),
             np.concatenate([self.depth, self.depth[parents] + 1]),
-            np.concatenate([self.root, self.root[parents]]),
+            np.concatenate([self.tree, self.tree[parents]]),
         )
-        grown.feature[nodes], grown.threshold[nodes] = feature, threshold
-        grown.left[nodes], grown.gain[nodes] = children[::2], gain
+        grown.feature[nodes], grown.threshold[nodes], grown.left[nodes] = feature, threshold, children[::2]
         return grown
 
     def kept_splits(self, limits: Limits) -> np.ndarray:
@@ -96,8 +117,7 @@ class Trees:
         kept = self.kept_splits(limits)
         threshold = np.where(kept, self.threshold, np.inf)
         left = np.where(kept, self.left, np.arange(len(self)))
-        rest = (self.value, self.rows, self.depth, self.root)
-        return Trees(self.feature, threshold, left, self.gain * kept, *rest)
+        return replace(self, threshold=threshold, left=left, gain=self.gain * kept)
 
     def leaves(self, x: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
         """Where rows end up, per tree and row. ``roots`` may name other trees for each row."""
@@ -115,4 +135,4 @@ class Trees:
     def gain_by_feature(self, width: int) -> np.ndarray:
         """Per tree and feature: the summed gain of the splits on it."""
         cells = len(self.roots) * width
-        return np.bincount(self.root * width + self.feature, self.gain, cells).reshape(-1, width)
+        return np.bincount(self.tree * width + self.feature, self.gain, cells).reshape(-1, width)

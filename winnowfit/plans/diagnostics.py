@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +14,10 @@ from winnowfit.errors import require_training_rows
 from winnowfit.functions.metrics import bias, error_metrics
 from winnowfit.functions.numeric import complete_rows, finite_or_null
 from winnowfit.functions.text import name_at
-from winnowfit.operators.blocks import HOLDOUT, Block, lists_of
+from winnowfit.operators.blocks import HOLDOUT, lists_of
 from winnowfit.operators.folds import hashed_fold
 from winnowfit.operators.linear_model import LinearModel
-from winnowfit.operators.moments import Summary, without_fold
+from winnowfit.operators.moments import without_fold
 from winnowfit.operators.regressors import LINEAR, regressor
 from winnowfit.operators.regressors.base import apply_predictor
 from winnowfit.operators.regressors.linear import linear_predictor
@@ -60,7 +58,7 @@ def compare_nested_selection(
     with open_rows(dataset, folds, moments_first=True) as rows:
 
         def fit_fold(fold: int) -> np.ndarray:
-            summaries = (rows.summary(), without_fold(rows.fold_moments(), fold).summary)
+            summaries = (rows.summary(), without_fold(rows.fold_summaries(), fold))
             orders = map(most_correlated, summaries)
             trials = [regressor(algo).trial(order[:size]) for order in orders for size in sizes]
             return LINEAR.models(rows, trials, [fold])
@@ -73,17 +71,12 @@ def compare_nested_selection(
 
 def ranking_stability(dataset: Dataset, size: int, folds: int = DEFAULT_FOLDS) -> DataFrame:
     """Each feature's F-test rank on all rows, and how it moves when one fold is left out."""
-
-    def summarise(block: Block) -> dict[int, Summary]:
-        return {int(fold): block.take(block.fold == fold).summary() for fold in np.unique(block.fold)}
-
     rows = scan_rows(dataset.train, dataset.features, dataset.target, hashed_fold(folds), folds)
-    by_fold = rows.total(summarise, folds * Summary.size(rows.width)) or {}
-    require_training_rows(sum(part.count for part in by_fold.values()))
+    by_fold = rows.fold_summaries()
+    require_training_rows(rows.count)
 
     def ranks_without(held_out: int) -> np.ndarray:
-        kept = (part for fold, part in sorted(by_fold.items()) if fold != held_out)
-        return ranks(most_correlated(reduce(add, kept)))
+        return ranks(most_correlated(without_fold(by_fold, held_out)))
 
     partial = np.array([ranks_without(fold) for fold in range(folds)])
     columns = ranks_without(HOLDOUT), partial.min(axis=0), partial.max(axis=0), (partial <= size).sum(axis=0)

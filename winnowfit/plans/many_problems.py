@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -63,18 +63,19 @@ def evaluate_every_label(dataset: Dataset, algorithms: Sequence[str], output_dir
 def select_for_every_label(dataset: Dataset, size: int) -> DataFrame:
     """Each label's ``size`` best features by F-test: ``label, rank, feature, f_score, n``."""
     width = len(dataset.features)
-    problems = {
-        label: Problem(tuple(range(width)), width + place) for place, label in enumerate(dataset.labels)
-    }
+    problems = [Problem(tuple(range(width)), width + place) for place in range(len(dataset.labels))]
 
-    def summarise(block: Block) -> dict[str, Summary]:
-        views = ((label, problem.view(block)) for label, problem in problems.items())
-        return {label: own.summary() for label, own in views if len(own)}
+    def summarise(block: Block) -> Iterator[tuple[int, Summary]]:
+        views = enumerate(problem.view(block) for problem in problems)
+        return ((place, own.summary()) for place, own in views if len(own))
+
+    def ranking(label: str, summary: Summary) -> Iterator[tuple]:
+        scores = summary.f_scores()
+        for rank, column in enumerate(most_correlated(summary)[:size], start=1):
+            yield label, rank, dataset.features[column], scores[column], summary.count
 
     rows = scan_unfiltered(dataset.train, [*dataset.features, *dataset.labels])
-    ranking = []
-    for label, summary in (rows.total(summarise, len(problems) * Summary.size(width)) or {}).items():
-        if summary.count >= MIN_TRAINING_ROWS:
-            scores, best = summary.f_scores(), enumerate(most_correlated(summary)[:size], start=1)
-            ranking += [(label, rank, dataset.features[c], scores[c], summary.count) for rank, c in best]
-    return small_frame(dataset.spark, ranking, "label string, rank int, feature string, f_score double, n bigint")
+    summaries = rows.totals(summarise, len(problems) * Summary.size(width)).items()
+    usable = ((dataset.labels[place], own) for place, own in summaries if own.count >= MIN_TRAINING_ROWS)
+    schema = "label string, rank int, feature string, f_score double, n bigint"
+    return small_frame(dataset.spark, [row for pair in usable for row in ranking(*pair)], schema)

@@ -14,7 +14,8 @@ from winnowfit.functions.metrics import SPLIT_METRICS, is_scorable, split_metric
 from winnowfit.functions.numeric import finite_or_null
 from winnowfit.operators.skew import exact_median
 from winnowfit.session import cached, checkpoint, concurrently
-from winnowfit.sources.storage import StoredTable, VersionedFolder
+from winnowfit.sources.storage import VersionedFolder
+from winnowfit.sources.tables import KeyedTable
 
 CONTEST = ["run_id", "method", "set_name"]
 MODEL = [*CONTEST, "algo"]
@@ -67,20 +68,22 @@ def upsert_results(log: DataFrame, table_path: str) -> DataFrame:
     The higher attempt of a model wins, so batches may arrive in any order or twice.
     """
     with cached(finished_attempts(log)) as finished:
-        table = StoredTable(log.sparkSession, table_path, finished.schema)
+        table = KeyedTable(log.sparkSession, table_path, finished.schema, MODEL, precedence="attempt")
         table.create_if_missing()
         for (attempt,) in finished.select("attempt").distinct().toLocalIterator():
-            table.merge(finished.where(F.col("attempt") == attempt), MODEL, precedence="attempt")
+            table.merge(finished.where(F.col("attempt") == attempt))
     return table.read()
 
 
 def leaderboard(log: DataFrame, places: int = 3) -> DataFrame:
-    """Each run's best models by held-out RMSE, with ``place`` and the run's ``n_models``."""
-    competing = latest_metrics(log).where("n_te > 0").select(*MODEL, "rmse_te", "r2_te", "rmse_tr")
+    """Each run's best models by held-out RMSE, with ``place`` and the run's ``n_models``.
+
+    The models are counted apart from the ranking, so that each task passes on only its best few.
+    """
+    competing = checkpoint(latest_metrics(log).where("n_te > 0").select(*MODEL, "rmse_te", "r2_te", "rmse_tr"))
     best_first = Window.partitionBy("run_id").orderBy(_rounded_test_error(), *MODEL[1:])
-    whole_run = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = {"place": F.row_number().over(best_first), "n_models": F.count("*").over(whole_run)}
-    return competing.withColumns(placed).where(F.col("place") <= places)
+    best = competing.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    return best.join(competing.groupBy("run_id").agg(F.count("*").alias("n_models")), "run_id")
 
 
 def compare_algorithms(log: DataFrame) -> DataFrame:

@@ -20,7 +20,10 @@ def _sorted_entries(*columns: Column | str) -> Column:
 
 
 def export_documents(log: DataFrame, output_dir: str) -> DataFrame:
-    """Store one JSON ``document`` per run, from method to set name to features in order."""
+    """Write each run as a line of JSON, whose ``document`` leads from method to set name to features.
+
+    Returns the stored lines, with that document as text.
+    """
     sets = (
         log.dropna(subset="feature")
         .distinct()
@@ -33,13 +36,15 @@ def export_documents(log: DataFrame, output_dir: str) -> DataFrame:
     )
     by_method = F.map_from_entries(_sorted_entries("method", "sets"))
     documents = methods.groupBy("run_id").agg(
-        F.to_json(F.transform_values(by_method, lambda _, own: F.map_from_entries(own))).alias("document"),
+        F.transform_values(by_method, lambda _, own: F.map_from_entries(own)).alias("document"),
         F.count("*").alias("n_methods"),
         F.sum(F.size("sets")).alias("n_sets"),
         F.sum("n_entries").alias("n_entries"),
     )
     with VersionedFolder(log.sparkSession, output_dir).new_version() as folder:
-        return (folder / "documents").write_table(documents)
+        documents.write.json((folder / "documents").path)
+    stored = log.sparkSession.read.json((folder / "documents").path, documents.schema)
+    return stored.withColumn("document", F.to_json("document"))
 
 
 def method_agreement(log: DataFrame) -> DataFrame:

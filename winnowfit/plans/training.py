@@ -112,6 +112,19 @@ def evaluate_models(
     return write_reports([outcome for own in by_batch for outcome in own], folder)
 
 
+def evaluate_on_own_rows(
+    dataset: Dataset, models: Sequence[Model], settings: TrainingSettings, folder: Location, keep_going: bool = False
+) -> Evaluation:
+    """``evaluate_models`` for a caller that holds no rows. With ``keep_going``, too few fail every model."""
+    try:
+        with open_training_rows(dataset, settings) as rows:
+            return evaluate_models(dataset, rows, models, settings, folder, keep_going)
+    except NothingToFit as error:
+        if not keep_going:
+            raise
+        return write_reports([Outcome(model, failure=describe(error)) for model in models], folder)
+
+
 def train_algorithms(
     dataset: Dataset,
     settings: TrainingSettings,
@@ -129,13 +142,7 @@ def train_algorithms(
         for model in models:
             regressor(model.algo)
     with VersionedFolder(dataset.spark, output_dir).new_version() as folder:
-        try:
-            with open_training_rows(dataset, settings) as rows:
-                return evaluate_models(dataset, rows, models, settings, folder, keep_going)
-        except NothingToFit as error:
-            if not keep_going:
-                raise
-            return write_reports([Outcome(model, failure=describe(error)) for model in models], folder)
+        return evaluate_on_own_rows(dataset, models, settings, folder, keep_going)
 
 
 def run_training(

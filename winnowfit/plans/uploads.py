@@ -59,8 +59,8 @@ def select_per_upload(
 ) -> DataFrame:
     """Keep each upload's ``size`` best features by F-test against its last label.
 
-    Stores and returns the feature summary. The reduced train and test CSVs go to ``reduced_csv``,
-    as lines with headers in the layout of the uploads; ``export_files`` makes single files of them.
+    Stores and returns the feature summary. The reduced CSVs go to ``reduced_csv``, in a folder per
+    dataset and role.
     """
     with VersionedFolder(lines.sparkSession, output_dir).new_version() as folder:
         staged = stage_uploads(lines, folder, min_columns=label_count + 1)
@@ -88,26 +88,19 @@ def select_per_upload(
             "n_train",
         )
         summary = (folder / "feature_summary").write_table(chosen)
-        (folder / "reduced_csv").write_table(_reduced_lines(staged, summary, label_count))
+        staged.export(_reduced_columns(staged, summary, label_count), folder / "reduced_csv")
     return summary
 
 
-def _reduced_lines(staged: StagedUploads, summary: DataFrame, label_count: int) -> DataFrame:
+def _reduced_columns(staged: StagedUploads, summary: DataFrame, label_count: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("pos", "feature")))["feature"]
-    wanted = (
+    return (
         summary.groupBy("dataset_id")
         .agg(in_order.alias("chosen"))
         .join(staged.files.where(F.col("role").isin(*ROLES)), "dataset_id")
         .select(*FILE, F.concat("chosen", trailing("names", label_count)).alias("columns"))
     )
 
-    def as_lines(frame: DataFrame, line_no: Column, fields: str) -> DataFrame:
-        text = F.array_join(F.col(fields).cast("array<string>"), ",")
-        return frame.select(*FILE, line_no.cast("long").alias("line_no"), text.alias("line"))
-
-    headers = as_lines(wanted, F.lit(1), "columns")
-    return headers.union(as_lines(staged.project(wanted), F.col("row_no") + 2, "values"))
-
 
 def train_per_upload(lines: DataFrame, output_dir: str, label_count: int = DEFAULT_LABEL_COUNT) -> DataFrame:
     """Fit a ridge model for each upload's last label and score it on the upload's test file.

@@ -115,7 +115,7 @@ def linear_svr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a linear SVR on standardised features, and the objective that they reach."""
     dataset = train_only(spark, data_dir, NARROW)
     with open_rows(dataset, shuffled=True) as rows:
-        model = fit_linear_svr(rows.standardized(), range(rows.width))
+        model = fit_linear_svr(rows.standardized())
     terms = zip([*dataset.features, "intercept"], [*model.weights, model.intercept])
     return small_frame(spark, [(*term, model.objective, rows.count) for term in terms], _SVR_WEIGHTS)
 

@@ -14,17 +14,18 @@ from winnowfit.operators.linear_model import training_moments
 from winnowfit.operators.profiling import binned_information, f_test_ranking, feature_statistics
 from winnowfit.operators.rows import open_rows, vectors
 from winnowfit.operators.selectors import SELECTORS, SelectionSettings
+from winnowfit.operators.selectors.boosted import boosted_splits
 from winnowfit.operators.selectors.boruta import DECISIONS, boruta_verdicts
-from winnowfit.operators.selectors.importance import boosted_splits, forest_importance
 from winnowfit.operators.selectors.information import mutual_information
 from winnowfit.operators.selectors.mrmr import mrmr_picks
 from winnowfit.operators.selectors.order import best_first, ranks
 from winnowfit.operators.selectors.penalised import penalty_path
 from winnowfit.operators.selectors.relief import relief_weights
+from winnowfit.operators.trees.forests import forest_importance
 from winnowfit.plans.diagnostics import ranking_stability
 from winnowfit.plans.many_problems import select_for_every_label
 from winnowfit.queries.common import NARROW, WIDE, returns, train_only
-from winnowfit.sources.frames import small_frame
+from winnowfit.sources.frames import small_frame, spread
 from winnowfit.sources.samples import Dataset
 
 _NARROW_SETTINGS = SelectionSettings(sizes=(5, 10, 20))
@@ -41,7 +42,7 @@ def _per_feature(dataset: Dataset, order: np.ndarray, **columns: Sequence) -> Da
 def kbest_f_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide features by their F-test against the target, with the smallest set each belongs to."""
     dataset = train_only(spark, data_dir, WIDE)
-    statistics = feature_statistics(vectors(dataset.train, dataset.features, dataset.target))
+    statistics = feature_statistics(vectors(spread(dataset.train), dataset.features, dataset.target))
     return with_smallest_size(f_test_ranking(statistics, dataset.features))
 
 
@@ -123,7 +124,7 @@ def binned_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide features by mutual information with the target over sixteen equal-frequency bins."""
     dataset = train_only(spark, data_dir, WIDE)
     with open_rows(dataset) as rows:
-        return with_smallest_size(binned_information(rows.frame, dataset.features))
+        return with_smallest_size(binned_information(spread(rows.frame), dataset.features))
 
 
 @returns("feature string, weight double, rank int")

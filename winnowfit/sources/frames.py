@@ -36,3 +36,14 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def scan_partitions(scan: DataFrame) -> int:
+    """The number of tasks that read a table. Planning finds it; no job runs."""
+    return scan.select().rdd.getNumPartitions()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a table of few splits out over all cores before heavy work. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or 2 * scan_partitions(scan) > cores else scan.repartition(cores)

@@ -23,24 +23,31 @@ log = logging.getLogger(__name__)
 # Columns that describe a sample and are neither features nor labels.
 BOOKKEEPING = {"row_id": LongType(), "batch_id": LongType(), "measured_at": TimestampType()}
 
+_PARQUET_MAGIC = b"PAR1"
+_CSV_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": True,
+    "ignoreTrailingWhiteSpace": True,
+    "recursiveFileLookup": True,
+}
+
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table, or CSV text with a header, as a file or as a folder of files.
 
     A table without a ``row_id`` column gets one: each row's place in the input, from 0.
     """
-    source = Location(spark, path).require("the input")
-    is_parquet = path.rstrip("/").endswith(".parquet") or any(
-        name.endswith(".parquet") or "=" in name for name in source.names()
-    )
+    first = Location(spark, path).require("the input").first_data_file()
+    if first is None:
+        raise FileNotFoundError(f"the input holds no file: {path}")
+    is_parquet = first.read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
     frame = spark.read.parquet(path) if is_parquet else _read_csv(spark, path)
     return frame if "row_id" in frame.columns else _numbered(frame)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The schema comes from the header alone; a cell that is no number reads as null."""
-    options = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True, "escape": '"'}
-    header = spark.read.csv(path, **options).first()
+    header = spark.read.csv(path, **_CSV_OPTIONS).first()
     if header is None:
         raise InvalidInput(f"no header line in {path}")
     names = [name or f"unnamed_{place}" for place, name in enumerate(header)]
@@ -50,7 +57,7 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType()
     for name in names:
         schema.add(name, BOOKKEEPING.get(name, DoubleType()))
-    return spark.read.csv(path, schema, header=True, **options)
+    return spark.read.csv(path, schema, header=True, **_CSV_OPTIONS)
 
 
 def _numbered(frame: DataFrame) -> DataFrame:

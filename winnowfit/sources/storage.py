@@ -6,15 +6,15 @@ import csv
 import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"v(\d{6,})")
+_HIDDEN = re.compile(r"/[._]")
 _COMMITTED = "_COMMITTED"
 
 
@@ -38,6 +38,10 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         files, path = self._open()
@@ -62,14 +66,27 @@ class Location:
         entries = files.listStatus(path) if files.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def first_data_file(self) -> Location | None:
+        """This file, or the first one below this folder that Spark would not skip as hidden."""
+        files, path = self._open()
+        root, entries = files.makeQualified(path).toString(), files.listFiles(path, True)
+        while entries.hasNext():
+            found = entries.next().getPath().toString()
+            if not _HIDDEN.search(found.removeprefix(root)):
+                return Location(self.spark, found)
+        return None
+
+    def read_bytes(self, limit: int) -> bytes:
+        """The beginning of a file."""
+        files, path = self._open()
+        with closing(files.open(path)) as stream:
+            return bytes(stream.readNBytes(limit))
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file; it must not exist yet."""
         files, path = self._open()
-        stream = files.create(path, False)
-        try:
+        with closing(files.create(path, False)) as stream:
             stream.write(bytearray(content))
-        finally:
-            stream.close()
 
     def write_csv(self, header: Sequence[str], rows: Iterable[Sequence]) -> None:
         """Create a single CSV file with a short report, such as one line per model."""
@@ -122,41 +139,8 @@ class VersionedFolder:
         (version / _COMMITTED).write_bytes(b"")
         self._written.append(version)
 
-    def drop_own_superseded(self) -> None:
-        """Remove versions that this very object wrote, but for the last two."""
-        while len(self._written) > 2:
+    def drop_own_superseded(self, keep: int = 2) -> None:
+        """Remove versions that this very object wrote, but for the last few, which may have readers."""
+        while len(self._written) > keep:
             files, path = self._written.pop(0)._open()
             files.delete(path, True)
-
-
-class StoredTable:
-    """A Parquet table that stays readable while it is replaced or merged into."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._spark = spark
-        self._schema = schema
-        self._folder = VersionedFolder(spark, path)
-
-    def read(self) -> DataFrame:
-        current = self._folder.current()
-        if current is None:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return (current / "rows").read_table(self._schema)
-
-    def exists(self) -> bool:
-        return self._folder.current() is not None
-
-    def create_if_missing(self) -> None:
-        if not self.exists():
-            self.replace(self.read())
-
-    def replace(self, rows: DataFrame) -> None:
-        with self._folder.new_version() as version:
-            rows.write.parquet((version / "rows").path)
-        self._folder.drop_own_superseded()
-
-    def merge(self, batch: DataFrame, keys: Sequence[str], precedence: str) -> None:
-        """Insert new keys; for known keys keep the row with the highest ``precedence``."""
-        newest = F.max_by(F.struct(*batch.drop(*keys).columns), precedence).alias("newest")
-        rows = self.read().unionByName(batch)
-        self.replace(rows.groupBy(*keys).agg(newest).select(*keys, "newest.*"))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
-from winnowfit.sources.storage import Location, StoredTable
+from winnowfit.sources.storage import Location
+from winnowfit.sources.tables import KeyedTable, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MAX_PENDING_BATCHES = 32
 _start_lock = threading.Lock()
 
 
@@ -64,15 +66,13 @@ def publish_whole(
 def publish_changes(
     aggregate: DataFrame, keys: Sequence[str], output_dir: str, interval: str | None
 ) -> DataFrame:
-    """Keep a long aggregate stored: each micro-batch merges just its changed keys into the table.
-
-    The rows are whole values and not increments, so a replayed batch changes nothing.
-    """
-    spark = aggregate.sparkSession
-    table = StoredTable(spark, f"{output_dir}/table", StructType([*aggregate.schema]).add("batch", LongType()))
+    """Keep a long aggregate stored: a micro-batch writes just its changed keys, and only now and
+    then are those folded into the table. They are whole values, so a replayed batch changes nothing."""
+    spark, schema = aggregate.sparkSession, StructType([*aggregate.schema]).add("batch", LongType())
+    table = KeyedTable(spark, f"{output_dir}/table", schema, keys, "batch", _MAX_PENDING_BATCHES)
 
     def merge(changed: DataFrame, batch: int) -> None:
-        table.merge(changed.withColumn("batch", F.lit(batch).cast("long")), keys, precedence="batch")
+        table.merge(changed.withColumn("batch", F.lit(batch).cast("long")))
 
     run(spark, aggregate.writeStream.outputMode("update").foreachBatch(merge), output_dir, interval)
     return table.read().drop("batch")

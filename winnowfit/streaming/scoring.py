@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from winnowfit.functions.metrics import bias, error_metrics
 from winnowfit.functions.numeric import as_double, double_array, finite_or_null
 from winnowfit.operators.linear_model import MODEL_TABLE, LinearModel
-from winnowfit.sources.storage import StoredTable
+from winnowfit.sources.tables import StoredTable
 from winnowfit.streaming.runner import publish_whole, run
 
 

@@ -60,6 +60,7 @@ def track_ridge_model(
         with versions.new_version() as version:
             _moments_table(spark, moments, batch).write.parquet((version / "moments").path)
             small_frame(spark, weights, _WEIGHTS).write.parquet((version / "weights").path)
+        versions.drop_own_superseded()
 
     run(spark, samples.writeStream.foreachBatch(refit), output_dir, interval)
     final = versions.current()
