@@ -36,6 +36,18 @@ def uniform(row_id: np.ndarray, seed: int) -> np.ndarray:
     return ((bits ^ (bits >> 31)) >> 11) / 2.0**53
 
 
+def poisson(quantile: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """How often a row occurs in a bootstrap sample. What a mean has beyond 4 is not left to chance."""
+    varying = np.minimum(mean, 4)
+    counts, chance = np.rint(mean - varying) + 0 * quantile, np.exp(-varying)
+    covered = chance.copy()
+    for count in range(1, 13):
+        counts += quantile > covered
+        chance *= varying / count
+        covered += chance
+    return counts
+
+
 def generator(*keys: int) -> np.random.Generator:
     """Random numbers that depend on the keys only, so retries agree."""
     return np.random.default_rng([int(key) % 2**64 for key in keys])

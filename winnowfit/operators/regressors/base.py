@@ -96,8 +96,10 @@ class TableLearner(Learner):
     """A learner whose models stay inside Spark, so that all it hands out is a table of predictions."""
 
     @abstractmethod
-    def predict_folds(self, rows: SparkRows, trials: Sequence[Trial], folds: Sequence[int]) -> DataFrame:
-        """``PREDICTIONS`` for the rows of each of ``folds``, from the training rows outside it."""
+    def predict_folds(
+        self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial], folds: Sequence[int]
+    ) -> DataFrame:
+        """``PREDICTIONS`` for the ``scored`` rows of each of ``folds``, from the training rows outside it."""
 
     def fit(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> Predictor:
         raise InvalidInput(f"the models of {trials[0].algo} cannot be gathered; ask for their predictions")
@@ -105,14 +107,14 @@ class TableLearner(Learner):
     def squared_errors(self, rows: Rows, trials: Sequence[Trial]) -> np.ndarray:
         if not isinstance(rows, SparkRows):
             return super().squared_errors(rows, trials)
-        by_fold = self.predict_folds(rows, trials, range(rows.folds)).groupBy("trial", "fold")
+        by_fold = self.predict_folds(rows, rows, trials, range(rows.folds)).groupBy("trial", "fold")
         errors = np.zeros((len(trials), rows.folds))
         for trial, fold, error in by_fold.agg(F.sum((F.col("y_pred") - F.col("y_true")) ** 2)).collect():
             errors[trial, fold] = error
         return errors
 
     def predictions(self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial]) -> DataFrame:
-        return self.predict_folds(scored, trials, every_fold(train))
+        return self.predict_folds(train, scored, trials, every_fold(train))
 
 
 class IterativeLearner(Learner):

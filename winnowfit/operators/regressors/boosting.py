@@ -18,7 +18,7 @@ from typing import Any
 import numpy as np
 
 from winnowfit.catalog import Params
-from winnowfit.operators.blocks import Block
+from winnowfit.operators.blocks import Block, poisson, uniform
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
 from winnowfit.operators.trees.binning import Coding
@@ -59,24 +59,24 @@ class Ensembles:
 class _Stages:
     """Hands out the stages of some ensembles one by one, while the next ones already grow."""
 
-    def __init__(self, ensembles: Ensembles, params: Params, summands: Summands):
+    def __init__(self, ensembles: Ensembles, params: Params):
         self.limits, self.overlap = bounded_limits(params), params.get("overlap", True)
-        self._grower = HistogramGrower(ensembles.coding, self.limits, summands, params.get("leaf_penalty", 0.0))
+        self.taken, self._length = 0, params["n_estimators"]
+        self._grower = HistogramGrower(ensembles.coding, self.limits, params.get("leaf_penalty", 0.0))
         self._roots = Trees.unsplit(*np.zeros((2, len(ensembles.fold_of_tree))))
-        self._unstarted = params["n_estimators"]
         self._growing, self._levels = self._roots.between(0, 0), []
 
-    def take(self, rows: Rows, along: Callable[[Block], Any] = len) -> tuple[Trees, Any]:
+    def take(self, rows: Rows, summands: Summands, along: Callable[[Block], Any] = len) -> tuple[Trees, Any]:
         """The next stage, and the sum of ``along`` from the pass that completed it."""
         while not self._levels or self._levels[0] < self.limits.max_depth:
-            if self._unstarted and (self.overlap or not self._levels):
+            if self.taken + len(self._levels) < self._length and (self.overlap or not self._levels):
                 self._growing += self._roots
                 self._levels.append(0)
-                self._unstarted -= 1
-            self._growing, summed = self._grower.deepened(rows, self._growing, along)
+            self._growing, summed = self._grower.deepened(rows, self._growing, summands, along)
             self._levels = [levels + 1 for levels in self._levels]
         stage = self._growing.between(0, len(self._roots))
         self._growing, self._levels = self._growing.between(len(self._roots)), self._levels[1:]
+        self.taken += 1
         return stage, summed
 
 
@@ -107,13 +107,13 @@ def boost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[in
         steps = np.rint(rate[:, None] * predicted.reshape(-1, len(fold), len(block)))
         return block.fitted_by(fold), block.state.T - (steps.cumsum(axis=0) - steps)
 
-    stages = _Stages(ensembles, params, summands)
+    stages = _Stages(ensembles, params)
     with coded_state(rows.viewed(ensembles.coding.coded), stages.limits, targets) as residuals:
         counts, sums = residuals.rows.total(counts_and_sums, 16 * len(fold))
         ensembles.stages.append(Trees.unsplit(np.rint(sums / np.maximum(counts, 1)), counts))
         for _ in range(params["n_estimators"]):
             residuals.update(partial(_residuals_after, ensembles.stages[-1]))
-            trees, _ = stages.take(residuals.rows)
+            trees, _ = stages.take(residuals.rows, summands)
             ensembles.stages.append(replace(trees, value=np.rint(rate[trees.tree] * trees.value)))
             if not trees.is_split.any():
                 break
@@ -162,15 +162,17 @@ def _weights_after(stage: Trees, slope: np.ndarray, offset: np.ndarray, block: B
     return np.maximum(np.rint(weight * factor), weight > 0).T
 
 
-def _weighted_targets(block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    weight = np.tile(block.state.T, (len(predicted) // block.state.shape[1], 1))
-    return weight, weight * block.y
+def _redrawn(first_stage: int, block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each stage is fitted to its own bootstrap sample, in which rows occur according to their weights."""
+    stages = range(first_stage, first_stage + len(predicted) // block.state.shape[1])
+    draws = poisson(np.stack([uniform(block.row_id, stage) for stage in stages])[:, None], block.state.T / _MEAN_WEIGHT)
+    return draws, draws * block.y
 
 
 def adaboost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[int]) -> tuple[Ensembles, np.ndarray]:
     """The trees, and their votes per stage and tree. Votes are 0 once an ensemble has stopped."""
     ensembles, votes = Ensembles(Coding.fit(rows), rates, folds), []
-    stages, fold = _Stages(ensembles, params, _weighted_targets), ensembles.fold_of_tree
+    stages, fold = _Stages(ensembles, params), ensembles.fold_of_tree
     growing, following = np.ones(len(fold), dtype=bool), None
 
     def equal_weights(block: Block) -> np.ndarray:
@@ -178,12 +180,13 @@ def adaboost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence
 
     with coded_state(rows.viewed(ensembles.coding.coded), stages.limits, equal_weights) as weights:
         for remaining in reversed(range(params["n_estimators"])):
-            trees = following or stages.take(weights.rows)[0]
+            trees = following or stages.take(weights.rows, partial(_redrawn, stages.taken))[0]
             stage = replace(trees, value=np.rint(trees.value))
+            errors = partial(_ErrorTotals.of, stage)
             if stages.overlap and remaining:
-                following, totals = stages.take(weights.rows, along=partial(_ErrorTotals.of, stage))
+                following, totals = stages.take(weights.rows, partial(_redrawn, stages.taken), along=errors)
             else:
-                totals = weights.rows.total(partial(_ErrorTotals.of, stage), 24 * len(fold))
+                totals = weights.rows.total(errors, 24 * len(fold))
             loss = (totals.error / (totals.weight * totals.largest)).clip(1e-12, 0.5)
             ensembles.stages.append(stage)
             votes.append(growing * ensembles.rate_of_tree * np.log((1 - loss) / loss))
@@ -196,7 +199,7 @@ def adaboost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence
 
 
 class AdaBoostLearner(IterativeLearner):
-    """AdaBoost.R2 with linear loss (Drucker 1997). Rows are reweighted instead of redrawn."""
+    """AdaBoost.R2 with linear loss (Drucker 1997)."""
 
     separate_by = ("max_depth", "overlap")
 

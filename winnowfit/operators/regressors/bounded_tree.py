@@ -46,11 +46,10 @@ def _no_state(block: Block) -> np.ndarray:
 
 
 def _mean_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[int]) -> Trees:
-    grower = HistogramGrower(coding, limits, lambda block, _: (block.fitted_by(folds), block.y))
-    trees = Trees.unsplit(*np.zeros((2, len(folds))))
+    grower, trees = HistogramGrower(coding, limits), Trees.unsplit(*np.zeros((2, len(folds))))
     with coded_state(rows.viewed(coding.coded), limits, _no_state) as state:
         for depth in range(1, limits.max_depth + 1):
-            trees, _ = grower.deepened(state.rows, trees)
+            trees, _ = grower.deepened(state.rows, trees, lambda block, _: (block.fitted_by(folds), block.y))
             if trees.depth.max() < depth:
                 break
     return replace(trees, value=coding.from_units(trees.value))
@@ -72,11 +71,11 @@ def _median_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[in
     def signs(block: Block, medians: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return block.fitted_by(folds), np.sign(block.y - medians)
 
-    grower, trees = HistogramGrower(coding, limits, signs), Trees.unsplit(*np.zeros((2, len(folds))))
+    grower, trees = HistogramGrower(coding, limits), Trees.unsplit(*np.zeros((2, len(folds))))
     with coded_state(rows.viewed(coded), limits, _no_state) as state:
         errors = _settle_medians(state.rows, trees, 0, levels, folds)
         for _ in range(limits.max_depth):
-            trees, _, _ = grower.split_leaves(state.rows, trees)
+            trees, _, _ = grower.split_leaves(state.rows, trees, signs)
             if len(trees) == len(errors):
                 break
             errors = np.append(errors, _settle_medians(state.rows, trees, len(errors), levels, folds))

@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winnowfit.operators.blocks import HOLDOUT
 from winnowfit.operators.regressors.base import TableLearner, Trial
 from winnowfit.operators.rows import SparkRows
 from winnowfit.sources.frames import union_all
@@ -25,13 +24,15 @@ class EstimatorLearner(TableLearner):
     def __init__(self, make: Callable[..., Estimator]):
         self._make = make
 
-    def predict_folds(self, rows: SparkRows, trials: Sequence[Trial], folds: Sequence[int]) -> DataFrame:
+    def predict_folds(
+        self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial], folds: Sequence[int]
+    ) -> DataFrame:
         def fit_and_predict(job: tuple[tuple[int, Trial], int]) -> DataFrame:
             (place, trial), fold = job
             values = F.expr(f"array({', '.join(f'x[{column}]' for column in trial.columns)})")
-            table = rows.table().withColumns({"features": array_to_vector(values), "label": F.col("y")})
-            model = self._make(**trial.params).fit(table.where(~F.col("fold").isin(fold, HOLDOUT)))
-            predicted = model.transform(table.where(F.col("fold") == fold))
+            inputs = {"features": array_to_vector(values), "label": F.col("y")}
+            model = self._make(**trial.params).fit(train.table().where(F.col("fold") != fold).withColumns(inputs))
+            predicted = model.transform(scored.table().where(F.col("fold") == fold).withColumns(inputs))
             return predicted.selectExpr(f"{place} AS trial", "fold", "row_id", "y AS y_true", "prediction AS y_pred")
 
-        return union_all(rows.fit_each(fit_and_predict, list(product(enumerate(trials), folds))))
+        return union_all(train.fit_each(fit_and_predict, list(product(enumerate(trials), folds))))

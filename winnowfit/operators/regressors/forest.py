@@ -50,10 +50,13 @@ def _plan(trials: Sequence[Trial], folds: Sequence[int]) -> list[tuple[Forest, l
 class ForestLearner(TableLearner):
     """The trees are applied where they are grown, so there is no model to hand around."""
 
-    def predict_folds(self, rows: SparkRows, trials: Sequence[Trial], folds: Sequence[int]) -> DataFrame:
+    def predict_folds(
+        self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial], folds: Sequence[int]
+    ) -> DataFrame:
         forests, places = zip(*_plan(trials, folds))
         trial = F.get(F.get(F.from_json(F.lit(json.dumps(places)), "array<array<int>>"), "forest"), "reading")
-        return forest_predictions(rows, forests).select(trial.alias("trial"), "fold", "row_id", "y_true", "y_pred")
+        predicted = forest_predictions(train, scored, forests)
+        return predicted.select(trial.alias("trial"), "fold", "row_id", "y_true", "y_pred")
 
     def predictions(self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial]) -> DataFrame:
         summary = train.summary()

@@ -42,9 +42,11 @@ class _Architecture:
     activation: str
     alpha: float
 
-    def initial(self, models: int) -> np.ndarray:
+    def initial(self, models: int, target_std: float) -> np.ndarray:
+        """Random weights (Glorot and Bengio 2010), the last ones smaller for a target that varies little."""
         rng = np.random.default_rng(DEFAULT_SEED)
         layers = [rng.uniform(-1, 1, (a + 1) * b) * math.sqrt(6 / (a + b)) for a, b in pairwise(self.sizes)]
+        layers[-1] *= min(target_std, 1)
         return np.tile(np.concatenate(layers), (models, 1))
 
     def layers(self, parameters: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -125,7 +127,7 @@ class NetworkLearner(IterativeLearner):
         def train(shared: np.ndarray, epochs: range, block: Block) -> tuple[np.ndarray, ...]:
             return _train_block(network, shared, epochs, centred(block), block.fitted_by(folds))
 
-        parameters = network.initial(len(folds))
+        parameters = network.initial(len(folds), summary.std[-1])
         shared = np.stack([parameters, 0 * parameters, 0 * parameters], dtype=np.float32)
         block_rows = rows.count / rows.block_count()
         stride = math.ceil(_STEPS_PER_MERGE / math.ceil(block_rows / _BATCH_ROWS))

@@ -56,6 +56,10 @@ class SelectionSettings:
     def is_iterative(self) -> bool:
         return not _SINGLE_PASS_METHODS.issuperset(self.methods)
 
+    @property
+    def needs_moments(self) -> bool:
+        return "mrmr" in self.methods
+
     def check_sizes(self, features: int) -> None:
         if not self.sizes or min(self.sizes) < 1 or max(self.sizes) > features:
             raise InvalidInput(

@@ -171,12 +171,12 @@ def _summed_shares(rows: SparkRows, forest: Forest) -> DataFrame:
     )
 
 
-def forest_predictions(rows: SparkRows, forests: Sequence[Forest]) -> DataFrame:
+def forest_predictions(train: SparkRows, scored: SparkRows, forests: Sequence[Forest]) -> DataFrame:
     """``forest, reading, fold, row_id, y_true, y_pred`` for each forest's held-out fold.
 
-    ``rows`` holds the training rows and any held-out ones; no forest is fitted on the latter.
+    ``scored`` holds the rows of ``train`` and any test rows; no forest depends on the latter.
     """
-    forests = _with_trunks(rows, forests)
+    forests = _with_trunks(train, forests)
 
     def cell_votes(table: pa.Table) -> pa.Table:
         cell, held = _read_cell(table, forests)
@@ -184,7 +184,7 @@ def forest_predictions(rows: SparkRows, forests: Sequence[Forest]) -> DataFrame:
         forest = pa.repeat(table["forest"][0], len(held))
         return pa.Table.from_batches([replace(held, x=votes).to_arrow(forest=forest)])
 
-    votes, _ = _per_cell(rows, forests, cell_votes, Block.SCHEMA + ", forest int")
+    votes, _ = _per_cell(scored, forests, cell_votes, Block.SCHEMA + ", forest int")
     readings = max(len(forest.readings) for forest in forests)
     means = F.array(*(F.sum(F.get("x", reading)) for reading in range(readings)))
     return (

@@ -68,16 +68,18 @@ class HistogramGrower:
     A node's value is its target sum over its weight plus ``leaf_penalty``.
     """
 
-    def __init__(self, coding: Coding, limits: Limits, summands: Summands, leaf_penalty: float = 0.0):
-        self._limits, self._summands, self._penalty = limits, summands, leaf_penalty
+    def __init__(self, coding: Coding, limits: Limits, leaf_penalty: float = 0.0):
+        self._limits, self._penalty = limits, leaf_penalty
         self._first_bin, self._bins = np.cumsum(coding.bins) - coding.bins, int(coding.bins.sum())
 
-    def deepened(self, rows: Rows, trees: Trees, along: Callable[[Block], Any] = len) -> tuple[Trees, Any]:
+    def deepened(
+        self, rows: Rows, trees: Trees, summands: Summands, along: Callable[[Block], Any] = len
+    ) -> tuple[Trees, Any]:
         """Split every leaf that gains by it, and bring all values and gains up to date.
 
         Also returns the sum of ``along`` over the blocks, which is taken in the same pass.
         """
-        trees, totals, summed = self.split_leaves(rows, trees, along)
+        trees, totals, summed = self.split_leaves(rows, trees, summands, along)
         for depth in reversed(range(trees.depth.max())):
             parents = np.flatnonzero(trees.is_split & (trees.depth == depth))
             totals[:, parents] = totals[:, trees.left[parents]] + totals[:, trees.left[parents] + 1]
@@ -88,13 +90,13 @@ class HistogramGrower:
         return trees.pruned(self._limits).between(0), summed
 
     def split_leaves(
-        self, rows: Rows, trees: Trees, along: Callable[[Block], Any] = len
+        self, rows: Rows, trees: Trees, summands: Summands, along: Callable[[Block], Any] = len
     ) -> tuple[Trees, np.ndarray, Any]:
         """One pass: the trees with their best new splits, their leaves' weights and sums, and ``along``."""
 
         def measure(block: Block) -> Iterator[tuple[int, Any]]:
             yield _ALONG, along(block)
-            yield from enumerate(self._histograms(trees, block))
+            yield from enumerate(self._histograms(trees, summands, block))
 
         def finish(total: Any) -> Any:
             return self._best_splits(total) if isinstance(total, _Histograms) else total
@@ -110,10 +112,10 @@ class HistogramGrower:
         totals[:, len(trees) :: 2], totals[:, len(trees) + 1 :: 2] = left[:, useful], (whole - left)[:, useful]
         return grown, totals, summed
 
-    def _histograms(self, trees: Trees, block: Block) -> Iterator[_Histograms]:
+    def _histograms(self, trees: Trees, summands: Summands, block: Block) -> Iterator[_Histograms]:
         """The histograms of one block for all leaves, a piece of consecutive leaves at a time."""
         leaf, is_leaf = trees.leaves(block.x), ~trees.is_split
-        weight, summand = map(np.ravel, np.broadcast_arrays(*self._summands(block, trees.value.take(leaf))))
+        weight, summand = map(np.ravel, np.broadcast_arrays(*summands(block, trees.value.take(leaf))))
         counted = np.flatnonzero(weight)
         place = (np.cumsum(is_leaf) - is_leaf).astype(np.min_scalar_type(len(trees))).take(leaf.take(counted))
         order = place.argsort(kind="stable")

@@ -18,6 +18,11 @@ SETS_FILE = "feature_sets.json"
 TABLE_FORMATS = ("parquet", "csv")
 
 
+def require_table_format(name: str) -> None:
+    if name not in TABLE_FORMATS:
+        raise InvalidInput(f"the format must be one of {TABLE_FORMATS}, not {name!r}")
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """Features in set order, with the ``method`` that chose them and a name such as ``top_10``."""
@@ -60,8 +65,6 @@ def write_set_tables(
 
     Every input row is kept. Each write is a projection that reads just its own columns.
     """
-    if table_format not in TABLE_FORMATS:
-        raise InvalidInput(f"the table format must be one of {TABLE_FORMATS}, not {table_format!r}")
     tables = dataset.tables()
 
     def write(job: tuple[FeatureSet, str]) -> None:

@@ -20,8 +20,7 @@ from winnowfit.sources.storage import Location
 
 MODEL = ["selector", "set_name", "algo"]
 _STORED_PREDICTIONS = (
-    "selector string, set_name string, algo string, fold int, "
-    "ID bigint, pred double, true double, split string"
+    "selector string, set_name string, algo string, ID bigint, pred double, true double, fold int, split string"
 )
 # Headers of the CSV reports.
 _PARAMETERS_HEADER = ("Selector", "Method", "Features", "Parameters", "Tuned")
@@ -71,32 +70,37 @@ class Evaluation:
     folder: Location
 
 
-def write_predictions(predictions: DataFrame, models: Sequence[Model], folder: Location, batch: str) -> str:
-    """Store the predictions of one batch of models, whose places are in the column ``trial``."""
+def write_predictions(
+    predictions: DataFrame, models: Sequence[Model], folder: Location, batch: str, file_format: str = "parquet"
+) -> str:
+    """Store the predictions of one batch of models, whose places are in the column ``trial``.
+
+    Parquet is one table for all models. CSV is for reading by hand, so each model gets a folder.
+    """
     is_cv = F.col("fold") != HOLDOUT
     keys = zip(MODEL, zip(*(model.key for model in models)))
     path = (folder / "predictions" / f"batch={batch}").path
     predictions.select(
         *(name_at(values, "trial").alias(name) for name, values in keys),
-        F.when(is_cv, F.col("fold")).alias("fold"),
         F.col("row_id").alias("ID"),
         F.col("y_pred").alias("pred"),
         F.col("y_true").alias("true"),
+        F.when(is_cv, F.col("fold")).alias("fold"),
         F.when(is_cv, "cv").otherwise("test").alias("split"),
-    ).write.partitionBy("split").parquet(path)
+    ).write.save(path, file_format, partitionBy=[*MODEL, "split"] if file_format == "csv" else "split", header=True)
     return path
 
 
-def _read_predictions(outcomes: Sequence[Outcome], folder: Location) -> DataFrame:
+def _read_predictions(outcomes: Sequence[Outcome], folder: Location, file_format: str) -> DataFrame:
     paths = sorted({outcome.predictions_path for outcome in outcomes} - {None})
-    reader = folder.spark.read.schema(_STORED_PREDICTIONS).option("basePath", (folder / "predictions").path)
-    stored = reader.parquet(*paths) if paths else small_frame(folder.spark, [], _STORED_PREDICTIONS)
+    options = {"basePath": (folder / "predictions").path, "header": True} if paths else {}
+    stored = folder.spark.read.load(paths, file_format, _STORED_PREDICTIONS, **options)
     return stored.drop("batch").withColumnsRenamed({"ID": "row_id", "pred": "y_pred", "true": "y_true"})
 
 
-def write_reports(outcomes: Sequence[Outcome], folder: Location) -> Evaluation:
+def write_reports(outcomes: Sequence[Outcome], folder: Location, prediction_format: str = "parquet") -> Evaluation:
     """Score the stored predictions in one aggregation, and store results and parameters."""
-    predictions = _read_predictions(outcomes, folder)
+    predictions = _read_predictions(outcomes, folder, prediction_format)
     statuses = small_frame(
         folder.spark,
         [(*o.model.key, len(o.model.feature_set.features), o.status, o.failure) for o in outcomes],

@@ -15,16 +15,12 @@ from winnowfit.catalog import DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_SET_NAME
 from winnowfit.errors import InvalidInput, NothingToFit, describe
 from winnowfit.functions.text import list_entries
 from winnowfit.operators.blocks import HOLDOUT
-from winnowfit.operators.regressors import (
-    LINEAR,
-    REGRESSORS,
-    choose_trials,
-    expand_codes,
-    regressor,
-)
+from winnowfit.operators.folds import require_folds
+from winnowfit.operators.regressors import LINEAR, REGRESSORS, choose_trials, expand_codes, regressor
 from winnowfit.operators.regressors.base import Learner
 from winnowfit.operators.rows import SparkRows, open_rows, scan_rows
-from winnowfit.plans.feature_sets import FeatureSet
+from winnowfit.operators.selectors import SelectionSettings
+from winnowfit.plans.feature_sets import FeatureSet, require_table_format
 from winnowfit.plans.reports import Evaluation, Model, Outcome, write_predictions, write_reports
 from winnowfit.session import concurrently
 from winnowfit.sources.frames import collect_at_most
@@ -51,6 +47,11 @@ class TrainingSettings:
     tune: bool = False
     scale: bool = False
     seed: int = DEFAULT_SEED
+    prediction_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        require_folds(self.folds)
+        require_table_format(self.prediction_format)
 
     def learner_of(self, algo: str) -> Learner | None:
         return REGRESSORS[algo].learner_for(self.tune) if algo in REGRESSORS else None
@@ -60,12 +61,12 @@ class TrainingSettings:
 
 
 def open_training_rows(
-    dataset: Dataset, settings: TrainingSettings, shuffled: bool = False
+    dataset: Dataset, settings: TrainingSettings, selection: SelectionSettings = SelectionSettings(methods=())
 ) -> AbstractContextManager[SparkRows]:
-    """The training rows, prepared as the algorithms of ``settings`` need them."""
+    """The training rows, prepared as the algorithms need them, and any selection on the same rows."""
     learners = set(map(settings.learner_of, expand_codes(settings.algorithms))) - {None}
-    shuffled = shuffled or bool(learners - {LINEAR})
-    return open_rows(dataset, settings.folds, settings.seed, shuffled, LINEAR in learners)
+    shuffled = selection.is_iterative or bool(learners - {LINEAR})
+    return open_rows(dataset, settings.folds, settings.seed, shuffled, selection.needs_moments or LINEAR in learners)
 
 
 def evaluate_models(
@@ -90,7 +91,8 @@ def evaluate_models(
         pairs = [(regressor(m.algo), [column_of[f] for f in m.feature_set.features]) for m in batch]
         learner = settings.learner_of(batch[0].algo)
         trials, searches = zip(*choose_trials(train, learner, pairs, settings.tune))
-        path = write_predictions(learner.predictions(train, scored, trials), batch, folder, name)
+        predictions = learner.predictions(train, scored, trials)
+        path = write_predictions(predictions, batch, folder, name, settings.prediction_format)
         return [Outcome(m, t.params, s, path) for m, t, s in zip(batch, trials, searches)]
 
     def run(batch: Sequence[Model], name: str) -> list[Outcome]:
@@ -109,7 +111,7 @@ def evaluate_models(
         batches[settings.learner_of(model.algo)].append(model)
     numbered = [(batch, f"b{number}") for number, batch in enumerate(batches.values())]
     by_batch = concurrently(dataset.spark, lambda job: run(*job), numbered)
-    return write_reports([outcome for own in by_batch for outcome in own], folder)
+    return write_reports([outcome for own in by_batch for outcome in own], folder, settings.prediction_format)
 
 
 def evaluate_on_own_rows(

@@ -66,6 +66,7 @@ def returns(schema: str) -> Callable[[Query], Query]:
             fields = ((f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema))
             return result.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in fields))
 
+        declared.result_schema = schema
         return declared
 
     return declare
