@@ -201,7 +201,7 @@ class Tree:
     """A regression tree that tries every cut, grown best split first."""
 
     def __init__(
-        self, x, y, max_depth=math.inf, max_leaves=math.inf, min_leaf=1, min_split=2, penalty=0, by_median=False, draw=None
+        self, x, y, max_depth=np.inf, max_leaves=np.inf, min_leaf=1, min_split=2, penalty=0, by_median=False, draw=None
     ):
         self.gains, self.values, self.splits = np.zeros(x.shape[1]), {}, {}
         numbers, waiting = count(), []

@@ -194,7 +194,7 @@ def _prediction_log(rng):
             if run == 3:
                 measured, predicted = np.arange(4.0), np.arange(4.0) + (split == "test")
             for number, pair in enumerate(zip(measured.tolist(), predicted.tolist())):
-                y_true, y_pred = (value if rng.random() < 0.95 else rng.choice([None, np.nan, np.inf]) for value in pair)
+                y_true, y_pred = (own if rng.random() < 0.95 else rng.choice([None, np.nan, np.inf]) for own in pair)
                 model = {"run_id": run, "method": method, "set_name": "top_2", "algo": algo}
                 line = {"attempt": np.int32(attempt), "split": split, "row_no": number}
                 written_at = _minutes(rng.integers(0, 50_000))

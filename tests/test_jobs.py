@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -12,15 +13,17 @@ from tests.support.made_up import LABELS, LINEAR_SIGNALS
 from tests.support.results import assert_close
 from winnowfit.cli import EXIT_BAD_INPUT, EXIT_SOME_MODELS_FAILED, main
 from winnowfit.errors import InvalidInput
-from winnowfit.operators.regressors import LINEAR, REGRESSORS, Regressor
+from winnowfit.operators.regressors import LINEAR, REGRESSORS, Regressor, register_regressor
 from winnowfit.operators.selectors import SELECTORS, SelectionSettings
 from winnowfit.plans.benchmark import run_benchmark
+from winnowfit.plans.feature_sets import FeatureSet
 from winnowfit.plans.prediction_log import score_predictions
 from winnowfit.plans.resumable import ResumableBenchmark
 from winnowfit.plans.selection import run_selection
 from winnowfit.plans.stored_sets import project_stored_sets
-from winnowfit.plans.training import TrainingSettings, run_training
+from winnowfit.plans.training import TrainingSettings, evaluate_models, open_training_rows, run_training
 from winnowfit.sources.samples import Dataset, read_samples
+from winnowfit.sources.storage import Location
 
 BEST_THREE = SelectionSettings(["kbest_f"], sizes=[3])
 RIDGE = TrainingSettings(["RID"])
@@ -63,7 +66,8 @@ def test_stored_results_agree_with_stored_predictions(spark, pair_paths, tmp_pat
     settings = TrainingSettings(["RID", "LR"], folds=3, tune=True)
     evaluation = run_training(spark, *pair_paths, str(tmp_path), "hl_10", settings, [*LABELS, "unknown"], "top_x")
     folder = Path(evaluation.folder.path)
-    results, predictions = pd.read_csv(folder / "results.csv", index_col="Name"), pd.read_parquet(folder / "predictions")
+    results = pd.read_csv(folder / "results.csv", index_col="Name")
+    predictions = pd.read_parquet(folder / "predictions")
     for (algo, split), own in predictions.groupby(["algo", "split"], observed=True):
         reported = results.loc[f"{algo}_top_x"].filter(like="_tr" if split == "cv" else "_te")
         assert_close(reported, brute.metrics(own["true"].values, own.pred.values))
@@ -73,13 +77,26 @@ def test_stored_results_agree_with_stored_predictions(spark, pair_paths, tmp_pat
 
 
 def test_failing_model_does_not_take_its_batch_along(spark, pair_paths, tmp_path, monkeypatch):
-    monkeypatch.setitem(REGRESSORS, "BROKEN", Regressor("BROKEN", LINEAR, {"alpha": "text"}))
+    monkeypatch.setitem(REGRESSORS, "BROKEN", None)
+    register_regressor(Regressor("BROKEN", LINEAR, {"alpha": "text"}))
     training = TrainingSettings(["LR", "BROKEN"])
     results = run_benchmark(spark, *pair_paths, str(tmp_path), BEST_THREE, training, target="hl_10").evaluation.results
     broken, fitted = results.orderBy("algo").collect()
     assert (broken.status, broken.r2_te, fitted.status) == ("failed", None, "ok") and "TypeError" in broken.reason
 
 
+def test_cancelling_stops_a_job_that_would_keep_going(spark, dataset, tmp_path):
+    spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("unwanted")
+    models = RIDGE.models([FeatureSet("all", "features", dataset.features)])
+    with open_training_rows(dataset, RIDGE) as rows:
+        spark.sparkContext.setJobGroup("unwanted", "cancelled before it starts")
+        try:
+            with pytest.raises(Exception, match="cancelled"):
+                evaluate_models(dataset, rows, models, RIDGE, Location(spark, str(tmp_path)), keep_going=True)
+        finally:
+            spark.sparkContext._jsc.clearJobGroup()
+
+
 def test_failing_selector_stops_the_benchmark(spark, pair_paths, tmp_path, monkeypatch):
     monkeypatch.setitem(SELECTORS, "kbest_f", lambda rows, settings: 1 / 0)
     with pytest.raises(ZeroDivisionError):
@@ -89,7 +106,8 @@ def test_failing_selector_stops_the_benchmark(spark, pair_paths, tmp_path, monke
 
 def test_benchmark_can_train_for_another_label_or_not_at_all(spark, made_up_dir, pair_paths, tmp_path):
     assert run_benchmark(spark, *pair_paths, str(tmp_path), BEST_THREE, skip_training=True).evaluation is None
-    result = run_benchmark(spark, *pair_paths, str(tmp_path), BEST_THREE, RIDGE, label="lab_a").evaluation.results.first()
+    done = run_benchmark(spark, *pair_paths, str(tmp_path), BEST_THREE, RIDGE, label="lab_a")
+    (result,) = done.evaluation.results.collect()
     complete = Samples.read_pair(made_up_dir, "train_samples", "test_samples", target="lab_a")
     pair = (samples.keeping(sorted(LINEAR_SIGNALS)) for samples in complete)
     assert_close([result[name] for name in brute.EIGHT_METRICS], brute.eight_metrics(brute.linear("RID"), *pair))
@@ -121,7 +139,8 @@ def test_unusable_prediction_lines_are_quarantined_once(spark, made_up_dir, tmp_
     path = made_up_dir / "prediction_log.parquet"
     score_predictions(spark.read.parquet(str(path)), str(tmp_path))
     values = pd.read_parquet(path).drop_duplicates()[["y_true", "y_pred"]]
-    assert len(pd.read_parquet(tmp_path / "v000001/quarantine")) == (~(values.abs() < float("inf")).all(axis=1)).sum() > 0
+    unusable = ~np.isfinite(values).all(axis=1)
+    assert len(pd.read_parquet(tmp_path / "v000001/quarantine")) == unusable.sum() > 0
 
 
 def test_command_line_goes_from_csv_files_to_csv_reports(spark, made_up_dir, pair_paths, tmp_path, capsys):

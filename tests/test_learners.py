@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 
 from tests.support import brute_force as brute
 from tests.support.results import assert_close
-from winnowfit.catalog import ALGORITHMS, METHODS
+from winnowfit.catalog import ALGORITHMS, GRIDS, METHODS
 from winnowfit.errors import NothingToFit
 from winnowfit.operators import partials
 from winnowfit.operators.blocks import HOLDOUT, Block
@@ -138,6 +138,15 @@ def test_relief_stops_once_it_is_precise(spark, monkeypatch):
     assert_close(relief.relief_weights(on_spark(spark, block)), exact, absolute=0.08 * exact.max())
 
 
+@pytest.mark.parametrize("shape", [np.round, np.exp, np.sign, np.negative, np.zeros_like])
+@pytest.mark.parametrize("count", [4, 1500])
+def test_neighbour_search_is_exact(shape, count):
+    x, noise = np.random.default_rng(0).normal(0, 3, (2, count))
+    x, y = shape(x), (x + noise).round(1)
+    distances = np.maximum(np.abs(x[:, None] - x), np.abs(y[:, None] - y))
+    assert (information.neighbour_radius(x, y) == np.sort(distances)[:, information.NEIGHBOURS]).all()
+
+
 def test_information_is_averaged_over_hands(spark, monkeypatch):
     monkeypatch.setattr(information, "HAND_ROWS", 700)
     block = made_up_block(2000)
@@ -164,6 +173,13 @@ def test_huge_offset_changes_no_prediction(algo):
     assert_close(shifted, plain, absolute=1e-3)
 
 
+@pytest.mark.parametrize("algo", GRIDS)
+def test_every_grid_can_be_searched_inside_a_group(algo):
+    own = regressor(algo)
+    (search,) = search_grids(GroupRows.of(made_up_block(100), FOLDS), own.learner_for(tune=True), [(own, [0, 2])])
+    assert np.isfinite(search.mean_r2).all() and search.mean_r2.max() > 0
+
+
 ODD_BLOCKS = {
     "constant target": replace(made_up_block(12), y=np.full(12, 0.1)),
     "constant features": replace(made_up_block(12), x=np.full((12, WIDTH), 0.1)),

@@ -157,7 +157,8 @@ def test_wide_benchmark(results, wide_pair):
 
 
 def test_end_to_end_metrics_follow_from_the_listed_features(results, narrow_pair):
-    found, scaled = results(benchmarks.end_to_end_benchmark_job, "method", "k", "algo"), brute.standardized(*narrow_pair)
+    found = results(benchmarks.end_to_end_benchmark_job, "method", "k", "algo")
+    scaled = brute.standardized(*narrow_pair)
     assert len(found) == 4 * 2 * 3
     assert list(found.features["kbest_f", 5, "LR"]) == best_by_f_test(scaled, 5)[0].features
     for (_, size, algo), row in found.iterrows():

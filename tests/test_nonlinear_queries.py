@@ -105,7 +105,8 @@ def test_first_best_grid_point_is_refitted(results, algo):
 @pytest.mark.parametrize("criterion", ["squared_error", "absolute_error"])
 @pytest.mark.parametrize("limits", [(2, 100, 20, 10), (6, 5, 100, 40), (8, 20, 40, 20), (8, 100, 20, 10)])
 def test_tuned_tree(results, narrow_pair, criterion, limits):
-    exact = brute.mean_block_r2(lambda x, y: brute.Tree(x, y, *limits, by_median="absolute" in criterion), narrow_pair[0])
+    by_median = criterion == "absolute_error"
+    exact = brute.mean_block_r2(lambda x, y: brute.Tree(x, y, *limits, by_median=by_median), narrow_pair[0])
     assert_close(scores(results, "DTR")[criterion, *limits], exact, absolute=0.08)
 
 

@@ -98,7 +98,8 @@ def test_salted_lookup_equals_a_plain_join(spark):
 
 
 def test_median_is_exact_for_a_hot_key(spark):
-    values = spark.range(999).selectExpr("if(id % 3 = 0, 0, id % 7) AS key", "nullif(double(hash(id) % 90), 4) AS value")
+    columns = "if(id % 3 = 0, 0, id % 7) AS key", "nullif(double(hash(id) % 90), 4) AS value"
+    values = spark.range(999).selectExpr(*columns)
     expected = values.toPandas().groupby("key").value.median().to_dict()
     assert dict(exact_median(values, ["key"]).collect()) == expected
 

@@ -96,7 +96,8 @@ def test_nearest_neighbour_information(results, narrow):
 
 
 def test_relief(results, narrow):
-    found, expected = results(selection.relieff_selection, "feature").loc[narrow.features], brute.relief(narrow.x, narrow.y)
+    found = results(selection.relieff_selection, "feature").loc[narrow.features]
+    expected = brute.relief(narrow.x, narrow.y)
     assert_close(found.weight, expected, absolute=0.1 * np.abs(expected).max())
     assert_ranked_by(found["rank"], found.weight)
 
@@ -159,4 +160,5 @@ def test_wide_selection_for_a_named_label(results, data_dir):
     for row in found.itertuples():
         names = [samples.features[column] for column in orders[row.method][: row.k]]
         assert list(row.features) == (names if row.method == "mrmr" else in_column_order(samples, names))
-        assert [row.set_name, row.train_rows, row.test_rows, row.n_columns] == [f"top_{row.k}", *lengths, len(names) + 7]
+        assert [row.train_rows, row.test_rows, row.n_columns] == [*lengths, len(names) + 7]
+        assert row.set_name == f"top_{row.k}"

@@ -1,7 +1,11 @@
 """Errors that callers may want to tell apart."""
 
+import re
+
 MIN_TRAINING_ROWS = 10
 
+_CANCELLED = re.compile(r"\bJob \d+ cancelled")
+
 
 class InvalidInput(ValueError):
     """A setting or an input's layout makes the job impossible."""
@@ -20,8 +24,13 @@ def require_training_rows(count: int, folds: int = 1) -> None:
         raise NothingToFit(f"{count} usable training rows, but at least {minimum} are needed")
 
 
-def describe(error: BaseException) -> str:
-    """One line about a failure, for a status table."""
+def reason_to_record(error: Exception) -> str:
+    """One line about a failure that a job records before it goes on.
+
+    A cancelled Spark job is raised again instead: somebody wants the whole job to stop.
+    """
     lines = str(error).strip().splitlines() or [""]
+    if any(_CANCELLED.search(line) for line in lines[:3]):
+        raise error
     from_python_task = any(line.startswith("Traceback") for line in lines[:3])
     return f"{type(error).__name__}: {lines[-1 if from_python_task else 0].strip()}"

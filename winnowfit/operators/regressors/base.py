@@ -63,7 +63,9 @@ class Learner(ABC):
     def squared_errors(self, rows: Rows, trials: Sequence[Trial]) -> np.ndarray:
         """Per trial and fold: the summed squared out-of-fold error."""
         folds = range(rows.folds)
-        predictor = _checked(self.fit(rows, trials, folds))
+        predictor = self.fit(rows, trials, folds)
+        if isinstance(rows, SparkRows):
+            _require_sendable(predictor)
 
         def of_block(block: Block) -> np.ndarray:
             errors = (predictor(block) - block.y) ** 2
@@ -78,7 +80,7 @@ class Learner(ABC):
 
 def apply_predictor(rows: SparkRows, predictor: Predictor) -> DataFrame:
     """Send fitted models to the rows and return their ``PREDICTIONS``."""
-    _checked(predictor)
+    _require_sendable(predictor)
 
     def emit(block: Block) -> Iterator[pa.RecordBatch]:
         for trial, predicted in enumerate(predictor(block)):
@@ -87,9 +89,8 @@ def apply_predictor(rows: SparkRows, predictor: Predictor) -> DataFrame:
     return rows.flat_map(emit, PREDICTIONS)
 
 
-def _checked(predictor: Predictor) -> Predictor:
+def _require_sendable(predictor: Predictor) -> None:
     require_shareable(len(cloudpickle.dumps(predictor)), "the fitted models")
-    return predictor
 
 
 class TableLearner(Learner):

@@ -31,6 +31,11 @@ from winnowfit.operators.regressors.solvers import PenalisedSolver, least_square
 from winnowfit.operators.rows import Rows, SparkRows
 
 
+def l1_share(trial: Trial) -> float:
+    """How much of a trial's penalty is on absolute weights: none for ridge, all for the lasso."""
+    return 0.0 if trial.algo == "RID" else trial.params.get("l1_ratio", 1.0)
+
+
 def solve(moments: Moments, trial: Trial) -> np.ndarray:
     """The weights and intercept of a trial, from the moments of its own features.
 
@@ -46,7 +51,7 @@ def solve(moments: Moments, trial: Trial) -> np.ndarray:
     solver = PenalisedSolver(moments)
     if trial.algo == "RID":
         return solver.ridge(trial.params["alpha"])
-    return solver.elastic_net(trial.params["alpha"], trial.params.get("l1_ratio", 1.0))
+    return solver.elastic_net(trial.params["alpha"], l1_share(trial))
 
 
 def linear_predictor(models: np.ndarray, folds: Sequence[int]) -> Predictor:

@@ -25,7 +25,7 @@ _LEARNING_RATE, _MOMENTUM, _SMOOTHING, _STABILISER = 0.001, 0.9, 0.999, 1e-8
 _BATCH_ROWS = 200
 # A block runs whole epochs until it has taken this many steps, and is then averaged.
 _STEPS_PER_MERGE = 150
-# Training ends when a merge lowers the loss by less than this share of the target's variance.
+# Training ends once every model has had a merge that gained under this share of the target's variance.
 _TOLERANCE = 2e-3
 
 _ACTIVATIONS = {
@@ -131,12 +131,13 @@ class NetworkLearner(IterativeLearner):
         shared = np.stack([parameters, 0 * parameters, 0 * parameters], dtype=np.float32)
         block_rows = rows.count / rows.block_count()
         stride = math.ceil(_STEPS_PER_MERGE / math.ceil(block_rows / _BATCH_ROWS))
-        last_loss = np.inf
+        last_loss, improving = np.inf, np.ones(len(folds), dtype=bool)
         for first in range(0, params["max_iter"], stride):
             epochs = range(first, min(first + stride, params["max_iter"]))
             summed, loss, count = rows.total(partial(train, shared, epochs), shared.nbytes)
             shared, loss = summed / count[:, None], loss / count
-            if np.all(last_loss - loss < _TOLERANCE * summary.scale[-1] ** 2):
+            improving &= last_loss - loss >= _TOLERANCE * summary.scale[-1] ** 2
+            if not improving.any():
                 break
             last_loss = loss
         layers = network.layers(shared[0].astype(float))

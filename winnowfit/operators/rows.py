@@ -179,6 +179,12 @@ class SparkRows(Rows):
         """The rows as a DataFrame, with all views applied."""
         return self.flat_map(lambda block: [block.to_arrow()], schema) if self.views else self.frame
 
+    def fewest_partitions(self, min_rows: int) -> int:
+        """As few partitions as keep the cores busy and fit a task, for passes that are repeated often."""
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        busy = min(cores, math.ceil(self.count / min_rows))
+        return min(self.partitions, max(busy, math.ceil(self.count * self.width / _MAX_PARTITION_CELLS)))
+
     def stored(self, schema: str, partitions: int, durable: bool) -> SparkRows:
         """The rows with their views applied once and cached; if ``durable``, checkpointed as well."""
         table = self.table(schema).coalesce(partitions)

@@ -11,6 +11,7 @@ standard error of each weight is small, or no row is left; ``precision=0`` asks
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +22,7 @@ from winnowfit.operators.blocks import Block, uniform
 from winnowfit.operators.rows import Rows
 
 WAVE_ROWS = 4096
+_GROUP_ANCHORS = 128
 # Distances are accumulated in tiles of about this many pairs, which stay in the processor's cache.
 _TILE_PAIRS = 2**16
 
@@ -51,8 +53,7 @@ def relief_weights(
     count, total, squares = 0, np.zeros(rows.width), np.zeros(rows.width)
     for wave in range(waves):
         anchors = unit.total(partial(_wave, wave, waves, seed), 10 * WAVE_ROWS * (rows.width + 3))
-        find = partial(_nearest, anchors, hit_within, neighbours)
-        nearest = unit.total(find, 24 * neighbours * len(anchors))
+        nearest = _nearest_of_all(unit, anchors, hit_within, neighbours)
         contrasts = unit.total(partial(_contrasts, anchors, nearest), anchors.x.nbytes)
         count += len(anchors)
         total += contrasts.sum(axis=0)
@@ -67,8 +68,19 @@ def _wave(wave: int, waves: int, seed: int, block: Block) -> Block:
     return block.take((uniform(block.row_id, seed) * waves).astype(int) == wave)
 
 
+def _nearest_of_all(rows: Rows, anchors: Block, hit_within: float, neighbours: int) -> _Nearest:
+    """One pass. The blocks' lists are keyed by group of anchors, so that many tasks merge them."""
+
+    def per_group(block: Block) -> Iterator[tuple[int, _Nearest]]:
+        ordered = block.in_id_order()
+        for first in range(0, len(anchors), _GROUP_ANCHORS):
+            yield first, _nearest(anchors.take(slice(first, first + _GROUP_ANCHORS)), hit_within, neighbours, ordered)
+
+    groups = rows.totals(per_group, 24 * neighbours * len(anchors)).values()
+    return _Nearest(np.hstack([own.distance for own in groups]), np.hstack([own.row_id for own in groups]))
+
+
 def _nearest(anchors: Block, hit_within: float, neighbours: int, block: Block) -> _Nearest:
-    block = block.in_id_order()
     columns, points = np.ascontiguousarray(block.x.T, np.float32), anchors.x.astype(np.float32)
     shape, found = (2, len(anchors), neighbours), min(neighbours, len(block))
     nearest = _Nearest(np.full(shape, np.inf, np.float32), np.zeros(shape, np.int64))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from winnowfit.session import checkpoint
@@ -22,40 +22,28 @@ def salted_lookup(
     return rows.join(copies, [*keys, salt], how)
 
 
-def with_preceding(
-    rows: DataFrame, keys: Sequence[str], bucket: str, order: str, weight: Column
-) -> DataFrame:
-    """Add ``preceding``, the weight of a key's rows before this one, and ``total``, that of all.
+def with_value_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """To the counts ``n`` of each key's distinct ``value``, add ``preceding``, the count of its
+    smaller values, and ``total``, that of all.
 
-    ``bucket`` must never fall as ``order`` rises. Rows are sorted inside their bucket only; the
-    window over a whole key sees one row per bucket.
+    Equal values are already one row, so ranges of values are even. Rows are sorted inside their
+    range only; the window over a whole key sees one row per range. Spark samples the range bounds,
+    which is why they are checkpointed: every reader and retry must see the same ones.
     """
-    buckets = Window.partitionBy(*keys)
-    offsets = (
-        rows.groupBy(*keys, bucket)
-        .agg(F.sum(weight).alias("weight"))
-        .select(
-            *keys,
-            bucket,
-            (F.sum("weight").over(buckets.orderBy(bucket)) - F.col("weight")).alias("preceding"),
-            F.sum("weight").over(buckets).alias("total"),
-        )
-    )
-    so_far = Window.partitionBy(*keys, bucket).orderBy(order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.join(offsets, [*keys, bucket]).withColumn(
-        "preceding", F.col("preceding") + F.sum(weight).over(so_far) - weight
-    )
+    ranges = checkpoint(counts.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id()))
+    whole_key, own_range = Window.partitionBy(*keys), Window.partitionBy(*keys, "range")
 
+    def counted_before(window: WindowSpec) -> Column:
+        return F.sum("n").over(window) - F.col("n")
 
-def with_value_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``preceding`` and ``total`` to the counts ``n`` of each key's distinct ``value``.
-
-    Equal values are already one row, so ranges of values are even. Spark samples the range
-    bounds, which is why they are checkpointed: every reader and retry must see the same ones.
-    """
-    ranges = counts.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id())
-    return with_preceding(checkpoint(ranges), keys, "range", "value", F.col("n")).drop("range")
+    offsets = (
+        ranges.groupBy(*keys, "range")
+        .agg(F.sum("n").alias("n"))
+        .withColumns({"offset": counted_before(whole_key.orderBy("range")), "total": F.sum("n").over(whole_key)})
+        .drop("n")
+    )
+    preceding = F.col("offset") + counted_before(own_range.orderBy("value"))
+    return ranges.join(offsets, [*keys, "range"]).withColumn("preceding", preceding).drop("range", "offset")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -29,8 +28,7 @@ class RowState:
         self._save_every = save_every
         self.rows = _advanced(rows, start)
         if isinstance(rows, SparkRows):
-            partitions = min(rows.partitions, math.ceil(rows.count / min_rows))
-            self.rows = self.rows.stored(self._schema, partitions, durable=False)
+            self.rows = self.rows.stored(self._schema, rows.fewest_partitions(min_rows), durable=False)
 
     def __enter__(self) -> RowState:
         return self

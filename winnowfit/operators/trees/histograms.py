@@ -26,7 +26,7 @@ MAX_DEPTH = 12
 
 _SAVE_EVERY = 20
 # Histograms are built, sent and searched in pieces of about this many cells, which stay in cache.
-_PIECE_CELLS = 2**16
+_PIECE_CELLS = 2**15
 _ALONG = -1
 
 # Given what the trees predict so far, per tree and row: the weight, and the weighted target to fit.
@@ -120,20 +120,18 @@ class HistogramGrower:
         place = (np.cumsum(is_leaf) - is_leaf).astype(np.min_scalar_type(len(trees))).take(leaf.take(counted))
         order = place.argsort(kind="stable")
         counted, place = counted[order], place[order].astype(int)
+        # Weights ride along as the imaginary part, so that one scatter adds up both.
+        row, both, width = counted % len(block), summand[counted] + 1j * weight[counted], block.x.shape[1]
 
-        step = max(_PIECE_CELLS // block.x.shape[1], 1)
+        step = max(_PIECE_CELLS // width, 1)
         bounds = [*range(0, is_leaf.sum(), max(_PIECE_CELLS // self._bins, 1)), is_leaf.sum()]
         for (first, stop), (begin, end) in zip(pairwise(bounds), pairwise(place.searchsorted(bounds))):
-            weights, sums = np.zeros((2, (stop - first) * self._bins))
+            totals = np.zeros((stop - first, self._bins), dtype=complex)
             for chunk in (slice(start, min(start + step, end)) for start in range(begin, end, step)):
-                own, offset = counted[chunk], (place[chunk] - first) * self._bins
-                cell = (offset - offset[0])[:, None] + self._first_bin
-                cell += block.x.take(own % len(block), axis=0)
-                touched, width = slice(offset[0], offset[-1] + self._bins), cell.shape[1]
-                repeated = None if weight.dtype == bool else weight[own].repeat(width)
-                weights[touched] += np.bincount(cell.ravel(), repeated, touched.stop - touched.start)
-                sums[touched] += np.bincount(cell.ravel(), summand[own].repeat(width), touched.stop - touched.start)
-            yield _Histograms(weights.reshape(-1, self._bins), sums.reshape(-1, self._bins))
+                cell = (place[chunk, None] - first) * self._bins + self._first_bin
+                cell += block.x.take(row[chunk], axis=0)
+                np.add.at(totals.reshape(-1), cell.ravel(), both[chunk].repeat(width))
+            yield _Histograms(totals.imag, totals.real)
 
     def _best_splits(self, histograms: _Histograms) -> tuple[np.ndarray, ...]:
         """Per leaf: the last bin to go left, the totals up to it and overall, and if that gains."""

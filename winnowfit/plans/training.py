@@ -6,13 +6,13 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowfit.catalog import DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_SET_NAME
-from winnowfit.errors import InvalidInput, NothingToFit, describe
+from winnowfit.errors import InvalidInput, NothingToFit, reason_to_record
 from winnowfit.functions.text import list_entries
 from winnowfit.operators.blocks import HOLDOUT
 from winnowfit.operators.folds import require_folds
@@ -101,10 +101,11 @@ def evaluate_models(
         except Exception as error:
             if not keep_going:
                 raise
-            if len(batch) > 1:
-                return [run([model], f"{name}-{place}")[0] for place, model in enumerate(batch)]
-            log.warning("the model %s failed: %s", "/".join(batch[0].key), describe(error))
-            return [Outcome(batch[0], failure=describe(error))]
+            reason = reason_to_record(error)
+        if len(batch) > 1:
+            return [run([model], f"{name}-{place}")[0] for place, model in enumerate(batch)]
+        log.warning("the model %s failed: %s", "/".join(batch[0].key), reason)
+        return [Outcome(batch[0], failure=reason)]
 
     batches = defaultdict(list)
     for model in models:
@@ -124,7 +125,7 @@ def evaluate_on_own_rows(
     except NothingToFit as error:
         if not keep_going:
             raise
-        return write_reports([Outcome(model, failure=describe(error)) for model in models], folder)
+        return write_reports([Outcome(model, failure=reason_to_record(error)) for model in models], folder)
 
 
 def train_algorithms(

@@ -16,7 +16,7 @@ from winnowfit.operators.grouped_ridge import fit_ridge_per_key
 from winnowfit.operators.profiling import cells
 from winnowfit.operators.skew import salted_lookup
 from winnowfit.sources.storage import Location, VersionedFolder
-from winnowfit.sources.uploads import FILE, ROLES, StagedUploads, align_columns, also_in, stage_uploads
+from winnowfit.sources.uploads import FILE, ROLES, StagedUploads, align_columns, stage_uploads
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def train_per_upload(lines: DataFrame, output_dir: str, label_count: int = DEFAU
     with VersionedFolder(lines.sparkSession, output_dir).new_version() as folder:
         staged = stage_uploads(lines, folder, min_columns=2)
         aligned = align_columns(staged.datasets(), label_count).withColumns(
-            {"features": also_in(F.col("train_features"), F.col("test_names")), "target": _last("train_names")}
+            {"features": F.array_intersect("train_features", "test_names"), "target": _last("train_names")}
         )
         checks = {
             "no_features": F.size("features") == 0,

@@ -88,7 +88,7 @@ _PATH = "step int, alpha double, mean_mse double, min_mse double, max_mse double
 
 @returns(_PATH)
 def lasso_cv_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lasso's validation error and total weight at every penalty, to judge the chosen one."""
+    """The lasso's validation error and total weight at every penalty, to assess the chosen one."""
     with open_rows(train_only(spark, data_dir, NARROW)) as rows:
         path = penalty_path(rows, l1_ratio=1.0)
     steps = [

@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -63,12 +63,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """An unused output path under ``spark.winnowfit.outputDir``, else under the shared folder."""
-    root = spark.conf.get(OUTPUT_DIR, None) or shared_folder(spark)
+def _unused_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder."""
+    return _unused_path(shared_folder(spark), name)
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """An unused output path under ``spark.winnowfit.outputDir``, else in the shared folder."""
+    return _unused_path(spark.conf.get(OUTPUT_DIR, None) or shared_folder(spark), name)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -94,7 +102,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(buffer, "w") as archive:
             for name, source in _modules(resources.files(__package__), __package__):
                 archive.writestr(name, source)
-        target = Location(spark, shared_folder(spark)) / f"winnowfit-{uuid.uuid4().hex[:12]}.zip"
+        target = Location(spark, scratch_folder(spark, __package__) + ".zip")
         target.write_bytes(buffer.getvalue())
         context.addPyFile(target.uri)
         _shipped_to.add(context.applicationId)
@@ -109,8 +117,15 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Submit independent Spark actions side by side; results keep the order of ``items``."""
+    """Submit independent Spark actions side by side; results keep the order of ``items``.
+
+    Once one of them has failed, no further ones are started.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapped per item, so that no two threads share one set of job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            wait(futures, return_when=FIRST_EXCEPTION)
+        finally:
+            pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]

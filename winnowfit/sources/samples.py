@@ -7,15 +7,15 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, NumericType, StructType, TimestampType
 
 from winnowfit.catalog import DEFAULT_LABEL_COUNT
 from winnowfit.errors import InvalidInput
 from winnowfit.functions.numeric import quoted
-from winnowfit.operators.skew import with_preceding
-from winnowfit.session import checkpoint
+from winnowfit.session import checkpoint, scratch_folder
+from winnowfit.sources.frames import scan_partitions
 from winnowfit.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 # Columns that describe a sample and are neither features nor labels.
 BOOKKEEPING = {"row_id": LongType(), "batch_id": LongType(), "measured_at": TimestampType()}
 
+_BROADCAST_SPLITS = 100_000
 _PARQUET_MAGIC = b"PAR1"
 _CSV_OPTIONS = {
     "escape": '"',
@@ -61,17 +62,21 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered(frame: DataFrame) -> DataFrame:
-    # How files are split depends on the executors present, so the scan order is fixed once.
-    scanned = checkpoint(
-        frame.select(
-            "*",
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
+    """A Parquet copy in the shared folder with a ``row_id``: the rows of earlier splits plus the
+    place in its own. Later passes read that copy, and only the columns that they need."""
+    spark, split = frame.sparkSession, F.struct("_metadata.file_path", "_metadata.file_block_start")
+    # How files are split depends on the executors present, so the scan is fixed once.
+    scanned = checkpoint(frame.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_place")))
+    earlier_rows = F.sum("rows").over(Window.orderBy("_split")) - F.col("rows")
+    offsets = (
+        scanned.groupBy("_split")
+        .agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+        .select("_split", (earlier_rows - F.col("first")).alias("_offset"))
     )
-    sample = F.struct(*map(quoted, frame.columns)).alias("sample")
-    placed = with_preceding(scanned.select("_split", "_place", sample), [], "_split", "_place", F.lit(1))
-    return checkpoint(placed.select(F.col("preceding").alias("row_id"), "sample.*"))
+    if scan_partitions(frame) + len(frame.inputFiles()) <= _BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = scanned.join(offsets, "_split").selectExpr("_place + _offset AS row_id", *map(quoted, frame.columns))
+    return Location(spark, scratch_folder(spark, "numbered")).write_table(numbered)
 
 
 def split_labels(frame: DataFrame, label_count: int) -> tuple[tuple[str, ...], tuple[str, ...]]:
