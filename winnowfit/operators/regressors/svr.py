@@ -4,7 +4,7 @@ The solver is ADMM (Boyd et al. 2011). Each row keeps its own dual values on the
 updates those and sums them into one vector per model. In the eigenbasis of the features' scatter
 the weight update is a division, so all folds, costs and margins share every pass. The Gaussian
 kernel becomes linear through the Nystroem map (Williams and Seeger 2001): all rows are fitted, as
-similarities to about ``LANDMARKS`` of them.
+similarities to about ``LANDMARKS`` points.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from winnowfit.operators.state import RowState
 log = logging.getLogger(__name__)
 
 LANDMARKS = 1024
+_LANDMARK_PULL = 0.7
 _SAVE_EVERY = 20
 _MAX_PASSES = 5000
 # The step size is balanced this often, at first only, so that the iteration is sure to settle.
@@ -70,6 +71,17 @@ class _Space:
         return cls(feature_map, moments.summary.mean, basis @ rotation, curvature[:, None])
 
 
+def _landmarks(rows: Rows, mean: np.ndarray, gamma: float) -> np.ndarray:
+    """Rows drawn by id. If they stand for many others, they are moved part of a kernel's width
+    towards the mean, as cluster centres would be, where they catch more of what rows have in common."""
+    draw = partial(Block.sample, share=LANDMARKS / rows.count, seed=DEFAULT_SEED)
+    drawn = rows.total(draw, 10 * LANDMARKS * (rows.width + 3)).in_id_order().x
+    if rows.count <= LANDMARKS:
+        return drawn
+    widths_away = np.sqrt(gamma * ((drawn - mean) ** 2).sum(axis=1, keepdims=True))
+    return drawn - _LANDMARK_PULL * (drawn - mean) / np.maximum(widths_away, 1)
+
+
 def _kernel(rows: Rows, params: Params) -> tuple[FeatureMap, np.ndarray]:
     mean, std = rows.summary().mean[:-1], rows.summary().std[:-1]
     if params["kernel"] == "linear":
@@ -78,9 +90,9 @@ def _kernel(rows: Rows, params: Params) -> tuple[FeatureMap, np.ndarray]:
         raise InvalidInput(f"the kernel must be 'rbf' or 'linear', not {params['kernel']!r}")
     variance_of_all = (np.mean(std**2) + np.var(mean)) or 1.0
     named = {"scale": 1 / (rows.width * variance_of_all), "auto": 1 / rows.width}
-    draw = partial(Block.sample, share=LANDMARKS / rows.count, seed=DEFAULT_SEED)
-    landmarks = rows.total(draw, 10 * LANDMARKS * (rows.width + 3)).in_id_order().x
-    kernel = partial(_gaussian, mean, landmarks, named.get(params["gamma"], params["gamma"]))
+    gamma = named.get(params["gamma"], params["gamma"])
+    landmarks = _landmarks(rows, mean, gamma)
+    kernel = partial(_gaussian, mean, landmarks, gamma)
     values, vectors = np.linalg.eigh(kernel(landmarks))
     spanned = values > 1e-10 * values.max()
     return kernel, vectors[:, spanned] / np.sqrt(values[spanned])

@@ -88,6 +88,10 @@ class Rows(ABC):
         """One pass: add up ``of_block`` over all rows."""
         return self.totals(lambda block: [(0, of_block(block))], size)[0]
 
+    def in_blocks_of(self, rows: int) -> Self:
+        """The same rows, dealt anew if their partitions are far smaller than a learner wants its blocks."""
+        return self
+
     def block_count(self) -> int:
         return self._once("blocks", lambda: self.total(lambda block: 1, 8))
 
@@ -179,6 +183,15 @@ class SparkRows(Rows):
         """The rows as a DataFrame, with all views applied."""
         return self.flat_map(lambda block: [block.to_arrow()], schema) if self.views else self.frame
 
+    def dealt(self, partitions: int) -> SparkRows:
+        """The rows in even partitions and a random order, both of which depend on their ids alone."""
+        frame = self.frame.repartition(partitions, "row_id").sortWithinPartitions(F.xxhash64("row_id"))
+        return replace(self, frame=frame, partitions=partitions)
+
+    def in_blocks_of(self, rows: int) -> SparkRows:
+        partitions = math.ceil(self.count / rows)
+        return self.dealt(partitions) if partitions < self.partitions else self
+
     def fewest_partitions(self, min_rows: int) -> int:
         """As few partitions as keep the cores busy and fit a task, for passes that are repeated often."""
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
@@ -261,9 +274,7 @@ def open_rows(
     count, width = dataset.train.count(), len(dataset.features)
     rows = scan_rows(dataset.train, dataset.features, dataset.target, hashed_fold(folds, seed), folds)
     if shuffled:
-        partitions = _even_partitions(count, width)
-        dealt = rows.frame.repartition(partitions, "row_id").sortWithinPartitions(F.xxhash64("row_id"))
-        rows = replace(rows, frame=dealt, partitions=partitions)
+        rows = rows.dealt(_even_partitions(count, width))
     fits_cache = count * width <= _CACHED_CELLS_PER_CORE * dataset.spark.sparkContext.defaultParallelism
     with cached(rows.frame) if shuffled or fits_cache else nullcontext():
         if moments_first:

@@ -17,6 +17,7 @@ from winnowfit.operators.blocks import Block, generator
 from winnowfit.operators.rows import Rows
 from winnowfit.operators.trees.forests import Cell, Forest
 from winnowfit.operators.trees.nodes import Limits
+from winnowfit.session import CONCURRENT_JOBS
 
 DECISIONS = ("confirmed", "tentative", "rejected")
 _CONFIRMED, _TENTATIVE, _REJECTED = range(3)
@@ -25,6 +26,8 @@ SIGNIFICANCE = 0.05
 # Hardly any test is significant before this many forests, so they are grown in one Spark job.
 _FORESTS_PER_TEST = 10
 _MIN_SHADOWS = 5
+# Trees on much smaller blocks overlook weak features.
+_BLOCK_ROWS = 4096
 # Deeper splits only add noise to the importances that are compared.
 _TREE_LIMITS = Limits(max_depth=7)
 
@@ -45,6 +48,7 @@ class Verdicts:
 
 def boruta_verdicts(rows: Rows, trees: int, max_forests: int, seed: int) -> Verdicts:
     """Fit forests on the unrejected features and their shadows until every feature is decided."""
+    rows = rows.in_blocks_of(_BLOCK_ROWS)
     counters = (np.zeros(rows.width, dtype) for dtype in (int, int, float))
     verdicts = Verdicts(np.full(rows.width, _TENTATIVE), *counters)
     tests = math.ceil(max_forests / _FORESTS_PER_TEST)
@@ -76,7 +80,12 @@ def _importances(rows: Rows, active: np.ndarray, trees: int, seeds: Sequence[int
         forest = Forest(columns, own_trees, seed, max_features="third", limits=_TREE_LIMITS)
         return Cell(forest, np.arange(own_trees), extended, key=block.row_id[0]).gains().sum(axis=0)
 
-    summed = rows.total(lambda block: np.array([gains(block, seed) for seed in seeds]), 8 * len(seeds) * len(columns))
+    def one_pass(own: Sequence[int]) -> np.ndarray:
+        return rows.total(lambda block: np.array([gains(block, seed) for seed in own]), 8 * len(own) * len(columns))
+
+    # Few blocks leave cores idle, so then the forests are shared out over passes that run side by side.
+    passes = min(math.ceil(CONCURRENT_JOBS / rows.block_count()), len(seeds))
+    summed = np.vstack(rows.fit_each(one_pass, np.array_split(seeds, passes)))
     return summed / summed.sum(axis=1, keepdims=True).clip(np.finfo(float).tiny)
 
 

@@ -79,7 +79,8 @@ def evaluate_models(
 ) -> Evaluation:
     """Predict out of fold and on the test table with every model, and store all reports.
 
-    Models with the same learner form a batch that shares its passes over the rows. With
+    All linear models form one batch that shares its passes over the rows. The others are batched
+    by learner and feature set, which bounds what is shuffled or sent to tasks at a time. With
     ``keep_going`` a batch that fails is tried again model by model, and only the models that
     fail alone are recorded as failed.
     """
@@ -109,7 +110,8 @@ def evaluate_models(
 
     batches = defaultdict(list)
     for model in models:
-        batches[settings.learner_of(model.algo)].append(model)
+        learner = settings.learner_of(model.algo)
+        batches[learner, None if learner is LINEAR else model.feature_set].append(model)
     numbered = [(batch, f"b{number}") for number, batch in enumerate(batches.values())]
     by_batch = concurrently(dataset.spark, lambda job: run(*job), numbered)
     return write_reports([outcome for own in by_batch for outcome in own], folder, settings.prediction_format)
