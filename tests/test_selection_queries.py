@@ -1,6 +1,7 @@
 """The selectors that SQL cannot state, against brute force or by what their sets are good for."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -162,3 +163,9 @@ def test_wide_selection_for_a_named_label(results, data_dir):
         assert list(row.features) == (names if row.method == "mrmr" else in_column_order(samples, names))
         assert [row.train_rows, row.test_rows, row.n_columns] == [*lengths, len(names) + 7]
         assert row.set_name == f"top_{row.k}"
+
+
+def test_full_panel_with_a_short_algorithm_list(spark, made_up_dir):
+    found = benchmarks.full_panel_benchmark_job(spark, str(made_up_dir), list_name="windows").toPandas()
+    assert sorted(zip(found.method, found.k, found.algo)) == sorted(product(METHODS, DEFAULT_SIZES, ["RID", "LAS"]))
+    assert (found.status == "ok").all() and (found.groupby("method").r2_te.max() > 0.3).all()

@@ -57,9 +57,9 @@ def returns(schema: str) -> Callable[[Query], Query]:
 
     def declare(query: Query) -> Query:
         @wraps(query)
-        def declared(spark: SparkSession, data_dir: str) -> DataFrame:
+        def declared(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
             try:
-                result = query(spark, data_dir)
+                result = query(spark, data_dir, **options)
             except NothingToFit as reason:
                 log.warning("%s has no result: %s", query.__name__, reason)
                 return small_frame(spark, [], schema)

@@ -55,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise InvalidInput(f"set {CHECKPOINT_DIR} to a folder that all executors share")
             folder = "file://" + tempfile.mkdtemp(prefix="winnowfit-")
         if not context.getCheckpointDir():
