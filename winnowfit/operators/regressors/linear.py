@@ -1,7 +1,8 @@
 """Least squares, ridge, lasso and elastic net.
 
 One pass sums the cross-products of each fold. Leaving a fold out is a merge of the others and a
-feature set is a submatrix, so that pass answers every algorithm, set, fold and penalty.
+feature set is a submatrix, so that pass answers every algorithm, set, fold and penalty. A table
+that is too wide for this takes a pass per feature set.
 """
 
 from __future__ import annotations
@@ -70,6 +71,18 @@ def linear_predictor(models: np.ndarray, folds: Sequence[int]) -> Predictor:
 class LinearLearner(Learner):
     def models(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> np.ndarray:
         """Per fold and trial: a weight for every feature of ``rows``, then the intercept."""
+        if rows.moments_fit:
+            return self._from_shared_moments(rows, trials, folds)
+        models = np.zeros((len(folds), len(trials), rows.width + 1))
+        for places in places_by(trials, lambda trial: trial.columns):
+            columns = trials[places[0]].columns
+            renumbered = [replace(trials[place], columns=tuple(range(len(columns)))) for place in places]
+            models[:, *np.ix_(places, [*columns, -1])] = self._from_shared_moments(
+                rows.select(columns), renumbered, folds
+            )
+        return models
+
+    def _from_shared_moments(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> np.ndarray:
         by_fold = rows.fold_moments()
         problems = list(product(places_by(trials, lambda trial: trial.columns), range(len(folds))))
 
@@ -89,6 +102,8 @@ class LinearLearner(Learner):
 
     def squared_errors(self, rows: Rows, trials: Sequence[Trial]) -> np.ndarray:
         """A fold's error follows from its moments, so tuning needs no scoring pass."""
+        if not rows.moments_fit:
+            return super().squared_errors(rows, trials)
         models = self.models(rows, trials, range(rows.folds))
         errors = np.zeros((len(trials), rows.folds))
         for fold, moments in rows.fold_moments().items():

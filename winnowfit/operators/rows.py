@@ -36,6 +36,9 @@ T = TypeVar("T")
 R = TypeVar("R")
 View = Callable[[Block], Block]
 
+# Beyond this size of all folds' cross-products, the linear methods work on some columns at a time.
+MAX_MOMENT_BYTES = 2**28
+
 _MAX_PARTITION_CELLS = 2**24
 # Beyond this many cells per core, scanning the compressed files again beats caching doubles.
 _CACHED_CELLS_PER_CORE = 2**28
@@ -95,6 +98,22 @@ class Rows(ABC):
     def block_count(self) -> int:
         return self._once("blocks", lambda: self.total(lambda block: 1, 8))
 
+    @property
+    def moment_capacity(self) -> int:
+        """For how many features the moments of all folds are summed at once."""
+        return math.isqrt(MAX_MOMENT_BYTES // (8 * self.folds))
+
+    @property
+    def moments_fit(self) -> bool:
+        return self.width <= self.moment_capacity
+
+    def measured(self) -> Self:
+        """These rows after one pass for their count and statistics, with the moments if those fit."""
+        if self.moments_fit:
+            self.fold_moments()
+        self.fold_summaries()
+        return self
+
     def fold_moments(self) -> dict[int, Moments]:
         """The moments of each fold: one pass that answers every linear fit on these rows."""
         of_block, size = partial(Block.per_fold, measure=Block.moments), self.folds * Moments.size(self.width)
@@ -278,7 +297,7 @@ def open_rows(
     fits_cache = count * width <= _CACHED_CELLS_PER_CORE * dataset.spark.sparkContext.defaultParallelism
     with cached(rows.frame) if shuffled or fits_cache else nullcontext():
         if moments_first:
-            rows.fold_moments()
+            rows.measured()
         elif shuffled:
             rows.fold_summaries()
         require_training_rows(rows.count, folds)

@@ -13,7 +13,6 @@ import numpy as np
 
 from winnowfit.catalog import DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_SIZES, METHODS
 from winnowfit.errors import InvalidInput
-from winnowfit.operators.moments import pooled
 from winnowfit.operators.regressors.svr import fit_linear_svr
 from winnowfit.operators.rows import Rows
 from winnowfit.operators.selectors.boosted import boosted_splits
@@ -145,7 +144,7 @@ def _forest_elimination(rows: Rows, settings: SelectionSettings) -> Sets:
 
 @register_selector("mrmr")
 def _mrmr(rows: Rows, settings: SelectionSettings) -> Sets:
-    picks = mrmr_picks(pooled(rows.fold_moments().values()), max(settings.sizes))
+    picks = mrmr_picks(rows, max(settings.sizes))
     return beginnings([pick.column for pick in picks], settings)
 
 

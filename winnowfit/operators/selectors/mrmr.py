@@ -1,13 +1,21 @@
-"""Minimum redundancy, maximum relevance (Ding and Peng 2005), from one pass of cross-products."""
+"""Minimum redundancy, maximum relevance (Ding and Peng 2005).
+
+One pass of cross-products gives all correlations. Where a table is too wide for that, a pass
+fetches those of the currently best candidates, and another is made once a pick is none of them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from winnowfit.errors import require_training_rows
 from winnowfit.functions.ranking import TIE_TOLERANCE
-from winnowfit.operators.moments import Moments
+from winnowfit.operators.moments import pooled
+from winnowfit.operators.rows import Rows
+from winnowfit.operators.selectors.order import best_first
 
 # Correlations count as at least this much, so that no score is divided by nearly nothing.
 MIN_REDUNDANCY = 0.001
@@ -21,19 +29,30 @@ class Pick(NamedTuple):
     score: float
 
 
-def mrmr_picks(moments: Moments, count: int) -> list[Pick]:
+def mrmr_picks(rows: Rows, count: int) -> list[Pick]:
     """Up to ``count`` features, each with the highest F score over mean correlation with the
     earlier picks. Features that are constant, or uncorrelated with the target, are never picked."""
-    relevance = moments.summary.f_scores()
-    overlap = np.maximum(np.abs(moments.feature_correlations()), MIN_REDUNDANCY)
-    available = np.abs(moments.summary.correlations()) > _NO_CORRELATION
+    require_training_rows(rows.measured().count)
+    relevance, available = rows.summary().f_scores(), np.abs(rows.summary().correlations()) > _NO_CORRELATION
     picks: list[Pick] = []
-    summed = np.zeros(len(relevance))
+    known: dict[int, np.ndarray] = {}
+    summed = np.zeros(rows.width)
     while len(picks) < count and available.any():
-        redundancy = summed / len(picks) if picks else np.ones(len(relevance))
+        redundancy = summed / len(picks) if picks else np.ones(rows.width)
         score = np.where(available, relevance / redundancy, -np.inf)
         column = int(np.argmax(score >= score.max() * (1 - TIE_TOLERANCE)))
         picks.append(Pick(column, relevance[column], redundancy[column], score[column]))
         available[column] = False
-        summed += overlap[column]
+        if column not in known:
+            known = _correlations(rows, [column, *best_first(score)])
+        summed += np.maximum(np.abs(known[column]), MIN_REDUNDANCY)
     return picks
+
+
+def _correlations(rows: Rows, wanted: Sequence[int]) -> dict[int, np.ndarray]:
+    """For as many of the first ``wanted`` features as fit: their correlations with all features."""
+    if rows.moments_fit:
+        return dict(enumerate(pooled(rows.fold_moments().values()).feature_correlations()))
+    columns = wanted[: max(rows.moment_capacity**2 // rows.width, 1)]
+    products = rows.standardized().total(lambda block: block.x[:, columns].T @ block.x, 8 * len(columns) * rows.width)
+    return dict(zip(columns, products / rows.count))

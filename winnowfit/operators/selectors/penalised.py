@@ -1,26 +1,34 @@
 """Lasso and elastic net with a penalty chosen by cross-validation.
 
 One pass sums the moments of contiguous folds. Each fold's whole path, and its error on the rows
-left out, follows from those, in one task per fold.
+left out, follows from those, in one task per fold. A table that is too wide for this is solved on
+a working set of features, which changes until no feature outside it could lower any objective.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from winnowfit.catalog import DEFAULT_FOLDS
-from winnowfit.errors import NothingToFit, require_training_rows
-from winnowfit.operators.blocks import HOLDOUT
+from winnowfit.errors import NothingToFit, TooLarge, require_training_rows
+from winnowfit.functions.ranking import TIE_TOLERANCE
+from winnowfit.operators.blocks import Block
 from winnowfit.operators.moments import without_fold
+from winnowfit.operators.regressors.base import every_fold
 from winnowfit.operators.regressors.solvers import PenalisedSolver
 from winnowfit.operators.rows import Rows
+from winnowfit.operators.selectors.order import best_first
 
 # The path has this many penalties, geometrically spaced down to this share of the first.
 PATH_STEPS = 100
 PATH_RANGE = 0.001
 
+_OPTIMALITY = 1e-7
+
 
 @dataclass(frozen=True)
 class PenaltyPath:
@@ -41,23 +49,49 @@ def penalty_path(
 ) -> PenaltyPath:
     """Trace the path from the smallest penalty that zeroes every weight."""
     require_training_rows(rows.count, folds)
-    blocks = rows.in_contiguous_folds(folds)
-    blocks.fold_moments()
+    blocks = rows.in_contiguous_folds(folds).measured()
     if scale:
         blocks = blocks.standardized()
-    by_fold = blocks.fold_moments()
     largest = np.abs(blocks.summary().with_target[:-1]).max() / (rows.count * l1_ratio)
     if not largest:
         raise NothingToFit("no feature is correlated with the target")
     alphas = largest * np.geomspace(1, PATH_RANGE, PATH_STEPS)
+    models, errors = (_trace if blocks.moments_fit else _trace_on_working_set)(blocks, alphas, l1_ratio)
+    return PenaltyPath(alphas, errors, models[-1, :, :-1])
+
+
+def _trace(blocks: Rows, alphas: np.ndarray, l1_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """The models per fold and penalty, those of all rows last, and the errors per penalty and fold."""
+    by_fold = blocks.fold_moments()
+
+    def trace(held_out: int) -> tuple[list[np.ndarray], list[float]]:
+        solver, held = PenalisedSolver(without_fold(by_fold, held_out)), by_fold.get(held_out)
+        models = [solver.elastic_net(alpha, l1_ratio) for alpha in alphas]
+        return models, [held.squared_error(model) / held.summary.count for model in models] if held else []
+
+    models, errors = zip(*blocks.solve_each(trace, every_fold(blocks)))
+    return np.array(models), np.column_stack(errors[:-1])
+
+
+def _trace_on_working_set(blocks: Rows, alphas: np.ndarray, l1_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    folds, summary, capacity = every_fold(blocks), blocks.summary(), blocks.moment_capacity
+    thresholds = np.outer([without_fold(blocks.fold_summaries(), fold).count for fold in folds], alphas * l1_ratio)
+    in_use, wanted = [], best_first(np.abs(summary.with_target[:-1]), TIE_TOLERANCE)
+    while len(wanted):
+        if len(in_use) >= capacity:
+            raise TooLarge(f"the penalty path uses over {capacity} features; screen them with kbest_f first")
+        working = sorted([*in_use, *wanted][:capacity])
+        models = np.zeros((len(folds), len(alphas), blocks.width + 1))
+        models[:, :, [*working, -1]], errors = _trace(blocks.select(working), alphas, l1_ratio)
+        slopes = blocks.total(partial(_slopes, models, folds, summary.mean[:-1]), models.nbytes)
+        pull = (np.abs(slopes) / thresholds[:, :, None]).max(axis=(0, 1))
+        pull[working] = 0
+        in_use = np.flatnonzero(models[:, :, :-1].any(axis=(0, 1)))
+        wanted = [column for column in best_first(pull, TIE_TOLERANCE) if pull[column] > 1 + _OPTIMALITY]
+    return models, errors
 
-    def trace(held_out: int) -> np.ndarray:
-        solver = PenalisedSolver(without_fold(by_fold, held_out))
-        models = np.array([solver.elastic_net(alpha, l1_ratio) for alpha in alphas])
-        if held_out == HOLDOUT:
-            return models[:, :-1]
-        held = by_fold[held_out]
-        return np.array([held.squared_error(model) for model in models]) / held.summary.count
 
-    weights, *errors = rows.solve_each(trace, [HOLDOUT, *sorted(by_fold)])
-    return PenaltyPath(alphas, np.column_stack(errors), weights)
+def _slopes(models: np.ndarray, folds: Sequence[int], mean: np.ndarray, block: Block) -> np.ndarray:
+    """Per model and feature: how fast the squared error on its fitted rows falls with that weight."""
+    errors = block.y - models[:, :, :-1] @ block.x.T - models[:, :, -1:]
+    return (errors * block.fitted_by(folds)[:, None]) @ (block.x - mean)

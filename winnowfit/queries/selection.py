@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winnowfit.catalog import DEFAULT_SIZES
 from winnowfit.functions.ranking import with_smallest_size
-from winnowfit.operators.linear_model import training_moments
 from winnowfit.operators.profiling import binned_information, f_test_ranking, feature_statistics
-from winnowfit.operators.rows import open_rows, vectors
+from winnowfit.operators.rows import open_rows, scan_rows, vectors
 from winnowfit.operators.selectors import SELECTORS, SelectionSettings
 from winnowfit.operators.selectors.boosted import boosted_splits
 from winnowfit.operators.selectors.boruta import DECISIONS, boruta_verdicts
@@ -105,8 +104,8 @@ _PICKS = "rank int, feature string, relevance double, redundancy double, score d
 def mrmr_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide features picked one by one for being relevant and unlike the earlier picks."""
     dataset = train_only(spark, data_dir, WIDE)
-    picks = enumerate(mrmr_picks(training_moments(dataset), max(DEFAULT_SIZES)), start=1)
-    rows = [(rank, dataset.features[column], *values) for rank, (column, *values) in picks]
+    picks = mrmr_picks(scan_rows(dataset.train, dataset.features, dataset.target), max(DEFAULT_SIZES))
+    rows = [(rank, dataset.features[column], *values) for rank, (column, *values) in enumerate(picks, start=1)]
     return with_smallest_size(small_frame(spark, rows, _PICKS))
 
 
