@@ -52,7 +52,7 @@ def plain(name, text):
 @given(pieces=st.lists(st.sampled_from(AWKWARD), min_size=20, max_size=80), chunk_bytes=st.sampled_from([2, 3, 16]))
 def test_repaired_joins_give_the_ids_of_the_whole_text(name, pieces, chunk_bytes):
     text = "".join(pieces)
-    assert bpe.encode_chunked(codec(name), text.encode(), chunk_bytes, {})[0] == plain(name, text)[1]
+    assert list(bpe.encode_chunked(codec(name), [text.encode()] * 2, chunk_bytes, {})) == [(plain(name, text)[1], 0)] * 2
 
 
 def test_chunks_of_a_passage_do_not_depend_on_its_place():

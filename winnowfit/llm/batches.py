@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ BATCH_BYTES = 2**22
 
 # An odd multiplier for polynomial hashes modulo 2**64: the golden ratio as a 64-bit fraction.
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 2**64)
+_USUAL_LENGTH_BITS = 17
 
 
 def map_texts(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -59,6 +60,12 @@ def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
     windows = len(values) - length + 1
     if windows < 1:
         return np.empty(0, np.uint64)
+    powers, inverse_powers = _powers(max(len(values).bit_length(), _USUAL_LENGTH_BITS))
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * np.full(len(values), _BASE, np.uint64).cumprod(), out=sums[1:])
-    return (sums[length:] - sums[:-length]) * np.full(windows, _BASE_INVERSE, np.uint64).cumprod()
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return (sums[length:] - sums[:-length]) * inverse_powers[:windows]
+
+
+@lru_cache(maxsize=1)
+def _powers(length_bits: int) -> tuple[np.ndarray, ...]:
+    return tuple(np.full(2**length_bits, base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64)))

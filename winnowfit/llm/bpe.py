@@ -12,7 +12,7 @@ The ids are exactly those of encoding each text whole. Only documents with share
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -55,7 +55,7 @@ def encode(
         codec = codec_of(definition.value)
         shared = batch["shared"].flatten()
         known = dict(zip(shared.field("digest").to_pylist(), shared.field("ids").to_pylist()))
-        ids, reused = zip(*(encode_chunked(codec, text, chunk_bytes, known) for text in utf8_texts(batch)))
+        ids, reused = zip(*encode_chunked(codec, utf8_texts(batch), chunk_bytes, known))
         columns = {"n_tokens": [len(packed) // 4 for packed in ids], "ids": ids, "reused_bytes": reused}
         return columns | ({"decoded": codec.decode(ids)} if round_trip else {})
 
@@ -89,18 +89,18 @@ def chunks_of(text: bytes, chunk_bytes: int) -> list[bytes]:
     return [text[start:stop] for start, stop in pairwise([*cuts, len(text)])]
 
 
-def encode_chunked(codec: Codec, text: bytes, chunk_bytes: int, known: Mapping[bytes, bytes]) -> tuple[bytes, int]:
-    """The ids of a whole text, and how many of its bytes lay in chunks whose ids were ``known`` by digest."""
-    ids, cut, reused = bytearray(), 0, 0
-    for chunk in chunks_of(text, chunk_bytes):
-        following = known.get(xxh3_128_digest(chunk))
-        if following is None:
-            following = codec.encode(chunk)
-        else:
-            reused += len(chunk)
-        _join(codec, ids, following, text, cut, cut + len(chunk))
-        cut += len(chunk)
-    return bytes(ids), reused
+def encode_chunked(
+    codec: Codec, texts: Sequence[bytes], chunk_bytes: int, known: Mapping[bytes, bytes]
+) -> Iterator[tuple[bytes, int]]:
+    """The ids of each whole text, and how many of its bytes lay in chunks whose ids were ``known`` by digest."""
+    chunked = [[(chunk, known.get(xxh3_128_digest(chunk))) for chunk in chunks_of(text, chunk_bytes)] for text in texts]
+    fresh = iter(codec.encode_all([chunk for chunks in chunked for chunk, stored in chunks if stored is None]))
+    for text, chunks in zip(texts, chunked):
+        ids, cut = bytearray(), 0
+        for chunk, stored in chunks:
+            _join(codec, ids, next(fresh) if stored is None else stored, text, cut, cut + len(chunk))
+            cut += len(chunk)
+        yield bytes(ids), sum(len(chunk) for chunk, stored in chunks if stored is not None)
 
 
 def _join(codec: Codec, ids: bytearray, following: bytes, text: bytes, cut: int, end: int) -> None:
@@ -149,8 +149,8 @@ def _shared_chunk_ids(texts: DataFrame, definition: Broadcast, chunk_bytes: int)
         for text, owned in zip(utf8_texts(batch), batch["owned"].to_pylist()):
             by_hash = {_short_hash(chunk): chunk for chunk in chunks_of(text, chunk_bytes)}
             chunks.update((short, by_hash[short]) for short in owned)
-        digests, ids = map(xxh3_128_digest, chunks.values()), map(codec.encode, chunks.values())
-        return {"chunk": list(chunks), "digest": list(digests), "ids": list(ids)}
+        digests = list(map(xxh3_128_digest, chunks.values()))
+        return {"chunk": list(chunks), "digest": digests, "ids": codec.encode_all(list(chunks.values()))}
 
     listed = checkpoint(map_texts(texts, list_chunks, f"{ROW_KEY_SCHEMA}, chunks array<long>"))
     holders = listed.select(*ROW_KEY, F.explode("chunks").alias("chunk"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,13 +19,19 @@ from winnowfit.errors import InvalidInput, TooLarge
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 MAX_DEFINITION_BYTES = 2**26
 
-# A word starts at a space that is followed by no white space. The excluded bytes are those with
-# which a white-space character can begin in UTF-8. No token reaches across the start of a word.
-WORD_START = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
-
-_REMEMBERED_WORDS = 2**19
+# The bytes with which a white-space or control character can begin in UTF-8, and one that never occurs.
+_BLANK = rb"\x00-\x20\xc2\xe1-\xe3\xff"
+# A word starts at a space that is followed by no white space. No token reaches across the start of a word.
+WORD_START = re.compile(rb" (?=[^%b])" % _BLANK)
+
+_IS_VISIBLE, _IS_GRAPHIC, _IS_LETTER = (
+    bytes(bool(re.match(pattern, bytes([byte]))) for byte in range(256))
+    for pattern in (rb"[^%b]" % _BLANK, rb"[!-~]", rb"[A-Za-z]")
+)
+_TEXT_END = b"\xff"
+_REMEMBERED_PIECES = 640_000
 _LONGEST_REMEMBERED = 32
-_PROBE = "It's 42  o'clock,\n\n isn't it ? Ça va  très bien ... of the end "
+_PROBE = "It's 42  o'clock,\n\n isn't it ? Ça va  très bien... of the U.S.\nThe end, etc. "
 
 
 def read_definition(path: str | None = None) -> str:
@@ -51,41 +58,62 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordIds(self._tokenizer)
+        self._pieces = _PieceIds(self._tokenizer)
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
 
     def separates_words(self) -> bool:
-        return self.encode(_PROBE.encode()) == _packed_ids(self._tokenizer, _PROBE.encode())
+        return self.encode_all([_PROBE.encode()]) == [self.encode(_PROBE.encode())]
 
     def encode(self, text: bytes) -> bytes:
-        # The byte 0xFF never occurs in UTF-8, so it can mark the starts of words.
-        return b"".join(map(self._words.__getitem__, WORD_START.sub(b"\xff ", text).split(b"\xff")))
-
-    def decode(self, packed: list[bytes]) -> pa.Array:
+        """The ids of one text, from the tokenizer itself."""
+        return self._pieces[text]
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of many texts, with one lookup for each distinct piece that they consist of."""
+        joined = _TEXT_END.join([*texts, b""])
+        ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        cut = _piece_starts(joined)
+        cut[ends] = cut[ends[1:] - 1] = True
+        offsets = np.flatnonzero(cut)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+        ids = pa.array(list(map(self._pieces.__getitem__, pieces.dictionary.to_pylist())), pa.binary())
+        per_text = pa.ListArray.from_arrays(offsets.searchsorted(ends), ids.take(pieces.indices))
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    def decode(self, packed: Sequence[bytes]) -> pa.Array:
         """The text of each run of ids, special tokens included. Unknown ids are skipped."""
-        if self._tokenizer.decoder is not None:
-            runs = (np.frombuffer(ids, "<u4").tolist() for ids in packed)
-            return pa.array([self._tokenizer.decode(ids, skip_special_tokens=False) for ids in runs], pa.string())
         runs = [np.frombuffer(ids, "<u4") for ids in packed]
+        if self._tokenizer.decoder is not None:
+            return pa.array([self._tokenizer.decode(ids.tolist(), skip_special_tokens=False) for ids in runs])
         known = pa.array([ids[ids < len(self._tokens)] for ids in runs], pa.list_(pa.uint32()))
         return pc.binary_join(pa.ListArray.from_arrays(known.offsets, self._tokens.take(known.values)), " ")
 
 
-class _WordIds(dict):
-    """Encodes a word on first sight, and starts afresh when it is full."""
+def _piece_starts(text: bytes) -> np.ndarray:
+    """Marks places that no token reaches across: word starts, stops and commas after a letter, and new lines."""
+    data, cut = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+    tables = _IS_VISIBLE, _IS_GRAPHIC, _IS_LETTER
+    visible, graphic, letter = (np.frombuffer(text.translate(table), bool) for table in tables)
+    cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+    cut[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cut[2:-1] |= graphic[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
+    return cut
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = _packed_ids(self._tokenizer, word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+class _PieceIds(dict):
+    """Encodes a piece on first sight. When full it forgets the newer half, as frequent pieces come early."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__({_TEXT_END: b""})
+        self._tokenizer = tokenizer
 
-def _packed_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
-    ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED_PIECES:
+                for _ in range(_REMEMBERED_PIECES // 2):
+                    self.popitem()
+            self[piece] = packed
+        return packed
