@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 1500
+_STEPS = 500
 _LEARNING_RATE = 0.2
 # The decay rates of Adam's two running means (Kingma and Ba, 2015).
 _MOMENTUM, _MEMORY = 0.9, 0.99
@@ -54,8 +54,8 @@ def loss_gradient(scores: np.ndarray, level: np.ndarray, thresholds: np.ndarray)
 def fit_ordinal(x: SparseRows, level: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights and ascending thresholds, for levels that count from 0 without gaps.
 
-    Minimises the negative log-likelihood plus ``penalty`` times the sum of the weights by projected
-    Adam. The thresholds are held as the first one and the logarithms of the gaps, so they stay ordered.
+    Minimises the negative log-likelihood plus ``penalty * sum(w + w^2)`` by projected Adam. The
+    thresholds are held as the first one and the logarithms of the gaps, so they stay ordered.
     """
     width = x.shape[1]
     below = np.bincount(level).cumsum()[:-1] / len(level)
@@ -69,7 +69,7 @@ def fit_ordinal(x: SparseRows, level: np.ndarray, penalty: float) -> tuple[np.nd
     for step in range(1, _STEPS + 1):
         by_score, by_threshold = loss_gradient(x.times(point[:width]), level, thresholds())
         by_gap = by_threshold[::-1].cumsum()[::-1] * np.append(1, np.exp(point[width + 1 :]))
-        gradient = np.append(x.transposed_times(by_score) + penalty, by_gap)
+        gradient = np.append(x.transposed_times(by_score) + penalty * (1 + 2 * point[:width]), by_gap)
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _MEMORY) * (gradient**2 - square)
         direction = mean / (1 - _MOMENTUM**step) / (np.sqrt(square / (1 - _MEMORY**step)) + 1e-9)

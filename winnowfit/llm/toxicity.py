@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,11 +29,11 @@ from winnowfit.sources.frames import spread
 
 MAX_EXAMPLES = 30_000
 MAX_FEATURES = 2048
-PENALTY = 0.1
+PENALTY = 0.02
 REJECT_ABOVE = 0.5
 
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 _LONGEST_FEATURE = 64
 # The G statistic that chance exceeds once in a thousand features.
 _SIGNIFICANT = 10.83
@@ -61,7 +61,7 @@ def fit_toxicity(
     At most ``max_examples`` labelled documents, drawn by hash, are used, and equal texts count once.
     Null ids and grades are ignored; of conflicting grades the worst holds. With fewer than two grades
     the model always gives the one it saw, or 0. Where labels only flag toxic texts, ``split_top_grade``
-    raises the half of them with the densest evidence by one grade, which tells mild from severe.
+    raises the higher-scoring half of them by one grade and fits again, which tells mild from severe.
     """
     examples = _examples(docs, labels, max_examples)
     vocabulary = _telling_features(examples, max_features)
@@ -73,13 +73,15 @@ def fit_toxicity(
 
     entries = pc.list_parent_indices(table["values"]), *map(pc.list_flatten, (table["columns"], table["values"]))
     x, grade = SparseRows((len(table), len(vocabulary)), *map(np.asarray, entries)), table["grade"].to_numpy()
-    if split_top_grade and grade.max() > 0:
-        evidence, top = np.bincount(x.row, x.value**2, len(grade)), grade == grade.max()
-        grade = grade + (top & (evidence > np.median(evidence[top])))
     grades, level = np.unique(grade, return_inverse=True)
     if len(grades) == 1:
         return ToxicityModel({}, grades.tolist())
     weights, thresholds = fit_ordinal(x, level, penalty)
+    scores, top = x.times(weights), grade == grades[-1]
+    worse = top & (scores > np.median(scores[top]))
+    if split_top_grade and worse.any():
+        grades = np.append(grades, grades[-1] + 1)
+        weights, thresholds = fit_ordinal(x, level + worse, penalty)
     used = {feature: weight for feature, weight in zip(vocabulary, weights.tolist()) if weight > 0}
     return ToxicityModel(used, grades.tolist(), thresholds.tolist())
 
@@ -99,24 +101,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_above: float = REJE
     return without_rows(docs, _scores(docs, model, reject_above).where("toxic"))
 
 
-def feature_counts(text: str) -> tuple[Counter[str], int]:
-    """How often each word and stem occurs in the lower-cased text, and its number of words."""
-    words = _WORD.findall(text.lower())
-    counts = Counter(words)
-    for length in _STEM_LENGTHS:
-        counts.update([word[:length] + "-" for word in words if len(word) > length])
-    return counts, len(words)
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
 
-def _vector(text: str, known: Mapping[str, float]) -> tuple[list[float], np.ndarray]:
-    """What ``known`` holds for each of the text's features that it lists, and the features' values."""
-    counts, n_words = feature_counts(text)
-    present = sorted(counts.keys() & known.keys())
-    return [known[feature] for feature in present], np.sqrt([100 * counts[feature] / n_words for feature in present])
+def _features(words: Collection[str]) -> list[str]:
+    return [*words, *(word[:length] + "-" for length in _STEM_LENGTHS for word in words if len(word) > length)]
+
+
+def _sparse_rows(known: Mapping[str, float], batch: pa.RecordBatch) -> Iterator[tuple[list[float], np.ndarray]]:
+    """Per text: what ``known`` holds for each of its features that is listed there, and their values."""
+    shortest = _STEM_LENGTHS[0]
+    beginnings = {feature[:shortest] for feature in known}
+    for words in map(_words, unicode_texts(batch)):
+        counts = Counter(_features([word for word in words if word[:shortest] in beginnings]))
+        present = sorted(counts.keys() & known.keys())
+        yield [known[name] for name in present], np.sqrt([100 * counts[name] / len(words) for name in present])
 
 
 def _vectors(columns: Mapping[str, int], batch: pa.RecordBatch) -> dict:
-    return dict(zip(("columns", "values"), zip(*(_vector(text, columns) for text in unicode_texts(batch)))))
+    return dict(zip(("columns", "values"), zip(*_sparse_rows(columns, batch))))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -131,7 +135,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _count_holders(batch: pa.RecordBatch) -> dict:
     clean, toxic = Counter(), Counter()
     for text, grade in zip(unicode_texts(batch), batch["grade"].to_pylist()):
-        (toxic if grade > 0 else clean).update(feature_counts(text)[0].keys())
+        (toxic if grade > 0 else clean).update(set(_features(set(_words(text)))))
     features = [feature for feature in clean.keys() | toxic.keys() if len(feature) <= _LONGEST_FEATURE]
     return {"feature": features, "clean": list(map(clean.get, features)), "toxic": list(map(toxic.get, features))}
 
@@ -156,7 +160,7 @@ def _telling_features(examples: DataFrame, limit: int) -> list[str]:
 
 def _scores(docs: DataFrame, model: ToxicityModel, reject_above: float) -> DataFrame:
     def score_batch(batch: pa.RecordBatch) -> dict:
-        scores = np.array([np.dot(*_vector(text, model.weights)) for text in unicode_texts(batch)])
+        scores = np.array([np.dot(*row) for row in _sparse_rows(model.weights, batch)])
         chances, grades = grade_probabilities(scores, np.array(model.thresholds)), np.array(model.grades)
         median = grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
         return {"severity": chances @ grades, "grade": median, "p_toxic": chances[:, grades > 0].sum(axis=1).clip(0, 1)}
