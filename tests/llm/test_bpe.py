@@ -16,7 +16,8 @@ from winnowfit.llm.tokenizer import Codec, read_definition
 from winnowfit.sources.frames import small_frame
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [*" \n\t'.7aeslT\u00a0\u2003\u3000\u0085\u0301\u1100\u1161İΣ漢🙂\x00\x1c", "  ", " the", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t'.,7aeslT\u00a0\u2003\u3000\u0085\u0301\u1100\u1161İΣ漢🙂\x00\x1c"]
+AWKWARD += ["  ", " the", "'ll", "<|endoftext|>"]
 PASSAGE = prose("passage", 600)
 ROWS = [
     (1, f"{prose(1, 70)} {PASSAGE}"),
@@ -52,7 +53,8 @@ def plain(name, text):
 @given(pieces=st.lists(st.sampled_from(AWKWARD), min_size=20, max_size=80), chunk_bytes=st.sampled_from([2, 3, 16]))
 def test_repaired_joins_give_the_ids_of_the_whole_text(name, pieces, chunk_bytes):
     text = "".join(pieces)
-    assert list(bpe.encode_chunked(codec(name), [text.encode()] * 2, chunk_bytes, {})) == [(plain(name, text)[1], 0)] * 2
+    encoded = bpe.encode_chunked(codec(name), [text.encode()] * 2, chunk_bytes, {})
+    assert list(encoded) == [(plain(name, text)[1], 0)] * 2
 
 
 def test_chunks_of_a_passage_do_not_depend_on_its_place():
@@ -76,7 +78,8 @@ def test_a_byte_level_vocabulary_gives_the_texts_back(spark):
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     encoded = small_frame(spark, [(1, None), (2, struct.pack("<3I", 320, 2**31, 49407))], "doc_id long, ids binary")
-    assert bag(bpe.decode(encoded)) == bag([(1, ""), (2, library(WORDS).decode([320, 49407], skip_special_tokens=False))])
+    known = library(WORDS).decode([320, 49407], skip_special_tokens=False)
+    assert bag(bpe.decode(encoded)) == bag([(1, ""), (2, known)])
 
 
 def test_a_tokenizer_whose_tokens_span_words_is_refused(tmp_path):

@@ -21,8 +21,11 @@ ROWS = [
 
 
 def verdicts():
+    ids_by_text = {}
     for doc_id, text in ROWS:
-        same = [other for other, copy in ROWS if len(copy or "") == len(text or "") and lower_ascii(copy) == lower_ascii(text)]
+        ids_by_text.setdefault(lower_ascii(text), []).append(doc_id)
+    for doc_id, text in ROWS:
+        same = ids_by_text[lower_ascii(text)]
         keep_id = max((other for other in same if other is not None), default=None)
         yield doc_id, keep_id, len(same), doc_id == keep_id
 
@@ -41,7 +44,8 @@ def test_one_row_per_text_stays_with_all_its_columns(spark, monkeypatch, broadca
 
 
 def test_the_sieve_passes_all_wanted_rows_and_few_others(spark):
-    suspects = {row.id for row in shared.sieved(spark.range(20_000), spark.range(500), ["id"]).where("suspect").collect()}
+    marked = shared.sieved(spark.range(20_000), spark.range(500), ["id"])
+    suspects = {row.id for row in marked.where("suspect").collect()}
     assert suspects >= set(range(500)) and len(suspects) < 510
 
 

@@ -31,7 +31,8 @@ def identified(spark, model, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(1, None, "xx"), (2, "12 !", "yy"), (3, "unlabelled", None)]
-    return fit_languages(labelled(spark, [*map(example, range(600)), *[example(0)] * 300, *unusable]), examples_per_language=100)
+    rows = [*map(example, range(600)), *[example(0)] * 300, *unusable]
+    return fit_languages(labelled(spark, rows), examples_per_language=100)
 
 
 def test_held_out_texts_get_their_language(spark, model):

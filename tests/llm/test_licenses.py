@@ -19,7 +19,8 @@ def test_the_filters_lose_no_pair(spark, threshold):
     def some_words(most):
         return " ".join(rng.choices(vocabulary, range(25, 0, -1), k=rng.randrange(most)))
 
-    templates = [(f"t{number}", some_words(14)) for number in range(15)] + [("none", "!"), ("rare", "w0 w1 w2 w3 absent")]
+    templates = [(f"t{number}", some_words(14)) for number in range(15)]
+    templates += [("none", "!"), ("rare", "w0 w1 w2 w3 absent")]
     rows = [(doc_id, "\n".join(some_words(30) + " Other" for _ in range(4))) for doc_id in range(80)]
     rows += [rows[0], *odd_rows()]
     expected = [
@@ -27,7 +28,8 @@ def test_the_filters_lose_no_pair(spark, threshold):
         for doc_id, text in rows
         for block, line in enumerate((text or "").split("\n"))
         for number, (label, template) in enumerate(templates)
-        if (wanted := set(words_of(template))) and len(wanted & set(words_of(line))) >= Fraction(threshold) * len(wanted)
+        if (wanted := set(words_of(template)))
+        and len(wanted & set(words_of(line))) >= Fraction(threshold) * len(wanted)
     ]
     assert expected and bag(matching_blocks(documents(spark, rows), templates, float(threshold))) == bag(expected)
 

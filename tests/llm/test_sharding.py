@@ -32,7 +32,8 @@ def varied_rows(count):
 
 def checked_loads(spark, rows, shards, **options):
     placed = assign_shards(documents(spark, rows), shards, **options).collect()
-    assert bag(row[:3] for row in placed) == bag((key, len(utf8(text)) + 16, zlib.crc32(utf8(text))) for key, text in rows)
+    measured = [(doc_id, len(utf8(text)) + 16, zlib.crc32(utf8(text))) for doc_id, text in rows]
+    assert bag(row[:3] for row in placed) == bag(measured)
     slots, homes, loads = defaultdict(list), defaultdict(set), Counter()
     for row in placed:
         slots[row.shard].append(row.slot)

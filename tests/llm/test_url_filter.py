@@ -78,7 +78,7 @@ def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark):
 
 
 def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g", "g/", "/g", "//h.org/g", "?y", "g?y/../x", "#s", ".", "..", "../g", "../../../g", "g/./h/.."]
+    references = "g ./g g/ /g //h.org/g ?y g?y/../x #s . .. ../g ../../../g g/./h/..".split()
     pairs = [(base, reference) for base in ("http://a.org/b/c/d?q", "http://a.org") for reference in references]
     frame = small_frame(spark, pairs, "base string, reference string")
     for base, reference, url in frame.withColumn("url", resolved(F.col("base"), F.col("reference"))).collect():
