@@ -11,7 +11,6 @@ from pyspark.ml.regression import LinearRegression
 from tests.support import brute_force as brute
 from tests.support.results import assert_close
 from winnowfit.catalog import ALGORITHMS, GRIDS, METHODS
-from winnowfit.errors import NothingToFit
 from winnowfit.operators import partials
 from winnowfit.operators.blocks import HOLDOUT, Block
 from winnowfit.operators.group_rows import GroupRows
@@ -19,11 +18,12 @@ from winnowfit.operators.regressors import Regressor, regressor, search_grids
 from winnowfit.operators.regressors.base import every_fold
 from winnowfit.operators.regressors.estimators import EstimatorLearner
 from winnowfit.operators.rows import SparkRows
-from winnowfit.operators.selectors import SELECTORS, SelectionSettings, information, relief
+from winnowfit.operators.selectors import SELECTORS, SelectionSettings, boruta, information, neighbours, relief
 from winnowfit.operators.state import RowState
-from winnowfit.operators.trees import forests
-from winnowfit.operators.trees.exact import ExactSplitter
+from winnowfit.operators.trees import crowns, forests
+from winnowfit.operators.trees.binning import Coding
 from winnowfit.operators.trees.nodes import Limits
+from winnowfit.operators.trees.splits import Sample, SplitRule
 
 FOLDS, WIDTH = 2, 5
 
@@ -48,10 +48,22 @@ def predictions(train, scored, own, point=None):
 
 
 @pytest.mark.parametrize("limits", [Limits(), Limits(max_depth=4, min_leaf=7), Limits(min_split=30)])
-def test_exact_splitter_grows_the_textbook_tree(limits):
+def test_split_rule_grows_the_textbook_tree(limits):
     block = made_up_block(300, copies=20)
-    tree = ExactSplitter(block.x, block.y, limits, WIDTH).grow(np.ones((1, 300)), np.random.default_rng(0))
-    assert_close(tree.predict(block.x)[0], brute.Tree(block.x, block.y, **vars(limits))(block.x))
+    codes, y = (block.x + 8).astype(np.uint8), np.rint(block.y * 1e5)
+    sample = Sample(np.zeros(300, int), np.ones(300), y, codes)
+    tree = SplitRule(WIDTH, WIDTH, limits).grow(sample, np.ones(1, np.uint64), np.zeros(1))
+    assert_close(tree.predict(codes)[0], brute.Tree(block.x, y, **vars(limits))(block.x))
+
+
+def test_bins_are_even_and_do_not_depend_on_the_partitions(spark):
+    rng = np.random.default_rng(0)
+    x = np.column_stack([rng.lognormal(0, 4, (20_000, 3)), 10.0 ** rng.integers(-9, 9, 20_000), np.ones(20_000)])
+    block = replace(made_up_block(20_000), x=x)
+    codes = Coding.fit(on_spark(spark, block), 32).codes(x)
+    assert (codes == Coding.fit(GroupRows.of(block, FOLDS), 32).codes(x)).all()
+    assert_close(np.bincount(codes[:, 0]).cumsum() / len(x), np.arange(1, 33) / 32, absolute=0.25 / 32)
+    assert list(codes.max(axis=0)) == [31, 31, 31, 17, 0]
 
 
 @pytest.mark.parametrize(
@@ -59,11 +71,12 @@ def test_exact_splitter_grows_the_textbook_tree(limits):
     [
         ({"max_depth": 3, "leaf_penalty": 1.0}, {"max_depth": 3, "penalty": 1}),
         ({"max_depth": 4, "max_leaf_nodes": 5, "min_samples_leaf": 20}, {"max_leaves": 5, "min_leaf": 20}),
+        ({"max_depth": 0, "max_leaf_nodes": 31, "min_samples_leaf": 5}, {"max_leaves": 31, "min_leaf": 5}),
     ],
 )
-def test_boosting_without_overlap_is_the_textbook_algorithm(spark, point, limits):
+def test_boosting_is_the_textbook_algorithm(spark, point, limits):
     block, own = made_up_block(400), regressor("GBR")
-    trial = own.trial(range(WIDTH), point | {"n_estimators": 4, "learning_rate": 0.3, "overlap": False})
+    trial = own.trial(range(WIDTH), point | {"n_estimators": 4, "learning_rate": 0.3})
     predictor = own.learner.fit(on_spark(spark, block), [trial], [HOLDOUT])
     (predicted,) = predictor(replace(block, fold=np.full(400, HOLDOUT)))
     assert_close(predicted, brute.Boosting(block.x, block.y, 4, 0.3, **limits)(block.x), absolute=1e-3)
@@ -84,14 +97,14 @@ def test_state_survives_the_loss_of_all_cached_partitions(spark):
     with RowState(on_spark(spark, block), lambda own: own.y[:, None], save_every=2) as state:
         for _ in range(5):
             state.update(lambda own: 2 * own.state)
-            state.rows.frame.unpersist(blocking=True)
-        assert len(state.rows.views) == 1
+            state.saved.blocks.unpersist(blocking=True)
+        assert state.saved.blocks.isCheckpointed() and not state.saved.blocks.isLocallyCheckpointed()
         assert_close(state.rows.total(lambda own: own.state.sum(), 8), 32 * block.y.sum())
 
 
 @pytest.mark.parametrize(("algo", "exact"), [("DTR", brute.Tree), ("RFR", partial(brute.Forest, trees=8))])
 def test_forest_is_cut_into_cells_though_a_third_of_the_rows_are_copies(spark, monkeypatch, algo, exact):
-    monkeypatch.setattr(forests, "CELL_ROWS", 300)
+    monkeypatch.setattr(crowns, "CELL_ROWS", 300)
     train, test = made_up_block(2400, copies=800), made_up_block(1200, seed=1, held_out=True, copies=400)
     rows, point = on_spark(spark, train), {"n_estimators": 8} if algo == "RFR" else {}
     predicted = predictions(rows, rows.followed_by(on_spark(spark, test)), regressor(algo), point)
@@ -103,13 +116,13 @@ def test_forest_is_cut_into_cells_though_a_third_of_the_rows_are_copies(spark, m
 def test_cell_with_many_rows_to_predict_is_copied(spark, monkeypatch):
     rows, test = on_spark(spark, made_up_block(150)), on_spark(spark, made_up_block(900, seed=1, held_out=True))
     whole = predictions(rows, rows.followed_by(test), regressor("DTR"))
-    monkeypatch.setattr(forests, "CELL_ROWS", 200)
+    monkeypatch.setattr(crowns, "CELL_ROWS", 200)
     assert predictions(rows, rows.followed_by(test), regressor("DTR")).equals(whole)
 
 
 @pytest.mark.parametrize("cell_rows", [150, 500])
 def test_test_rows_never_affect_a_forest(spark, monkeypatch, cell_rows):
-    monkeypatch.setattr(forests, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(crowns, "CELL_ROWS", cell_rows)
     rows, test = on_spark(spark, made_up_block(280)), made_up_block(2000, seed=1, held_out=True)
     few, many = (
         predictions(rows, rows.followed_by(on_spark(spark, own)), regressor("RFR"), {"n_estimators": 9})
@@ -119,19 +132,60 @@ def test_test_rows_never_affect_a_forest(spark, monkeypatch, cell_rows):
 
 
 def test_importance_counts_the_cuts_above_the_cells(spark, monkeypatch):
-    monkeypatch.setattr(forests, "CELL_ROWS", 500)
+    monkeypatch.setattr(crowns, "CELL_ROWS", 500)
     block = made_up_block(2000)
     importance = forests.forest_importance(on_spark(spark, block), range(WIDTH), trees=16)
     assert_close(importance, brute.Forest(block.x, block.y, trees=8).importance(), absolute=0.03)
 
 
-def test_relief_with_every_anchor_is_exact(spark, monkeypatch):
+def test_a_forest_is_the_same_at_every_task_size(spark, monkeypatch):
+    block, own = made_up_block(900, copies=300), regressor("RFR")
+    points = [{}, {"max_depth": 2}, {"min_samples_split": 90}, {"max_features": "sqrt", "min_samples_leaf": 2}]
+    trials = [own.trial(range(WIDTH), {"n_estimators": 4 + place} | point) for place, point in enumerate(points)]
+    in_one_task = own.learner.fit(GroupRows.of(block, FOLDS), trials, range(FOLDS))(block)
+    importance = forests.forest_importance(GroupRows.of(block, FOLDS), range(WIDTH), trees=16)
+
+    monkeypatch.setattr(crowns, "CELL_ROWS", 25)
+    monkeypatch.setattr(forests, "GROVE_ROWS", 14 * len(block))
+    rows = on_spark(spark, block)
+    table = own.learner.predict_folds(rows, rows, trials, range(FOLDS)).toPandas()
+    assert_close(table.pivot(index="trial", columns="row_id", values="y_pred"), in_one_task, 1e-12, 0)
+    assert_close(forests.forest_importance(rows, range(WIDTH), trees=16), importance, 1e-11, 0)
+
+
+def test_a_pruned_forest_equals_one_grown_to_those_limits():
+    rows, own = GroupRows.of(made_up_block(300), FOLDS), regressor("RFR")
+    full, small = (own.trial(range(WIDTH), point) for point in ({}, {"n_estimators": 7, "max_depth": 3}))
+    pruned, grown = (own.learner.fit(rows, trials, range(FOLDS))(rows.block)[-1] for trials in ([full, small], [small]))
+    assert (pruned == grown).all()
+
+
+def test_boruta_decides_alike_whether_or_not_forests_are_grown_ahead(spark):
+    block = made_up_block(400)
+    sides = on_spark(spark, block), GroupRows.of(block, FOLDS)
+    ahead, in_turn = (boruta.boruta_verdicts(rows, trees=12, max_forests=20, seed=1) for rows in sides)
+    assert_close(list(vars(ahead).values()), list(vars(in_turn).values()))
+    assert list(ahead.decision[[0, 2]]) == [0, 0] and ahead.forests.min() < 20
+
+
+@pytest.mark.parametrize(("algo", "point"), [("MLP", {"max_iter": 40}), ("SVR", {"centres": 60})])
+def test_a_model_does_not_depend_on_the_partitions(spark, algo, point):
+    block, own = made_up_block(2500), regressor(algo)
+    trial, sides = own.trial(range(WIDTH), point), (on_spark(spark, block), GroupRows.of(block, FOLDS))
+    assert_close(*(own.learner.fit(rows, [trial], range(FOLDS))(block) for rows in sides), absolute=1e-3)
+    assert trial.record.items() >= (point | ({"passes": 40} if algo == "MLP" else {})).items()
+
+
+@pytest.mark.parametrize(("bucket_rows", "precision"), [(400, 0.02), (60, 0)])
+def test_relief_is_exact_in_one_bucket_or_with_every_wave(spark, monkeypatch, bucket_rows, precision):
+    monkeypatch.setattr(relief, "BUCKET_ROWS", bucket_rows)
     monkeypatch.setattr(relief, "WAVE_ROWS", 150)
     block = made_up_block(400, copies=130)
-    assert_close(relief.relief_weights(on_spark(spark, block), 10, precision=0), brute.relief(block.x, block.y, 10))
+    assert_close(relief.relief_weights(on_spark(spark, block), 10, precision), brute.relief(block.x, block.y, 10))
 
 
-def test_relief_stops_once_it_is_precise(spark, monkeypatch):
+def test_relief_in_many_buckets_stops_once_it_is_precise(spark, monkeypatch):
+    monkeypatch.setattr(relief, "BUCKET_ROWS", 500)
     monkeypatch.setattr(relief, "WAVE_ROWS", 500)
     block = made_up_block(3000)
     exact = brute.relief(block.x, block.y)
@@ -144,14 +198,17 @@ def test_neighbour_search_is_exact(shape, count):
     x, noise = np.random.default_rng(0).normal(0, 3, (2, count))
     x, y = shape(x), (x + noise).round(1)
     distances = np.maximum(np.abs(x[:, None] - x), np.abs(y[:, None] - y))
-    assert (information.neighbour_radius(x, y) == np.sort(distances)[:, information.NEIGHBOURS]).all()
+    assert (neighbours.neighbour_radius(x, y) == np.sort(distances)[:, neighbours.NEIGHBOURS]).all()
 
 
-def test_information_is_averaged_over_hands(spark, monkeypatch):
-    monkeypatch.setattr(information, "HAND_ROWS", 700)
-    block = made_up_block(2000)
-    exact = [brute.nearest_neighbour_information(column, block.y) for column in block.x.T]
-    assert_close(information.mutual_information(on_spark(spark, block)), exact, absolute=0.04)
+@pytest.mark.parametrize("copies", [0, 700])
+def test_information_is_the_estimate_over_all_rows_at_any_page_size(spark, monkeypatch, copies):
+    monkeypatch.setattr(information, "PAGE_POINTS", 222)
+    block = made_up_block(2000, copies=copies)
+    block.x[:, 1] = block.y + np.random.default_rng(0).normal(0, 1e-4, 2000)
+    paged = information.mutual_information(on_spark(spark, block))
+    assert_close(paged, information.mutual_information(GroupRows.of(block, FOLDS)), absolute=1e-4)
+    assert_close(paged, [brute.nearest_neighbour_information(column, block.y) for column in block.x.T], absolute=0.04)
 
 
 def test_spark_ml_estimator_runs_on_the_same_folds(spark):
@@ -200,12 +257,8 @@ def test_regressors_cope_with_odd_rows(algo, case):
 @pytest.mark.parametrize("case", ODD_BLOCKS)
 @pytest.mark.parametrize("method", METHODS)
 def test_selectors_cope_with_odd_rows(method, case):
-    select = partial(SELECTORS[method], GroupRows.of(ODD_BLOCKS[case]), SelectionSettings(sizes=[2]))
-    if case.startswith("constant") and method in ("lasso", "elasticnet"):
-        with pytest.raises(NothingToFit):
-            select()
-    else:
-        assert len(set(select()[2])) == (0 if case.startswith("constant") and method == "mrmr" else 2)
+    sets = SELECTORS[method](GroupRows.of(ODD_BLOCKS[case]), SelectionSettings(sizes=[2]))
+    assert len(set(sets[2])) == (0 if case.startswith("constant") and method == "mrmr" else 2)
 
 
 @pytest.mark.parametrize("method", ["randomforest", "lgbm", "informationgain", "relieff", "rfe_rf", "boruta"])

@@ -17,7 +17,6 @@ from winnowfit.operators.regressors.solvers import PenalisedSolver, least_square
 from winnowfit.operators.selectors.elimination import eliminate
 from winnowfit.operators.selectors.order import best_first
 from winnowfit.operators.skew import exact_median, salted_lookup
-from winnowfit.operators.trees.binning import Quantiles
 from winnowfit.sources.frames import collect_at_most
 
 
@@ -133,14 +132,6 @@ def test_one_chain_of_eliminations_equals_one_per_size(step):
     assert eliminate(23, sizes, step, strength) == {size: eliminated_alone(size) for size in sizes}
 
 
-def test_merged_quantiles_keep_ranks_and_extremes():
-    values = np.random.default_rng(0).lognormal(size=(50_000, 1))
-    first, *others = map(Quantiles.of, np.split(values, [3, 900, *range(2000, 50_000, 2000)]))
-    (points,) = sum(others, first).points
-    assert_close(np.sort(values[:, 0]).searchsorted(points) / len(values), np.linspace(0, 1, len(points)), 0.01)
-    assert (points[0], points[-1]) == (values.min(), values.max())
-
-
 @pytest.mark.parametrize("mean", [0.0, 0.3, 1.0, 30.0])
 def test_bootstrap_counts_have_their_mean(mean):
     counts = pd.Series(poisson(uniform(np.arange(-20_000, 20_000), seed=1), np.full(1, mean)))

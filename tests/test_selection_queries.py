@@ -132,6 +132,16 @@ def test_elimination_keeps_the_useful_features(results, narrow, query):
         assert brute.share_of_linear_fit(narrow, kept) > share
 
 
+@pytest.mark.parametrize("size", [5, 10, 20])
+def test_svm_elimination_equals_the_exact_one(results, narrow, size):
+    (samples,), step = brute.standardized(narrow), len(narrow.features) // 5
+    while len(samples.features) > size:
+        strength = np.abs(brute.Svr(samples.x, samples.y, tolerance=1e-3).duals @ samples.x).round(9)
+        kept = np.argsort(-strength, kind="stable")[: max(len(strength) - step, size)]
+        samples = samples.keeping([samples.features[place] for place in sorted(kept)])
+    assert list(results(selection.rfe_svm_selection, "k", "pos").feature[size]) == samples.features
+
+
 def test_boruta(results, narrow):
     found = results(selection.boruta_selection, "rank")
     confirmed = list(found.feature[found.decision == "confirmed"])

@@ -24,22 +24,23 @@ DEFAULT_SIZES = (100, 200, 400, 600, 800)
 DEFAULT_LABEL_COUNT = 6
 DEFAULT_FOLDS = 5
 DEFAULT_SEED = 42
+DEFAULT_BINS = 64
 DEFAULT_LIST = "list"
 DEFAULT_SET_NAME = "New"
 
 # Parameters of each algorithm when it is not tuned. A max_depth of 0 means no limit.
 DEFAULT_PARAMS: dict[str, Params] = {
-    "DTR": {"n_estimators": 1, "bootstrap": False, "max_depth": 0, "max_features": "all"},
-    "RFR": {"n_estimators": 100, "bootstrap": True, "max_depth": 0, "max_features": "all"},
+    "DTR": {"n_estimators": 1, "bootstrap": False, "max_depth": 0, "max_features": "all", "max_bins": DEFAULT_BINS},
+    "RFR": {"n_estimators": 100, "bootstrap": True, "max_depth": 0, "max_features": "all", "max_bins": DEFAULT_BINS},
     "LR": {},
     "LAS": {"alpha": 1.0},
     "RID": {"alpha": 1.0},
     "ENR": {"alpha": 1.0, "l1_ratio": 0.5},
-    "SVR": {"c": 1.0, "epsilon": 0.1, "gamma": "scale", "kernel": "rbf"},
+    "SVR": {"c": 1.0, "epsilon": 0.1, "gamma": "scale", "kernel": "rbf", "centres": 1024},
     "MLP": {"activation": "relu", "alpha": 0.0001, "hidden_layers": "100", "max_iter": 200},
-    "AD": {"learning_rate": 1.0, "n_estimators": 50, "max_depth": 3},
-    "GBR": {"learning_rate": 0.1, "n_estimators": 100, "max_depth": 3, "leaf_penalty": 0.0},
-    "XGB": {"learning_rate": 0.3, "n_estimators": 100, "max_depth": 6, "leaf_penalty": 1.0},
+    "AD": {"learning_rate": 1.0, "n_estimators": 50, "max_depth": 3, "max_bins": DEFAULT_BINS},
+    "GBR": {"learning_rate": 0.1, "n_estimators": 100, "max_depth": 3, "leaf_penalty": 0.0, "max_bins": DEFAULT_BINS},
+    "XGB": {"learning_rate": 0.3, "n_estimators": 100, "max_depth": 6, "leaf_penalty": 1.0, "max_bins": DEFAULT_BINS},
 }
 
 # Values tried when an algorithm is tuned. LR and XGB have no grid and keep their defaults.

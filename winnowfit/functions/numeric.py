@@ -11,6 +11,8 @@ from pyspark.sql.types import FractionalType
 
 # A squared correlation this close to 1 is a perfect fit, up to rounding.
 PERFECT_FIT_GAP = 1e-14
+# Possessive quantifiers keep the match linear on very long cells.
+DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 
 def quoted(name: str) -> str:
@@ -22,6 +24,12 @@ def as_double(name: str) -> Column:
     return F.col(quoted(name)).cast("double")
 
 
+def decimal_sql(text: str) -> str:
+    """SQL for the finite decimal number in a text, which may be padded or quoted; else null."""
+    number = rf"""try_cast(nullif(regexp_extract({text}, r'\A[\s"]*+({DECIMAL})[\s"]*+\z'), '') AS double)"""
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
+
+
 def double_array(names: Sequence[str]) -> Column:
     """The named columns as one ``array<double>``, built by one call however many they are."""
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")

@@ -9,11 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from winnowfit.catalog import ALGORITHMS, EVERY_ALGORITHM
-from winnowfit.functions.numeric import finite_or_null
+from winnowfit.functions.numeric import DECIMAL, finite_or_null
 
 _PADDING = " \t\r"
-# Possessive quantifiers keep the match linear on very long cells.
-_DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+_DECIMAL = rf"\A{DECIMAL}\z"
 
 
 def is_blank(line: Column | str) -> Column:
@@ -25,6 +24,17 @@ def csv_fields(line: Column | str) -> Column:
     return F.transform(F.split(line, ","), lambda field: F.btrim(field, F.lit(_PADDING + '"')))
 
 
+def quoted_fields(line: Column) -> Column:
+    """A line split by the rules of RFC 4180, each field unquoted but otherwise unchanged."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit('("(?:[^"]++|"")*+"|[^,]*+),'))
+    return F.transform(fields, unquoted)
+
+
 def decimal_values(fields: Column | str) -> Column:
     """Fields as doubles; null for whatever is not a finite decimal number."""
     parsed = F.transform(fields, lambda text: F.when(text.rlike(_DECIMAL), text.try_cast("double")))

@@ -23,29 +23,30 @@ HOLDOUT = -1
 # Increment and multipliers of the SplitMix64 hash.
 _MIX_STEP, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
-# The C allocator returns freed memory to the system unless it has seen a larger request before.
-# One large request up front lets tasks reuse their temporaries instead of faulting them in anew.
-np.empty(30 * 2**20, dtype=np.uint8)
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers."""
+    bits = numbers.astype(np.uint64)
+    bits = (bits ^ (bits >> 30)) * np.uint64(_MIX_FIRST)
+    bits = (bits ^ (bits >> 27)) * np.uint64(_MIX_SECOND)
+    return bits ^ (bits >> 31)
 
 
 def uniform(row_id: np.ndarray, seed: int) -> np.ndarray:
     """A number in [0, 1) per row that depends on the id and the seed only, so retries agree."""
-    bits = row_id.astype(np.uint64) + np.uint64((seed + 1) * _MIX_STEP % 2**64)
-    bits = (bits ^ (bits >> 30)) * np.uint64(_MIX_FIRST)
-    bits = (bits ^ (bits >> 27)) * np.uint64(_MIX_SECOND)
-    return ((bits ^ (bits >> 31)) >> 11) / 2.0**53
+    return (mixed(row_id.astype(np.uint64) + np.uint64((seed + 1) * _MIX_STEP % 2**64)) >> 11) / 2.0**53
 
 
 def poisson(quantile: np.ndarray, mean: np.ndarray) -> np.ndarray:
     """How often a row occurs in a bootstrap sample. What a mean has beyond 4 is not left to chance."""
     varying = np.minimum(mean, 4)
-    counts, chance = np.rint(mean - varying) + 0 * quantile, np.exp(-varying)
+    counts, chance = np.zeros(np.broadcast(quantile, mean).shape, np.uint8), np.exp(-varying)
     covered = chance.copy()
     for count in range(1, 13):
         counts += quantile > covered
         chance *= varying / count
         covered += chance
-    return counts
+    return counts + np.rint(mean - varying)
 
 
 def generator(*keys: int) -> np.random.Generator:
@@ -79,12 +80,11 @@ class Block:
     @classmethod
     def from_arrow(cls, rows: pa.RecordBatch | pa.Table) -> Block:
         scalars = (rows[name].to_numpy(zero_copy_only=False) for name in ("row_id", "fold", "y"))
-        return cls(*scalars, *(matrix_of(rows[name]) for name in ("x", "state") if name in rows.schema.names))
+        return cls(*scalars, matrix_of(rows["x"]))
 
     def to_arrow(self, **more: np.ndarray | pa.Array) -> pa.RecordBatch:
-        scalars = {"row_id": self.row_id, "fold": self.fold.astype(np.int32), "y": self.y}
-        matrices = dict(zip(("x", "state"), map(lists_of, self._arrays()[len(scalars) :])))
-        return pa.record_batch(scalars | matrices | more)
+        own = {"row_id": self.row_id, "fold": self.fold.astype(np.int32), "y": self.y, "x": lists_of(self.x)}
+        return pa.record_batch(own | more)
 
     def __len__(self) -> int:
         return len(self.y)
@@ -101,8 +101,11 @@ class Block:
     def in_id_order(self) -> Block:
         return self.take(np.argsort(self.row_id))
 
-    def sample(self, share: float, seed: int) -> Block:
-        return self.take(uniform(self.row_id, seed) < share)
+    def split_by(self, keys: np.ndarray) -> Iterator[tuple[int, Block]]:
+        """The rows of each non-negative key, in the order of the keys."""
+        order = keys.argsort(kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        return zip(keys[order[starts]].tolist(), map(self.take, np.split(order, starts[1:])))
 
     def select(self, columns: Sequence[int]) -> Block:
         return replace(self, x=self.x.take(columns, axis=1))

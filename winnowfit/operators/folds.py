@@ -22,11 +22,16 @@ def require_folds(folds: int) -> None:
         raise InvalidInput(f"cross-validation needs at least 2 folds, not {folds}")
 
 
+def fold_hash(row_id: Column, seed: int = DEFAULT_SEED) -> Column:
+    """The number whose remainder is a row's shuffled fold."""
+    digest = F.md5(F.concat(row_id.cast("string"), F.lit(f":{seed}")))
+    return F.conv(F.substring(digest, 1, 7), 16, 10).cast("int")
+
+
 def hashed_fold(folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> Column:
     """A shuffled fold that depends on the row's own id only, so it needs no pass over the data."""
     require_folds(folds)
-    digest = F.md5(F.concat(F.col("row_id").cast("string"), F.lit(f":{seed}")))
-    return F.conv(F.substring(digest, 1, 7), 16, 10).cast("int") % folds
+    return fold_hash(F.col("row_id"), seed) % folds
 
 
 def fold_offsets(rows: int, folds: int) -> list[int]:

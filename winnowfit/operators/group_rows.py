@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import TypeVar
 
@@ -11,8 +11,9 @@ import numpy as np
 from winnowfit.errors import TooLarge
 from winnowfit.operators.blocks import Block
 from winnowfit.operators.folds import fold_offsets
-from winnowfit.operators.partials import summed_by_key, unchanged
-from winnowfit.operators.rows import Rows, View
+from winnowfit.operators.partials import unchanged
+from winnowfit.operators.passes import Partials, TaskBlocks, View
+from winnowfit.operators.rows import Rows
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -36,10 +37,14 @@ class GroupRows(Rows):
     def count(self) -> int:
         return len(self.block)
 
-    def totals(
-        self, of_block: Callable[[Block], Iterable[tuple[int, T]]], size: int, finish: Callable[[T], R] = unchanged
-    ) -> dict[int, R]:
-        return {key: finish(total) for key, total in summed_by_key(of_block(self.block)).items()}
+    def totals(self, of_block: Partials[T], size: int, finish: Callable[[T], R] = unchanged) -> dict[int, R]:
+        return self.as_blocks().totals(of_block, size, finish)
+
+    def as_blocks(self, min_rows: int = 1) -> TaskBlocks:
+        return TaskBlocks([self.block])
+
+    def regrouped(self, group_of: Callable[[Block], np.ndarray], groups: int) -> TaskBlocks:
+        return TaskBlocks([own.in_id_order() for _, own in self.block.split_by(group_of(self.block))])
 
     def viewed(self, view: View, **changes: int) -> GroupRows:
         return replace(self, block=view(self.block), **changes)

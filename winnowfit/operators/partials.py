@@ -15,7 +15,7 @@ from itertools import groupby
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -63,34 +63,62 @@ def summed_by_key(partials: Iterable[tuple[int, T]]) -> dict[int, T]:
 def aggregate_by_key(
     frame: DataFrame,
     partitions: int,
-    partials_of: Callable[[pa.RecordBatch], Iterable[tuple[int, T]]],
+    partials_of: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, T]]],
     size: int,
     finish: Callable[[T], R] = unchanged,
 ) -> dict[int, R]:
-    """Add up the keyed partial results of all batches of ``frame``, and ``finish`` each total.
+    """Add up the keyed partial results of all partitions of ``frame``, and ``finish`` each total.
 
     ``size`` bounds the bytes of one result for every key, whatever the number of rows behind it.
     A total is finished where it is complete, so large ones need never leave the executors.
     """
     require_shareable(size, "an aggregate")
     ship_package(frame.sparkSession)
+    then = finish if partitions == 1 else unchanged
 
-    def combine(then: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = summed_by_key(pair for batch in batches for pair in partials_of(batch))
-        for key, total in totals.items():
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, total in summed_by_key(partials_of(batches)).items():
             yield _row(key, TaskContext.get().partitionId(), then(total))
 
+    results = (frame.coalesce(1) if partitions == 1 else frame).mapInArrow(combine, _PARTIALS)
+    return _merged(results, partitions, size, finish)
+
+
+def aggregate_items(
+    spark: SparkSession,
+    items: RDD,
+    partials_of: Callable[[Any], Iterable[tuple[int, T]]],
+    size: int,
+    finish: Callable[[T], R] = unchanged,
+) -> dict[int, R]:
+    """``aggregate_by_key`` over the elements of an RDD."""
+    require_shareable(size, "an aggregate")
+    partitions = items.getNumPartitions()
+    then = finish if partitions == 1 else unchanged
+
+    def combine(source: int, own: Iterable) -> Iterator[tuple[int, int, Any]]:
+        totals = summed_by_key(pair for item in own for pair in partials_of(item))
+        return ((key, source, then(total)) for key, total in totals.items())
+
+    results = items.mapPartitionsWithIndex(combine)
+    if _collectable(partitions, size):
+        return _finished(results.collect(), partitions, finish)
+    packed = results.map(lambda row: (*row[:-1], pickle.dumps(row[-1], pickle.HIGHEST_PROTOCOL)))
+    return _merged(spark.createDataFrame(packed, _PARTIALS), partitions, size, finish)
+
+
+def _collectable(partitions: int, size: int) -> bool:
+    return partitions <= 1 or (partitions <= MAX_FAN_IN and partitions * size <= COLLECTED_BYTES)
+
+
+def _merged(results: DataFrame, partitions: int, size: int, finish: Callable[[T], R]) -> dict[int, R]:
     def merge(then: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (key, parent), run in groupby(_entries(batches, "key", "parent"), lambda entry: entry[:-1]):
             yield _row(key, parent, then(reduce(add, (value for *_, value in run))))
 
-    if partitions == 1:
-        results = frame.coalesce(1).mapInArrow(partial(combine, finish), _PARTIALS)
-    else:
-        results = frame.mapInArrow(partial(combine, unchanged), _PARTIALS)
     fan_in = min(max(MAX_SHARED_BYTES // max(size, 1), MIN_FAN_IN), MAX_FAN_IN)
-    while partitions > 1 and (partitions > MAX_FAN_IN or partitions * size > COLLECTED_BYTES):
-        cores = frame.sparkSession.sparkContext.defaultParallelism
+    while not _collectable(partitions, size):
+        cores = results.sparkSession.sparkContext.defaultParallelism
         tasks = min(math.ceil(partitions * size / _MERGE_TASK_BYTES), cores)
         partitions = math.ceil(partitions / fan_in)
         results = (
@@ -99,8 +127,11 @@ def aggregate_by_key(
             .sortWithinPartitions("key", "parent", "source")
             .mapInArrow(partial(merge, finish if partitions == 1 else unchanged), _PARTIALS)
         )
-    collected = sorted(_entries(results.toArrow().to_batches(), "key", "source"), key=lambda entry: entry[:-1])
-    totals = summed_by_key((key, value) for key, _, value in collected)
+    return _finished(_entries(results.toArrow().to_batches(), "key", "source"), partitions, finish)
+
+
+def _finished(collected: Iterable[tuple[int, int, Any]], partitions: int, finish: Callable[[T], R]) -> dict[int, R]:
+    totals = summed_by_key((key, value) for key, _, value in sorted(collected, key=lambda entry: entry[:-1]))
     return totals if partitions == 1 else {key: finish(total) for key, total in totals.items()}
 
 

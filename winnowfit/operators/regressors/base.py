@@ -5,7 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from winnowfit.catalog import Params
 from winnowfit.errors import InvalidInput
 from winnowfit.operators.blocks import HOLDOUT, Block
-from winnowfit.operators.partials import require_shareable
+from winnowfit.operators.partials import MAX_SHARED_BYTES, require_shareable
 from winnowfit.operators.rows import Rows, SparkRows
+from winnowfit.sources.storage import Location
 
 PREDICTIONS = "trial int, fold int, row_id bigint, y_true double, y_pred double"
 
@@ -27,11 +29,27 @@ Predictor = Callable[[Block], np.ndarray]
 
 @dataclass(frozen=True)
 class Trial:
-    """An algorithm with all its parameters, on some of the features."""
+    """An algorithm with all its parameters, on some of the features. Its latest fit may add ``facts``."""
 
     algo: str
     columns: tuple[int, ...]
     params: Params
+    facts: dict[str, Any] = field(default_factory=dict, compare=False)
+
+    @property
+    def record(self) -> Params:
+        return {**self.params, **self.facts}
+
+
+@dataclass(frozen=True)
+class Fitted:
+    """A predictor whose fit has something to report, such as the passes that it took."""
+
+    predict: Predictor
+    facts: Params
+
+    def __call__(self, block: Block) -> np.ndarray:
+        return self.predict(block)
 
 
 def every_fold(rows: Rows) -> list[int]:
@@ -77,6 +95,25 @@ class Learner(ABC):
         """``PREDICTIONS`` of all trials, in one scan of the training and held-out rows ``scored``."""
         return apply_predictor(scored, self.fit(train, trials, every_fold(train)))
 
+    def store(self, rows: SparkRows, trial: Trial, folder: Location) -> None:
+        """Fit a trial on all rows and write the model into an empty folder."""
+        write_object(self.fit(rows, [trial], [HOLDOUT]), folder / "predictor.pickle")
+
+    def stored_predictions(self, folder: Location, scored: SparkRows) -> DataFrame:
+        """``PREDICTIONS`` of the model that ``store`` wrote, for held-out rows."""
+        return apply_predictor(scored, read_object(folder / "predictor.pickle"))
+
+
+def write_object(content: object, file: Location) -> None:
+    pickled = cloudpickle.dumps(content)
+    require_shareable(len(pickled), "the fitted model")
+    file.write_bytes(pickled)
+
+
+def read_object(file: Location) -> Any:
+    """Unpickling runs code, so read only files from a trusted source."""
+    return cloudpickle.loads(file.read_bytes(MAX_SHARED_BYTES))
+
 
 def apply_predictor(rows: SparkRows, predictor: Predictor) -> DataFrame:
     """Send fitted models to the rows and return their ``PREDICTIONS``."""
@@ -138,6 +175,9 @@ class IterativeLearner(Learner):
             return self.fit_variants(rows.select(trials[places[0]].columns), variants, folds)
 
         predictors = rows.fit_each(fit_group, groups)
+        for places, predictor in zip(groups, predictors):
+            for place in places if isinstance(predictor, Fitted) else ():
+                trials[place].facts.update(predictor.facts)
 
         def predict(block: Block) -> np.ndarray:
             predicted = np.empty((len(trials), len(block)))

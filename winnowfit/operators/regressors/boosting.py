@@ -1,8 +1,6 @@
-"""Gradient boosting and AdaBoost.R2 over histogram trees, at one pass over the rows per stage.
+"""Gradient boosting and AdaBoost.R2 over histogram trees.
 
-Growing the trees strictly in turn takes a pass per level. Here consecutive stages overlap instead:
-each starts one pass after the one before, and a pass adds a level to all unfinished ones. Every
-split is still chosen on all rows. The parameter ``overlap=False`` gives the textbook order.
+Trees grow strictly in turn, at one pass over the rows per level.
 
 The ensembles of all folds and learning rates grow in the same passes, and a shorter ensemble is
 the beginning of a longer one, so a whole grid costs no more passes than its longest point.
@@ -10,10 +8,9 @@ the beginning of a longer one, so a whole grid costs no more passes than its lon
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import Any
 
 import numpy as np
 
@@ -22,7 +19,7 @@ from winnowfit.operators.blocks import Block, poisson, uniform
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
 from winnowfit.operators.trees.binning import Coding
-from winnowfit.operators.trees.histograms import HistogramGrower, Summands, bounded_limits, coded_state
+from winnowfit.operators.trees.histograms import HistogramGrower, bounded_limits, coded_state
 from winnowfit.operators.trees.nodes import Trees
 
 # AdaBoost's row weights are whole numbers with about this mean.
@@ -56,30 +53,6 @@ class Ensembles:
         return np.stack([stage.predict(codes, trees) for stage in self.stages], axis=1)
 
 
-class _Stages:
-    """Hands out the stages of some ensembles one by one, while the next ones already grow."""
-
-    def __init__(self, ensembles: Ensembles, params: Params):
-        self.limits, self.overlap = bounded_limits(params), params.get("overlap", True)
-        self.taken, self._length = 0, params["n_estimators"]
-        self._grower = HistogramGrower(ensembles.coding, self.limits, params.get("leaf_penalty", 0.0))
-        self._roots = Trees.unsplit(*np.zeros((2, len(ensembles.fold_of_tree))))
-        self._growing, self._levels = self._roots.between(0, 0), []
-
-    def take(self, rows: Rows, summands: Summands, along: Callable[[Block], Any] = len) -> tuple[Trees, Any]:
-        """The next stage, and the sum of ``along`` from the pass that completed it."""
-        while not self._levels or self._levels[0] < self.limits.max_depth:
-            if self.taken + len(self._levels) < self._length and (self.overlap or not self._levels):
-                self._growing += self._roots
-                self._levels.append(0)
-            self._growing, summed = self._grower.deepened(rows, self._growing, summands, along)
-            self._levels = [levels + 1 for levels in self._levels]
-        stage = self._growing.between(0, len(self._roots))
-        self._growing, self._levels = self._growing.between(len(self._roots)), self._levels[1:]
-        self.taken += 1
-        return stage, summed
-
-
 def _longest(variants: Sequence[Params]) -> tuple[Params, list[float]]:
     """The parameters of the longest ensemble, and all learning rates."""
     rates = sorted({params["learning_rate"] for params in variants})
@@ -92,7 +65,7 @@ def _residuals_after(stage: Trees, block: Block) -> np.ndarray:
 
 def boost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[int]) -> Ensembles:
     """Stage 0 is the mean; each further one adds the shrunken mean residuals of its leaves."""
-    ensembles = Ensembles(Coding.fit(rows), rates, folds)
+    ensembles, limits = Ensembles(Coding.fit(rows, params["max_bins"]), rates, folds), bounded_limits(params)
     fold, rate = ensembles.fold_of_tree, ensembles.rate_of_tree
 
     def targets(block: Block) -> np.ndarray:
@@ -103,17 +76,15 @@ def boost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[in
         return fitting.sum(axis=1), fitting @ block.y
 
     def summands(block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each unfinished stage is fitted to what the earlier ones leave, as far as they have grown."""
-        steps = np.rint(rate[:, None] * predicted.reshape(-1, len(fold), len(block)))
-        return block.fitted_by(fold), block.state.T - (steps.cumsum(axis=0) - steps)
+        return block.fitted_by(fold), block.state.T
 
-    stages = _Stages(ensembles, params)
-    with coded_state(rows.viewed(ensembles.coding.coded), stages.limits, targets) as residuals:
+    grower = HistogramGrower(ensembles.coding, limits, params.get("leaf_penalty", 0.0))
+    with coded_state(rows.viewed(ensembles.coding.coded), limits, targets) as residuals:
         counts, sums = residuals.rows.total(counts_and_sums, 16 * len(fold))
         ensembles.stages.append(Trees.unsplit(np.rint(sums / np.maximum(counts, 1)), counts))
         for _ in range(params["n_estimators"]):
             residuals.update(partial(_residuals_after, ensembles.stages[-1]))
-            trees, _ = stages.take(residuals.rows, summands)
+            trees = grower.grow(residuals.rows, len(fold), summands)
             ensembles.stages.append(replace(trees, value=np.rint(rate[trees.tree] * trees.value)))
             if not trees.is_split.any():
                 break
@@ -121,7 +92,7 @@ def boost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[in
 
 
 class GradientBoostingLearner(IterativeLearner):
-    separate_by = ("max_depth", "leaf_penalty", "max_leaf_nodes", "min_samples_leaf", "overlap")
+    separate_by = ("max_depth", "leaf_penalty", "max_leaf_nodes", "min_samples_leaf", "max_bins")
 
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
         ensembles = boost(rows, *_longest(variants), folds)
@@ -162,31 +133,26 @@ def _weights_after(stage: Trees, slope: np.ndarray, offset: np.ndarray, block: B
     return np.maximum(np.rint(weight * factor), weight > 0).T
 
 
-def _redrawn(first_stage: int, block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _redrawn(stage: int, block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each stage is fitted to its own bootstrap sample, in which rows occur according to their weights."""
-    stages = range(first_stage, first_stage + len(predicted) // block.state.shape[1])
-    draws = poisson(np.stack([uniform(block.row_id, stage) for stage in stages])[:, None], block.state.T / _MEAN_WEIGHT)
+    draws = poisson(uniform(block.row_id, stage), block.state.T / _MEAN_WEIGHT)
     return draws, draws * block.y
 
 
 def adaboost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[int]) -> tuple[Ensembles, np.ndarray]:
     """The trees, and their votes per stage and tree. Votes are 0 once an ensemble has stopped."""
-    ensembles, votes = Ensembles(Coding.fit(rows), rates, folds), []
-    stages, fold = _Stages(ensembles, params), ensembles.fold_of_tree
-    growing, following = np.ones(len(fold), dtype=bool), None
+    ensembles, limits = Ensembles(Coding.fit(rows, params["max_bins"]), rates, folds), bounded_limits(params)
+    grower, fold = HistogramGrower(ensembles.coding, limits), ensembles.fold_of_tree
+    growing, votes = np.ones(len(fold), dtype=bool), []
 
     def equal_weights(block: Block) -> np.ndarray:
         return block.fitted_by(fold).T * float(_MEAN_WEIGHT)
 
-    with coded_state(rows.viewed(ensembles.coding.coded), stages.limits, equal_weights) as weights:
-        for remaining in reversed(range(params["n_estimators"])):
-            trees = following or stages.take(weights.rows, partial(_redrawn, stages.taken))[0]
+    with coded_state(rows.viewed(ensembles.coding.coded), limits, equal_weights) as weights:
+        for number in range(params["n_estimators"]):
+            trees = grower.grow(weights.rows, len(fold), partial(_redrawn, number))
             stage = replace(trees, value=np.rint(trees.value))
-            errors = partial(_ErrorTotals.of, stage)
-            if stages.overlap and remaining:
-                following, totals = stages.take(weights.rows, partial(_redrawn, stages.taken), along=errors)
-            else:
-                totals = weights.rows.total(errors, 24 * len(fold))
+            totals = weights.rows.total(partial(_ErrorTotals.of, stage), 24 * len(fold))
             loss = (totals.error / (totals.weight * totals.largest)).clip(1e-12, 0.5)
             ensembles.stages.append(stage)
             votes.append(growing * ensembles.rate_of_tree * np.log((1 - loss) / loss))
@@ -201,7 +167,7 @@ def adaboost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence
 class AdaBoostLearner(IterativeLearner):
     """AdaBoost.R2 with linear loss (Drucker 1997)."""
 
-    separate_by = ("max_depth", "overlap")
+    separate_by = ("max_depth", "max_bins")
 
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
         ensembles, votes = adaboost(rows, *_longest(variants), folds)

@@ -13,9 +13,10 @@ import numpy as np
 
 from winnowfit.catalog import Params
 from winnowfit.operators.blocks import Block
+from winnowfit.operators.passes import Blocks
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
-from winnowfit.operators.trees.binning import Coding, Quantiles, bin_edges
+from winnowfit.operators.trees.binning import Coding, value_ranges
 from winnowfit.operators.trees.histograms import HistogramGrower, bounded_limits, coded_state
 from winnowfit.operators.trees.nodes import Limits, Trees
 
@@ -23,12 +24,13 @@ _TARGET_LEVELS = 256
 
 
 class BoundedTreeLearner(IterativeLearner):
-    separate_by = ("criterion", "min_samples_leaf")
+    separate_by = ("criterion", "min_samples_leaf", "max_bins")
 
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
         prunings = [bounded_limits(params) for params in variants]
-        loosest = Limits(max(limits.max_depth for limits in prunings), min_leaf=prunings[0].min_leaf)
-        coding = Coding.fit(rows)
+        depth = max(limits.max_depth for limits in prunings)
+        loosest = bounded_limits({"max_depth": depth, "min_samples_leaf": prunings[0].min_leaf})
+        coding = Coding.fit(rows, variants[0]["max_bins"])
         by_median = variants[0].get("criterion") == "absolute_error"
         deepest = (_median_trees if by_median else _mean_trees)(rows, coding, loosest, folds)
         fitted = [deepest.pruned(limits) for limits in prunings]
@@ -46,12 +48,9 @@ def _no_state(block: Block) -> np.ndarray:
 
 
 def _mean_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[int]) -> Trees:
-    grower, trees = HistogramGrower(coding, limits), Trees.unsplit(*np.zeros((2, len(folds))))
     with coded_state(rows.viewed(coding.coded), limits, _no_state) as state:
-        for depth in range(1, limits.max_depth + 1):
-            trees, _ = grower.deepened(state.rows, trees, lambda block, _: (block.fitted_by(folds), block.y))
-            if trees.depth.max() < depth:
-                break
+        grower = HistogramGrower(coding, limits)
+        trees = grower.grow(state.rows, len(folds), lambda block, _: (block.fitted_by(folds), block.y))
     return replace(trees, value=coding.from_units(trees.value))
 
 
@@ -61,9 +60,10 @@ def _median_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[in
     The exact criterion would need the target's distribution per node, feature and bin. The
     gradient, a sign per row (Friedman 2001), needs it per node only: as counts of quantile levels.
     """
-    (targets,) = rows.total(lambda block: Quantiles.of(block.y[:, None]), Quantiles.size(1)).points
-    edges = bin_edges(targets, _TARGET_LEVELS)
-    levels = np.array([np.median(own) for own in np.split(targets, targets.searchsorted(edges, side="right"))])
+    (targets,) = value_ranges(rows, [rows.width], _TARGET_LEVELS)
+    binned = targets.in_bins(_TARGET_LEVELS)
+    middle = targets.count.cumsum().searchsorted(binned.count.cumsum() - binned.count / 2)
+    edges, levels = binned.edges, (targets.low[middle] + targets.high[middle]) / 2
 
     def coded(block: Block) -> Block:
         return replace(block, x=coding.codes(block.x), y=edges.searchsorted(block.y).astype(float))
@@ -74,8 +74,8 @@ def _median_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[in
     grower, trees = HistogramGrower(coding, limits), Trees.unsplit(*np.zeros((2, len(folds))))
     with coded_state(rows.viewed(coded), limits, _no_state) as state:
         errors = _settle_medians(state.rows, trees, 0, levels, folds)
-        for _ in range(limits.max_depth):
-            trees, _, _ = grower.split_leaves(state.rows, trees, signs)
+        for depth in range(limits.max_depth):
+            trees, _ = grower.split_leaves(state.rows, trees, np.flatnonzero(trees.depth == depth), signs)
             if len(trees) == len(errors):
                 break
             errors = np.append(errors, _settle_medians(state.rows, trees, len(errors), levels, folds))
@@ -84,7 +84,7 @@ def _median_trees(rows: Rows, coding: Coding, limits: Limits, folds: Sequence[in
     return replace(trees, value=np.interp(trees.value, np.arange(len(levels)), levels))
 
 
-def _settle_medians(rows: Rows, trees: Trees, first: int, levels: np.ndarray, folds: Sequence[int]) -> np.ndarray:
+def _settle_medians(rows: Blocks, trees: Trees, first: int, levels: np.ndarray, folds: Sequence[int]) -> np.ndarray:
     """Set the size and median level of the nodes from ``first`` on, and return their absolute errors."""
     cells = (len(trees) - first) * len(levels)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowfit.catalog import DEFAULT_SEED
-from winnowfit.operators.blocks import Block
+from winnowfit.errors import InvalidInput
+from winnowfit.operators.blocks import HOLDOUT, Block
 from winnowfit.operators.group_rows import GroupRows
-from winnowfit.operators.regressors.base import Predictor, TableLearner, Trial, places_by
+from winnowfit.operators.regressors.base import Predictor, TableLearner, Trial, places_by, read_object, write_object
 from winnowfit.operators.rows import Rows, SparkRows
-from winnowfit.operators.trees.forests import Cell, Forest, Reading, forest_predictions
+from winnowfit.operators.trees.crowns import Forest, Reading
+from winnowfit.operators.trees.forests import Grove, forest_predictions, group_predictions, groves
 from winnowfit.operators.trees.nodes import Limits
+from winnowfit.sources.storage import Location
 
 
 def _plan(trials: Sequence[Trial], folds: Sequence[int]) -> list[tuple[Forest, list[int]]]:
@@ -47,35 +50,54 @@ def _plan(trials: Sequence[Trial], folds: Sequence[int]) -> list[tuple[Forest, l
     return planned
 
 
+def _max_bins(trials: Sequence[Trial]) -> int:
+    first, *others = {trial.params["max_bins"] for trial in trials}
+    if others:
+        raise InvalidInput("trees and forests that are fitted together need the same max_bins")
+    return first
+
+
+def _as_trials(predicted: DataFrame, places: Sequence[Sequence[int]]) -> DataFrame:
+    trial = F.get(F.get(F.from_json(F.lit(json.dumps(places)), "array<array<int>>"), "forest"), "reading")
+    return predicted.select(trial.alias("trial"), "fold", "row_id", "y_true", "y_pred")
+
+
 class ForestLearner(TableLearner):
-    """The trees are applied where they are grown, so there is no model to hand around."""
+    """The lower parts of the trees are a table, to which Spark brings the rows to predict."""
 
     def predict_folds(
         self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial], folds: Sequence[int]
     ) -> DataFrame:
         forests, places = zip(*_plan(trials, folds))
-        trial = F.get(F.get(F.from_json(F.lit(json.dumps(places)), "array<array<int>>"), "forest"), "reading")
-        predicted = forest_predictions(train, scored, forests)
-        return predicted.select(trial.alias("trial"), "fold", "row_id", "y_true", "y_pred")
-
-    def predictions(self, train: SparkRows, scored: SparkRows, trials: Sequence[Trial]) -> DataFrame:
+        grown = ((grove, grove.subtrees(train)) for grove in groves(train, forests, _max_bins(trials)))
         summary = train.summary()
-        # A mean of equal values can leave their range by a rounding error.
+        # Targets are rounded to units, which can take a mean just outside their range.
         inside = F.greatest(F.least("y_pred", F.lit(summary.high[-1])), F.lit(summary.low[-1]))
-        return super().predictions(train, scored, trials).withColumn("y_pred", inside)
+        return _as_trials(forest_predictions(grown, scored), places).withColumn("y_pred", inside)
+
+    def store(self, rows: SparkRows, trial: Trial, folder: Location) -> None:
+        ((forest, _),) = _plan([trial], [HOLDOUT])
+        for number, grove in enumerate(groves(rows, [forest], _max_bins([trial]))):
+            (folder / f"trees-{number}" / "subtrees").write_table(grove.subtrees(rows))
+            write_object(grove, folder / f"trees-{number}" / "crowns.pickle")
+
+    def stored_predictions(self, folder: Location, scored: SparkRows) -> DataFrame:
+        def grown() -> Iterator[tuple[Grove, DataFrame]]:
+            for name in folder.names():
+                yield read_object(folder / name / "crowns.pickle"), (folder / name / "subtrees").read_table()
+
+        return _as_trials(forest_predictions(grown(), scored), [[0]])
 
     def fit(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> Predictor:
-        """The rows of a group are a single cell, whose trees are grown when asked to predict."""
+        """The trees on a small group are grown when they are asked to predict."""
         if not isinstance(rows, GroupRows):
             return super().fit(rows, trials, folds)
 
         def predict(block: Block) -> np.ndarray:
             predicted = np.empty((len(trials), len(block)))
             for forest, places in _plan(trials, [fold for fold in folds if fold in block.fold]):
-                fitting = rows.block.take(rows.block.fold != forest.held_out).select(forest.columns)
                 held = np.flatnonzero(block.fold == forest.held_out)
-                cell = Cell(forest, np.arange(forest.trees), fitting)
-                predicted[np.ix_(places, held)] = cell.votes(block.take(held).select(forest.columns).x)
-            return predicted
+                predicted[np.ix_(places, held)] = group_predictions(rows, forest, _max_bins(trials), block.take(held))
+            return predicted.clip(rows.summary().low[-1], rows.summary().high[-1])
 
         return predict

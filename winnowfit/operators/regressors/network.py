@@ -2,6 +2,7 @@
 
 Training alternates between the executors and a merge (iterative parameter mixing, McDonald et al.
 2010): every block runs minibatch Adam from the shared parameters, and the results are averaged.
+The blocks are drawn by row id, so the model does not depend on how the rows are stored.
 That takes a few dozen Spark jobs where one job per gradient step would take many thousands.
 """
 
@@ -16,17 +17,17 @@ from itertools import pairwise
 import numpy as np
 
 from winnowfit.catalog import DEFAULT_SEED, Params
-from winnowfit.operators.blocks import Block, generator
-from winnowfit.operators.regressors.base import IterativeLearner, Predictor
+from winnowfit.operators.blocks import Block, generator, uniform
+from winnowfit.operators.regressors.base import Fitted, IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
 
 # Adam's step size, decay rates and stabiliser (Kingma and Ba 2015), and the rows per step.
 _LEARNING_RATE, _MOMENTUM, _SMOOTHING, _STABILISER = 0.001, 0.9, 0.999, 1e-8
 _BATCH_ROWS = 200
-# A block runs whole epochs until it has taken this many steps, and is then averaged.
-_STEPS_PER_MERGE = 150
-# Training ends once every model has had a merge that gained under this share of the target's variance.
-_TOLERANCE = 2e-3
+# A block of about so many rows runs whole epochs until it has taken so many steps, and is then averaged.
+_BLOCK_ROWS, _STEPS_PER_MERGE = 2048, 150
+# Training ends after so many merges in a row in which no model gained this share of the target's variance.
+_PATIENCE, _TOLERANCE = 2, 2e-3
 
 _ACTIVATIONS = {
     "relu": (lambda signal: np.maximum(signal, 0, out=signal), lambda output: output > 0),
@@ -129,17 +130,17 @@ class NetworkLearner(IterativeLearner):
 
         parameters = network.initial(len(folds), summary.std[-1])
         shared = np.stack([parameters, 0 * parameters, 0 * parameters], dtype=np.float32)
-        block_rows = rows.count / rows.block_count()
-        stride = math.ceil(_STEPS_PER_MERGE / math.ceil(block_rows / _BATCH_ROWS))
-        last_loss, improving = np.inf, np.ones(len(folds), dtype=bool)
-        for first in range(0, params["max_iter"], stride):
-            epochs = range(first, min(first + stride, params["max_iter"]))
-            summed, loss, count = rows.total(partial(train, shared, epochs), shared.nbytes)
-            shared, loss = summed / count[:, None], loss / count
-            improving &= last_loss - loss >= _TOLERANCE * summary.scale[-1] ** 2
-            if not improving.any():
-                break
-            last_loss = loss
+        blocks = math.ceil(rows.count / _BLOCK_ROWS)
+        stride = math.ceil(_STEPS_PER_MERGE / math.ceil(rows.count / blocks / _BATCH_ROWS))
+        dealt = rows.regrouped(lambda block: (uniform(block.row_id, DEFAULT_SEED) * blocks).astype(int), blocks)
+        least_loss, idle_merges, passes = np.inf, 0, 0
+        with dealt.held():
+            while passes < params["max_iter"] and idle_merges < _PATIENCE:
+                epochs = range(passes, min(passes + stride, params["max_iter"]))
+                summed, loss, count = dealt.total(partial(train, shared, epochs), shared.nbytes)
+                shared, loss, passes = summed / count[:, None], loss / count, epochs.stop
+                gained = np.any(least_loss - loss >= _TOLERANCE * summary.scale[-1] ** 2)
+                least_loss, idle_merges = np.minimum(least_loss, loss), 0 if gained else idle_merges + 1
         layers = network.layers(shared[0].astype(float))
 
         def predict(block: Block) -> np.ndarray:
@@ -147,4 +148,4 @@ class NetworkLearner(IterativeLearner):
             predicted = by_model[block.predicted_by(folds), np.arange(len(block)), 0]
             return np.tile(predicted + summary.mean[-1], (len(variants), 1))
 
-        return predict
+        return Fitted(predict, {"passes": passes})

@@ -4,7 +4,8 @@ The solver is ADMM (Boyd et al. 2011). Each row keeps its own dual values on the
 updates those and sums them into one vector per model. In the eigenbasis of the features' scatter
 the weight update is a division, so all folds, costs and margins share every pass. The Gaussian
 kernel becomes linear through the Nystroem map (Williams and Seeger 2001): all rows are fitted, as
-similarities to about ``LANDMARKS`` points.
+similarities to the k-means centres of all rows (Zhang, Tsang and Kwok 2008). The parameter
+``centres`` is the dimension of that map.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from functools import partial
 
 import numpy as np
 
-from winnowfit.catalog import DEFAULT_SEED, Params
+from winnowfit.catalog import Params
 from winnowfit.errors import InvalidInput
 from winnowfit.operators.blocks import HOLDOUT, Block
+from winnowfit.operators.centres import cluster_centres
 from winnowfit.operators.moments import Moments
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
@@ -26,8 +28,6 @@ from winnowfit.operators.state import RowState
 
 log = logging.getLogger(__name__)
 
-LANDMARKS = 1024
-_LANDMARK_PULL = 0.7
 _SAVE_EVERY = 20
 _MAX_PASSES = 5000
 # The step size is balanced this often, at first only, so that the iteration is sure to settle.
@@ -71,17 +71,6 @@ class _Space:
         return cls(feature_map, moments.summary.mean, basis @ rotation, curvature[:, None])
 
 
-def _landmarks(rows: Rows, mean: np.ndarray, gamma: float) -> np.ndarray:
-    """Rows drawn by id. If they stand for many others, they are moved part of a kernel's width
-    towards the mean, as cluster centres would be, where they catch more of what rows have in common."""
-    draw = partial(Block.sample, share=LANDMARKS / rows.count, seed=DEFAULT_SEED)
-    drawn = rows.total(draw, 10 * LANDMARKS * (rows.width + 3)).in_id_order().x
-    if rows.count <= LANDMARKS:
-        return drawn
-    widths_away = np.sqrt(gamma * ((drawn - mean) ** 2).sum(axis=1, keepdims=True))
-    return drawn - _LANDMARK_PULL * (drawn - mean) / np.maximum(widths_away, 1)
-
-
 def _kernel(rows: Rows, params: Params) -> tuple[FeatureMap, np.ndarray]:
     mean, std = rows.summary().mean[:-1], rows.summary().std[:-1]
     if params["kernel"] == "linear":
@@ -91,7 +80,7 @@ def _kernel(rows: Rows, params: Params) -> tuple[FeatureMap, np.ndarray]:
     variance_of_all = (np.mean(std**2) + np.var(mean)) or 1.0
     named = {"scale": 1 / (rows.width * variance_of_all), "auto": 1 / rows.width}
     gamma = named.get(params["gamma"], params["gamma"])
-    landmarks = _landmarks(rows, mean, gamma)
+    landmarks = cluster_centres(rows, params["centres"])
     kernel = partial(_gaussian, mean, landmarks, gamma)
     values, vectors = np.linalg.eigh(kernel(landmarks))
     spanned = values > 1e-10 * values.max()
@@ -195,7 +184,7 @@ def fit_linear_svr(rows: Rows, c: float = 1.0, epsilon: float = 0.1) -> LinearSv
 
 class SvrLearner(IterativeLearner):
     def fit_key(self, params: Params) -> Hashable:
-        return "linear" if params["kernel"] == "linear" else (params["kernel"], params["gamma"])
+        return "linear" if params["kernel"] == "linear" else (params["kernel"], params["gamma"], params["centres"])
 
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
         feature_map, models, _ = _fit(rows, variants, folds, _PREDICTION_GAP)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import threading
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
@@ -20,32 +20,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from winnowfit.catalog import DEFAULT_FOLDS, DEFAULT_SEED
 from winnowfit.errors import require_training_rows
-from winnowfit.functions.numeric import as_double, complete_rows, double_array
+from winnowfit.functions.numeric import as_double, complete_rows, decimal_sql, double_array, quoted
 from winnowfit.operators.blocks import Block, blocks_of
 from winnowfit.operators.folds import fold_starts, hashed_fold, require_folds
 from winnowfit.operators.moments import Moments, Summary
 from winnowfit.operators.partials import add, aggregate_by_key, run_as_tasks, unchanged
-from winnowfit.session import cached, checkpoint, concurrently, ship_package
+from winnowfit.operators.passes import Blocks, HeldBlocks, Partials, SparkBlocks, View
+from winnowfit.session import cached, concurrently, ship_package
 from winnowfit.sources.frames import scan_partitions
 from winnowfit.sources.samples import Dataset
 
 T = TypeVar("T")
 R = TypeVar("R")
-View = Callable[[Block], Block]
 
 # Beyond this size of all folds' cross-products, the linear methods work on some columns at a time.
 MAX_MOMENT_BYTES = 2**28
 
 _MAX_PARTITION_CELLS = 2**24
+_GROUP_TASKS = 16
 # Beyond this many cells per core, scanning the compressed files again beats caching doubles.
 _CACHED_CELLS_PER_CORE = 2**28
 
 
 @dataclass(frozen=True, eq=False)
-class Rows(ABC):
+class Rows(Blocks):
     """Complete training rows with ``width`` features, in folds numbered below ``folds``."""
 
     width: int
@@ -59,14 +61,16 @@ class Rows(ABC):
         """The number of rows."""
 
     @abstractmethod
-    def totals(
-        self, of_block: Callable[[Block], Iterable[tuple[int, T]]], size: int, finish: Callable[[T], R] = unchanged
-    ) -> dict[int, R]:
-        """One pass: add up the blocks' results per key. Those of all keys take ``size`` bytes at most."""
+    def viewed(self, view: View, **changes: int) -> Self:
+        """The same rows with ``view`` applied to each block as it is read, which may change width or folds."""
 
     @abstractmethod
-    def viewed(self, view: View, **changes: int) -> Self:
-        """The same rows with ``view`` applied to each block as it is read."""
+    def as_blocks(self, min_rows: int) -> HeldBlocks:
+        """The rows, ready for many passes. Partitions under ``min_rows`` are merged."""
+
+    @abstractmethod
+    def regrouped(self, group_of: Callable[[Block], np.ndarray], groups: int) -> HeldBlocks:
+        """One block, in id order, for each of the numbered groups. Every group must fit a task."""
 
     @abstractmethod
     def fit_each(self, fit: Callable[[T], R], specs: Sequence[T]) -> list[R]:
@@ -80,23 +84,16 @@ class Rows(ABC):
     def _fold_starts(self, folds: int) -> Sequence[int]:
         """The row ids at which contiguous folds begin."""
 
-    def _once(self, key: Hashable, compute: Callable[[], T]) -> T:
+    def once(self, key: Hashable, compute: Callable[[], T]) -> T:
         """Learners that run side by side wait for a statistic instead of each making the pass."""
         with self._lock:
             if key not in self._known:
                 self._known[key] = compute()
             return self._known[key]
 
-    def total(self, of_block: Callable[[Block], T], size: int) -> T:
-        """One pass: add up ``of_block`` over all rows."""
-        return self.totals(lambda block: [(0, of_block(block))], size)[0]
-
-    def in_blocks_of(self, rows: int) -> Self:
-        """The same rows, dealt anew if their partitions are far smaller than a learner wants its blocks."""
-        return self
-
-    def block_count(self) -> int:
-        return self._once("blocks", lambda: self.total(lambda block: 1, 8))
+    def selected_from(self) -> tuple[Rows, Sequence[int]]:
+        """The rows of which these are some features, and the places of those features there."""
+        return self._known.get("selected from", (self, range(self.width)))
 
     @property
     def moment_capacity(self) -> int:
@@ -117,14 +114,14 @@ class Rows(ABC):
     def fold_moments(self) -> dict[int, Moments]:
         """The moments of each fold: one pass that answers every linear fit on these rows."""
         of_block, size = partial(Block.per_fold, measure=Block.moments), self.folds * Moments.size(self.width)
-        return self._once("moments", lambda: self.totals(of_block, size))
+        return self.once("moments", lambda: self.totals(of_block, size))
 
     def fold_summaries(self) -> dict[int, Summary]:
         """The column statistics of each fold; they cost no further pass once the moments are known."""
         if "moments" in self._known:
             return {fold: moments.summary for fold, moments in self._known["moments"].items()}
         of_block, size = partial(Block.per_fold, measure=Block.summary), self.folds * Summary.size(self.width)
-        return self._once("summaries", lambda: self.totals(of_block, size))
+        return self.once("summaries", lambda: self.totals(of_block, size))
 
     def summary(self) -> Summary:
         return reduce(add, self.fold_summaries().values())
@@ -146,6 +143,7 @@ class Rows(ABC):
         """The same rows with some of the features."""
         rows = self.viewed(partial(Block.select, columns=columns), width=len(columns))
         rows._known["summaries"] = {fold: part.take([*columns, -1]) for fold, part in self.fold_summaries().items()}
+        rows._known["selected from"] = self, columns
         return rows
 
     def in_contiguous_folds(self, folds: int) -> Self:
@@ -155,7 +153,7 @@ class Rows(ABC):
         def refold() -> Self:
             return self.viewed(partial(Block.refolded, starts=self._fold_starts(folds)), folds=folds)
 
-        return self._once(("contiguous", folds), refold)
+        return self.once(("contiguous", folds), refold)
 
 
 @dataclass(frozen=True, eq=False)
@@ -173,18 +171,15 @@ class SparkRows(Rows):
             return self.known_count
         if self._known.keys() & {"moments", "summaries"}:
             return sum(part.count for part in self.fold_summaries().values())
-        return self._once("count", self.frame.count)
+        return self.once("count", self.frame.count)
 
-    def totals(
-        self, of_block: Callable[[Block], Iterable[tuple[int, T]]], size: int, finish: Callable[[T], R] = unchanged
-    ) -> dict[int, R]:
+    def totals(self, of_block: Partials[T], size: int, finish: Callable[[T], R] = unchanged) -> dict[int, R]:
         views = self.views
 
-        def of_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, T]]:
-            for block in blocks_of(batch, views):
-                yield from of_block(block)
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, T]]:
+            return (pair for batch in batches for block in blocks_of(batch, views) for pair in of_block(block))
 
-        return aggregate_by_key(self.frame, self.partitions, of_batch, size, finish)
+        return aggregate_by_key(self.frame, self.partitions, of_partition, size, finish)
 
     def flat_map(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """The DataFrame of everything that ``emit`` yields for each block."""
@@ -198,30 +193,30 @@ class SparkRows(Rows):
         ship_package(self.frame.sparkSession)
         return self.frame.mapInArrow(emit_all, schema)
 
-    def table(self, schema: str = Block.SCHEMA) -> DataFrame:
+    def table(self) -> DataFrame:
         """The rows as a DataFrame, with all views applied."""
-        return self.flat_map(lambda block: [block.to_arrow()], schema) if self.views else self.frame
+        return self.flat_map(lambda block: [block.to_arrow()], Block.SCHEMA) if self.views else self.frame
 
     def dealt(self, partitions: int) -> SparkRows:
         """The rows in even partitions and a random order, both of which depend on their ids alone."""
         frame = self.frame.repartition(partitions, "row_id").sortWithinPartitions(F.xxhash64("row_id"))
         return replace(self, frame=frame, partitions=partitions)
 
-    def in_blocks_of(self, rows: int) -> SparkRows:
-        partitions = math.ceil(self.count / rows)
-        return self.dealt(partitions) if partitions < self.partitions else self
+    def as_blocks(self, min_rows: int) -> SparkBlocks:
+        """As few partitions as keep the cores busy and fit a task."""
+        busy = min(self.frame.sparkSession.sparkContext.defaultParallelism, math.ceil(self.count / min_rows))
+        partitions = max(busy, math.ceil(self.count * self.width / _MAX_PARTITION_CELLS))
+        packed = self.flat_map(lambda block: [SparkBlocks.packed(block)], SparkBlocks.SCHEMA)
+        return SparkBlocks.unpack(packed.coalesce(partitions)).joined(min_rows)
 
-    def fewest_partitions(self, min_rows: int) -> int:
-        """As few partitions as keep the cores busy and fit a task, for passes that are repeated often."""
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, math.ceil(self.count / min_rows))
-        return min(self.partitions, max(busy, math.ceil(self.count * self.width / _MAX_PARTITION_CELLS)))
+    def regrouped(self, group_of: Callable[[Block], np.ndarray], groups: int) -> SparkBlocks:
+        def pack(group: pa.Table) -> pa.Table:
+            return pa.table(SparkBlocks.packed(Block.from_arrow(group).in_id_order()))
 
-    def stored(self, schema: str, partitions: int, durable: bool) -> SparkRows:
-        """The rows with their views applied once and cached; if ``durable``, checkpointed as well."""
-        table = self.table(schema).coalesce(partitions)
-        frame = (checkpoint(table) if durable else table).persist()
-        return replace(self, frame=frame, partitions=partitions, views=(), known_count=self.count)
+        partitions = int(min(groups, max(_GROUP_TASKS, math.ceil(self.count * self.width / _MAX_PARTITION_CELLS))))
+        keyed = self.flat_map(lambda block: [block.to_arrow(group=group_of(block))], Block.SCHEMA + ", group long")
+        dealt = keyed.withColumn("task", (F.col("group") % partitions).cast("int")).repartitionById(partitions, "task")
+        return SparkBlocks.unpack(dealt.groupBy("task", "group").applyInArrow(pack, SparkBlocks.SCHEMA))
 
     def followed_by(self, other: SparkRows) -> SparkRows:
         """These rows and the other ones, both seen through the views of these."""
@@ -242,7 +237,9 @@ class SparkRows(Rows):
 
 
 def vectors(frame: DataFrame, features: Sequence[str], target: str, fold: Column | int = 0) -> DataFrame:
-    """``row_id, fold, y, x`` of the rows whose features and target are all finite."""
+    """``row_id, fold, y, x`` of the rows whose features and target are all finite. The target may be text."""
+    if isinstance(frame.schema[target].dataType, StringType):
+        frame = frame.withColumn(target, F.expr(decimal_sql(quoted(target))))
     return _as_vectors(complete_rows(frame, [*features, target]), features, as_double(target), fold)
 
 

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from winnowfit.catalog import DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_SIZES, METHODS
+from winnowfit.catalog import DEFAULT_BINS, DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_SIZES, METHODS
 from winnowfit.errors import InvalidInput
 from winnowfit.operators.regressors.svr import fit_linear_svr
 from winnowfit.operators.rows import Rows
 from winnowfit.operators.selectors.boosted import boosted_splits
-from winnowfit.operators.selectors.boruta import boruta_verdicts
+from winnowfit.operators.selectors.boruta import DEFAULT_DEPTH, boruta_verdicts
 from winnowfit.operators.selectors.elimination import eliminate
 from winnowfit.operators.selectors.information import mutual_information
 from winnowfit.operators.selectors.mrmr import mrmr_picks
@@ -35,20 +35,25 @@ _SINGLE_PASS_METHODS = frozenset({"lasso", "elasticnet", "mrmr", "kbest_f"})
 class SelectionSettings:
     """Which sets to select, and the methods' parameters.
 
-    ``scale`` matters to lasso, elasticnet and rfe_svm; the other methods ignore units.
+    ``scale`` matters to lasso, elasticnet and rfe_svm; the other methods ignore units. ``max_bins``
+    holds for all methods that grow trees. With 0 ``boruta_trees`` their number follows the features.
+    ``fill_short_sets`` lets jobs top up, in column order, a set for which a method ran out of features.
     """
 
     methods: Sequence[str] = METHODS
     sizes: Sequence[int] = DEFAULT_SIZES
     scale: bool = True
+    fill_short_sets: bool = True
     seed: int = DEFAULT_SEED
     cv_folds: int = DEFAULT_FOLDS
+    max_bins: int = DEFAULT_BINS
     forest_trees: int = 100
     elimination_trees: int = 50
     elimination_step: float = 0.2
     relief_neighbours: int = 100
     relief_precision: float = 0.02
-    boruta_trees: int = 40
+    boruta_trees: int = 0
+    boruta_depth: int = DEFAULT_DEPTH
     boruta_max_forests: int = 100
 
     @property
@@ -87,6 +92,9 @@ def beginnings(order: Sequence[int], settings: SelectionSettings) -> Sets:
 
 
 def _by_penalised_weight(rows: Rows, settings: SelectionSettings, l1_ratio: float) -> Sets:
+    if not rows.summary().with_target[:-1].any():
+        # Nothing is correlated with the target, so all weights are zero at any penalty and tie.
+        return beginnings(range(rows.width), settings)
     path = penalty_path(rows, l1_ratio, settings.scale, settings.cv_folds)
     return beginnings(best_first(np.abs(path.weights[path.best])), settings)
 
@@ -103,13 +111,13 @@ def _elastic_net(rows: Rows, settings: SelectionSettings) -> Sets:
 
 @register_selector("randomforest")
 def _random_forest(rows: Rows, settings: SelectionSettings) -> Sets:
-    importance = forest_importance(rows, range(rows.width), settings.forest_trees, settings.seed)
+    importance = forest_importance(rows, range(rows.width), settings.forest_trees, settings.seed, settings.max_bins)
     return beginnings(best_first(importance), settings)
 
 
 @register_selector("lgbm")
 def _boosted_trees(rows: Rows, settings: SelectionSettings) -> Sets:
-    splits, _ = boosted_splits(rows)
+    splits, _ = boosted_splits(rows, settings.max_bins)
     return beginnings(best_first(splits), settings)
 
 
@@ -137,7 +145,7 @@ def _svm_elimination(rows: Rows, settings: SelectionSettings) -> Sets:
 @register_selector("rfe_rf")
 def _forest_elimination(rows: Rows, settings: SelectionSettings) -> Sets:
     def strength(columns: Sequence[int]) -> np.ndarray:
-        return forest_importance(rows, columns, settings.elimination_trees, settings.seed)
+        return forest_importance(rows, columns, settings.elimination_trees, settings.seed, settings.max_bins)
 
     return eliminate(rows.width, settings.sizes, settings.elimination_step, strength)
 
@@ -156,5 +164,6 @@ def _f_test(rows: Rows, settings: SelectionSettings) -> Sets:
 
 @register_selector("boruta")
 def _all_relevant(rows: Rows, settings: SelectionSettings) -> Sets:
-    verdicts = boruta_verdicts(rows, settings.boruta_trees, settings.boruta_max_forests, settings.seed)
+    growth = {"depth": settings.boruta_depth, "max_bins": settings.max_bins}
+    verdicts = boruta_verdicts(rows, settings.boruta_trees, settings.boruta_max_forests, settings.seed, **growth)
     return beginnings(verdicts.order(), settings)

@@ -4,23 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 
+from winnowfit.catalog import DEFAULT_BINS
 from winnowfit.operators.blocks import HOLDOUT
 from winnowfit.operators.regressors.boosting import boost
 from winnowfit.operators.rows import Rows
 
-# The ensemble that is scored. A tree is measured once per level, hence the bound on its depth.
-LEAF_WISE_BOOSTING = {
-    "n_estimators": 100,
-    "learning_rate": 0.1,
-    "max_leaf_nodes": 31,
-    "min_samples_leaf": 20,
-    "max_depth": 8,
-}
+# The ensemble that is scored. Its trees may be of any depth.
+LEAF_WISE_BOOSTING = {"n_estimators": 100, "learning_rate": 0.1, "max_leaf_nodes": 31, "min_samples_leaf": 20}
 
 
-def boosted_splits(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+def boosted_splits(rows: Rows, max_bins: int = DEFAULT_BINS) -> tuple[np.ndarray, np.ndarray]:
     """Per feature: how often boosted trees split on it, and the squared error that removed."""
-    ensemble = boost(rows, LEAF_WISE_BOOSTING, [LEAF_WISE_BOOSTING["learning_rate"]], [HOLDOUT])
+    params = LEAF_WISE_BOOSTING | {"max_bins": max_bins}
+    ensemble = boost(rows, params, [params["learning_rate"]], [HOLDOUT])
     features = np.concatenate([stage.feature[stage.gain > 0] for stage in ensemble.stages])
     gains = np.concatenate([stage.gain[stage.gain > 0] for stage in ensemble.stages])
     return np.bincount(features, None, rows.width), np.bincount(features, gains, rows.width) * ensemble.coding.unit**2

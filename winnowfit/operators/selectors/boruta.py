@@ -1,35 +1,32 @@
 """Boruta (Kursa and Rudnicki 2010): a feature is relevant if it keeps beating shuffled copies.
 
-It takes up to a hundred forests, so these must not move any rows. The rows lie in random blocks;
-each block grows its share of a forest's trees, at least one, and the gains are summed over all
-blocks (Breiman, "Pasting small votes", 1999). One pass serves ten forests.
+Each forest is grown on all rows, and every one is followed by a test. The next forests only change
+when a feature is rejected, so several are grown ahead in shared passes, and those that a rejection
+overtakes are grown again. The verdicts are those of growing them one by one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
-from winnowfit.operators.blocks import Block, generator
-from winnowfit.operators.rows import Rows
-from winnowfit.operators.trees.forests import Cell, Forest
+from winnowfit.catalog import DEFAULT_BINS
+from winnowfit.operators.rows import Rows, SparkRows
+from winnowfit.operators.trees.crowns import Forest
+from winnowfit.operators.trees.forests import forest_importances
 from winnowfit.operators.trees.nodes import Limits
-from winnowfit.session import CONCURRENT_JOBS
 
 DECISIONS = ("confirmed", "tentative", "rejected")
 _CONFIRMED, _TENTATIVE, _REJECTED = range(3)
 
 SIGNIFICANCE = 0.05
-# Hardly any test is significant before this many forests, so they are grown in one Spark job.
-_FORESTS_PER_TEST = 10
-_MIN_SHADOWS = 5
-# Trees on much smaller blocks overlook weak features.
-_BLOCK_ROWS = 4096
 # Deeper splits only add noise to the importances that are compared.
-_TREE_LIMITS = Limits(max_depth=7)
+DEFAULT_DEPTH = 7
+
+_FORESTS_AHEAD = 8
+_MIN_SHADOWS = 5
 
 
 @dataclass(frozen=True)
@@ -45,54 +42,48 @@ class Verdicts:
         """Confirmed features, then tentative, then rejected ones, each by mean importance."""
         return np.lexsort((-self.importance / np.maximum(self.forests, 1), self.decision))
 
+    def record(self, active: np.ndarray, importance: np.ndarray) -> None:
+        """Count one more forest, whose importances end with those of the shadows, and test the undecided."""
+        real, shadow = np.split(importance, [len(active)])
+        self.forests[active] += 1
+        self.hits[active] += real > shadow.max()
+        self.importance[active] += real
+        undecided, tosses = np.flatnonzero(self.decision == _TENTATIVE), int(self.forests.max())
+        self.decision[undecided[_surprising(self.hits[undecided], tosses)]] = _CONFIRMED
+        self.decision[undecided[_surprising(tosses - self.hits[undecided], tosses)]] = _REJECTED
+
+
+def boruta_verdicts(
+    rows: Rows, trees: int, max_forests: int, seed: int, depth: int = DEFAULT_DEPTH, max_bins: int = DEFAULT_BINS
+) -> Verdicts:
+    """Fit forests on the unrejected features and their shadows until every feature is decided.
 
-def boruta_verdicts(rows: Rows, trees: int, max_forests: int, seed: int) -> Verdicts:
-    """Fit forests on the unrejected features and their shadows until every feature is decided."""
-    rows = rows.in_blocks_of(_BLOCK_ROWS)
+    With 0 ``trees``, a forest has ten times the root of its number of features. A ``depth`` of 0 is no limit.
+    """
     counters = (np.zeros(rows.width, dtype) for dtype in (int, int, float))
     verdicts = Verdicts(np.full(rows.width, _TENTATIVE), *counters)
-    tests = math.ceil(max_forests / _FORESTS_PER_TEST)
-    for first in range(0, max_forests, _FORESTS_PER_TEST):
-        undecided = np.flatnonzero(verdicts.decision == _TENTATIVE)
-        if not len(undecided):
-            break
+    ahead = _FORESTS_AHEAD if isinstance(rows, SparkRows) else 1
+    while (done := int(verdicts.forests.max())) < max_forests and _TENTATIVE in verdicts.decision:
         active = np.flatnonzero(verdicts.decision != _REJECTED)
-        numbers = range(first, min(first + _FORESTS_PER_TEST, max_forests))
-        for importance in _importances(rows, active, trees, [seed + number for number in numbers]):
-            real, shadow = np.split(importance, [len(active)])
-            verdicts.forests[active] += 1
-            verdicts.hits[active] += real > shadow.max()
-            verdicts.importance[active] += real
-        hits, level = verdicts.hits[undecided], SIGNIFICANCE / tests
-        verdicts.decision[undecided[_surprising(hits, numbers.stop, level)]] = _CONFIRMED
-        verdicts.decision[undecided[_surprising(numbers.stop - hits, numbers.stop, level)]] = _REJECTED
+        growth = {
+            "columns": tuple(active),
+            "shadows": tuple(np.resize(active, max(len(active), _MIN_SHADOWS))),
+            "trees": trees or int(10 * math.sqrt(2 * len(active))),
+            "max_features": "third",
+            "limits": Limits.of({"max_depth": depth}),
+        }
+        forests = [Forest(seed=seed + number, **growth) for number in range(done, min(done + ahead, max_forests))]
+        for importance in forest_importances(rows, forests, max_bins):
+            verdicts.record(active, importance)
+            if _REJECTED in verdicts.decision[active] or _TENTATIVE not in verdicts.decision:
+                break
     return verdicts
 
 
-def _importances(rows: Rows, active: np.ndarray, trees: int, seeds: Sequence[int]) -> np.ndarray:
-    """Per forest: the shares of its gain that go to the active features, and then to their shadows."""
-    originals = np.resize(active, max(len(active), _MIN_SHADOWS))
-    columns, own_trees = tuple(range(len(active) + len(originals))), math.ceil(trees / rows.block_count())
-
-    def gains(block: Block, seed: int) -> np.ndarray:
-        shadows = generator(seed, block.row_id[0]).permuted(block.x[:, originals], axis=0)
-        extended = replace(block, x=np.hstack([block.x[:, active], shadows]))
-        forest = Forest(columns, own_trees, seed, max_features="third", limits=_TREE_LIMITS)
-        return Cell(forest, np.arange(own_trees), extended, key=block.row_id[0]).gains().sum(axis=0)
-
-    def one_pass(own: Sequence[int]) -> np.ndarray:
-        return rows.total(lambda block: np.array([gains(block, seed) for seed in own]), 8 * len(own) * len(columns))
-
-    # Few blocks leave cores idle, so then the forests are shared out over passes that run side by side.
-    passes = min(math.ceil(CONCURRENT_JOBS / rows.block_count()), len(seeds))
-    summed = np.vstack(rows.fit_each(one_pass, np.array_split(seeds, passes)))
-    return summed / summed.sum(axis=1, keepdims=True).clip(np.finfo(float).tiny)
-
-
-def _surprising(heads: np.ndarray, tosses: int, level: float) -> np.ndarray:
-    """Which counts are too high for a fair coin, at a false discovery rate of ``level``."""
+def _surprising(heads: np.ndarray, tosses: int) -> np.ndarray:
+    """Which counts are too high for a fair coin, allowing for the number of features and of tests so far."""
     ways = np.array([math.comb(tosses, count) / 2**tosses for count in range(tosses + 1)])
     p_values = np.cumsum(ways[::-1])[::-1][heads]
     ascending = np.sort(p_values)
-    passing = ascending[ascending <= level * np.arange(1, len(heads) + 1) / len(heads)]
-    return p_values <= passing.max(initial=-1)
+    passing = ascending[ascending <= SIGNIFICANCE * np.arange(1, len(heads) + 1) / len(heads)]
+    return p_values <= min(passing.max(initial=-1), SIGNIFICANCE / tosses)

@@ -1,27 +1,36 @@
 """ReliefF for a continuous target (Robnik-Sikonja and Kononenko 2003).
 
-A feature's weight is a mean over anchor rows of how much more it differs from the anchor's nearest
-misses than from its nearest hits. The neighbours are exact: every row is a candidate for every
-anchor, each block keeps its nearest ones, and those lists are merged.
-
-With every row as an anchor that is quadratic work. So anchors are taken in random waves until the
-standard error of each weight is small, or no row is left; ``precision=0`` asks for all of them.
+A feature's weight is the mean, over all rows, of how much more it differs from the row's nearest
+misses than from its nearest hits. Exact neighbours for every row would be quadratic work, so:
+
+1. Feature space is halved, along the feature that varies most, into buckets of bounded size. Every
+   row is compared with its nearest neighbours inside its bucket, which is linear work.
+2. In many dimensions the walls of the buckets bias that mean far more than a ranking can bear. Random
+   waves of rows are therefore also given their exact neighbours among all rows, and the mean change
+   corrects the weights. Waves go on until the standard error of that correction is small.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 
 from winnowfit.catalog import DEFAULT_SEED
 from winnowfit.operators.blocks import Block, uniform
+from winnowfit.operators.moments import Summary
+from winnowfit.operators.passes import Blocks
 from winnowfit.operators.rows import Rows
+from winnowfit.operators.trees.nodes import Trees
+
+BUCKET_ROWS = 2048
+WAVE_ROWS = 2048
 
-WAVE_ROWS = 4096
+# Bounds the statistics of all regions. Where those then exceed a bucket, each is dealt into several.
+_REGION_BYTES = 2**26
 _GROUP_ANCHORS = 128
 # Distances are accumulated in tiles of about this many pairs, which stay in the processor's cache.
 _TILE_PAIRS = 2**16
@@ -41,40 +50,78 @@ class _Nearest:
         return _Nearest(np.take_along_axis(distance, kept, 2), np.take_along_axis(row_id, kept, 2))
 
 
-def relief_weights(
-    rows: Rows, neighbours: int = 100, precision: float = 0.02, seed: int = DEFAULT_SEED
-) -> np.ndarray:
-    """``precision`` is the standard error to reach, as a share of the largest absolute weight."""
+@dataclass(frozen=True)
+class _Buckets:
+    """The regions as the leaves of a tree, and the number of buckets in each."""
+
+    regions: Trees
+    counts: np.ndarray
+    seed: int
+
+    def of(self, block: Block) -> np.ndarray:
+        (region,) = self.regions.leaves(block.x)
+        inside = (uniform(block.row_id, self.seed) * self.counts[region]).astype(int)
+        return (self.counts.cumsum() - self.counts)[region] + inside
+
+
+def relief_weights(rows: Rows, neighbours: int = 100, precision: float = 0.02, seed: int = DEFAULT_SEED) -> np.ndarray:
+    """``precision`` is the standard error to reach, as a share of the largest absolute weight; 0 is exact."""
     summary = rows.summary()
-    spans = (summary.high - summary.low)[:-1]
-    unit = rows.viewed(partial(Block.rescaled, shift=summary.low[:-1], scale=np.where(spans, spans, 1)))
+    shift, spans = np.append(summary.low[:-1], 0), np.append((summary.high - summary.low)[:-1], 1)
+    scale = np.where(spans, spans, 1)
+    unit = rows.viewed(partial(Block.rescaled, shift=shift[:-1], scale=scale[:-1]))
+    region_rows = max(BUCKET_ROWS, rows.count * Summary.size(rows.width) // _REGION_BYTES)
+    regions = _regions(unit, summary.rescaled(shift, scale), region_rows)
+    layout = _Buckets(regions, np.ceil(regions.rows * ~regions.is_split / BUCKET_ROWS).astype(int), seed + 1)
     hit_within = math.sqrt(summary.squares[-1] / (rows.count - 1))
-    waves = math.ceil(rows.count / WAVE_ROWS)
-    count, total, squares = 0, np.zeros(rows.width), np.zeros(rows.width)
-    for wave in range(waves):
-        anchors = unit.total(partial(_wave, wave, waves, seed), 10 * WAVE_ROWS * (rows.width + 3))
-        nearest = _nearest_of_all(unit, anchors, hit_within, neighbours)
-        contrasts = unit.total(partial(_contrasts, anchors, nearest), anchors.x.nbytes)
-        count += len(anchors)
-        total += contrasts.sum(axis=0)
-        squares += (contrasts**2).sum(axis=0)
-        variance = (squares / count - (total / count) ** 2).max() * (1 / count - 1 / rows.count)
-        if precision and variance <= (precision * np.abs(total / count).max()) ** 2:
-            break
-    return np.round(total / count, 14)
-
-
-def _wave(wave: int, waves: int, seed: int, block: Block) -> Block:
-    return block.take((uniform(block.row_id, seed) * waves).astype(int) == wave)
-
-
-def _nearest_of_all(rows: Rows, anchors: Block, hit_within: float, neighbours: int) -> _Nearest:
+    waves = math.ceil(rows.count / WAVE_ROWS) if layout.counts.sum() > 1 else 0
+
+    def inside(bucket: Block, anchors: Block) -> np.ndarray:
+        return _contrasts(anchors, _nearest(anchors, hit_within, neighbours, bucket), bucket)
+
+    def of_wave(wave: int, bucket: Block) -> Block:
+        anchors = bucket.take((uniform(bucket.row_id, seed) * waves).astype(int) == wave)
+        return replace(anchors, state=inside(bucket, anchors))
+
+    with unit.regrouped(layout.of, layout.counts.sum()).held() as buckets:
+        weights = rough = buckets.total(lambda bucket: inside(bucket, bucket).sum(axis=0), 8 * rows.width) / rows.count
+        count, total, squares = 0, np.zeros(rows.width), np.zeros(rows.width)
+        for wave in range(waves):
+            anchors = buckets.total(partial(of_wave, wave), 20 * WAVE_ROWS * (rows.width + 3))
+            nearest = _nearest_of_all(buckets, anchors, hit_within, neighbours)
+            changes = buckets.total(partial(_contrasts, anchors, nearest), anchors.x.nbytes) - anchors.state
+            count += len(anchors)
+            total += changes.sum(axis=0)
+            squares += (changes**2).sum(axis=0)
+            weights = rough + total / count
+            variance = (squares / count - (total / count) ** 2).max() * (1 / count - 1 / rows.count)
+            if precision and variance <= (precision * np.abs(weights).max()) ** 2:
+                break
+    return np.round(weights, 12)
+
+
+def _regions(rows: Rows, whole: Summary, limit: int) -> Trees:
+    """A tree whose leaves hold at most ``limit`` rows, or only copies of one point. A level takes one pass."""
+    tree, newest = Trees.unsplit(np.zeros(1), np.array([whole.count])), {0: whole}
+    while crowded := {node: own for node, own in newest.items() if own.count > limit and own.squares[:-1].any()}:
+        features = [own.squares[:-1].argmax() for own in crowded.values()]
+        cuts = [min(own.mean[at], np.nextafter(own.high[at], -np.inf)) for own, at in zip(crowded.values(), features)]
+        known, tree = len(tree), tree.split(np.array(list(crowded)), np.array(features), np.array(cuts))
+        newest = rows.totals(partial(_summaries, tree, known), 2 * len(crowded) * Summary.size(rows.width))
+        tree.rows[list(newest)] = [own.count for own in newest.values()]
+    return tree
+
+
+def _summaries(tree: Trees, first: int, block: Block) -> Iterator[tuple[int, Summary]]:
+    return ((node, own.summary()) for node, own in block.split_by(tree.leaves(block.x)[0]) if node >= first)
+
+
+def _nearest_of_all(rows: Blocks, anchors: Block, hit_within: float, neighbours: int) -> _Nearest:
     """One pass. The blocks' lists are keyed by group of anchors, so that many tasks merge them."""
 
     def per_group(block: Block) -> Iterator[tuple[int, _Nearest]]:
-        ordered = block.in_id_order()
         for first in range(0, len(anchors), _GROUP_ANCHORS):
-            yield first, _nearest(anchors.take(slice(first, first + _GROUP_ANCHORS)), hit_within, neighbours, ordered)
+            yield first, _nearest(anchors.take(slice(first, first + _GROUP_ANCHORS)), hit_within, neighbours, block)
 
     groups = rows.totals(per_group, 24 * neighbours * len(anchors)).values()
     return _Nearest(np.hstack([own.distance for own in groups]), np.hstack([own.row_id for own in groups]))
@@ -103,7 +150,7 @@ def _nearest(anchors: Block, hit_within: float, neighbours: int, block: Block) -
 
 def _contrasts(anchors: Block, nearest: _Nearest, block: Block) -> np.ndarray:
     """Per anchor and feature: what the neighbours in this block add to misses minus hits."""
-    block, real = block.in_id_order(), np.isfinite(nearest.distance)
+    real = np.isfinite(nearest.distance)
     share = np.array([-1, 1])[:, None] / np.maximum(real.sum(axis=2), 1)
     place = np.searchsorted(block.row_id, nearest.row_id).clip(max=len(block) - 1)
     here = real & (block.row_id[place] == nearest.row_id)

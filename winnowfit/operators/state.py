@@ -4,45 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 
 from winnowfit.operators.blocks import Block
-from winnowfit.operators.rows import Rows, SparkRows
+from winnowfit.operators.rows import Rows
 
 # Gives a block's new state. It must give the same result whenever it is replayed.
 Step = Callable[[Block], np.ndarray]
 
 
 class RowState:
-    """A cached table of rows with the column ``state``, and the steps taken since it was written.
+    """Cached blocks with a ``state``, and the steps taken since they were written.
 
-    Rewriting the table after every step would double the number of jobs, so passes over ``rows``
-    replay the latest steps instead. Every ``save_every`` steps the table is checkpointed: that
+    Rewriting the blocks after every step would double the number of jobs, so passes over ``rows``
+    replay the latest steps instead. Every ``save_every`` steps the blocks are checkpointed: that
     keeps the replay short, cuts the lineage, and lets a replaced executor pick up from there.
     """
 
-    def __init__(self, rows: Rows, start: Step, save_every: int = 1, x_type: str = "double", min_rows: int = 1):
-        """``x_type`` is the SQL type of the features. Partitions under ``min_rows`` are merged."""
-        self._schema = f"row_id bigint, fold int, y double, x array<{x_type}>, state array<double>"
-        self._save_every = save_every
-        self.rows = _advanced(rows, start)
-        if isinstance(rows, SparkRows):
-            self.rows = self.rows.stored(self._schema, rows.fewest_partitions(min_rows), durable=False)
+    def __init__(self, rows: Rows, start: Step, save_every: int = 1, min_rows: int = 1):
+        """Partitions under ``min_rows`` are merged."""
+        self._save_every, self._steps = save_every, 0
+        self.rows = self.saved = rows.viewed(partial(_advanced, start)).as_blocks(min_rows)
+        self.saved.hold()
 
     def __enter__(self) -> RowState:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        if isinstance(self.rows, SparkRows):
-            self.rows.frame.unpersist()
+        self.saved.release()
 
     def update(self, step: Step) -> None:
-        self.rows = replayed = _advanced(self.rows, step)
-        if isinstance(replayed, SparkRows) and len(replayed.views) >= self._save_every:
-            self.rows = replayed.stored(self._schema, replayed.partitions, durable=True)
-            replayed.frame.unpersist()
+        self.rows = self.rows.viewed(partial(_advanced, step))
+        self._steps += 1
+        if self._steps % self._save_every == 0:
+            self.rows.hold(durable=True)
+            self.saved.release()
+            self.saved = self.rows
 
 
-def _advanced(rows: Rows, step: Step) -> Rows:
-    return rows.viewed(lambda block: replace(block, state=step(block)))
+def _advanced(step: Step, block: Block) -> Block:
+    return replace(block, state=step(block))

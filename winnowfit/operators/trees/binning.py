@@ -1,85 +1,152 @@
-"""Coding features as bins and targets as whole numbers, for trees that grow from histograms."""
+"""Coding features as bins and targets as whole numbers, on which all trees are grown.
+
+Bins come from exact counts of all rows in value ranges, which are narrowed over a few passes until
+none holds more than half a bin's share. Unlike those of a quantile sketch, such bins do not depend
+on how the rows are partitioned or in which order they are merged, so reruns grow the same trees.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
+from winnowfit.catalog import DEFAULT_BINS
+from winnowfit.errors import InvalidInput
 from winnowfit.operators.blocks import Block
 from winnowfit.operators.rows import Rows
-from winnowfit.operators.trees.nodes import midpoint
 
-# Bins per feature. Very wide tables get fewer, so that a leaf's histogram stays small.
-MIN_BINS, MAX_BINS = 16, 64
-_BINS_PER_LEAF = 2**15
-_SKETCH_POINTS = 512
+# A code takes one byte.
+MAX_BINS = 256
+
 _UNITS_PER_DEVIATION = 2**16
+_NARROWING = 16
+_COLUMNS_PER_PASS = 1024
 
 
 @dataclass(frozen=True)
-class Quantiles:
-    """A mergeable sketch of ``count`` rows: per column a line of evenly spaced order statistics."""
-
-    count: int
-    points: np.ndarray
+class Ranges:
+    """Ascending, disjoint value ranges by ``number``, with their extremes and their counts of rows."""
+
+    number: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    count: np.ndarray
+
+    def __add__(self, other: Ranges) -> Ranges:
+        return Ranges(*map(np.concatenate, zip(vars(self).values(), vars(other).values()))).merged()
+
+    def take(self, places: np.ndarray | slice) -> Ranges:
+        return Ranges(*(array[places] for array in vars(self).values()))
+
+    def merged(self) -> Ranges:
+        """One range for each number."""
+        ordered = self.take(self.number.argsort(kind="stable"))
+        starts = np.flatnonzero(np.diff(ordered.number, prepend=-1))
+        reductions = np.minimum, np.minimum, np.maximum, np.add
+        return Ranges(*(how.reduceat(array, starts) for how, array in zip(reductions, vars(ordered).values())))
+
+    def finer_bounds(self, bins: int) -> np.ndarray | None:
+        """Where to cut these ranges next; None once they are fine enough for so many bins."""
+        halves = 2 * bins * self.count / self.count.sum()
+        coarse = np.flatnonzero((self.low < self.high) & ((halves > 1) | (len(halves) <= bins)))
+        if not len(coarse):
+            return None
+        parts = _NARROWING * np.ceil(halves[coarse]).astype(int)
+        # The irrational offset keeps cuts away from the round numbers on which measurements lie.
+        share = (np.arange(parts.sum()) - (parts.cumsum() - parts).repeat(parts) + 1 / math.pi) / parts.repeat(parts)
+        inner = self.low[coarse].repeat(parts) * (1 - share) + self.high[coarse].repeat(parts) * share
+        return np.sort(np.concatenate([self.low, inner, self.high[coarse]]))
+
+    def in_bins(self, bins: int) -> Ranges:
+        """A bin for every distinct value if they are few, else bins of about equal counts."""
+        if len(self.count) <= bins:
+            return self
+        middle = self.count.cumsum() - self.count / 2
+        return replace(self, number=(middle * bins // self.count.sum()).astype(int)).merged()
 
-    @classmethod
-    def of(cls, values: np.ndarray) -> Quantiles:
-        places = np.linspace(0, len(values) - 1, min(len(values), _SKETCH_POINTS)).round().astype(int)
-        return cls(len(values), np.sort(values.T)[:, places])
+    @property
+    def edges(self) -> np.ndarray:
+        """Thresholds between the ranges, which separate even neighbouring doubles."""
+        below, above = self.high[:-1], self.low[1:]
+        middle = below / 2 + above / 2
+        return np.where(middle < above, middle, below)
 
-    @staticmethod
-    def size(columns: int) -> int:
-        return 8 * _SKETCH_POINTS * columns
 
-    def __add__(self, other: Quantiles) -> Quantiles:
-        count, points = self.count + other.count, np.hstack([self.points, other.points])
-        lengths = np.array([self.points.shape[1], other.points.shape[1]])
-        rows_per_point = np.repeat([self.count, other.count] / lengths, lengths)
-        wanted = np.linspace(0.5, count - 0.5, min(count, _SKETCH_POINTS))
-        kept = [order[rows_per_point[order].cumsum().searchsorted(wanted)] for order in points.argsort(kind="stable")]
-        return Quantiles(count, np.take_along_axis(points, np.array(kept), axis=1))
+def value_ranges(rows: Rows, columns: Sequence[int], bins: int) -> list[Ranges]:
+    """Per column, ranges that are fine enough for so many bins. The column ``rows.width`` is the target."""
+    summary = rows.summary()
+    whole = Ranges(np.arange(rows.width + 1), summary.low, summary.high, np.full(rows.width + 1, rows.count))
+    found = {column: whole.take([column]) for column in columns}
+    waiting = {column: own.finer_bounds(bins) for column, own in found.items()}
+    while cut := dict([pair for pair in waiting.items() if pair[1] is not None][:_COLUMNS_PER_PASS]):
+        counted = rows.total(partial(_counted, cut), 32 * sum(map(len, cut.values())))
+        for column in cut:
+            found[column] = counted.take(slice(*counted.number.searchsorted([column << 32, column + 1 << 32])))
+            waiting[column] = found[column].finer_bounds(bins)
+    return list(found.values())
 
 
-def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Edges between all distinct values if they are few, else around their quantiles."""
-    distinct, counts = np.unique(values, return_counts=True)
-    edges = midpoint(distinct[:-1], distinct[1:])
-    if len(distinct) <= bins:
-        return edges
-    bin_of_value = (np.cumsum(counts) - counts / 2) * bins // len(values)
-    return edges[np.diff(bin_of_value) > 0]
+def _counted(bounds: Mapping[int, np.ndarray], block: Block) -> Ranges:
+    values = np.sort(np.column_stack([block.x, block.y]).T[list(bounds)])
+    numbers = [(column << 32) + own.searchsorted(line, "right") for (column, own), line in zip(bounds.items(), values)]
+    return Ranges(np.concatenate(numbers), values.ravel(), values.ravel(), np.ones(values.size, int)).merged()
 
 
 @dataclass(frozen=True)
 class Coding:
-    """Bin edges per feature, and the origin and unit in which targets are counted."""
+    """Per feature the bin edges and the share of rows below each; the origin and unit of the targets."""
 
     edges: tuple[np.ndarray, ...]
+    shares: tuple[np.ndarray, ...]
     origin: float
     unit: float
 
     @classmethod
-    def fit(cls, rows: Rows) -> Coding:
+    def fit(cls, rows: Rows, max_bins: int = DEFAULT_BINS) -> Coding:
+        """A table is binned once, however many learners and feature sets use it."""
+        if not 2 <= max_bins <= MAX_BINS:
+            raise InvalidInput(f"max_bins must lie between 2 and {MAX_BINS}, not {max_bins}")
+        table, columns = rows.selected_from()
+        return table.once(("coding", max_bins), partial(cls._of_table, table, max_bins)).select(columns)
+
+    @classmethod
+    def _of_table(cls, rows: Rows, max_bins: int) -> Coding:
         summary = rows.summary()
-        quantiles = rows.total(lambda block: Quantiles.of(block.x), Quantiles.size(rows.width))
-        bins = min(max(_BINS_PER_LEAF // rows.width, MIN_BINS), MAX_BINS)
+        binned = [own.in_bins(max_bins) for own in value_ranges(rows, range(rows.width), max_bins)]
+        shares = tuple(own.count.cumsum()[:-1] / rows.count for own in binned)
         deviation = 2.0 ** round(math.log2(summary.scale[-1]))
         origin = round(summary.mean[-1] / deviation) * deviation if summary.std[-1] else summary.low[-1]
-        return cls(tuple(bin_edges(line, bins) for line in quantiles.points), origin, deviation / _UNITS_PER_DEVIATION)
+        return cls(tuple(own.edges for own in binned), shares, origin, deviation / _UNITS_PER_DEVIATION)
+
+    def select(self, columns: Sequence[int]) -> Coding:
+        edges, shares = (tuple(own[column] for column in columns) for own in (self.edges, self.shares))
+        return replace(self, edges=edges, shares=shares)
 
     @property
     def bins(self) -> np.ndarray:
         return np.array([len(edges) + 1 for edges in self.edges])
 
     def codes(self, x: np.ndarray) -> np.ndarray:
-        columns = [np.searchsorted(edges, column) for edges, column in zip(self.edges, x.T)]
-        return np.stack(columns, axis=1, dtype=np.int8, casting="unsafe")
+        return _places(self.edges, x)
+
+    def codes_at(self, quantiles: np.ndarray) -> np.ndarray:
+        """The codes that the rows at these quantiles of each feature have."""
+        return _places(self.shares, quantiles)
+
+    def units(self, y: np.ndarray) -> np.ndarray:
+        return np.rint((y - self.origin) / self.unit)
 
     def coded(self, block: Block) -> Block:
-        return replace(block, x=self.codes(block.x), y=np.rint((block.y - self.origin) / self.unit))
+        return replace(block, x=self.codes(block.x), y=self.units(block.y))
 
     def from_units(self, units: np.ndarray) -> np.ndarray:
         return self.origin + units * self.unit
+
+
+def _places(bounds: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
+    columns = [own.searchsorted(column) for own, column in zip(bounds, values.T)]
+    return np.stack(columns, axis=1, dtype=np.uint8, casting="unsafe")

@@ -1,16 +1,15 @@
-"""Fully grown trees and random forests, without ever gathering a model.
+"""Fully grown trees and random forests: one model at every size, of which only the top is ever gathered.
 
 A fully grown tree has about as many nodes as there are rows, so it can be neither collected nor
-broadcast. Instead rows travel to the part of the tree that they belong to:
+broadcast. It is grown in two parts, by the same split rule:
 
-1. A forest has a few *trunks*, each shared by some of its trees. Rows are copied once per trunk.
-2. While a *cell* of a trunk holds more rows than one task should, it is cut by a small tree whose
-   thresholds come from a sample, as a range partitioner's bounds do. Every row is routed on.
-3. One task per cell grows the rest of each tree exactly, on a bootstrap sample of the cell, and
-   at once applies it to the rows to be predicted, which were routed along.
-4. Spark adds up the predictions, or the importances, over cells and trunks.
+1. Its crown is split from histograms of all rows, until each leaf is a cell that fits a task.
+2. The drawn rows of each cell are shuffled to a task as one byte per feature. The task grows the
+   subtrees of a *bundle* of cells, which become rows of a table.
+3. Rows to predict pass through the crowns in place and are shuffled to their subtrees. Spark adds up
+   the votes, or the importances.
 
-The scheme follows Gieseke and Igel, "Training big random forests with little resources" (2018).
+On a large table the trees are grown some at a time, which bounds the shuffle and the crowns.
 """
 
 from __future__ import annotations
@@ -19,321 +18,263 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winnowfit.catalog import DEFAULT_SEED
-from winnowfit.operators.blocks import HOLDOUT, Block, generator, lists_of, uniform
+from winnowfit.catalog import DEFAULT_BINS, DEFAULT_SEED
+from winnowfit.operators.blocks import Block
 from winnowfit.operators.group_rows import GroupRows
+from winnowfit.operators.partials import aggregate_by_key, require_shareable, summed_by_key
 from winnowfit.operators.rows import Rows, SparkRows
-from winnowfit.operators.trees.exact import ExactSplitter
+from winnowfit.operators.trees.binning import Coding
+from winnowfit.operators.trees.crowns import Crown, Forest, split_crowded
 from winnowfit.operators.trees.nodes import Limits, Trees
+from winnowfit.operators.trees.splits import Sample
 from winnowfit.session import checkpoint
-from winnowfit.sources.frames import union_all
 
-# Trunks per forest: at least so many once cells are cut, and more while the cells are few.
-MIN_TRUNKS, MAX_TRUNKS = 4, 8
-# A cell is grown in one task once it is within both of these bounds.
-CELL_ROWS = 2**16
-CELL_VALUES = 2**24
+# The trees that grow together draw at most so many rows between them, unless a single one has more.
+GROVE_ROWS = 2**32
 
-_ENOUGH_CELLS = 48
-_BATCH_ROWS = 2**15
-_BROADCAST_CELLS = 100_000
+_BUNDLE_ROWS, _BUNDLE_VALUES = 2**14, 2**21
+_BYTES_PER_NODE = 80
 _MAX_PARTITIONS = 100_000
-_PLACED = Block.SCHEMA + ", forest int, held boolean"
-_CELL = ("forest", "trunk", "cell")
-_FEATURES_PER_SPLIT = {"all": int, "third": lambda p: p / 3, "sqrt": math.sqrt, "log2": math.log2}
+_PARCELS = "bundle int, copy int, payload binary"
+_VOTES = Block.SCHEMA + ", forest int"
 
 
 @dataclass(frozen=True)
-class Reading:
-    """One way to predict with a grown forest: its first trees, pruned to tighter limits."""
+class _Bundle:
+    """Cells of one crown that one task works on."""
 
-    trees: int
-    limits: Limits = Limits()
+    crown: Crown
+    cells: np.ndarray
 
+    def grow(self, samples: Iterable[Sample]) -> Trees:
+        crown, sample = self.crown, Sample(*map(np.concatenate, zip(*samples)))
+        return crown.forest.rule.grow(sample, crown.keys[self.cells], crown.trees.depth[self.cells])
 
-@dataclass(frozen=True)
-class Forest:
-    """What to grow: on which features, leaving out which fold, and how to read it afterwards."""
-
-    columns: tuple[int, ...]
-    trees: int
-    seed: int
-    held_out: int = HOLDOUT
-    bootstrap: bool = True
-    max_features: str = "all"
-    limits: Limits = Limits()
-    readings: tuple[Reading, ...] = ()
-    trunks: int = 1
-
-    @property
-    def width(self) -> int:
-        return len(self.columns)
-
-    def splitter(self, block: Block, limits: Limits) -> ExactSplitter:
-        drawn = max(int(_FEATURES_PER_SPLIT[self.max_features](self.width)), 1)
-        return ExactSplitter(block.x, block.y, limits, drawn)
-
+    def gains(self, subtrees: Trees) -> tuple[int, np.ndarray]:
+        return _gains(self.crown, replace(subtrees, tree=self.crown.trees.tree[self.cells][subtrees.tree]))
+
+    def reader(self, subtrees: Trees | None) -> Callable[[np.ndarray, Block], Block]:
+        """A function from rows of codes, and the place of each one's cell, to their summed votes per reading."""
+        top, readings = self.crown.trees, self.crown.forest.readings
+        if subtrees is None:
+            subtrees = Trees.unsplit(top.value[self.cells], top.rows[self.cells])
+        cell = self.cells[subtrees.tree]
+        in_whole_tree = replace(subtrees, depth=subtrees.depth + top.depth[cell])
+
+        def values(limits: Limits) -> np.ndarray:
+            above = top.stops(limits, self.cells)[subtrees.tree]
+            below = in_whole_tree.stops(limits, np.arange(len(subtrees)))
+            return np.rint(np.where(above == cell, subtrees.value[below], top.value[above]))
+
+        by_limits = {limits: values(limits) for limits in {reading.limits for reading in readings}}
+        votes = [by_limits[own.limits] * (self.crown.tree_ids[top.tree[cell]] < own.trees) for own in readings]
+
+        def read(place: np.ndarray, rows: Block) -> Block:
+            leaf = subtrees.leaves(rows.x, place)
+            _, first, row = np.unique(rows.row_id, return_index=True, return_inverse=True)
+            return replace(rows.take(first), x=np.column_stack([np.bincount(row, own[leaf]) for own in votes]))
+
+        return read
+
+
+def _gains(crown: Crown, trees: Trees) -> tuple[int, np.ndarray]:
+    """The number of the crown's forest, and the gains of ``trees`` by tree of that forest and feature."""
+    shape = crown.forest.trees, crown.forest.width
+    cells = crown.tree_ids[trees.tree] * crown.forest.width + trees.feature
+    return crown.number, np.bincount(cells, trees.gain, math.prod(shape)).reshape(shape)
+
+
+class Grove:
+    """Trees that grow together: their finished crowns, and their cells in bundles."""
+
+    def __init__(self, crowns: Sequence[Crown]):
+        self.crowns, self.bundles = crowns, []
+        for crown in crowns:
+            cells, final = (np.flatnonzero(own) for own in (crown.open, ~crown.open & ~crown.trees.is_split))
+            filled = crown.trees.rows[cells].cumsum() // min(_BUNDLE_ROWS, _BUNDLE_VALUES // crown.forest.width)
+            groups = [*np.split(cells, np.flatnonzero(np.diff(filled)) + 1), final]
+            self.bundles += [_Bundle(crown, group) for group in groups if len(group)]
+
+    def _by_crown(self) -> Iterator[tuple[Crown, Sequence[int], Sequence[np.ndarray]]]:
+        for crown, own in groupby(enumerate(self.bundles), lambda pair: pair[1].crown):
+            yield crown, *zip(*((number, bundle.cells) for number, bundle in own))
+
+    def samples(self, block: Block) -> Iterator[tuple[int, Sample]]:
+        """Per bundle that is still to be grown: its drawn rows in this block."""
+        for crown, numbers, groups in self._by_crown():
+            samples = crown.samples(block, [cells[crown.open[cells]] for cells in groups])
+            yield from ((number, sample) for number, sample in zip(numbers, samples) if len(sample.y))
+
+    def arrivals(self, block: Block) -> Iterator[tuple[int, np.ndarray, Block]]:
+        """Per bundle: the coded rows of its forest's held-out fold that reach it, and the places of their cells."""
+        for crown, numbers, groups in self._by_crown():
+            held = block.take(block.fold == crown.forest.held_out)
+            held = replace(held, x=crown.forest.codes(crown.coding, held))
+            routes = zip(numbers, crown.routes(held.x, groups))
+            yield from ((number, place, held.take(row)) for number, (place, _, row) in routes if len(row))
+
+    def _partitions(self, rows: SparkRows) -> int:
+        cores = rows.frame.sparkSession.sparkContext.defaultParallelism
+        return min(len(self.bundles), max(2 * cores, len(self.bundles) // 16), _MAX_PARTITIONS)
+
+    def _dealt_samples(self, rows: SparkRows) -> DataFrame:
+        parcels = rows.flat_map(lambda block: _parcels((n, 0, sample) for n, sample in self.samples(block)), _PARCELS)
+        return parcels.repartitionById(self._partitions(rows), "bundle").sortWithinPartitions("bundle")
+
+    def _grown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Trees]]:
+        return ((number, self.bundles[number].grow(samples)) for number, samples in _unpacked(batches))
+
+    def subtrees(self, rows: SparkRows) -> DataFrame:
+        """One row per grown bundle."""
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _parcels((number, 0, trees.compact()) for number, trees in self._grown(batches))
+
+        return self._dealt_samples(rows).mapInArrow(grow, _PARCELS)
+
+    def gains(self, rows: Rows) -> Iterator[tuple[int, np.ndarray]]:
+        """Parts of each forest's decrease in squared error by tree and feature."""
+        yield from (_gains(crown, crown.trees) for crown in self.crowns)
+        if isinstance(rows, GroupRows):
+            grown = ((self.bundles[number], sample) for number, sample in self.samples(rows.block))
+            yield from (bundle.gains(bundle.grow([sample])) for bundle, sample in grown)
+            return
+
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+            return (self.bundles[number].gains(trees) for number, trees in self._grown(batches))
+
+        size = sum(8 * crown.forest.trees * crown.forest.width for crown in self.crowns)
+        yield from aggregate_by_key(self._dealt_samples(rows), self._partitions(rows), of_partition, size).items()
+
+    def votes(self, subtrees: DataFrame, scored: SparkRows) -> DataFrame:
+        """Rows of ``_VOTES``. A bundle that very many rows reach is copied, and its copies share them out."""
+        copies = self._copies(scored)
+
+        def send(block: Block) -> Iterator[pa.RecordBatch]:
+            lot = hash((int(block.row_id[0]),))
+            return _parcels((number, lot % copies[number], own) for number, *own in self.arrivals(block))
+
+        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, payloads in _unpacked(batches):
+                bundle, trees, read = self.bundles[number], None, None
+                for payload in payloads:
+                    if isinstance(payload, Trees):
+                        trees = payload
+                        continue
+                    read = read or bundle.reader(trees)
+                    votes = read(*payload)
+                    yield votes.to_arrow(forest=np.full(len(votes), bundle.crown.number, np.int32))
+
+        counts = F.from_json(F.lit(str(copies)), "array<int>")
+        copied = subtrees.withColumn("copy", F.explode(F.sequence(F.lit(0), F.get(counts, "bundle") - 1)))
+        return (
+            copied.withColumn("is_tree", F.lit(True))
+            .unionByName(scored.flat_map(send, _PARCELS), allowMissingColumns=True)
+            .repartitionById(max(self._partitions(scored), *copies), F.col("bundle") + F.col("copy"))
+            .sortWithinPartitions("bundle", "copy", F.desc("is_tree"))
+            .mapInArrow(vote, _VOTES)
+        )
 
-@dataclass(frozen=True)
-class Cell:
-    """The rows below one node of a trunk. ``path`` holds the mean targets of the nodes above."""
-
-    forest: Forest
-    tree_ids: np.ndarray
-    fitting: Block
-    key: int = 0
-    path: Sequence[float] = ()
-
-    def _below_path(self, limits: Limits) -> Limits:
-        return replace(limits, max_depth=limits.max_depth - len(self.path))
-
-    def _rng(self) -> np.random.Generator:
-        return generator(self.forest.seed, self.forest.held_out, self.tree_ids[0], self.key)
-
-    def _grow(self) -> Iterator[tuple[np.ndarray, Trees]]:
-        splitter = self.forest.splitter(self.fitting, self._below_path(self.forest.limits))
-        rng, count = self._rng(), len(self.fitting)
-        batches = math.ceil(len(self.tree_ids) / max(_BATCH_ROWS // count, 1))
-        for ids in np.array_split(self.tree_ids, batches):
-            weights = np.ones((len(ids), count))
-            if self.forest.bootstrap:
-                weights = rng.multinomial(count, np.full(count, 1 / count), size=len(ids))
-            yield ids, splitter.grow(weights, rng)
-
-    def gains(self) -> np.ndarray:
-        """Per tree and feature: the decrease in squared error inside this cell."""
-        return np.vstack([trees.gain_by_feature(self.forest.width) for _, trees in self._grow()])
-
-    def votes(self, x: np.ndarray) -> np.ndarray:
-        """Per reading and row: what these trees contribute to the forest's mean."""
-        votes = np.zeros((len(self.forest.readings), len(x)))
-        for ids, trees in self._grow():
-            by_limits = {}
-            for vote, reading in zip(votes, self.forest.readings):
-                if reading.limits not in by_limits:
-                    by_limits[reading.limits] = self._predict(trees, reading.limits, x)
-                vote += (ids < reading.trees) @ by_limits[reading.limits] / reading.trees
-        return votes
-
-    def _predict(self, trees: Trees, limits: Limits, x: np.ndarray) -> np.ndarray:
-        if limits.max_depth < len(self.path):
-            return np.full((len(trees.roots), len(x)), self.path[int(limits.max_depth)])
-        return trees.pruned(self._below_path(limits)).predict(x)
-
-    def cut(self, cell_rows: int, limit: int) -> Trees:
-        """From a sample of a crowded cell: a tree whose leaves should each fit a task."""
-        share = len(self.fitting) / cell_rows
-        min_split = max(0.8 * limit * share, min(64, limit / 4))
-        limits = replace(self._below_path(self.forest.limits), min_split=min_split)
-        splitter = self.forest.splitter(self.fitting, limits)
-        tree = splitter.grow(np.ones((1, len(self.fitting))), self._rng())
-        return replace(tree, gain=tree.gain / share)
-
-
-def forest_importance(rows: Rows, columns: Iterable[int], trees: int, seed: int = DEFAULT_SEED) -> np.ndarray:
-    """Each feature's share of a tree's decrease in squared error, averaged over fully grown trees."""
-    forest = Forest(tuple(columns), trees, seed)
-    if isinstance(rows, GroupRows):
-        gains = Cell(forest, np.arange(trees), rows.block.select(forest.columns)).gains()
+    def _copies(self, scored: SparkRows) -> list[int]:
+        limit, arriving = min(crown.forest.cell_rows for crown in self.crowns), np.ones(len(self.bundles))
+
+        def count(block: Block) -> np.ndarray:
+            counts = np.zeros(len(self.bundles))
+            for number, place, _ in self.arrivals(block):
+                counts[number] = len(place)
+            return counts
+
+        if scored.count > limit:
+            arriving += scored.total(count, arriving.nbytes)
+        return np.ceil(arriving / limit).clip(max=_MAX_PARTITIONS).astype(int).tolist()
+
+
+def _parcels(contents: Iterable[tuple[int, int, Any]]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"bundle": pa.int32(), "copy": pa.int32(), "payload": pa.binary()})
+    for bundle, copy, content in contents:
+        yield pa.record_batch([[bundle], [copy], [pickle.dumps(content, pickle.HIGHEST_PROTOCOL)]], schema)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator]]:
+    """The contents of sorted parcels, for one copy of one bundle after the other."""
+    columns = (batch.select(["bundle", "copy", "payload"]).to_pydict().values() for batch in batches)
+    parcels = (row for own in columns for row in zip(*own))
+    for (number, _), own in groupby(parcels, itemgetter(0, 1)):
+        yield number, (pickle.loads(payload) for *_, payload in own)
+
+
+def groves(rows: Rows, forests: Sequence[Forest], max_bins: int = DEFAULT_BINS) -> Iterator[Grove]:
+    """All trees of the forests with their crowns grown, some at a time. A small group is one cell as it is."""
+    coding, together = Coding.fit(rows, max_bins), max(GROVE_ROWS // rows.count, 1)
+    trees = [(number, tree) for number, forest in enumerate(forests) for tree in range(forest.trees)]
+    for first in range(0, len(trees), together):
+        crowns = [
+            Crown(number, forests[number], np.array([tree for _, tree in own]), coding, rows.count)
+            for number, own in groupby(trees[first : first + together], itemgetter(0))
+        ]
+        if not isinstance(rows, GroupRows):
+            split_crowded(rows, crowns)
+            require_shareable(_BYTES_PER_NODE * sum(len(crown.trees) for crown in crowns), "the top of the trees")
+        yield Grove(crowns)
+
+
+def forest_importances(rows: Rows, forests: Sequence[Forest], max_bins: int = DEFAULT_BINS) -> list[np.ndarray]:
+    """Per forest: each feature's share of a tree's decrease in squared error, averaged over the trees."""
+    importances = []
+    parts = (part for grove in groves(rows, forests, max_bins) for part in grove.gains(rows))
+    for gains in summed_by_key(parts).values():
         shares = (gains / gains.sum(axis=1, keepdims=True).clip(np.finfo(float).tiny)).sum(axis=0)
-    else:
-        shares = np.zeros(forest.width)
-        for feature, share in _summed_shares(rows, forest).collect():
-            shares[feature] = share
-    # Rounding removes the trace of the order in which Spark added the cells up.
-    return np.round(shares / (shares.sum() or 1), 14)
-
-
-def _summed_shares(rows: SparkRows, forest: Forest) -> DataFrame:
-    forests = _with_trunks(rows, [forest])
-
-    def cell_gains(table: pa.Table) -> pa.Table:
-        cell, _ = _read_cell(table, forests)
-        return pa.table({"tree": cell.tree_ids, "gains": lists_of(cell.gains())})
-
-    gains, cuts = _per_cell(rows, forests, cell_gains, "tree long, gains array<double>")
-    trunk_gains = (cut.select(F.explode("trees").alias("tree"), "gains") for cut in cuts)
-    return (
-        union_all([gains, *trunk_gains])
-        .select("tree", F.posexplode("gains").alias("feature", "gain"))
-        .where(F.col("gain") > 0)
-        .groupBy("tree", "feature")
-        .agg(F.sum("gain").alias("gain"))
-        .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree")))
-        .groupBy("feature")
-        .agg(F.sum("share"))
-    )
-
-
-def forest_predictions(train: SparkRows, scored: SparkRows, forests: Sequence[Forest]) -> DataFrame:
-    """``forest, reading, fold, row_id, y_true, y_pred`` for each forest's held-out fold.
-
-    ``scored`` holds the rows of ``train`` and any test rows; no forest depends on the latter.
-    """
-    forests = _with_trunks(train, forests)
-
-    def cell_votes(table: pa.Table) -> pa.Table:
-        cell, held = _read_cell(table, forests)
-        votes = cell.votes(held.x).T if len(held) else np.empty((0, 0))
-        forest = pa.repeat(table["forest"][0], len(held))
-        return pa.Table.from_batches([replace(held, x=votes).to_arrow(forest=forest)])
-
-    votes, _ = _per_cell(scored, forests, cell_votes, Block.SCHEMA + ", forest int")
-    readings = max(len(forest.readings) for forest in forests)
-    means = F.array(*(F.sum(F.get("x", reading)) for reading in range(readings)))
+        # Rounding removes the trace of the order in which the gains were added up.
+        importances.append(np.round(shares / (shares.sum() or 1), 12))
+    return importances
+
+
+def forest_importance(
+    rows: Rows, columns: Iterable[int], trees: int, seed: int = DEFAULT_SEED, max_bins: int = DEFAULT_BINS
+) -> np.ndarray:
+    """The importances in one forest of fully grown trees."""
+    return forest_importances(rows, [Forest(tuple(columns), trees, seed)], max_bins)[0]
+
+
+def forest_predictions(grown: Iterable[tuple[Grove, DataFrame]], scored: SparkRows) -> DataFrame:
+    """``forest, reading, fold, row_id, y_true, y_pred`` for the ``scored`` rows of each forest's held-out
+    fold, from groves and their subtrees."""
+    sums, forests = None, {}
+    for grove, subtrees in grown:
+        forests |= {crown.number: crown.forest for crown in grove.crowns}
+        votes, coding = grove.votes(subtrees, scored), grove.crowns[0].coding
+        if sums is not None:
+            votes = votes.unionByName(checkpoint(sums))
+        readings = range(max(len(forest.readings) for forest in forests.values()))
+        added = F.array(*(F.sum(F.get("x", reading)) for reading in readings)).alias("x")
+        sums = votes.groupBy("forest", "fold", "row_id").agg(F.first("y").alias("y"), added)
+
+    sizes = str([[reading.trees for reading in forest.readings] for forest in forests.values()])
+    trees = F.get(F.get(F.from_json(F.lit(sizes), "array<array<int>>"), "forest"), "reading")
     return (
-        votes.groupBy("forest", "fold", "row_id")
-        .agg(F.first("y").alias("y_true"), means.alias("means"))
-        .select("forest", "fold", "row_id", "y_true", F.posexplode("means").alias("reading", "y_pred"))
-        .where(F.col("y_pred").isNotNull())
+        sums.select("forest", "fold", "row_id", F.col("y").alias("y_true"), F.posexplode("x").alias("reading", "sum"))
+        .dropna(subset="sum")
+        .withColumn("y_pred", F.col("sum") / trees * float(coding.unit) + float(coding.origin))
+        .drop("sum")
     )
 
 
-def _cell_limit(forests: Sequence[Forest]) -> int:
-    return min(CELL_ROWS, CELL_VALUES // max(forest.width for forest in forests))
-
-
-def _with_trunks(rows: SparkRows, forests: Sequence[Forest]) -> list[Forest]:
-    """Every trunk is a copy of the rows, so there are only as many as variety and parallelism need."""
-    cells = math.ceil(rows.count / _cell_limit(forests))
-    wanted = max(math.ceil(_ENOUGH_CELLS / (cells * len(forests))), MIN_TRUNKS if cells > 1 else 1)
-    return [replace(forest, trunks=min(wanted, MAX_TRUNKS, forest.trees)) for forest in forests]
-
-
-def _read_cell(table: pa.Table, forests: Sequence[Forest]) -> tuple[Cell, Block]:
-    """A group of placed rows as the cell to grow and the rows to predict."""
-    table = table.sort_by("row_id")
-    index, trunk, key, path = (table[name][0].as_py() for name in (*_CELL, "path"))
-    forest, block, held = forests[index], Block.from_arrow(table), table["held"].to_numpy()
-    tree_ids = np.arange(trunk, forest.trees, forest.trunks)
-    return Cell(forest, tree_ids, block.take(~held), key, path), block.take(held)
-
-
-def _per_cell(
-    rows: SparkRows, forests: Sequence[Forest], grow: Callable[[pa.Table], pa.Table], schema: str
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Apply ``grow`` to every cell, once all fit a task. Also returns the cuts that were made."""
-    limit = _cell_limit(forests)
-    cells = sum(forest.trunks for forest in forests) * math.ceil(rows.count / limit)
-    cores = rows.frame.sparkSession.sparkContext.defaultParallelism
-    partitions = min(cells, max(16 * cores, cells // 4), _MAX_PARTITIONS)
-
-    placed, cuts = _at_roots(rows, forests), []
-    if rows.count <= limit:
-        # With one cell per trunk the groups are few, so they are dealt out evenly, not hashed.
-        slot = F.col("forest") * max(forest.trunks for forest in forests) + F.col("trunk")
-        placed = placed.withColumn("copy", F.lit(0))
-    else:
-        slot = F.hash(*_CELL, "copy")
-        placed, cuts = _settled(placed, forests, limit, partitions)
-    dealt = placed.withColumn("slot", F.pmod(slot, partitions)).repartitionById(partitions, "slot")
-    return dealt.groupBy("slot", *_CELL, "copy").applyInArrow(grow, schema), cuts
-
-
-def _at_roots(rows: SparkRows, forests: Sequence[Forest]) -> DataFrame:
-    def copy_per_forest(block: Block) -> Iterator[pa.RecordBatch]:
-        for index, forest in enumerate(forests):
-            used = block if forest.held_out == HOLDOUT else block.take(block.fold != HOLDOUT)
-            if len(used):
-                added = {"forest": np.full(len(used), index, np.int32), "held": used.fold == forest.held_out}
-                yield used.select(forest.columns).to_arrow(**added)
-
-    trunks = F.get(F.lit([forest.trunks for forest in forests]), "forest")
-    return (
-        rows.flat_map(copy_per_forest, _PLACED)
-        .withColumn("trunk", F.explode(F.sequence(F.lit(0), trunks - 1)))
-        .withColumns({"cell": F.lit(0).cast("long"), "path": F.array().cast("array<double>")})
-    )
-
-
-def _settled(
-    placed: DataFrame, forests: Sequence[Forest], limit: int, partitions: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Cut crowded cells until none is left. Each turn divides a cell by up to about a thousand."""
-    settled, cuts = [], []
-    is_crowded = F.col("n_fitting") > limit
-    while True:
-        counts = F.count_if(~F.col("held")).alias("n_fitting"), F.count_if("held").alias("n_held")
-        sizes = checkpoint(placed.groupBy(*_CELL).agg(*counts))
-        cells, crowded = sizes.agg(F.count("*"), F.count_if(is_crowded)).first()
-        sized = placed.join(F.broadcast(sizes) if cells <= _BROADCAST_CELLS else sizes, list(_CELL))
-        settled.append(_with_bounded_copies(sized.where(~is_crowded), limit))
-        if not crowded:
-            return union_all(settled), cuts
-        cuts.append(checkpoint(_cuts(sized.where(is_crowded), forests, limit, partitions)))
-        placed = checkpoint(_routed(sized.where(is_crowded), cuts[-1], limit, partitions))
-
-
-def _parts(rows: Column, limit: int) -> Column:
-    return F.greatest(F.ceil(rows / limit), F.lit(1))
-
-
-def _part_of_row(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("row_id", *_CELL), parts)
-
-
-def _with_bounded_copies(sized: DataFrame, limit: int) -> DataFrame:
-    """A cell with very many rows to predict is grown in several copies that share them out."""
-    copies = _parts(F.col("n_held"), limit)
-    every_copy = F.sequence(F.lit(0).cast("long"), copies - 1)
-    chosen = F.when(F.col("held"), F.array(_part_of_row(copies))).otherwise(every_copy)
-    return sized.withColumn("copy", F.explode(chosen)).drop("n_fitting", "n_held")
-
-
-def _cuts(crowded: DataFrame, forests: Sequence[Forest], limit: int, partitions: int) -> DataFrame:
-    """One row per crowded cell, with the tree that cuts it and the gains of that tree."""
-
-    def cut(table: pa.Table) -> pa.Table:
-        cell, _ = _read_cell(table, forests)
-        tree = cell.cut(table["n_fitting"][0].as_py(), limit)
-        return (
-            table.select([*_CELL, "n_fitting", "n_held"])
-            .slice(0, 1)
-            .append_column("trees", lists_of(cell.tree_ids[None]))
-            .append_column("gains", lists_of(tree.gain_by_feature(cell.forest.width)))
-            .append_column("cut", pa.array([pickle.dumps(tree)]))
-        )
-
-    sample = crowded.where(~F.col("held") & (_part_of_row(F.col("n_fitting")) < limit))
-    schema = (
-        "forest int, trunk int, cell long, n_fitting long, n_held long, "
-        "trees array<long>, gains array<double>, cut binary"
-    )
-    return sample.repartition(partitions, *_CELL).groupBy(*_CELL).applyInArrow(cut, schema)
-
-
-def _routed(crowded: DataFrame, cuts: DataFrame, limit: int, partitions: int) -> DataFrame:
-    """Send the rows of crowded cells through their cuts, a bounded part of a cell per group."""
-
-    def route(part: pa.Table, cut: pa.Table) -> pa.Table:
-        tree: Trees = pickle.loads(cut["cut"][0].as_py())
-        steps: list[list[float]] = [[] for _ in range(len(tree))]
-        for node in np.flatnonzero(tree.is_split):
-            steps[tree.left[node]] = steps[tree.left[node] + 1] = [*steps[node], tree.value[node]]
-        leaf = tree.leaves(Block.from_arrow(part).x)[0] if part.num_rows else np.empty(0, int)
-        child = leaf
-        if len(tree) == 1:
-            # Copies of one sample, or rows of one target: no threshold helps, so deal them out.
-            hands = math.ceil(2 * cut["n_fitting"][0].as_py() / limit)
-            child = (uniform(part["row_id"].to_numpy(), cut["cell"][0].as_py()) * hands).astype(int)
-        taken = pa.array(steps, pa.list_(pa.float64())).take(leaf)
-        return part.append_column("child", pa.array(child)).append_column("steps", taken)
-
-    keys, parts = (*_CELL, "part"), _parts(F.col("n_fitting") + F.col("n_held"), limit)
-    left = crowded.withColumn("part", _part_of_row(parts)).drop("n_fitting", "n_held")
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    right = cuts.select(*_CELL, every_part.alias("part"), "n_fitting", "cut")
-    left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (left, right))
-    added = "trunk int, cell long, path array<double>, part long, child long, steps array<double>"
-    return (
-        left.cogroup(right)
-        .applyInArrow(route, f"{_PLACED}, {added}")
-        .withColumns({"cell": F.xxhash64("cell", "child"), "path": F.concat("path", "steps")})
-        .drop("part", "child", "steps")
-    )
+def group_predictions(rows: GroupRows, forest: Forest, max_bins: int, held: Block) -> np.ndarray:
+    """Per reading and row of the forest's held-out fold: the prediction of a forest on a small group."""
+    sums, numbered = np.zeros((len(held), len(forest.readings))), replace(held, row_id=np.arange(len(held)))
+    for grove in groves(rows, [forest], max_bins):
+        samples = dict(grove.samples(rows.block))
+        for number, *arrived in grove.arrivals(numbered):
+            bundle = grove.bundles[number]
+            votes = bundle.reader(bundle.grow([samples[number]]) if number in samples else None)(*arrived)
+            sums[votes.row_id] += votes.x
+    return Coding.fit(rows, max_bins).from_units(sums / [reading.trees for reading in forest.readings]).T

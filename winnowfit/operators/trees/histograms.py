@@ -8,26 +8,26 @@ Large histograms are shuffled by leaf, and only the best split of each leaf is c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
-from typing import Any
 
 import numpy as np
 
 from winnowfit.catalog import Params
 from winnowfit.errors import InvalidInput
 from winnowfit.operators.blocks import Block
+from winnowfit.operators.passes import Blocks
 from winnowfit.operators.rows import Rows
 from winnowfit.operators.state import RowState, Step
-from winnowfit.operators.trees.binning import MAX_BINS, Coding
-from winnowfit.operators.trees.nodes import Limits, Trees
+from winnowfit.operators.trees.binning import Coding
+from winnowfit.operators.trees.nodes import Limits, Trees, narrowed
 
-MAX_DEPTH = 12
+MAX_LEAVES = 2**12
 
-_SAVE_EVERY = 20
+_SAVE_EVERY = 10
+_ROWS_PER_LEAF = 128
 # Histograms are built, sent and searched in pieces of about this many cells, which stay in cache.
 _PIECE_CELLS = 2**15
-_ALONG = -1
 
 # Given what the trees predict so far, per tree and row: the weight, and the weighted target to fit.
 Summands = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -36,15 +36,14 @@ Summands = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
 def bounded_limits(params: Params) -> Limits:
     """The limits of a tree that is small enough to be sent to every task."""
     limits = Limits.of(params)
-    if limits.max_depth > MAX_DEPTH:
-        raise InvalidInput(f"tuned and boosted trees need a max_depth between 1 and {MAX_DEPTH}")
+    if limits.leaves > MAX_LEAVES:
+        raise InvalidInput(f"max_depth or max_leaf_nodes must keep tuned and boosted trees to {MAX_LEAVES} leaves")
     return limits
 
 
 def coded_state(coded: Rows, limits: Limits, start: Step) -> RowState:
     """Keep coded rows at a byte per cell, in partitions that are larger than their histograms."""
-    leaves = min(2**limits.max_depth, 2 * limits.max_leaves)
-    return RowState(coded, start, _SAVE_EVERY, "tinyint", min_rows=max(2 * MAX_BINS * leaves, 2**12))
+    return RowState(coded, start, _SAVE_EVERY, min_rows=max(_ROWS_PER_LEAF * limits.leaves, 2**12))
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ class _Histograms:
 
     def __getstate__(self) -> dict[str, np.ndarray]:
         """They travel in the smallest integer type that holds them."""
-        return {name: own.astype(np.min_scalar_type(-1 - int(np.abs(own).max()))) for name, own in vars(self).items()}
+        return {name: narrowed(own) for name, own in vars(self).items()}
 
 
 class HistogramGrower:
@@ -72,59 +71,59 @@ class HistogramGrower:
         self._limits, self._penalty = limits, leaf_penalty
         self._first_bin, self._bins = np.cumsum(coding.bins) - coding.bins, int(coding.bins.sum())
 
-    def deepened(
-        self, rows: Rows, trees: Trees, summands: Summands, along: Callable[[Block], Any] = len
-    ) -> tuple[Trees, Any]:
-        """Split every leaf that gains by it, and bring all values and gains up to date.
+    def grow(self, rows: Blocks, count: int, summands: Summands) -> Trees:
+        """Grow so many trees to their limits, best split first.
 
-        Also returns the sum of ``along`` over the blocks, which is taken in the same pass.
+        A pass finds the best splits of the leaves that are new. Under a leaf limit, only the children
+        of the splits that are best so far count as leaves, and growth ends when all of those are known.
         """
-        trees, totals, summed = self.split_leaves(rows, trees, summands, along)
-        for depth in reversed(range(trees.depth.max())):
-            parents = np.flatnonzero(trees.is_split & (trees.depth == depth))
-            totals[:, parents] = totals[:, trees.left[parents]] + totals[:, trees.left[parents] + 1]
-        explained = self._explained(*totals)
-        children = explained[trees.left] + explained[trees.left + trees.is_split]
-        value = totals[1] / np.maximum(totals[0] + self._penalty, 1)
-        trees = replace(trees, gain=(children - explained) * trees.is_split, value=value, rows=totals[0])
-        return trees.pruned(self._limits).between(0), summed
+        trees, measured = Trees.unsplit(*np.zeros((2, count))), np.empty(0, int)
+        leaves = trees.roots
+        while len(leaves):
+            known = len(trees)
+            trees, totals = self.split_leaves(rows, trees, leaves, summands)
+            fresh, parents = np.append(leaves, np.arange(known, len(trees))), leaves[trees.is_split[leaves]]
+            explained, measured = self._explained(*totals), np.append(measured, leaves)
+            trees.rows[fresh] = totals[0, fresh]
+            trees.value[fresh] = totals[1, fresh] / np.maximum(totals[0, fresh] + self._penalty, 1)
+            trees.gain[parents] = explained[known::2] + explained[known + 1 :: 2] - explained[parents]
+            first_children = trees.left[trees.kept_splits(self._limits)]
+            leaves = np.setdiff1d([first_children, first_children + 1], measured)
+            leaves = leaves[self._limits.allow_split(trees.rows[leaves], trees.depth[leaves])]
+        return trees.pruned(self._limits)
 
     def split_leaves(
-        self, rows: Rows, trees: Trees, summands: Summands, along: Callable[[Block], Any] = len
-    ) -> tuple[Trees, np.ndarray, Any]:
-        """One pass: the trees with their best new splits, their leaves' weights and sums, and ``along``."""
+        self, rows: Blocks, trees: Trees, leaves: np.ndarray, summands: Summands
+    ) -> tuple[Trees, np.ndarray]:
+        """One pass: the trees with these leaves split where it gains, and the weights and sums of all these nodes."""
 
-        def measure(block: Block) -> Iterator[tuple[int, Any]]:
-            yield _ALONG, along(block)
-            yield from enumerate(self._histograms(trees, summands, block))
+        def measure(block: Block) -> Iterator[tuple[int, _Histograms]]:
+            return enumerate(self._histograms(trees, leaves, summands, block))
 
-        def finish(total: Any) -> Any:
-            return self._best_splits(total) if isinstance(total, _Histograms) else total
-
-        leaves = np.flatnonzero(~trees.is_split)
-        found = rows.totals(measure, 16 * self._bins * len(leaves), finish)
-        summed = found.pop(_ALONG)
+        found = rows.totals(measure, 16 * self._bins * len(leaves), self._best_splits)
         last_bin, left, whole, useful = (np.concatenate(pieces, axis=-1) for pieces in zip(*found.values()))
         feature = np.searchsorted(self._first_bin, last_bin[useful], side="right") - 1
         grown = trees.split(leaves[useful], feature, last_bin[useful] - self._first_bin[feature])
         totals = np.zeros((2, len(grown)))
         totals[:, leaves] = whole
         totals[:, len(trees) :: 2], totals[:, len(trees) + 1 :: 2] = left[:, useful], (whole - left)[:, useful]
-        return grown, totals, summed
+        return grown, totals
 
-    def _histograms(self, trees: Trees, summands: Summands, block: Block) -> Iterator[_Histograms]:
-        """The histograms of one block for all leaves, a piece of consecutive leaves at a time."""
-        leaf, is_leaf = trees.leaves(block.x), ~trees.is_split
+    def _histograms(self, trees: Trees, leaves: np.ndarray, summands: Summands, block: Block) -> Iterator[_Histograms]:
+        """The histograms of one block for the given leaves, a piece of consecutive leaves at a time."""
+        leaf, place_of = trees.leaves(block.x), np.full(len(trees), -1)
+        place_of[leaves] = np.arange(len(leaves))
         weight, summand = map(np.ravel, np.broadcast_arrays(*summands(block, trees.value.take(leaf))))
-        counted = np.flatnonzero(weight)
-        place = (np.cumsum(is_leaf) - is_leaf).astype(np.min_scalar_type(len(trees))).take(leaf.take(counted))
+        place = narrowed(place_of).take(leaf.ravel())
+        counted = np.flatnonzero((place >= 0) & (weight > 0))
+        place = place[counted]
         order = place.argsort(kind="stable")
         counted, place = counted[order], place[order].astype(int)
         # Weights ride along as the imaginary part, so that one scatter adds up both.
         row, both, width = counted % len(block), summand[counted] + 1j * weight[counted], block.x.shape[1]
 
         step = max(_PIECE_CELLS // width, 1)
-        bounds = [*range(0, is_leaf.sum(), max(_PIECE_CELLS // self._bins, 1)), is_leaf.sum()]
+        bounds = [*range(0, len(leaves), max(_PIECE_CELLS // self._bins, 1)), len(leaves)]
         for (first, stop), (begin, end) in zip(pairwise(bounds), pairwise(place.searchsorted(bounds))):
             totals = np.zeros((stop - first, self._bins), dtype=complex)
             for chunk in (slice(start, min(start + step, end)) for start in range(begin, end, step)):

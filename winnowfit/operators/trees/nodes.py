@@ -11,10 +11,9 @@ import numpy as np
 from winnowfit.catalog import Params
 
 
-def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """A threshold that separates two values, even if they are neighbouring doubles."""
-    middle = below / 2 + above / 2
-    return np.where(middle < above, middle, below)
+def narrowed(whole: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest signed type that holds them."""
+    return whole.astype(np.min_scalar_type(-1 - int(np.abs(whole).max(initial=0))))
 
 
 @dataclass(frozen=True)
@@ -35,6 +34,14 @@ class Limits:
             min_split=params.get("min_samples_split", 2),
         )
 
+    @property
+    def leaves(self) -> float:
+        """The most leaves that a tree can get."""
+        return min(2**self.max_depth, self.max_leaves)
+
+    def allow_split(self, rows: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        return (rows >= max(self.min_split, 2 * self.min_leaf)) & (depth < self.max_depth)
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -58,18 +65,11 @@ class Trees:
     def __len__(self) -> int:
         return len(self.left)
 
-    def __add__(self, other: Trees) -> Trees:
-        """These trees, followed by the other ones."""
-        moved = replace(other, left=other.left + len(self), tree=other.tree + len(self.roots))
-        return Trees(*map(np.concatenate, zip(vars(self).values(), vars(moved).values())))
-
-    def between(self, first: int, stop: float = math.inf) -> Trees:
-        """Some of the trees, without the nodes that pruning has cut off."""
-        kept = self.depth == 0
-        kept[self.left[self.is_split]] = kept[self.left[self.is_split] + 1] = True
-        kept &= (self.tree >= first) & (self.tree < stop)
-        renumbered = replace(self, left=(np.cumsum(kept) - 1)[self.left], tree=self.tree - first)
-        return Trees(*(array[kept] for array in vars(renumbered).values()))
+    def compact(self) -> Trees:
+        """What predictions need of trees on coded rows, in few bytes. Values are rounded to whole units."""
+        whole = {name: narrowed(getattr(self, name)) for name in ("feature", "left", "rows", "depth", "tree")}
+        threshold, value = self.threshold.astype(np.float16), narrowed(np.rint(self.value))
+        return Trees(threshold=threshold, value=value, gain=np.empty(0), **whole)
 
     @property
     def roots(self) -> np.ndarray:
@@ -119,20 +119,24 @@ class Trees:
         left = np.where(kept, self.left, np.arange(len(self)))
         return replace(self, threshold=threshold, left=left, gain=self.gain * kept)
 
+    def stops(self, limits: Limits, nodes: np.ndarray) -> np.ndarray:
+        """Where rows on their way to these nodes end under a lower depth or a higher split minimum."""
+        parent, inner = np.arange(len(self)), np.flatnonzero(self.is_split)
+        parent[self.left[inner]] = parent[self.left[inner] + 1] = inner
+        barred = (self.depth >= limits.max_depth) | (self.rows < limits.min_split)
+        while (climbing := barred[parent[nodes]] & (parent[nodes] != nodes)).any():
+            nodes = np.where(climbing, parent[nodes], nodes)
+        return nodes
+
     def leaves(self, x: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
         """Where rows end up, per tree and row. ``roots`` may name other trees for each row."""
         roots = self.roots[:, None] if roots is None else roots
         cells, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
         node = roots + np.zeros(len(x), dtype=int)
-        for _ in range(self.depth[self.is_split].max(initial=-1) + 1):
+        for _ in range(int(self.depth[self.is_split].max(initial=-1)) + 1):
             value = cells.take(row_start + self.feature.take(node))
             node = self.left.take(node) + (value > self.threshold.take(node))
         return node
 
     def predict(self, x: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
         return self.value.take(self.leaves(x, roots))
-
-    def gain_by_feature(self, width: int) -> np.ndarray:
-        """Per tree and feature: the summed gain of the splits on it."""
-        cells = len(self.roots) * width
-        return np.bincount(self.tree * width + self.feature, self.gain, cells).reshape(-1, width)
