@@ -47,6 +47,26 @@ def test_selection_writes_every_row_unscaled_and_a_rerun_replaces_it(spark, pair
         pd.testing.assert_frame_equal(written, pd.read_parquet(path)[["row_id", *chosen, *LABELS]])
 
 
+def test_text_labels_and_broken_lines_of_csv_input_are_kept_apart(spark, tmp_path):
+    # Made-up lines, the last one broken on purpose.
+    lines = ["a,b,site,y", *(f'{row},{row % 3}," 0{row}, ""x"" ",{2 * row}.0' for row in range(12)), "1,2,3,4,5"]
+    (tmp_path / "samples.csv").write_text("\n".join(lines))
+    paths, one_best = [str(tmp_path / "samples.csv")] * 2, SelectionSettings(["kbest_f"], sizes=[1])
+    folder = Path(run_selection(spark, *paths, str(tmp_path / "out"), one_best, 2, table_format="csv").folder.path)
+    written = pd.concat(pd.read_csv(part, dtype=str) for part in folder.glob("*/*_train.csv/*.csv"))
+    assert written.values.tolist() == [[str(row), f"{row}.0", f' 0{row}, "x" ', f"{2 * row}.0"] for row in range(12)]
+    assert list(pd.read_csv(folder / "quarantine.csv").malformed_lines) == [1, 1]
+    assert list(pd.read_parquet(folder / "quarantine/test").line) == lines[-1:]
+
+
+def test_a_constant_target_gives_full_sets_and_a_report(spark, pair_paths, tmp_path):
+    pd.read_parquet(pair_paths[0]).assign(hl_10=0.1).to_parquet(tmp_path / "constant")
+    paths, settings = [str(tmp_path / "constant")] * 2, SelectionSettings(["lasso", "mrmr"], sizes=[2])
+    selection = run_selection(spark, *paths, str(tmp_path / "out"), settings)
+    assert [own.features for own in selection.sets] == [("feat_1", "feat_2")] * 2
+    assert pd.read_csv(Path(selection.folder.path, "short_sets.csv")).values.tolist() == [["mrmr", "top_2", 0]]
+
+
 def test_impossible_settings_stop_a_job_before_it_writes(spark, pair_paths, tmp_path):
     paths = *pair_paths, str(tmp_path)
     with pytest.raises(InvalidInput, match="between 1 and the 23 features"):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from winnowfit.errors import InvalidInput
 from winnowfit.session import CHECKPOINT_DIR, fresh_folder, shared_folder
-from winnowfit.sources.samples import Dataset, read_samples
+from winnowfit.sources.samples import Dataset, read_input, read_samples
 from winnowfit.sources.storage import VersionedFolder, path_segment
 from winnowfit.sources.tables import KeyedTable, StoredTable
 
@@ -23,6 +23,23 @@ def test_csv_cells_that_are_no_numbers_read_as_null(spark, tmp_path):
     assert sorted(frame.collect()) == [(0, 1, 20, 3), (1, None, None, None), (2, 4, 5, 6)]
 
 
+def test_files_whose_headers_differ_are_refused(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b,y\n1,2,3\n")
+    (tmp_path / "second.csv").write_text("b,a,y\n2,1,3\n")
+    with pytest.raises(InvalidInput, match="same header"):
+        read_samples(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("first", ["a", "row_id", ""])
+def test_lines_of_the_wrong_width_are_set_aside_and_counted(spark, tmp_path, caplog, first):
+    # Made-up lines, broken on purpose.
+    (tmp_path / "samples.csv").write_text(f"{first},b,y\n0,2,3\n1,5,20,200\n2,6\n3,,\n")
+    found = read_input(spark, str(tmp_path / "samples.csv"))
+    assert sorted(found.rows.select("row_id", "y").collect()) == [(0, 3), (3, None)]
+    assert sorted(found.malformed.collect()) == [(1, "1,5,20,200"), (2, "2,6")]
+    assert found.malformed_count == 2 and "2 lines" in caplog.text
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_row_ids_follow_the_input_across_files_and_splits(spark, tmp_path, file_format):
     for name, numbers in (("a", range(40)), ("b", range(40, 900)), ("c", range(900, 1000))):

@@ -11,6 +11,7 @@ from itertools import product
 from winnowfit.errors import InvalidInput
 from winnowfit.functions.numeric import quoted
 from winnowfit.session import concurrently
+from winnowfit.sources.csv_files import RFC_4180
 from winnowfit.sources.samples import Dataset
 from winnowfit.sources.storage import Location, path_segment
 
@@ -70,7 +71,7 @@ def write_set_tables(
     def write(job: tuple[FeatureSet, str]) -> None:
         feature_set, role = job
         columns = ("row_id", *feature_set.features, *dataset.labels_of(role))
-        writer = tables[role].selectExpr(*map(quoted, columns)).write.option("header", True)
+        writer = tables[role].selectExpr(*map(quoted, columns)).write.options(header=True, **RFC_4180)
         writer.save(feature_set.table(folder, role, table_format).path, table_format)
 
     concurrently(dataset.spark, write, product(sets, tables))

@@ -25,10 +25,8 @@ _STORED_PREDICTIONS = (
 # Headers of the CSV reports.
 _PARAMETERS_HEADER = ("Selector", "Method", "Features", "Parameters", "Tuned")
 _TUNING_HEADER = ("Selector", "Method", "Features", "Parameters", "Mean_R2")
-_RESULTS_HEADER = (
-    "Selector", "Name", "MAE_tr", "RMSE_tr", "PCC_tr", "R2_tr",
-    "MAE_te", "RMSE_te", "PCC_te", "R2_te", "Status", "Reason",
-)
+METRIC_HEADERS = ("MAE_tr", "RMSE_tr", "PCC_tr", "R2_tr", "MAE_te", "RMSE_te", "PCC_te", "R2_te")
+_RESULTS_HEADER = ("Selector", "Name", *METRIC_HEADERS, "Status", "Reason")
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -23,8 +23,9 @@ from winnowfit.operators.selectors import SelectionSettings
 from winnowfit.plans.feature_sets import FeatureSet, require_table_format
 from winnowfit.plans.reports import Evaluation, Model, Outcome, write_predictions, write_reports
 from winnowfit.session import concurrently
+from winnowfit.sources.csv_files import Input, write_quarantine
 from winnowfit.sources.frames import collect_at_most
-from winnowfit.sources.samples import Dataset, read_samples
+from winnowfit.sources.samples import Dataset, read_pair
 from winnowfit.sources.storage import Location, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -80,9 +81,9 @@ def evaluate_models(
     """Predict out of fold and on the test table with every model, and store all reports.
 
     All linear models form one batch that shares its passes over the rows. The others are batched
-    by learner and feature set, which bounds what is shuffled or sent to tasks at a time. With
-    ``keep_going`` a batch that fails is tried again model by model, and only the models that
-    fail alone are recorded as failed.
+    by learner and features, which bounds what is shuffled or sent to tasks at a time and fits
+    equal sets once. With ``keep_going`` a batch that fails is tried again model by model, and
+    only the models that fail alone are recorded as failed.
     """
     train = rows.standardized() if settings.scale else rows
     scored = train.followed_by(scan_rows(dataset.test, dataset.features, dataset.target, HOLDOUT))
@@ -94,7 +95,7 @@ def evaluate_models(
         trials, searches = zip(*choose_trials(train, learner, pairs, settings.tune))
         predictions = learner.predictions(train, scored, trials)
         path = write_predictions(predictions, batch, folder, name, settings.prediction_format)
-        return [Outcome(m, t.params, s, path) for m, t, s in zip(batch, trials, searches)]
+        return [Outcome(m, t.record, s, path) for m, t, s in zip(batch, trials, searches)]
 
     def run(batch: Sequence[Model], name: str) -> list[Outcome]:
         try:
@@ -111,7 +112,7 @@ def evaluate_models(
     batches = defaultdict(list)
     for model in models:
         learner = settings.learner_of(model.algo)
-        batches[learner, None if learner is LINEAR else model.feature_set].append(model)
+        batches[learner, None if learner is LINEAR else model.feature_set.features].append(model)
     numbered = [(batch, f"b{number}") for number, batch in enumerate(batches.values())]
     by_batch = concurrently(dataset.spark, lambda job: run(*job), numbered)
     return write_reports([outcome for own in by_batch for outcome in own], folder, settings.prediction_format)
@@ -136,17 +137,20 @@ def train_algorithms(
     output_dir: str,
     set_name: str = DEFAULT_SET_NAME,
     keep_going: bool = False,
+    inputs: Mapping[str, Input] | None = None,
 ) -> Evaluation:
     """Evaluate algorithms on all features of one train and test pair.
 
     With ``keep_going`` an unknown code or a failing algorithm is recorded with its reason, and
-    the others still run. Without, the first problem stops the job.
+    the others still run. Without, the first problem stops the job. The malformed lines of the
+    ``inputs`` from which the dataset was read are stored with the results.
     """
     models = settings.models([FeatureSet(UNSELECTED, set_name, dataset.features)])
     if not keep_going:
         for model in models:
             regressor(model.algo)
     with VersionedFolder(dataset.spark, output_dir).new_version() as folder:
+        write_quarantine(inputs or {}, folder)
         return evaluate_on_own_rows(dataset, models, settings, folder, keep_going)
 
 
@@ -163,9 +167,9 @@ def run_training(
 ) -> Evaluation:
     """``train_algorithms`` on two stored tables. ``drop`` names columns that are no features,
     such as other labels; names that a table lacks are ignored."""
-    train, test = read_samples(spark, train_path), read_samples(spark, test_path)
-    dataset = Dataset.from_label_name(train, test, label, drop)
-    return train_algorithms(dataset, settings, output_dir, set_name, keep_going)
+    inputs = read_pair(spark, train_path, test_path)
+    dataset = Dataset.from_label_name(inputs["train"].rows, inputs["test"].rows, label, drop)
+    return train_algorithms(dataset, settings, output_dir, set_name, keep_going, inputs)
 
 
 def _entries(contents: DataFrame) -> list[str]:

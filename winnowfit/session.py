@@ -7,6 +7,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
@@ -37,6 +38,8 @@ _SESSION_DEFAULTS = {
 
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
+_cache_lock = threading.Lock()
+_cache_users: Counter[int] = Counter()
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -72,6 +75,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return _unused_path(shared_folder(spark), name)
 
 
+def scratch_table(frame: DataFrame, name: str) -> DataFrame:
+    """A Parquet copy of ``frame`` in the shared folder, which lasts as long as the application."""
+    copy = Location(frame.sparkSession, scratch_folder(frame.sparkSession, name))
+    stored = copy.write_table(frame)
+    copy.remove_at_exit()
+    return stored
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """An unused output path under ``spark.winnowfit.outputDir``, else in the shared folder."""
     return _unused_path(spark.conf.get(OUTPUT_DIR, None) or shared_folder(spark), name)
@@ -85,11 +96,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the length of a ``with`` block."""
+    """Keep ``frame`` cached for the length of a ``with`` block.
+
+    Spark caches by plan, so jobs that run side by side may share an entry. The last to leave drops it.
+    """
+    plan = frame.semanticHash()
+    with _cache_lock:
+        if not _cache_users[plan]:
+            frame.persist()
+        _cache_users[plan] += 1
     try:
-        yield frame.persist()
+        yield frame
     finally:
-        frame.unpersist()
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                frame.unpersist()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -3,80 +3,48 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, NumericType, StructType, TimestampType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, StringType
 
 from winnowfit.catalog import DEFAULT_LABEL_COUNT
 from winnowfit.errors import InvalidInput
-from winnowfit.functions.numeric import quoted
-from winnowfit.session import checkpoint, scratch_folder
-from winnowfit.sources.frames import scan_partitions
+from winnowfit.session import concurrently
+from winnowfit.sources.csv_files import BOOKKEEPING, Input, read_csv_files
+from winnowfit.sources.numbering import numbered_scan
 from winnowfit.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
-# Columns that describe a sample and are neither features nor labels.
-BOOKKEEPING = {"row_id": LongType(), "batch_id": LongType(), "measured_at": TimestampType()}
-
-_BROADCAST_SPLITS = 100_000
 _PARQUET_MAGIC = b"PAR1"
-_CSV_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": True,
-    "ignoreTrailingWhiteSpace": True,
-    "recursiveFileLookup": True,
-}
 
 
-def read_samples(spark: SparkSession, path: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str, text_labels: int = 0) -> Input:
     """Read a Parquet table, or CSV text with a header, as a file or as a folder of files.
 
-    A table without a ``row_id`` column gets one: each row's place in the input, from 0.
+    A table without a ``row_id`` column gets one: each row's place in the input, from 0. The last
+    ``text_labels`` columns of CSV are kept as text, and its lines of the wrong width are set aside.
     """
     first = Location(spark, path).require("the input").first_data_file()
     if first is None:
         raise FileNotFoundError(f"the input holds no file: {path}")
-    is_parquet = first.read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
-    frame = spark.read.parquet(path) if is_parquet else _read_csv(spark, path)
-    return frame if "row_id" in frame.columns else _numbered(frame)
-
-
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The schema comes from the header alone; a cell that is no number reads as null."""
-    header = spark.read.csv(path, **_CSV_OPTIONS).first()
-    if header is None:
-        raise InvalidInput(f"no header line in {path}")
-    names = [name or f"unnamed_{place}" for place, name in enumerate(header)]
-    repeated = [name for name, times in Counter(map(str.lower, names)).items() if times > 1]
-    if repeated:
-        raise InvalidInput(f"column names occur twice in {path}, ignoring case: {repeated}")
-    schema = StructType()
-    for name in names:
-        schema.add(name, BOOKKEEPING.get(name, DoubleType()))
-    return spark.read.csv(path, schema, header=True, **_CSV_OPTIONS)
-
-
-def _numbered(frame: DataFrame) -> DataFrame:
-    """A Parquet copy in the shared folder with a ``row_id``: the rows of earlier splits plus the
-    place in its own. Later passes read that copy, and only the columns that they need."""
-    spark, split = frame.sparkSession, F.struct("_metadata.file_path", "_metadata.file_block_start")
-    # How files are split depends on the executors present, so the scan is fixed once.
-    scanned = checkpoint(frame.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_place")))
-    earlier_rows = F.sum("rows").over(Window.orderBy("_split")) - F.col("rows")
-    offsets = (
-        scanned.groupBy("_split")
-        .agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
-        .select("_split", (earlier_rows - F.col("first")).alias("_offset"))
-    )
-    if scan_partitions(frame) + len(frame.inputFiles()) <= _BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    numbered = scanned.join(offsets, "_split").selectExpr("_place + _offset AS row_id", *map(quoted, frame.columns))
-    return Location(spark, scratch_folder(spark, "numbered")).write_table(numbered)
+    if first.read_bytes(len(_PARQUET_MAGIC)) != _PARQUET_MAGIC:
+        return read_csv_files(spark, path, text_labels)
+    frame = spark.read.parquet(path)
+    return Input(frame if "row_id" in frame.columns else numbered_scan(frame))
+
+
+def read_samples(spark: SparkSession, path: str, text_labels: int = 0) -> DataFrame:
+    """Just the rows of ``read_input``."""
+    return read_input(spark, path, text_labels).rows
+
+
+def read_pair(spark: SparkSession, train_path: str, test_path: str, text_labels: int = 0) -> dict[str, Input]:
+    """The ``train`` and the ``test`` input, read side by side."""
+    inputs = concurrently(spark, lambda path: read_input(spark, path, text_labels), (train_path, test_path))
+    return dict(zip(("train", "test"), inputs))
 
 
 def split_labels(frame: DataFrame, label_count: int) -> tuple[tuple[str, ...], tuple[str, ...]]:
@@ -104,7 +72,10 @@ def common_features(train: Sequence[str], test: Sequence[str]) -> tuple[str, ...
 
 @dataclass(frozen=True)
 class Dataset:
-    """A training table, perhaps its held-out partner, and the roles of their columns."""
+    """A training table, perhaps its held-out partner, and the roles of their columns.
+
+    Labels may be text. A target cell that is no decimal number then counts as missing.
+    """
 
     train: DataFrame
     test: DataFrame | None
@@ -113,10 +84,9 @@ class Dataset:
     target: str
 
     def __post_init__(self) -> None:
-        used = {*self.features, self.target}
+        kinds = dict.fromkeys(self.features, NumericType) | {self.target: NumericType | StringType}
         for role, frame in self.tables().items():
-            fields = (field for field in frame.schema if field.name in used)
-            other = [field.name for field in fields if not isinstance(field.dataType, NumericType)]
+            other = [own.name for own in frame.schema if not isinstance(own.dataType, kinds.get(own.name, object))]
             if other:
                 raise InvalidInput(f"columns of the {role} table are not numeric: {other[:5]}")
 

@@ -82,23 +82,28 @@ class Location:
         with closing(files.open(path)) as stream:
             return bytes(stream.readNBytes(limit))
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file; it must not exist yet."""
+    def write_bytes(self, content: bytes, overwrite: bool = False) -> None:
+        """Create a small file; unless it may be overwritten, it must not exist yet."""
         files, path = self._open()
-        with closing(files.create(path, False)) as stream:
+        with closing(files.create(path, overwrite)) as stream:
             stream.write(bytearray(content))
 
-    def write_csv(self, header: Sequence[str], rows: Iterable[Sequence]) -> None:
+    def write_csv(self, header: Sequence[str], rows: Iterable[Sequence], overwrite: bool = False) -> None:
         """Create a single CSV file with a short report, such as one line per model."""
         text = io.StringIO()
         csv.writer(text, lineterminator="\n").writerows([header, *rows])
-        self.write_bytes(text.getvalue().encode())
+        self.write_bytes(text.getvalue().encode(), overwrite)
 
     def write_table(self, frame: DataFrame) -> DataFrame:
         """Store ``frame`` here as Parquet and return the stored copy."""
         frame.write.parquet(self.path)
         return self.read_table(frame.schema)
 
+    def remove_at_exit(self) -> None:
+        """Have a working copy that this application made removed when it ends."""
+        files, path = self._open()
+        files.deleteOnExit(path)
+
     def read_table(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path)
