@@ -13,6 +13,7 @@ LINEAR_SIGNALS, CURVED_SIGNAL = {"feat_1", "feat_4", "feat_7"}, "feat_9"
 CONSTANT, TWINS = "feat_6", ("feat_10", "feat_13")
 
 BIG_ID = 2**40
+_CSV_FEATURES = [*(f"g{number}" for number in range(1, 10)), "pH 7.4", '"mass, dry"', "Länge"]
 _START = datetime(2025, 1, 1, tzinfo=UTC)
 _TIMESTAMP = pa.timestamp("us", "UTC")
 
@@ -103,6 +104,23 @@ def _csv_lines(rng):
     return pa.Table.from_pylist(rows).take(rng.permutation(len(rows)))
 
 
+def _large_csv(rng, features, rows, kept=None):
+    """The shuffled lines of a file with text labels and broken lines; ``kept`` cuts it short."""
+    texts = ["007", "NA", "null", " padded ", "back\\slash\\", '"a, b"', '"say ""hi"""', '""', "", "größe", "#"]
+    texts.append("x" * 30_000)
+    _, *numbers = csv_text(rng, features, rows, LABELS[-2:])
+    lines = [",".join([*features, "site", "lot", "remark", "note", *LABELS[-2:]])]
+    for line in numbers:
+        cells, label, target = line.rsplit(",", 2)
+        lines.append(",".join([cells, *(texts[place] for place in rng.integers(0, len(texts), 4)), label, target]))
+    rest = lines[1].partition(",")[2]
+    odd = [f"{cell},{rest}" for cell in ("", "NA", "inf", "7d", "1e999", '"1.5e-1"', " 2. ")]
+    lines[20:20] = ["", "   ", lines[0], lines[3], rest, f"1,2,{rest}", lines[4] + ",", lines[5] + "x", *odd]
+    lines = lines[: None if kept is None else kept + 1]
+    offsets = np.cumsum([0, *(len(line) + 1 for line in lines[:-1])]) + BIG_ID * (np.arange(len(lines)) > 25)
+    return pa.table({"byte_offset": offsets, "line": lines}).take(rng.permutation(len(lines)))
+
+
 def _run_requests():
     usual = {"dataset_id": BIG_ID, "target_col": "hl_10", "methods": ["kbest_f"], "sizes": [2, 4]}
     changes = [
@@ -236,6 +254,8 @@ def write_tables(folder, train_rows=None):
         "selection_log": _selection_log(rng),
         "prediction_log": _prediction_log(rng),
         "feature_lists": _feature_lists(),
+        "train_csv": _large_csv(rng, [*_CSV_FEATURES, "train only"], 60, train_rows),
+        "test_csv": _large_csv(rng, ["test only", *_CSV_FEATURES[::-1]], 30),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -1,4 +1,4 @@
-"""The command line: ``select`` features, ``train`` regressors, or do both as a ``benchmark``."""
+"""The command line: select features, train regressors, do both, or store and apply the best model."""
 
 from __future__ import annotations
 
@@ -15,11 +15,14 @@ from winnowfit.errors import InvalidInput
 from winnowfit.functions.metrics import SPLIT_METRICS
 from winnowfit.operators.selectors import SelectionSettings
 from winnowfit.plans.benchmark import run_benchmark
+from winnowfit.plans.best_model import score_samples, store_best_model
 from winnowfit.plans.feature_sets import TABLE_FORMATS
+from winnowfit.plans.folder_training import train_from_folder
 from winnowfit.plans.reports import Evaluation
 from winnowfit.plans.selection import run_selection
 from winnowfit.plans.training import TrainingSettings, read_algorithm_list, run_training
 from winnowfit.session import build_session
+from winnowfit.sources.samples import Dataset, read_samples
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,6 @@ def _add_selection_options(command: ArgumentParser) -> None:
     add = command.add_argument_group("selection").add_argument
     add("--label-count", type=int, help="how many trailing columns are labels")
     add("--target", help="the label to select for; by default the last")
-    add("--table-format", choices=TABLE_FORMATS, help="of the reduced tables")
     add("--methods", dest="selection.methods", nargs="+", choices=METHODS, metavar="KEY", help=", ".join(METHODS))
     add("--sizes", dest="selection.sizes", nargs="+", type=int, metavar="K", help="features per set")
     add("--raw-selection", dest="selection.scale", action="store_false", help="select on unscaled features")
@@ -60,17 +62,27 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("winnowfit", description="Feature selection and regression benchmarks on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     parsers = {}
-    for run in (select, train, benchmark):
-        parsers[run] = command = commands.add_parser(run.__name__, help=run.__doc__, argument_default=SUPPRESS)
-        command.set_defaults(run=run)
-        command.add_argument("train_path", help="CSV or Parquet, a file or a folder")
-        command.add_argument("test_path", help="the held-out table")
-        command.add_argument("output_dir", help="each run writes a new numbered version here")
-    _add_selection_options(parsers[select])
-    _add_selection_options(parsers[benchmark])
-    _add_training_options(parsers[benchmark], needs_label=False)
-    _add_training_options(parsers[train], needs_label=True)
-    parsers[train].add_argument("--drop", nargs="+", metavar="COLUMN", help="columns that are no features")
+    for run in (select, train, benchmark, train_folder, best_model, score):
+        name = run.__name__.replace("_", "-")
+        parsers[run] = commands.add_parser(name, help=run.__doc__, argument_default=SUPPRESS)
+        parsers[run].set_defaults(run=run)
+    for run in (select, train, benchmark, best_model):
+        parsers[run].add_argument("train_path", help="CSV or Parquet, a file or a folder")
+        parsers[run].add_argument("test_path", help="the held-out table")
+    parsers[train_folder].add_argument("selection_dir", help="the output of an earlier selection")
+    parsers[train_folder].add_argument("--methods", nargs="+", default=METHODS, metavar="KEY", help="by default all")
+    parsers[score].add_argument("samples_path", help="the table to predict; it needs no labels")
+    parsers[score].add_argument("model_dir", help="the output of best-model")
+    for run in (select, train, benchmark, best_model, score):
+        parsers[run].add_argument("output_dir", help="each run writes a new numbered version here")
+    for run in (select, benchmark, best_model):
+        _add_selection_options(parsers[run])
+    for run in (select, benchmark):
+        parsers[run].add_argument("--table-format", choices=TABLE_FORMATS, help="of the reduced tables")
+    for run in (train, train_folder, benchmark, best_model):
+        _add_training_options(parsers[run], needs_label=run in (train, train_folder))
+    for run in (train, train_folder):
+        parsers[run].add_argument("--drop", nargs="+", metavar="COLUMN", help="columns that are no features")
     parsers[train].add_argument("--set-name", help="what the reports call these features")
     return parser
 
@@ -112,6 +124,30 @@ def benchmark(spark: SparkSession, options: Options) -> int:
     return _report(run_benchmark(spark, selection=selection, training=training, **options).evaluation)
 
 
+def train_folder(spark: SparkSession, options: Options) -> int:
+    """Score every algorithm on every set that an earlier selection stored."""
+    results = train_from_folder(spark, settings=_training_settings(spark, options), **options)
+    results.select("method", "set_name", "algo", *SPLIT_METRICS, "reason").show(results.count(), truncate=False)
+    return 0 if results.dropna(subset="reason").isEmpty() else EXIT_SOME_MODELS_FAILED
+
+
+def best_model(spark: SparkSession, options: Options) -> int:
+    """Store the method, size and algorithm with the least cross-validated error."""
+    selection, training = SelectionSettings(**_taken(options, "selection.")), _training_settings(spark, options)
+    tables = [read_samples(spark, options.pop(name)) for name in ("train_path", "test_path")]
+    model_dir, label = options.pop("output_dir"), options.pop("label", None)
+    dataset = Dataset.from_label_block(*tables, **options)
+    model = store_best_model(dataset.predicting(label or dataset.target), selection, training, model_dir)
+    print(f"{model.algo} on {model.method} {model.set_name} is stored in {model_dir}")
+    return 0
+
+
+def score(spark: SparkSession, options: Options) -> int:
+    """Predict new samples with a stored model."""
+    score_samples(read_samples(spark, options.pop("samples_path")), **options).groupBy("status").count().show()
+    return 0
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(arguments))
