@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def supplied_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the supplied tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
