@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
