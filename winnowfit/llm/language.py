@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from winnowfit.llm.batches import map_texts, unicode_texts
 from winnowfit.llm.documents import texts_of, whole_text
 from winnowfit.session import checkpoint
-from winnowfit.sources.frames import collect_at_most, spread
+from winnowfit.sources.frames import collect_at_most, small_frame, spread
 
 UNDETERMINED = "und"
 DIMENSION_BITS = 15
@@ -36,6 +36,7 @@ REJECTED_SHARE = 0.002
 _LONGEST_GRAM = 3
 _CHARACTERS_AT_ONCE = 2**18
 _KMEANS_STEPS = 20
+_SPARE_EXAMPLES = 20
 # Distances are counted in so many equal steps, and a radius lies this far beyond its quantile.
 _DISTANCE_STEPS, _RADIUS_MARGIN = 1000, 0.05
 # Knuth's multiplier for 32-bit hashing.
@@ -175,12 +176,17 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _examples(texts: DataFrame, limit: int) -> DataFrame:
-    """Spark keeps each task's first hashes per language before it shuffles, so no language is gathered."""
+    """At most ``limit`` distinct texts per language. Each is thinned to about twice that before it is ranked."""
     keys = ["lang", "text_hash"]
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("text_hash"))
-    drawn = checkpoint(hashed.select(*keys).distinct().withColumn("place", place).where(F.col("place") <= limit))
-    collect_at_most(drawn.where("place = 1"), MAX_CENTROIDS, "languages")
+    distinct = checkpoint(hashed.select(*keys).distinct())
+    sizes = collect_at_most(distinct.groupBy("lang").count(), MAX_CENTROIDS, "languages")
+    drawn = (
+        distinct.join(F.broadcast(small_frame(texts.sparkSession, sizes, "lang string, size long")), "lang")
+        .where(F.pmod("text_hash", "size") < 2 * limit + _SPARE_EXAMPLES)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("text_hash")))
+        .where(F.col("place") <= limit)
+    )
     return hashed.join(F.broadcast(drawn), keys, "left_semi").dropDuplicates(keys)
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from winnowfit.llm.batches import map_texts, unicode_texts
 from winnowfit.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, row_key, texts_of, without_rows
-from winnowfit.llm.groups import shuffle_partitions
 from winnowfit.llm.ordinal import SparseRows, fit_ordinal, grade_probabilities
 from winnowfit.session import checkpoint
 from winnowfit.sources.frames import spread
@@ -127,8 +126,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The distinct texts of at most ``limit`` labelled ids, with their ``grade``."""
     graded = labels.select(F.col("doc_id").cast("long"), F.col("grade").cast("int")).dropna()
     drawn = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(limit)
-    examples = texts_of(docs).join(F.broadcast(drawn), "doc_id").repartition(shuffle_partitions(docs), "text")
-    distinct = examples.groupBy("text").agg(F.max("grade").alias("grade"))
+    distinct = texts_of(docs).join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("grade").alias("grade"))
     return checkpoint(distinct.withColumn("text_hash", F.xxhash64("text")))
 
 
