@@ -19,7 +19,7 @@ from winnowfit.session import fresh_folder
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop every document that is more likely toxic than not."""
-    return drop_toxic(docs, model_from_flags(docs, table(spark, sf_dir, "labels")))
+    return drop_toxic(docs, model_from_flags(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
