@@ -62,7 +62,8 @@ class Forest:
 
     @property
     def rule(self) -> SplitRule:
-        return SplitRule(self.width, max(int(_FEATURES_PER_SPLIT[self.max_features](self.width)), 1), self.limits)
+        drawn = max(int(_FEATURES_PER_SPLIT[self.max_features](self.width)), 1)
+        return SplitRule(self.width, drawn, self.limits, random_ties=self.bootstrap)
 
     @property
     def cell_rows(self) -> int:

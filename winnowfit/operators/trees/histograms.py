@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +25,7 @@ from winnowfit.operators.trees.nodes import Limits, Trees, narrowed
 
 MAX_LEAVES = 2**12
 
+_PASS_BYTES = 2**28
 _SAVE_EVERY = 10
 _ROWS_PER_LEAF = 128
 # Histograms are built, sent and searched in pieces of about this many cells, which stay in cache.
@@ -95,13 +97,18 @@ class HistogramGrower:
     def split_leaves(
         self, rows: Blocks, trees: Trees, leaves: np.ndarray, summands: Summands
     ) -> tuple[Trees, np.ndarray]:
-        """One pass: the trees with these leaves split where it gains, and the weights and sums of all these nodes."""
+        """The trees with these leaves split where it gains, and the weights and sums of all these nodes.
 
-        def measure(block: Block) -> Iterator[tuple[int, _Histograms]]:
-            return enumerate(self._histograms(trees, leaves, summands, block))
+        That is one pass, or several if the histograms are very large.
+        """
+
+        def measure(some: np.ndarray, block: Block) -> Iterator[tuple[int, _Histograms]]:
+            return enumerate(self._histograms(trees, some, summands, block))
 
-        found = rows.totals(measure, 16 * self._bins * len(leaves), self._best_splits)
-        last_bin, left, whole, useful = (np.concatenate(pieces, axis=-1) for pieces in zip(*found.values()))
+        found, step = [], max(_PASS_BYTES // (16 * self._bins), 1)
+        for some in (leaves[first : first + step] for first in range(0, len(leaves), step)):
+            found += rows.totals(partial(measure, some), 16 * self._bins * len(some), self._best_splits).values()
+        last_bin, left, whole, useful = (np.concatenate(pieces, axis=-1) for pieces in zip(*found))
         feature = np.searchsorted(self._first_bin, last_bin[useful], side="right") - 1
         grown = trees.split(leaves[useful], feature, last_bin[useful] - self._first_bin[feature])
         totals = np.zeros((2, len(grown)))

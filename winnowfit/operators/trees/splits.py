@@ -44,11 +44,13 @@ def child_keys(keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SplitRule:
-    """Each node chooses among ``drawn`` of the ``width`` features."""
+    """Each node chooses among ``drawn`` of the ``width`` features. Without ``random_ties``, as suits a
+    single tree, the earliest of equally good columns wins."""
 
     width: int
     drawn: int
     limits: Limits
+    random_ties: bool = True
 
     def candidates(self, keys: np.ndarray) -> np.ndarray:
         """A column of features for each node, or a single one if all nodes have the same."""
@@ -57,13 +59,19 @@ class SplitRule:
             return features[:, None]
         return _turn(features, keys[:, None]).argpartition(self.drawn, axis=1)[:, : self.drawn].T
 
+    def first_best(self, scores: np.ndarray, candidates: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node: the place among the candidates, and the feature, that has the highest score."""
+        turn = _turn(candidates, keys) if self.random_ties else candidates.astype(np.uint64)
+        winner = np.where(scores == scores.max(axis=0), turn, np.iinfo(np.uint64).max).argmin(axis=0)
+        return winner, candidates[winner, np.arange(len(keys)) % candidates.shape[1]]
+
     def from_histograms(self, histograms: np.ndarray, keys: np.ndarray) -> Splits:
         """``histograms`` has rows, weights and target sums, each by candidate, node and bin."""
         left = histograms.cumsum(axis=3, dtype=float)
         whole, nodes = left[..., -1:], np.arange(len(keys))
         scores = _scores(left[2] * whole[1] - whole[2] * left[1], np.maximum(left[1] * (whole[1] - left[1]), 1))
         scores *= np.minimum(left[0], whole[0] - left[0]) >= self.limits.min_leaf
-        winner, feature = _first_best(scores.max(axis=2), self.candidates(keys), keys)
+        winner, feature = self.first_best(scores.max(axis=2), self.candidates(keys), keys)
         scores, left = scores[winner, nodes], left[:, winner, nodes]
         last = scores.argmax(axis=1)
         below, whole = left[:, nodes, last], left[:, :, -1]
@@ -80,7 +88,7 @@ class SplitRule:
         while (growing := self.limits.allow_split(trees.rows[nodes], depth)).any():
             row, nodes, keys = row[growing.repeat(trees.rows[nodes])], nodes[growing], keys[growing]
             level = _Level(codes, row, trees.rows[nodes], weight[row], y[row])
-            splits, row = level.best_splits(self.candidates(keys), keys, self.limits.min_leaf)
+            splits, row = level.best_splits(self, keys)
             made, known = splits.gain > 0, len(trees)
             row, trees = row[made.repeat(trees.rows[nodes])], splits.applied(trees, nodes)
             nodes, keys = np.arange(known, len(trees)), child_keys(keys[made])
@@ -109,12 +117,6 @@ def _scores(imbalance: np.ndarray, weight_product: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _first_best(scores: np.ndarray, candidates: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per node: the place among the candidates, and the feature, that has the highest score."""
-    winner = np.where(scores == scores.max(axis=0), _turn(candidates, keys), np.iinfo(np.uint64).max).argmin(axis=0)
-    return winner, candidates[winner, np.arange(len(keys)) % candidates.shape[1]]
-
-
 class _Level:
     """The rows of many nodes, lying node by node, so that one sort per feature serves all of them."""
 
@@ -135,14 +137,15 @@ class _Level:
         keys = (self._owner << 8 + self._place_bits) | self._place
         self._keys = keys.astype(np.uint32) if len(sizes) << 8 + self._place_bits <= 2**32 else keys
 
-    def best_splits(self, candidates: np.ndarray, keys: np.ndarray, min_leaf: float) -> tuple[Splits, np.ndarray]:
+    def best_splits(self, rule: SplitRule, keys: np.ndarray) -> tuple[Splits, np.ndarray]:
         """The splits, and the rows in an order in which each node's left side comes first."""
-        allowed, step = self._fewer[:-1] >= min_leaf, max(_GROUP_CELLS // len(self._row), 1)
+        candidates, allowed = rule.candidates(keys), self._fewer[:-1] >= rule.limits.min_leaf
+        step = max(_GROUP_CELLS // len(self._row), 1)
         best = [
             np.maximum.reduceat(self._cuts(candidates[first : first + step], allowed)[0], self._starts, axis=1)
             for first in range(0, len(candidates), step)
         ]
-        _, feature = _first_best(np.concatenate(best), candidates, keys)
+        _, feature = rule.first_best(np.concatenate(best), candidates, keys)
         (scores,), (order,) = self._cuts(feature[None], allowed)
         top, row = np.maximum.reduceat(scores, self._starts), self._row[order]
         places = np.where(scores == top[self._owner], np.arange(len(row)), len(row))
