@@ -34,6 +34,8 @@ CHUNK_BYTES = 512
 
 _HASHED_BYTES = 16
 _SCANNED_AT_ONCE = 2**16
+# The ids of a frequent chunk are sent out in copies, each of which serves about so many documents.
+_USES_PER_COPY = 256
 
 
 def encode(
@@ -53,14 +55,16 @@ def encode(
 
     def encode_batch(batch: pa.RecordBatch) -> dict:
         codec = codec_of(definition.value)
-        shared = batch["shared"].flatten()
-        known = dict(zip(shared.field("digest").to_pylist(), shared.field("ids").to_pylist()))
+        sent = batch["shared"].flatten()
+        known = dict(zip(sent.field("digest").to_pylist(), map(codec.widened, sent.field("ids").to_pylist())))
         ids, reused = zip(*encode_chunked(codec, utf8_texts(batch), chunk_bytes, known))
         columns = {"n_tokens": [len(packed) // 4 for packed in ids], "ids": ids, "reused_bytes": reused}
         return columns | ({"decoded": codec.decode(ids)} if round_trip else {})
 
-    reusable = _shared_chunk_ids(texts, definition, chunk_bytes)
-    sharing, others = split_by_keys(texts, reusable)
+    shared, uses = _shared_chunks(texts, chunk_bytes)
+    served = uses.join(_encoded_once(texts, shared, definition, chunk_bytes), ["chunk", "copy"])
+    reusable = served.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("digest", "ids")).alias("shared"))
+    sharing, others = split_by_keys(texts, uses)
     supplied = sharing.join(reusable, ROW_KEY, "left").unionByName(others, allowMissingColumns=True)
     schema = "doc_id long, n_tokens long, ids binary, reused_bytes long" + (", decoded string" if round_trip else "")
     return map_texts(supplied, encode_batch, schema)
@@ -138,28 +142,36 @@ def _short_hash(chunk: bytes) -> int:
     return xxh3_64_intdigest(chunk) >> 1
 
 
-def _shared_chunk_ids(texts: DataFrame, definition: Broadcast, chunk_bytes: int) -> DataFrame:
-    """Per row key, ``shared``: the digest and ids of each of its chunks that another row holds too."""
+def _shared_chunks(texts: DataFrame, chunk_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The chunks that several rows hold, with their owner's row key and their number of ``copies``,
+    and every use of one by a row, with the ``copy`` that serves it."""
 
     def list_chunks(batch: pa.RecordBatch) -> dict:
         return {"chunks": [list(set(map(_short_hash, chunks_of(text, chunk_bytes)))) for text in utf8_texts(batch)]}
 
-    def encode_owned(batch: pa.RecordBatch) -> dict:
-        codec, chunks = codec_of(definition.value), {}
-        for text, owned in zip(utf8_texts(batch), batch["owned"].to_pylist()):
-            by_hash = {_short_hash(chunk): chunk for chunk in chunks_of(text, chunk_bytes)}
-            chunks.update((short, by_hash[short]) for short in owned)
-        digests = list(map(xxh3_128_digest, chunks.values()))
-        return {"chunk": list(chunks), "digest": digests, "ids": codec.encode_all(list(chunks.values()))}
-
     listed = checkpoint(map_texts(texts, list_chunks, f"{ROW_KEY_SCHEMA}, chunks array<long>"))
     holders = listed.select(*ROW_KEY, F.explode("chunks").alias("chunk"))
     counted = holders.groupBy("chunk").agg(F.count("*").alias("holders"), F.min(F.struct(*ROW_KEY)).alias("owner"))
-    shared = checkpoint(counted.where("holders > 1").select("chunk", "owner.*"))
+    copies = F.ceil(F.col("holders") / _USES_PER_COPY).alias("copies")
+    shared = checkpoint(counted.where("holders > 1").select("chunk", "owner.*", copies))
+
+    suspects = sieved(holders, shared, ["chunk"]).where("suspect")
+    uses = looked_up(suspects, shared.select("chunk", "copies"), "chunk", "key_hash").dropna(subset="copies")
+    return shared, checkpoint(uses.select(*ROW_KEY, "chunk", F.pmod("key_hash", "copies").alias("copy")))
+
+
+def _encoded_once(texts: DataFrame, shared: DataFrame, definition: Broadcast, chunk_bytes: int) -> DataFrame:
+    """``chunk, copy, digest, ids`` for all copies of the shared chunks, each encoded by its owner."""
+
+    def encode_owned(batch: pa.RecordBatch) -> dict:
+        codec, owned, chunks = codec_of(definition.value), batch["owned"].flatten(), []
+        for text, own in zip(utf8_texts(batch), batch["owned"].to_pylist()):
+            by_hash = {_short_hash(chunk): chunk for chunk in chunks_of(text, chunk_bytes)}
+            chunks += [by_hash[entry["chunk"]] for entry in own]
+        digests, ids = map(xxh3_128_digest, chunks), map(codec.narrowed, codec.encode_all(chunks))
+        return {name: owned.field(name) for name in ("chunk", "copies")} | {"digest": list(digests), "ids": list(ids)}
 
-    owners = shared.groupBy(*ROW_KEY).agg(F.collect_list("chunk").alias("owned"))
+    owners = shared.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("chunk", "copies")).alias("owned"))
     owning = split_by_keys(texts, shared)[0].join(owners, ROW_KEY).dropDuplicates(ROW_KEY)
-    encoded = map_texts(owning, encode_owned, "chunk long, digest binary, ids binary")
-    wanting = sieved(holders, shared, ["chunk"]).where("suspect")
-    served = looked_up(wanting, encoded, "chunk", "key_hash").where("digest IS NOT NULL")
-    return checkpoint(served.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("digest", "ids")).alias("shared")))
+    encoded = map_texts(owning, encode_owned, "chunk long, copies long, digest binary, ids binary")
+    return encoded.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")

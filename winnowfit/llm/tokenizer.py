@@ -81,6 +81,13 @@ class Codec:
         per_text = pa.ListArray.from_arrays(offsets.searchsorted(ends), ids.take(pieces.indices))
         return pc.binary_join(per_text, b"").to_pylist()
 
+    def narrowed(self, packed: bytes) -> bytes:
+        """Packed ids in as few bytes each as the vocabulary allows, for a shuffle."""
+        return np.frombuffer(packed, "<u4").astype(np.min_scalar_type(len(self._tokens))).tobytes()
+
+    def widened(self, narrow: bytes) -> bytes:
+        return np.frombuffer(narrow, np.min_scalar_type(len(self._tokens))).astype("<u4").tobytes()
+
     def decode(self, packed: Sequence[bytes]) -> pa.Array:
         """The text of each run of ids, special tokens included. Unknown ids are skipped."""
         runs = [np.frombuffer(ids, "<u4") for ids in packed]
