@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -15,10 +16,13 @@ def queries_of(*modules):
 
 
 class QueryResults:
-    """Runs each query once, several at a time."""
+    """Runs each query once per folder of tables, several at a time."""
+
+    _by_folder = defaultdict(dict)
 
     def __init__(self, spark, data_dir, queries=()):
-        self.spark, self.data_dir, self._pool, self._futures = spark, data_dir, ThreadPoolExecutor(6), {}
+        self.spark, self.data_dir, self._pool = spark, data_dir, ThreadPoolExecutor(6)
+        self._futures = self._by_folder[data_dir]
         for query in queries:
             self._start(query)
 
@@ -29,7 +33,7 @@ class QueryResults:
         self._pool.shutdown(cancel_futures=True)
 
     def _start(self, query):
-        if query not in self._futures:
+        if query not in self._futures or self._futures[query].cancelled():
             self._futures[query] = self._pool.submit(lambda: query(self.spark, str(self.data_dir)).toArrow())
         return self._futures[query]
 

@@ -82,11 +82,11 @@ def test_boosting_is_the_textbook_algorithm(spark, point, limits):
     assert_close(predicted, brute.Boosting(block.x, block.y, 4, 0.3, **limits)(block.x), absolute=1e-3)
 
 
-@pytest.mark.parametrize("algo", ["GBR", "AD"])
-def test_boosting_on_shuffled_histograms_equals_boosting_in_one_place(spark, monkeypatch, algo):
+@pytest.mark.parametrize(("algo", "point"), [("GBR", {}), ("AD", {}), ("GBR", {"max_depth": 0, "max_leaf_nodes": 6})])
+def test_boosting_on_shuffled_histograms_equals_boosting_in_one_place(spark, monkeypatch, algo, point):
     monkeypatch.setattr(partials, "COLLECTED_BYTES", 0)
     block, own = made_up_block(9000, copies=3000), regressor(algo)
-    trials = [own.trial(range(WIDTH), {"n_estimators": 4, "learning_rate": rate}) for rate in (0.1, 1.0)]
+    trials = [own.trial(range(WIDTH), point | {"n_estimators": 4, "learning_rate": rate}) for rate in (0.1, 1.0)]
     sides = on_spark(spark, block), GroupRows.of(block, FOLDS)
     distributed, together = (own.learner.fit(rows, trials, range(FOLDS))(block) for rows in sides)
     assert (distributed == together).all()

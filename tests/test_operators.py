@@ -27,12 +27,19 @@ def test_partial_results_merge_the_same_by_any_route(spark, monkeypatch, partiti
         monkeypatch.setattr(partials, "COLLECTED_BYTES", 0)
         monkeypatch.setattr(partials, "MAX_FAN_IN", 3)
 
-    def by_remainder(batch):
-        return ((number % 3, (1, np.array([number]))) for number in batch["id"].to_pylist())
+    def by_remainder(number):
+        return [(number % 3, (1, np.array([number])))]
+
+    def of_partition(batches):
+        return (pair for batch in batches for number in batch["id"].to_pylist() for pair in by_remainder(number))
+
+    def mean(total):
+        return total[1][0] / total[0]
 
     numbers = spark.range(100, numPartitions=partitions).where("id >= 30")
-    means = partials.aggregate_by_key(numbers, partitions, by_remainder, 48, lambda total: total[1][0] / total[0])
+    means = partials.aggregate_by_key(numbers, partitions, of_partition, 48, mean)
     assert means == {key: np.mean(range(30 + key, 100, 3)) for key in range(3)}
+    assert means == partials.aggregate_items(spark, numbers.rdd.keys(), by_remainder, 48, mean)
 
 
 def test_size_bounds_raise_instead_of_truncating(spark):

@@ -93,6 +93,7 @@ def aggregate_items(
 ) -> dict[int, R]:
     """``aggregate_by_key`` over the elements of an RDD."""
     require_shareable(size, "an aggregate")
+    ship_package(spark)
     partitions = items.getNumPartitions()
     then = finish if partitions == 1 else unchanged
 

@@ -38,6 +38,10 @@ class Blocks(ABC):
         """One pass: add up ``of_block`` over all rows."""
         return self.totals(lambda block: [(0, of_block(block))], size)[0]
 
+    def iterate(self, passes: Callable[[Blocks], T]) -> T:
+        """Run a few passes over these rows, each of which needs the totals of the one before."""
+        return passes(self)
+
 
 class HeldBlocks(Blocks):
     """Blocks that keep their composition from pass to pass."""
@@ -84,6 +88,12 @@ class SparkBlocks(HeldBlocks):
     def viewed(self, view: View) -> SparkBlocks:
         return replace(self, blocks=self.blocks.map(view))
 
+    def iterate(self, passes: Callable[[Blocks], T]) -> T:
+        """The totals of a lone partition are complete where they are summed, so its passes share one job."""
+        if self.blocks.getNumPartitions() > 1:
+            return passes(self)
+        return self.blocks.mapPartitions(lambda own: [passes(TaskBlocks(list(own)))]).collect()[0]
+
     def joined(self, min_rows: int) -> SparkBlocks:
         """The same rows with neighbouring small blocks put together."""
 
@@ -112,7 +122,7 @@ class SparkBlocks(HeldBlocks):
 
 @dataclass(frozen=True)
 class TaskBlocks(HeldBlocks):
-    """The blocks of one small group, inside the task that works on it."""
+    """The blocks of one partition or small group, inside the task that works on it."""
 
     blocks: Sequence[Block]
 

@@ -79,6 +79,9 @@ class HistogramGrower:
         A pass finds the best splits of the leaves that are new. Under a leaf limit, only the children
         of the splits that are best so far count as leaves, and growth ends when all of those are known.
         """
+        return rows.iterate(partial(self._grown, count, summands))
+
+    def _grown(self, count: int, summands: Summands, rows: Blocks) -> Trees:
         trees, measured = Trees.unsplit(*np.zeros((2, count))), np.empty(0, int)
         leaves = trees.roots
         while len(leaves):
