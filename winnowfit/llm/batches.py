@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +17,59 @@ from pyspark.sql.types import StructType
 
 from winnowfit.session import ship_package
 
-BATCH_BYTES = 2**22
+T = TypeVar("T")
+
+BATCH_BYTES = 2**21
+
+# Spark's setting for the batches that it hands to Python, and what it is lowered to unless it was set.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
 
 # An odd multiplier for polynomial hashes modulo 2**64: the golden ratio as a 64-bit fraction.
 _BASE = 0x9E3779B97F4A7C15
 _USUAL_LENGTH_BITS = 17
 
+# In a Python worker: the operation whose tasks it has run last, and that operation's helper.
+_resident: dict[str, Any] = {}
+
 
-def map_texts(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``work`` to batches with about ``BATCH_BYTES`` in their ``text`` column.
+def map_texts(
+    frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Apply ``work`` to batches with about ``batch_bytes`` in their ``text`` column.
 
     ``work`` returns columns by name. Those of ``schema`` that it leaves out are copied from the batch.
     """
-    ship_package(frame.sparkSession)
+    spark = frame.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return frame.mapInArrow(partial(_run, uuid.uuid4(), work, arrow_schema, batch_bytes), schema)
+
+
+def kept_between_tasks(make: Callable[[], T]) -> T:
+    """A helper for ``work`` that a worker keeps until it turns to another operation on texts."""
+    if "helper" not in _resident:
+        _resident["helper"] = make()
+    return _resident["helper"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _bounded(batch):
-                columns = dict(zip(piece.schema.names, piece.columns)) | work(piece)
-                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    return frame.mapInArrow(run, schema)
+def _run(
+    operation: uuid.UUID, work: Callable, schema: pa.Schema, batch_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if _resident.get("operation") != operation:
+        _resident.clear()
+        _resident["operation"] = operation
+    for batch in batches:
+        for piece in _bounded(batch, batch_bytes):
+            yield pa.RecordBatch.from_pydict(dict(zip(piece.schema.names, piece.columns)) | work(piece), schema)
+        # Workers are reused, and Arrow would hold on to its largest allocation.
+        pa.default_memory_pool().release_unused()
 
 
-def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=-1))
+def _bounded(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // batch_bytes, prepend=-1))
     for start, stop in pairwise([*starts, len(batch)]):
         yield batch.slice(start, stop - start)
 

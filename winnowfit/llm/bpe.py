@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from winnowfit.errors import InvalidInput
-from winnowfit.llm.batches import map_texts, rolling_hashes, utf8_texts
+from winnowfit.llm.batches import kept_between_tasks, map_texts, rolling_hashes, utf8_texts
 from winnowfit.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, row_key, sieved, split_by_keys, texts_of
 from winnowfit.llm.groups import looked_up
-from winnowfit.llm.tokenizer import WORD_START, Codec, codec_of, read_definition
+from winnowfit.llm.tokenizer import WORD_START, Codec, read_definition
 from winnowfit.session import checkpoint
 from winnowfit.sources.frames import spread
 
 CHUNK_BYTES = 512
 
+# Ids and decoded texts take several times the room of their text, so batches are smaller than usual.
+_BATCH_BYTES = 2**20
 _HASHED_BYTES = 16
 _SCANNED_AT_ONCE = 2**16
 # The ids of a frequent chunk are sent out in copies, each of which serves about so many documents.
@@ -54,7 +56,7 @@ def encode(
     texts = spread(texts_of(docs)).withColumns(row_key())
 
     def encode_batch(batch: pa.RecordBatch) -> dict:
-        codec = codec_of(definition.value)
+        codec = _codec(definition)
         sent = batch["shared"].flatten()
         known = dict(zip(sent.field("digest").to_pylist(), map(codec.widened, sent.field("ids").to_pylist())))
         ids, reused = zip(*encode_chunked(codec, utf8_texts(batch), chunk_bytes, known))
@@ -67,7 +69,7 @@ def encode(
     sharing, others = split_by_keys(texts, uses)
     supplied = sharing.join(reusable, ROW_KEY, "left").unionByName(others, allowMissingColumns=True)
     schema = "doc_id long, n_tokens long, ids binary, reused_bytes long" + (", decoded string" if round_trip else "")
-    return map_texts(supplied, encode_batch, schema)
+    return map_texts(supplied, encode_batch, schema, _BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -75,12 +77,16 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     definition = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def decode_batch(batch: pa.RecordBatch) -> dict:
-        return {"text": codec_of(definition.value).decode(batch["text"].to_pylist())}
+        return {"text": _codec(definition).decode(batch["text"].to_pylist())}
 
     packed = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("text"))
     return map_texts(packed, decode_batch, "doc_id long, text string")
 
 
+def _codec(definition: Broadcast) -> Codec:
+    return kept_between_tasks(lambda: Codec(definition.value))
+
+
 def chunks_of(text: bytes, chunk_bytes: int) -> list[bytes]:
     """Cut where the hash of the last few bytes is small, between characters and at most once per word."""
     data, cuts, allowed_from = np.frombuffer(text, np.uint8), [0], 0
@@ -164,7 +170,7 @@ def _encoded_once(texts: DataFrame, shared: DataFrame, definition: Broadcast, ch
     """``chunk, copy, digest, ids`` for all copies of the shared chunks, each encoded by its owner."""
 
     def encode_owned(batch: pa.RecordBatch) -> dict:
-        codec, owned, chunks = codec_of(definition.value), batch["owned"].flatten(), []
+        codec, owned, chunks = _codec(definition), batch["owned"].flatten(), []
         for text, own in zip(utf8_texts(batch), batch["owned"].to_pylist()):
             by_hash = {_short_hash(chunk): chunk for chunk in chunks_of(text, chunk_bytes)}
             chunks += [by_hash[entry["chunk"]] for entry in own]

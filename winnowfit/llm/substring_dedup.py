@@ -39,6 +39,8 @@ WINDOW_WORDS = 35
 
 # A bucket of the index covers at most so much text, which is about 50 MB of entries for prose.
 _BUCKET_TEXT_BYTES = 2**28
+# The larger a batch, the more probes it has for each bucket, and the better they pack.
+_DEALT_BYTES = 2**22
 _ENTRY = np.dtype([("key_id", "<i8"), ("key_hash", "<i8"), ("block", "<i4"), ("hit", "?"), ("code", "<u4")])
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -81,8 +83,9 @@ def _anchors(texts: DataFrame, block_words: int) -> DataFrame:
     buckets = max(shuffle_partitions(texts), math.ceil(text_bytes / _BUCKET_TEXT_BYTES))
     # What a batch sends depends on which texts it holds, so a retried task must form the same batches.
     in_order = texts.sortWithinPartitions(*ROW_KEY)
+    deal_out = partial(_deal_out, block_words, buckets)
     return (
-        map_texts(in_order, partial(_deal_out, block_words, buckets), "bucket int, probing boolean, payload binary")
+        map_texts(in_order, deal_out, "bucket int, probing boolean, payload binary", _DEALT_BYTES)
         .repartitionById(buckets, "bucket")
         .sortWithinPartitions("bucket", "probing")
         .mapInArrow(_probe_buckets, f"{ROW_KEY_SCHEMA}, block int")

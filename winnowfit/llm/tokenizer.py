@@ -6,7 +6,6 @@ import os
 import re
 import struct
 from collections.abc import Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +28,7 @@ _IS_VISIBLE, _IS_GRAPHIC, _IS_LETTER = (
     for pattern in (rb"[^%b]" % _BLANK, rb"[!-~]", rb"[A-Za-z]")
 )
 _TEXT_END = b"\xff"
-_REMEMBERED_PIECES = 640_000
+_REMEMBERED_PIECES = 340_000
 _LONGEST_REMEMBERED = 32
 _PROBE = "It's 42  o'clock,\n\n isn't it ? Ça va  très bien... of the U.S.\nThe end, etc. "
 
@@ -40,17 +39,11 @@ def read_definition(path: str | None = None) -> str:
     if file.stat().st_size > MAX_DEFINITION_BYTES:
         raise TooLarge(f"{file} is too large to send to every executor")
     definition = file.read_text(encoding="utf-8")
-    if not codec_of(definition).separates_words():
+    if not Codec(definition).separates_words():
         raise InvalidInput(f"the tokenizer in {file} does not encode words independently of each other")
     return definition
 
 
-@lru_cache(maxsize=1)
-def codec_of(definition: str) -> Codec:
-    """One codec per Python process, so that its memory of words outlasts a task."""
-    return Codec(definition)
-
-
 class Codec:
     """Turns UTF-8 text into ids packed as little-endian unsigned 32-bit integers, and back."""
 
