@@ -36,9 +36,10 @@ def test_groups_match_brute_force_however_many_rows_survive(spark, monkeypatch,
     assert bag(duplicate_groups(documents(spark, ROWS), prefix_chars)) == bag(verdicts())
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 1000])
-def test_one_row_per_text_stays_with_all_its_columns(spark, monkeypatch, broadcast_keys):
+@pytest.mark.parametrize("broadcast_keys, sieve_words", [(0, 1), (0, 16), (1000, 16)])
+def test_one_row_per_text_stays_with_all_its_columns(spark, monkeypatch, broadcast_keys, sieve_words):
     monkeypatch.setattr(shared, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(shared, "SIEVE_WORDS", sieve_words)
     staying = {row for row, (*_, kept) in zip(ROWS, verdicts()) if kept}
     assert bag(drop_duplicates(documents(spark, ROWS))) == bag(with_extras(staying))
 

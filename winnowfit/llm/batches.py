@@ -11,11 +11,14 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from winnowfit.llm.documents import whole_text
 from winnowfit.session import ship_package
+from winnowfit.sources.frames import spread
 
 T = TypeVar("T")
 
@@ -39,12 +42,22 @@ def map_texts(
 
     ``work`` returns columns by name. Those of ``schema`` that it leaves out are copied from the batch.
     """
-    spark = frame.sparkSession
-    ship_package(spark)
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return frame.mapInArrow(partial(_run, uuid.uuid4(), work, arrow_schema, batch_bytes), schema)
+    return frame.mapInArrow(_task(frame.sparkSession, work, schema, batch_bytes), schema)
+
+
+def filter_texts(docs: DataFrame, keeps: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The rows whose ``text`` passes, with all their columns, in one scan and without a join.
+
+    ``keeps`` gives a flag for each text of a batch, where null is empty. No other column leaves the JVM.
+    """
+    run = _task(docs.sparkSession, lambda batch: {"kept": keeps(batch)}, "kept boolean", BATCH_BYTES)
+
+    @F.arrow_udf("boolean")
+    def kept(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (batch["kept"] for batch in run(pa.record_batch({"text": some}) for some in texts))
+
+    # Otherwise Spark would filter a table of few splits before spreading it.
+    return spread(docs).where(kept.asNondeterministic()(whole_text()))
 
 
 def kept_between_tasks(make: Callable[[], T]) -> T:
@@ -54,6 +67,13 @@ def kept_between_tasks(make: Callable[[], T]) -> T:
     return _resident["helper"]
 
 
+def _task(spark: SparkSession, work: Callable, schema: str, batch_bytes: int) -> Callable:
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    return partial(_run, uuid.uuid4(), work, to_arrow_schema(StructType.fromDDL(schema)), batch_bytes)
+
+
 def _run(
     operation: uuid.UUID, work: Callable, schema: pa.Schema, batch_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowfit.errors import InvalidInput
-from winnowfit.llm.batches import map_texts, utf8_texts
+from winnowfit.llm.batches import filter_texts, map_texts, utf8_texts
 from winnowfit.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, row_key, texts_of, whole_text, without_rows
 from winnowfit.llm.groups import with_running_totals
 from winnowfit.llm.suffix_array import SuffixArray
@@ -72,16 +73,37 @@ def find_contamination(
     Null and wordless texts match nothing, on either side. Repeated items count once, and an item
     without an id goes by the empty string. ``block_bytes`` bounds the broadcast, not the result.
     """
+    _require_sizes(window, block_bytes)
     item_ids = F.array_sort(F.array_distinct("matches.item_id")).alias("item_ids")
-    found = _matches(docs, benchmark, window, block_bytes)
+    found = _matches(docs, _blocks(benchmark, block_bytes), window)
     return found.select("doc_id", "n_words", _covered(F.col("matches")).alias("n_hit"), item_ids, "matches")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows without any match, with all their columns. An empty benchmark removes nothing."""
-    return without_rows(docs, _matches(docs, benchmark, window, block_bytes).where(F.size("matches") > 0))
+    """The rows without any match, with all their columns. An empty benchmark removes nothing.
+
+    The last block of the benchmark filters the rows where they are read, so a single block needs no join.
+    """
+    _require_sizes(window, block_bytes)
+    *earlier, last = _blocks(benchmark, block_bytes)
+    if earlier:
+        docs = without_rows(docs, _matches(docs, earlier, window).where(F.size("matches") > 0))
+    shared = _broadcast(last)
+
+    def is_clean(batch: pa.RecordBatch) -> np.ndarray:
+        (_, items), shard, clean = shared.value, _Words.of(utf8_texts(batch)), np.ones(len(batch), bool)
+        for _, places, _ in _longest_matches(shard, items, window):
+            clean[np.searchsorted(shard.ends, places)] = False
+        return clean
+
+    return filter_texts(docs, is_clean)
+
+
+def _require_sizes(window: int, block_bytes: int) -> None:
+    if window < 1 or block_bytes < 1:
+        raise InvalidInput("a window needs at least one word, and a block one byte")
 
 
 def _covered(matches: Column) -> Column:
@@ -95,11 +117,9 @@ def _covered(matches: Column) -> Column:
     return F.aggregate(matches, F.expr("named_struct('end', 0L, 'words', 0L)"), add)["words"]
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    if window < 1 or block_bytes < 1:
-        raise InvalidInput("a window needs at least one word, and a block one byte")
+def _matches(docs: DataFrame, blocks: Sequence[DataFrame], window: int) -> DataFrame:
     texts = spread(texts_of(docs)).withColumns(row_key())
-    first, *others = _blocks(benchmark, block_bytes)
+    first, *others = blocks
     found = _search(texts, first, window)
     for block in others:
         more = _search(texts, block, window).where(F.size("matches") > 0)
@@ -122,9 +142,14 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [placed.where(block == number).drop("end") for number in range(math.ceil(total / block_bytes))]
 
 
-def _search(texts: DataFrame, block: DataFrame, window: int) -> DataFrame:
+def _broadcast(block: DataFrame) -> Broadcast:
+    """The ids and the words of a block's items."""
     table = block.toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast((table["item_id"].to_pylist(), _Words.of(utf8_texts(table))))
+    return block.sparkSession.sparkContext.broadcast((table["item_id"].to_pylist(), _Words.of(utf8_texts(table))))
+
+
+def _search(texts: DataFrame, block: DataFrame, window: int) -> DataFrame:
+    shared = _broadcast(block)
 
     def search_shard(batch: pa.RecordBatch) -> dict:
         item_ids, items = shared.value

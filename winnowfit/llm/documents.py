@@ -18,6 +18,8 @@ ROW_KEY_SCHEMA = "key_id long, key_hash long"
 BROADCAST_KEYS = 2**19
 SIEVE_WORDS = 2**20
 
+_KEYS_PER_SIEVE_WORD = 32
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -74,15 +76,23 @@ def representatives(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = irregular.where("copies > 1")
     if repeated.isEmpty():
         return single
-    rows = _filtered(docs, repeated, "left_semi").select(F.struct("*").alias("row"), *_named(row_key()))
-    return single.union(rows.dropDuplicates(ROW_KEY).select("row.*"))
+    return single.union(_wrapped(_filtered(docs, repeated, "left_semi")).dropDuplicates(ROW_KEY).select("row.*"))
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """The row key, and all columns inside ``row``, where their names clash with nothing."""
+    return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in row_key().items()))
 
 
 def _filtered(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    keys = stored.select(*ROW_KEY).alias("listed")
-    same = [column == F.col(f"listed.{name}") for name, column in row_key().items()]
-    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, same, how)
+    """A semi or anti join on the row key. Few keys are broadcast. More are sieved for, so that only the
+    suspected rows are shuffled, until they would fill so much of the sieve that its second scan does not pay."""
+    rows, keys = _wrapped(docs), stored.select(*ROW_KEY)
+    count = keys.count()
+    if count <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), ROW_KEY, how).select("row.*")
+    if count > _KEYS_PER_SIEVE_WORD * SIEVE_WORDS:
+        return rows.join(keys, ROW_KEY, how).select("row.*")
+    suspects, others = split_by_keys(rows, keys)
+    joined = suspects.join(keys, ROW_KEY, how)
+    return (joined.unionByName(others) if how == "left_anti" else joined).select("row.*")

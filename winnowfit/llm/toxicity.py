@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winnowfit.llm.batches import map_texts, unicode_texts
-from winnowfit.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, row_key, texts_of, without_rows
+from winnowfit.llm.batches import filter_texts, map_texts, unicode_texts
+from winnowfit.llm.documents import texts_of
 from winnowfit.llm.ordinal import SparseRows, fit_ordinal, grade_probabilities
 from winnowfit.session import checkpoint
 from winnowfit.sources.frames import spread
@@ -92,12 +92,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_above: float =
     grade above 0, and a row is ``toxic`` if it exceeds ``reject_above``. Null, empty and wordless texts
     have no features and get the model's lowest severity.
     """
-    return _scores(docs, model, reject_above).drop(*ROW_KEY)
+    schema = "doc_id long, severity double, grade int, p_toxic double"
+    scored = map_texts(spread(texts_of(docs)), partial(_scores, model), schema)
+    return scored.withColumn("toxic", F.col("p_toxic") > reject_above)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_above: float = REJECT_ABOVE) -> DataFrame:
-    """The rows that are not toxic, with all their columns."""
-    return without_rows(docs, _scores(docs, model, reject_above).where("toxic"))
+    """The rows that are not toxic, with all their columns. Each is judged where it is read."""
+    return filter_texts(docs, lambda batch: _scores(model, batch)["p_toxic"] <= reject_above)
 
 
 def _words(text: str) -> list[str]:
@@ -156,13 +158,8 @@ def _telling_features(examples: DataFrame, limit: int) -> list[str]:
     return [row.feature for row in tested.where(F.col("g") > _SIGNIFICANT).orderBy(F.desc("g"), "feature").take(limit)]
 
 
-def _scores(docs: DataFrame, model: ToxicityModel, reject_above: float) -> DataFrame:
-    def score_batch(batch: pa.RecordBatch) -> dict:
-        scores = np.array([np.dot(*row) for row in _sparse_rows(model.weights, batch)])
-        chances, grades = grade_probabilities(scores, np.array(model.thresholds)), np.array(model.grades)
-        median = grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
-        return {"severity": chances @ grades, "grade": median, "p_toxic": chances[:, grades > 0].sum(axis=1).clip(0, 1)}
-
-    texts = spread(texts_of(docs)).withColumns(row_key())
-    scored = map_texts(texts, score_batch, f"doc_id long, {ROW_KEY_SCHEMA}, severity double, grade int, p_toxic double")
-    return scored.withColumn("toxic", F.col("p_toxic") > reject_above)
+def _scores(model: ToxicityModel, batch: pa.RecordBatch) -> dict:
+    scores = np.array([np.dot(*row) for row in _sparse_rows(model.weights, batch)])
+    chances, grades = grade_probabilities(scores, np.array(model.thresholds)), np.array(model.grades)
+    median = grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
+    return {"severity": chances @ grades, "grade": median, "p_toxic": chances[:, grades > 0].sum(axis=1).clip(0, 1)}
