@@ -7,10 +7,11 @@ left is small enough to collect. The merge order is fixed, so floating-point tot
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import groupby
 from typing import Any, TypeVar
 
@@ -84,6 +85,16 @@ def aggregate_by_key(
     return _merged(results, partitions, size, finish)
 
 
+@cache
+def _settle_worker() -> None:
+    """Once per Python worker, exempt the loaded modules from garbage collection.
+
+    Spark runs a full collection after every task, and walking them takes longer than a short pass.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def aggregate_items(
     spark: SparkSession,
     items: RDD,
@@ -98,6 +109,7 @@ def aggregate_items(
     then = finish if partitions == 1 else unchanged
 
     def combine(source: int, own: Iterable) -> Iterator[tuple[int, int, Any]]:
+        _settle_worker()
         totals = summed_by_key(pair for item in own for pair in partials_of(item))
         return ((key, source, then(total)) for key, total in totals.items())
 
