@@ -144,6 +144,23 @@ def test_restart_ignores_half_written_and_foreign_output(dataset, tmp_path):
     assert sorted(started().results().select("set_name", "pass_no").collect()) == [("top_2", 1), ("top_3", 2)]
 
 
+def test_resumable_command_reports_all_passes_and_retries_only_failures(spark, pair_paths, tmp_path, monkeypatch):
+    command = ["benchmark", *pair_paths, str(tmp_path), *"--resumable --methods kbest_f --sizes 2 3 --scale".split()]
+    assert main(command) == EXIT_BAD_INPUT
+    command += "--target hl_10 --algorithms RID LATE".split()
+    assert main(command) == EXIT_SOME_MODELS_FAILED
+    monkeypatch.setitem(REGRESSORS, "LATE", REGRESSORS["RID"])
+    assert main(command) == 0
+
+    (folder,) = tmp_path.iterdir()
+    results = pd.read_parquet(folder / "reports/v000002/results").set_index("name")
+    assert results.pass_no.to_dict() == {"RID_top_2": 1, "RID_top_3": 1, "LATE_top_2": 2, "LATE_top_3": 2}
+    assert_close(results.rmse_te["LATE_top_3"], results.rmse_te["RID_top_3"])
+    assert all((Path(path) / "parameters.csv").exists() for path in results.folder)
+    assert list(pd.read_csv(folder / "reports/v000001/results.csv").Status) == ["failed", "failed", "ok", "ok"]
+    assert len(list(folder.glob("feature_sets/*/kbest_f/*.parquet"))) == 4
+
+
 def test_projection_reports_skipped_sets_and_stays_inside_its_folder(spark, made_up_dir, dataset, tmp_path):
     project_stored_sets(spark.read.parquet(str(made_up_dir / "feature_lists.parquet")), dataset, str(tmp_path))
     (folder,) = tmp_path.iterdir()

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from dataclasses import fields
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from winnowfit.catalog import ALGORITHMS, EVERY_ALGORITHM, METHODS
+from winnowfit.catalog import ALGORITHMS, DEFAULT_LABEL_COUNT, EVERY_ALGORITHM, METHODS
 from winnowfit.errors import InvalidInput
 from winnowfit.functions.metrics import SPLIT_METRICS
 from winnowfit.operators.selectors import SelectionSettings
@@ -18,11 +18,12 @@ from winnowfit.plans.benchmark import run_benchmark
 from winnowfit.plans.best_model import score_samples, store_best_model
 from winnowfit.plans.feature_sets import TABLE_FORMATS
 from winnowfit.plans.folder_training import train_from_folder
-from winnowfit.plans.reports import Evaluation
+from winnowfit.plans.resumable import ResumableBenchmark
 from winnowfit.plans.selection import run_selection
 from winnowfit.plans.training import TrainingSettings, read_algorithm_list, run_training
 from winnowfit.session import build_session
-from winnowfit.sources.samples import Dataset, read_samples
+from winnowfit.sources.samples import Dataset, read_pair, read_samples
+from winnowfit.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +85,7 @@ def build_parser() -> ArgumentParser:
     for run in (train, train_folder):
         parsers[run].add_argument("--drop", nargs="+", metavar="COLUMN", help="columns that are no features")
     parsers[train].add_argument("--set-name", help="what the reports call these features")
+    parsers[benchmark].add_argument("--resumable", action="store_true", help="commit as it goes; rerun to continue")
     return parser
 
 
@@ -97,11 +99,11 @@ def _training_settings(spark: SparkSession, options: Options) -> TrainingSetting
     return TrainingSettings(**_taken(options, "training."))
 
 
-def _report(evaluation: Evaluation) -> int:
-    shown = evaluation.results.select("selector", "name", *SPLIT_METRICS, "status").orderBy("selector", "name")
-    shown.show(len(evaluation.outcomes), truncate=False)
-    print(f"The reports are in {evaluation.folder.path}")
-    return EXIT_SOME_MODELS_FAILED if any(outcome.failure for outcome in evaluation.outcomes) else 0
+def _report(results: DataFrame, folder: Location) -> int:
+    shown = results.select("selector", "name", *SPLIT_METRICS, "status").orderBy("selector", "name")
+    shown.show(results.count(), truncate=False)
+    print(f"The reports are in {folder.path}")
+    return 0 if results.where("status != 'ok'").isEmpty() else EXIT_SOME_MODELS_FAILED
 
 
 def select(spark: SparkSession, options: Options) -> int:
@@ -115,13 +117,28 @@ def select(spark: SparkSession, options: Options) -> int:
 def train(spark: SparkSession, options: Options) -> int:
     """Cross-validate, refit and score algorithms on one train and test pair."""
     keep_going, settings = "algorithm_list" in options, _training_settings(spark, options)
-    return _report(run_training(spark, settings=settings, keep_going=keep_going, **options))
+    evaluation = run_training(spark, settings=settings, keep_going=keep_going, **options)
+    return _report(evaluation.results, evaluation.folder)
 
 
 def benchmark(spark: SparkSession, options: Options) -> int:
     """Select feature sets, then score every algorithm on every set."""
     selection, training = SelectionSettings(**_taken(options, "selection.")), _training_settings(spark, options)
-    return _report(run_benchmark(spark, selection=selection, training=training, **options).evaluation)
+    if options.pop("resumable", False):
+        return _resume(spark, selection, training, options)
+    evaluation = run_benchmark(spark, selection=selection, training=training, **options).evaluation
+    return _report(evaluation.results, evaluation.folder)
+
+
+def _resume(spark: SparkSession, selection: SelectionSettings, training: TrainingSettings, options: Options) -> int:
+    target, label_count = options.get("target"), options.get("label_count", DEFAULT_LABEL_COUNT)
+    if not target or options.get("label", target) != target:
+        raise InvalidInput("a resumable benchmark selects and trains for one label; name it with --target")
+    inputs = read_pair(spark, options["train_path"], options["test_path"], label_count)
+    dataset = Dataset.from_label_block(inputs["train"].rows, inputs["test"].rows, label_count, target)
+    table_format = options.get("table_format", "parquet")
+    job = ResumableBenchmark(dataset.predicting(target), selection, training, options["output_dir"], table_format)
+    return _report(job.finish(inputs), job.reports.current())
 
 
 def train_folder(spark: SparkSession, options: Options) -> int:

@@ -96,6 +96,14 @@ def _read_predictions(outcomes: Sequence[Outcome], folder: Location, file_format
     return stored.drop("batch").withColumnsRenamed({"ID": "row_id", "pred": "y_pred", "true": "y_true"})
 
 
+def write_results(results: DataFrame, folder: Location) -> DataFrame:
+    """Store one row per model as a table and as a CSV report, and return the stored table."""
+    stored = (folder / "results").write_table(results)
+    lines = stored.select("selector", "name", *SPLIT_METRICS, "status", "reason").collect()
+    (folder / "results.csv").write_csv(_RESULTS_HEADER, sorted(lines, key=lambda line: line[:2]))
+    return stored
+
+
 def write_reports(outcomes: Sequence[Outcome], folder: Location, prediction_format: str = "parquet") -> Evaluation:
     """Score the stored predictions in one aggregation, and store results and parameters."""
     predictions = _read_predictions(outcomes, folder, prediction_format)
@@ -105,9 +113,7 @@ def write_reports(outcomes: Sequence[Outcome], folder: Location, prediction_form
         "selector string, set_name string, algo string, n_features int, status string, reason string",
     )
     scored = statuses.join(predictions.groupBy(*MODEL).agg(*split_metrics()), MODEL, "left")
-    results = (folder / "results").write_table(scored.withColumn("name", F.concat_ws("_", "algo", "set_name")))
-    lines = results.select("selector", "name", *SPLIT_METRICS, "status", "reason").collect()
-    (folder / "results.csv").write_csv(_RESULTS_HEADER, sorted(lines, key=lambda line: line[:2]))
+    results = write_results(scored.withColumn("name", F.concat_ws("_", "algo", "set_name")), folder)
 
     def described(outcome: Outcome, params: Params) -> tuple[str, ...]:
         selector, set_name, algo = outcome.model.key

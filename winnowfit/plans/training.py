@@ -85,7 +85,7 @@ def evaluate_models(
     equal sets once. With ``keep_going`` a batch that fails is tried again model by model, and
     only the models that fail alone are recorded as failed.
     """
-    train = rows.standardized() if settings.scale else rows
+    train = rows.once("standardized", rows.standardized) if settings.scale else rows
     scored = train.followed_by(scan_rows(dataset.test, dataset.features, dataset.target, HOLDOUT))
     column_of = {name: column for column, name in enumerate(dataset.features)}
 
