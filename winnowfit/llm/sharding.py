@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowfit.errors import InvalidInput
-from winnowfit.llm.documents import texts_of
+from winnowfit.llm.documents import texts_of, whole_text
 from winnowfit.llm.groups import with_running_totals
 from winnowfit.session import checkpoint
 
@@ -43,10 +43,39 @@ def assign_shards(
     first, and repeated rows get neighbouring slots. With fewer groups than shards, the last stay empty.
     ``per_read`` bounds how many boundaries the search reads at once and has no effect on the capacity.
     """
+    return _placed(docs, shards, overhead, per_read).drop("digest")
+
+
+def write_shards(
+    docs: DataFrame, path: str, shards: int, overhead: int = RECORD_OVERHEAD, column: str = "shard"
+) -> None:
+    """Store all rows and columns as Parquet in the new folder ``path``, a subfolder ``<column>=N`` per shard.
+
+    A shard's files, in the order of their names, hold its rows in the order of ``assign_shards``. Texts
+    are shuffled once, into even ranges, so several tasks share a large shard. Empty shards get no
+    folder, and an input column named like ``column`` is replaced.
+    """
+    placed = _placed(docs, shards, overhead, BOUNDARIES_PER_READ)
+    firsts = sorted(first for _, first in placed.groupBy("shard").agg(F.hex(F.min("digest"))).collect())
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), _digest().alias("digest"))
+    in_order = (
+        keyed.repartitionByRange("digest", "doc_id")
+        .withColumn("shard", _last_at_most(_array_of(firsts, "string"), shards, F.hex("digest")))
+        .sortWithinPartitions("shard", "digest", "doc_id")
+    )
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != column.lower()]
+    in_order.select(*others, F.col("shard").alias(column)).write.partitionBy(column).parquet(path)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _placed(docs: DataFrame, shards: int, overhead: int, per_read: int) -> DataFrame:
     if min(shards, overhead, per_read) < 1:
         raise InvalidInput("shards, overhead and boundaries per read must be positive")
     size = F.octet_length("text").cast("long") + overhead
-    measures = {"size": size, "text_crc32": F.crc32("text"), "digest": F.unhex(F.sha2("text", 256))}
+    measures = {"size": size, "text_crc32": F.crc32("text"), "digest": _digest()}
     rows = checkpoint(texts_of(docs).withColumns(measures).drop("text"))
 
     groups = rows.groupBy("digest").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
@@ -58,13 +87,13 @@ def assign_shards(
     return (
         with_running_totals(rows, ["digest", "doc_id"], number=F.lit(1))
         .withColumn("shard", _last_at_most(first_rows, shards, place))
-        .select("doc_id", "size", "text_crc32", "shard", (place - F.get(first_rows, "shard")).alias("slot"))
+        .select("doc_id", "digest", "size", "text_crc32", "shard", (place - F.get(first_rows, "shard")).alias("slot"))
     )
 
 
-def _array_of(numbers: Iterable[int]) -> Column:
+def _array_of(values: Iterable, element_type: str = "long") -> Column:
     """A constant array, sent to Spark as one value instead of element by element."""
-    return F.from_json(F.lit(json.dumps(list(numbers))), "array<long>")
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def _last_at_most(ascending: Column, length: int, value: Column) -> Column:
