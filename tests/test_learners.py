@@ -11,9 +11,11 @@ from pyspark.ml.regression import LinearRegression
 from tests.support import brute_force as brute
 from tests.support.results import assert_close
 from winnowfit.catalog import ALGORITHMS, GRIDS, METHODS
+from winnowfit.errors import InvalidInput
 from winnowfit.operators import partials
 from winnowfit.operators.blocks import HOLDOUT, Block
 from winnowfit.operators.group_rows import GroupRows
+from winnowfit.operators.order_statistics import order_statistics
 from winnowfit.operators.regressors import Regressor, regressor, search_grids
 from winnowfit.operators.regressors.base import every_fold
 from winnowfit.operators.regressors.estimators import EstimatorLearner
@@ -56,6 +58,30 @@ def test_split_rule_grows_the_textbook_tree(limits):
     assert_close(tree.predict(codes)[0], brute.Tree(block.x, y, **vars(limits))(block.x))
 
 
+def awkward_block(rows):
+    """Values of all magnitudes, a third of copies, neighbouring doubles, both zeros and a constant."""
+    rng = np.random.default_rng(0)
+    columns = [
+        rng.choice([-1, 1], rows) * 10.0 ** rng.uniform(-300, 100, rows),
+        np.where(rng.random(rows) < 1 / 3, 0.25, rng.normal(size=rows)),
+        1 + rng.integers(0, 40, rows) * 2.0**-52,
+        rng.choice([-5e-324, -0.0, 0.0, 5e-324], rows),
+        np.full(rows, 7.0),
+    ]
+    return replace(made_up_block(rows), x=np.column_stack(columns))
+
+
+@pytest.mark.parametrize("count", [1, 11, 5000])
+def test_order_statistics_are_exact(spark, count):
+    block = awkward_block(count)
+    ranks = np.linspace(1, count, 15).astype(int)
+    expected = np.sort(np.column_stack([block.x, block.y]), axis=0)[ranks - 1].T
+    rows = on_spark(spark, block) if count > 100 else GroupRows.of(block, FOLDS)
+    assert (order_statistics(rows, ranks) == expected).all()
+    with pytest.raises(InvalidInput):
+        order_statistics(rows, [count + 1])
+
+
 def test_bins_are_even_and_do_not_depend_on_the_partitions(spark):
     rng = np.random.default_rng(0)
     x = np.column_stack([rng.lognormal(0, 4, (20_000, 3)), 10.0 ** rng.integers(-9, 9, 20_000), np.ones(20_000)])

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from winnowfit.catalog import DEFAULT_SIZES
-from winnowfit.functions.ranking import with_smallest_size
-from winnowfit.operators.profiling import binned_information, f_test_ranking, feature_statistics
+from winnowfit.functions.ranking import with_rank, with_smallest_size
+from winnowfit.operators.profiling import f_test_ranking, feature_statistics
 from winnowfit.operators.rows import open_rows, scan_rows, vectors
 from winnowfit.operators.selectors import SELECTORS, SelectionSettings
+from winnowfit.operators.selectors.binned import binned_information
 from winnowfit.operators.selectors.boosted import boosted_splits
 from winnowfit.operators.selectors.boruta import DECISIONS, boruta_verdicts
 from winnowfit.operators.selectors.information import mutual_information
@@ -122,8 +124,10 @@ def mutual_information_selection(spark: SparkSession, data_dir: str) -> DataFram
 def binned_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide features by mutual information with the target over sixteen equal-frequency bins."""
     dataset = train_only(spark, data_dir, WIDE)
-    with open_rows(dataset) as rows:
-        return with_smallest_size(binned_information(spread(rows.frame), dataset.features))
+    with open_rows(replace(dataset, train=spread(dataset.train))) as rows:
+        scored = zip(range(rows.width), dataset.features, *binned_information(rows))
+    scores = small_frame(spark, scored, "ordinal int, feature string, n_bins int, mi double")
+    return with_smallest_size(with_rank(scores, scores["mi"], absolute=1e-12))
 
 
 @returns("feature string, weight double, rank int")
