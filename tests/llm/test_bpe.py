@@ -17,7 +17,7 @@ from winnowfit.sources.frames import small_frame
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 AWKWARD = [*" \n\t'.,7aeslT\u00a0\u2003\u3000\u0085\u0301\u1100\u1161İΣ漢🙂\x00\x1c"]
-AWKWARD += ["  ", " the", "'ll", "<|endoftext|>"]
+AWKWARD += ["  ", " the", "'ll", "<|endoftext|>", "~", " ~"]
 PASSAGE = prose("passage", 600)
 ROWS = [
     (1, f"{prose(1, 70)} {PASSAGE}"),
@@ -57,6 +57,14 @@ def test_repaired_joins_give_the_ids_of_the_whole_text(name, pieces, chunk_bytes
     assert list(encoded) == [(plain(name, text)[1], 0)] * 2
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+@pytest.mark.parametrize("middle", ["", " ~", " a~ ~b ~~ c~d", " line\n  \t x"])
+def test_new_words_that_share_a_call_keep_their_own_ids(name, middle):
+    fresh, texts = Codec(read_definition(path_of(name))), [f"{prose(6, 200)}{middle} {prose(7, 200)}"]
+    for batch in texts, [" " + word for word in texts[0].split(" ")]:
+        assert fresh.encode_all([text.encode() for text in batch]) == [plain(name, text)[1] for text in batch]
+
+
 def test_chunks_of_a_passage_do_not_depend_on_its_place():
     alone, shifted = (bpe.chunks_of(text.encode(), 64) for text in (PASSAGE, prose(5, 12_000) + " " + PASSAGE))
     assert len(alone) > 30 and alone[2:] == shifted[-len(alone) + 2 :]

@@ -6,6 +6,7 @@ import os
 import re
 import struct
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,9 @@ _IS_VISIBLE, _IS_GRAPHIC, _IS_LETTER = (
 _TEXT_END = b"\xff"
 _REMEMBERED_PIECES = 340_000
 _LONGEST_REMEMBERED = 32
+_WORDS_PER_CALL = 128
+# A word of one token that stands between the words of one call, and by which their ids are told apart.
+_DIVIDER = b" ~"
 _PROBE = "It's 42  o'clock,\n\n isn't it ? Ça va  très bien... of the U.S.\nThe end, etc. "
 
 
@@ -70,7 +74,7 @@ class Codec:
         offsets = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        ids = pa.array(list(map(self._pieces.__getitem__, pieces.dictionary.to_pylist())), pa.binary())
+        ids = pa.array(self._pieces.of_all(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
         per_text = pa.ListArray.from_arrays(offsets.searchsorted(ends), ids.take(pieces.indices))
         return pc.binary_join(per_text, b"").to_pylist()
 
@@ -107,13 +111,46 @@ class _PieceIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__({_TEXT_END: b""})
         self._tokenizer = tokenizer
+        self._divider = self._encoded(_DIVIDER)
 
     def __missing__(self, piece: bytes) -> bytes:
-        ids = self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self._encoded(piece)
         if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_PIECES:
-                for _ in range(_REMEMBERED_PIECES // 2):
-                    self.popitem()
+            self._make_room()
             self[piece] = packed
         return packed
+
+    def of_all(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """The ids of each piece. New words share calls of the tokenizer, which cost more than their merges."""
+        found, words = list(map(self.get, pieces)), []
+        for place in [place for place, packed in enumerate(found) if packed is None]:
+            piece = pieces[place]
+            if len(piece) <= _LONGEST_REMEMBERED and WORD_START.match(piece):
+                words.append(place)
+            else:
+                found[place] = self[piece]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            places = words[first : first + _WORDS_PER_CALL]
+            for place, packed in zip(places, self._of_new_words([pieces[place] for place in places])):
+                found[place] = packed
+        return found
+
+    def _of_new_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """One call for all, unless the divider's id also occurs inside a word or is not a single one."""
+        packed = self._encoded(_DIVIDER.join(words))
+        dividers = np.flatnonzero(np.frombuffer(packed, "<u4") == int.from_bytes(self._divider[:4], "little"))
+        if len(self._divider) != 4 or len(dividers) != len(words) - 1:
+            return [self[word] for word in words]
+        found = [packed[start + 4 : stop] for start, stop in pairwise([-4, *(4 * dividers).tolist(), len(packed)])]
+        self._make_room()
+        self.update(zip(words, found))
+        return found
+
+    def _encoded(self, text: bytes) -> bytes:
+        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _make_room(self) -> None:
+        if len(self) >= _REMEMBERED_PIECES:
+            for _ in range(_REMEMBERED_PIECES // 2):
+                self.popitem()
