@@ -16,12 +16,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 
 from winnowfit.catalog import DEFAULT_SEED
 from winnowfit.operators.blocks import Block, uniform
 from winnowfit.operators.moments import Summary
+from winnowfit.operators.partials import unchanged
 from winnowfit.operators.passes import Blocks
 from winnowfit.operators.rows import Rows
 from winnowfit.operators.trees.nodes import Trees
@@ -34,6 +36,10 @@ _REGION_BYTES = 2**26
 _GROUP_ANCHORS = 128
 # Distances are accumulated in tiles of about this many pairs, which stay in the processor's cache.
 _TILE_PAIRS = 2**16
+# Each pass of a wave looks at this many times the rows of all passes before it.
+_PASS_GROWTH = 8
+# Rough distances count steps of a feature's range; those of so many features add up within 16 bits.
+_ROUGH_STEPS, _ROUGH_FEATURES = 2**10 - 1, 2**5
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,10 @@ class _Nearest:
     distance: np.ndarray
     row_id: np.ndarray
 
+    @classmethod
+    def none(cls, shape: tuple[int, int, int]) -> _Nearest:
+        return cls(np.full(shape, np.inf, np.float32), np.zeros(shape, np.int64))
+
     def __add__(self, other: _Nearest) -> _Nearest:
         distance = np.concatenate([self.distance, other.distance], axis=2)
         row_id = np.concatenate([self.row_id, other.row_id], axis=2)
@@ -50,6 +60,37 @@ class _Nearest:
         return _Nearest(np.take_along_axis(distance, kept, 2), np.take_along_axis(row_id, kept, 2))
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    """Rows that may be among the nearest. A ``slot`` numbers the side and anchor in a ``_Nearest`` of ``shape``."""
+
+    shape: tuple[int, int, int]
+    slot: np.ndarray
+    distance: np.ndarray
+    row_id: np.ndarray
+
+    def __add__(self, other: _Candidates) -> _Candidates:
+        pairs = (self.slot, other.slot), (self.distance, other.distance), (self.row_id, other.row_id)
+        return _Candidates(self.shape, *map(np.concatenate, pairs)).bounded()
+
+    def bounded(self) -> _Candidates:
+        """At most twice as many as can be kept."""
+        return self if len(self.slot) <= 2 * math.prod(self.shape) else self._ranked()[0]
+
+    def nearest(self) -> _Nearest:
+        kept, rank = self._ranked()
+        nearest, places = _Nearest.none(self.shape), kept.slot.astype(int) * self.shape[2] + rank
+        nearest.distance.put(places, kept.distance)
+        nearest.row_id.put(places, kept.row_id)
+        return nearest
+
+    def _ranked(self) -> tuple[_Candidates, np.ndarray]:
+        order = np.lexsort((self.row_id, self.distance, self.slot))
+        rank = np.arange(len(order)) - self.slot[order].searchsorted(self.slot[order])
+        kept, rank = order[rank < self.shape[2]], rank[rank < self.shape[2]]
+        return _Candidates(self.shape, self.slot[kept], self.distance[kept], self.row_id[kept]), rank
+
+
 @dataclass(frozen=True)
 class _Buckets:
     """The regions as the leaves of a tree, and the number of buckets in each."""
@@ -88,7 +129,7 @@ def relief_weights(rows: Rows, neighbours: int = 100, precision: float = 0.02, s
         count, total, squares = 0, np.zeros(rows.width), np.zeros(rows.width)
         for wave in range(waves):
             anchors = buckets.total(partial(of_wave, wave), 20 * WAVE_ROWS * (rows.width + 3))
-            nearest = _nearest_of_all(buckets, anchors, hit_within, neighbours)
+            nearest = _nearest_of_all(buckets, rows.count, anchors, hit_within, neighbours)
             changes = buckets.total(partial(_contrasts, anchors, nearest), anchors.x.nbytes) - anchors.state
             count += len(anchors)
             total += changes.sum(axis=0)
@@ -116,21 +157,71 @@ def _summaries(tree: Trees, first: int, block: Block) -> Iterator[tuple[int, Sum
     return ((node, own.summary()) for node, own in block.split_by(tree.leaves(block.x)[0]) if node >= first)
 
 
-def _nearest_of_all(rows: Blocks, anchors: Block, hit_within: float, neighbours: int) -> _Nearest:
-    """One pass. The blocks' lists are keyed by group of anchors, so that many tasks merge them."""
+def _nearest_of_all(rows: Blocks, count: int, anchors: Block, hit_within: float, neighbours: int) -> _Nearest:
+    """The exact neighbours among ``count`` rows, from a few passes over ever larger shares of the blocks.
 
-    def per_group(block: Block) -> Iterator[tuple[int, _Nearest]]:
+    The neighbours so far rule out nearly all rows of the next pass. What is left is keyed by group of
+    anchors, so that many tasks merge it.
+    """
+
+    def per_group(low: float, high: float, farthest: _Nearest, block: Block) -> Iterator[tuple]:
+        if not low <= uniform(block.row_id[:1], -2)[0] < high:
+            return
         for first in range(0, len(anchors), _GROUP_ANCHORS):
-            yield first, _nearest(anchors.take(slice(first, first + _GROUP_ANCHORS)), hit_within, neighbours, block)
+            own = slice(first, first + _GROUP_ANCHORS)
+            bounds = _Nearest(farthest.distance[:, own], farthest.row_id[:, own])
+            search = partial(_closer, bounds) if low else _nearest
+            yield first, search(anchors.take(own), hit_within, neighbours, block)
+
+    nearest, shares = _Nearest.none((2, len(anchors), neighbours)), [1.0]
+    while shares[0] * count >= _PASS_GROWTH * BUCKET_ROWS:
+        shares.insert(0, shares[0] / _PASS_GROWTH)
+    for low, high in pairwise([0.0, *shares]):
+        farthest = _Nearest(nearest.distance[:, :, -1], nearest.row_id[:, :, -1])
+        finish = _Candidates.nearest if low else unchanged
+        groups = rows.totals(partial(per_group, low, high, farthest), 28 * nearest.distance.size, finish)
+        found = _Nearest.none(nearest.distance.shape)
+        for first, group in groups.items():
+            own = slice(first, first + _GROUP_ANCHORS)
+            found.distance[:, own], found.row_id[:, own] = group.distance, group.row_id
+        nearest += found
+    return nearest
+
 
-    groups = rows.totals(per_group, 24 * neighbours * len(anchors)).values()
-    return _Nearest(np.hstack([own.distance for own in groups]), np.hstack([own.row_id for own in groups]))
+def _closer(farthest: _Nearest, anchors: Block, hit_within: float, neighbours: int, block: Block) -> _Candidates:
+    """The rows of a block that come before the ``farthest`` neighbour so far, per side and anchor."""
+    columns, points = (np.ascontiguousarray(own.x.T, np.float32) for own in (block, anchors))
+    # Rounding to steps moves each feature's gap by at most one, so no closer row is beyond this reach.
+    reach = np.minimum(farthest.distance.astype(float) * _ROUGH_STEPS * 1.001 + len(columns) + 1, 2**31 - 1)
+    rough, reach = _rough_distances(points, columns), reach.astype(np.int32)
+    anchor, row = np.divmod(np.flatnonzero(rough <= reach.max(axis=0)[:, None]), len(block))
+    side = 1 - (np.abs(anchors.y[anchor] - block.y[row]) < hit_within)
+    near = (rough[anchor, row] <= reach[side, anchor]) & (anchors.row_id[anchor] != block.row_id[row])
+    anchor, row, side = anchor[near], row[near], side[near]
+    distance, row_id, bound = np.zeros(len(row), np.float32), block.row_id[row], farthest.distance[side, anchor]
+    for own, column in zip(points, columns):
+        distance += np.abs(own.take(anchor) - column.take(row))
+    closer = (distance < bound) | ((distance == bound) & (row_id < farthest.row_id[side, anchor]))
+    slot = (side * len(anchors) + anchor).astype(np.int16)
+    return _Candidates((2, len(anchors), neighbours), slot[closer], distance[closer], row_id[closer]).bounded()
+
+
+def _rough_distances(points: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Per anchor and row, in steps. Both come as a line per feature, with values from 0 to 1."""
+    points, columns = (np.rint(own * _ROUGH_STEPS).astype(np.int16) for own in (points, columns))
+    distance = np.zeros((points.shape[1], columns.shape[1]), np.int32)
+    gap = np.empty(distance.shape, np.int16)
+    for first in range(0, len(columns), _ROUGH_FEATURES):
+        part, some = np.zeros_like(gap), slice(first, first + _ROUGH_FEATURES)
+        for own, column in zip(points[some], columns[some]):
+            part += np.abs(np.subtract(own[:, None], column, out=gap), out=gap)
+        distance += part
+    return distance
 
 
 def _nearest(anchors: Block, hit_within: float, neighbours: int, block: Block) -> _Nearest:
     columns, points = np.ascontiguousarray(block.x.T, np.float32), anchors.x.astype(np.float32)
-    shape, found = (2, len(anchors), neighbours), min(neighbours, len(block))
-    nearest = _Nearest(np.full(shape, np.inf, np.float32), np.zeros(shape, np.int64))
+    nearest, found = _Nearest.none((2, len(anchors), neighbours)), min(neighbours, len(block))
     step = max(_TILE_PAIRS // len(block), 1)
     for first in range(0, len(anchors), step):
         tile = slice(first, first + step)
@@ -152,7 +243,11 @@ def _contrasts(anchors: Block, nearest: _Nearest, block: Block) -> np.ndarray:
     """Per anchor and feature: what the neighbours in this block add to misses minus hits."""
     real = np.isfinite(nearest.distance)
     share = np.array([-1, 1])[:, None] / np.maximum(real.sum(axis=2), 1)
-    place = np.searchsorted(block.row_id, nearest.row_id).clip(max=len(block) - 1)
+    # The last bits of an id show of nearly all neighbours in other blocks that they need no search.
+    occurs, place = np.zeros(2**16, bool), np.zeros(real.shape, int)
+    occurs[block.row_id & 0xFFFF] = True
+    likely = np.flatnonzero(occurs.take(nearest.row_id & 0xFFFF))
+    place.put(likely, np.searchsorted(block.row_id, nearest.row_id.take(likely)).clip(max=len(block) - 1))
     here = real & (block.row_id[place] == nearest.row_id)
     contrasts = np.zeros(anchors.x.shape)
     for anchor in np.flatnonzero(here.any(axis=(0, 2))):
