@@ -1,11 +1,13 @@
 """What fits may leave on disk, send to one task or spend on tasks, however long they run."""
 
 import numpy as np
+import pytest
 
 from tests.test_learners import FOLDS, WIDTH, made_up_block, on_spark
 from winnowfit.operators.group_rows import GroupRows
 from winnowfit.operators.passes import TaskBlocks
-from winnowfit.operators.trees import crowns
+from winnowfit.operators.regressors import boosting, regressor
+from winnowfit.operators.trees import crowns, histograms, nodes
 from winnowfit.operators.trees.binning import Coding
 from winnowfit.operators.trees.nodes import Limits
 
@@ -28,3 +30,21 @@ def test_histograms_of_a_pass_are_bounded_over_all_its_tasks(monkeypatch):
     crowns.split_crowded(ManyTasks([coding.coded(block)]), [many])
     assert max(shuffled) < 1.1 * 2**30
     assert (few.trees.predict(coding.codes(block.x)) == many.trees.predict(coding.codes(block.x))).all()
+
+
+def test_adaboost_draws_one_sample_per_stage(monkeypatch):
+    stages, uniform, own = [], boosting.uniform, regressor("AD")
+    monkeypatch.setattr(boosting, "uniform", lambda ids, stage: stages.append(stage) or uniform(ids, stage))
+    own.learner.fit(GroupRows.of(made_up_block(300), FOLDS), [own.trial(range(WIDTH), {"n_estimators": 3})], [0, 1])
+    assert stages == [0, 1, 2]
+
+
+@pytest.mark.parametrize("algo", ["AD", "GBR", "XGB"])
+@pytest.mark.parametrize("width", [4, 5])
+def test_large_leaves_give_the_same_model_by_either_route(monkeypatch, algo, width):
+    rows, own, predicted = GroupRows.of(made_up_block(40_000, copies=9000), FOLDS), regressor(algo), []
+    for least in (0, np.inf):
+        monkeypatch.setattr(histograms, "LARGE_LEAF_ROWS", least)
+        monkeypatch.setattr(nodes, "_MANY_ROWS", least)
+        predicted.append(own.learner.fit(rows, [own.trial(range(width), {"n_estimators": 3})], [0, 1])(rows.block))
+    assert np.array_equal(*predicted)

@@ -22,6 +22,8 @@ HOLDOUT = -1
 
 # Increment and multipliers of the SplitMix64 hash.
 _MIX_STEP, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# Few rows are drawn more often than this, so only those are followed further.
+_COMMON_DRAWS = 3
 
 
 def mixed(numbers: np.ndarray) -> np.ndarray:
@@ -40,16 +42,21 @@ def uniform(row_id: np.ndarray, seed: int) -> np.ndarray:
 def poisson(quantile: np.ndarray, mean: np.ndarray) -> np.ndarray:
     """How often a row occurs in a bootstrap sample. What a mean has beyond 4 is not left to chance."""
     varying = np.minimum(mean, 4)
-    shape = np.broadcast(quantile, mean).shape
-    quantile, rate, chance = map(np.ravel, np.broadcast_arrays(quantile, varying, np.exp(-varying)))
-    counts, place, covered = np.zeros(len(quantile), np.uint8), np.arange(len(quantile)), chance
-    for count in range(1, 13):
+    counts = np.zeros(np.broadcast(quantile, mean).shape, np.uint8)
+    covered = chance = np.exp(-varying)
+    for count in range(1, _COMMON_DRAWS + 1):
+        counts += quantile > covered
+        chance = chance * (varying / count)
+        covered = covered + chance
+    place, alike = np.flatnonzero(quantile > covered), np.broadcast_arrays(quantile, varying, chance, covered)
+    quantile, rate, chance, covered = (own.flat[place] for own in alike)
+    for count in range(_COMMON_DRAWS + 1, 13):
         if not len(beyond := np.flatnonzero(quantile > covered)):
             break
         place, quantile, rate = place.take(beyond), quantile.take(beyond), rate.take(beyond)
-        counts[place], chance = count, chance.take(beyond) * (rate / count)
+        counts.flat[place], chance = count, chance.take(beyond) * (rate / count)
         covered = covered.take(beyond) + chance
-    return counts.reshape(shape) + np.rint(mean - varying)
+    return counts + np.rint(mean - varying)
 
 
 def generator(*keys: int) -> np.random.Generator:

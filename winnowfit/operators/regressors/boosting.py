@@ -9,6 +9,7 @@ the beginning of a longer one, so a whole grid costs no more passes than its lon
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -18,9 +19,10 @@ from winnowfit.catalog import Params
 from winnowfit.operators.blocks import Block, poisson, uniform
 from winnowfit.operators.regressors.base import IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
+from winnowfit.operators.state import KEPT_ROWS
 from winnowfit.operators.trees.binning import Coding
 from winnowfit.operators.trees.histograms import HistogramGrower, bounded_limits, coded_state
-from winnowfit.operators.trees.nodes import Trees
+from winnowfit.operators.trees.nodes import Trees, narrowed
 
 # AdaBoost's row weights are whole numbers with about this mean.
 _MEAN_WEIGHT = 2**10
@@ -133,10 +135,15 @@ def _weights_after(stage: Trees, slope: np.ndarray, offset: np.ndarray, block: B
     return np.maximum(np.rint(weight * factor), weight > 0).T
 
 
-def _redrawn(stage: int, block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _redrawn(stage: int, block: Block) -> Block:
     """Each stage is fitted to its own bootstrap sample, in which rows occur according to their weights."""
-    draws = poisson(uniform(block.row_id, stage), block.state.T / _MEAN_WEIGHT)
-    return draws, draws * block.y
+    quantile = uniform(block.row_id, stage)
+    draws = [narrowed(poisson(quantile, weight / _MEAN_WEIGHT)) for weight in block.state.T]
+    return replace(block, state=np.stack(draws).T)
+
+
+def _drawn_targets(block: Block, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return block.state.T, block.state.T * block.y
 
 
 def adaboost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence[int]) -> tuple[Ensembles, np.ndarray]:
@@ -150,7 +157,9 @@ def adaboost(rows: Rows, params: Params, rates: Sequence[float], folds: Sequence
 
     with coded_state(rows.viewed(ensembles.coding.coded), limits, equal_weights) as weights:
         for number in range(params["n_estimators"]):
-            trees = grower.grow(weights.rows, len(fold), partial(_redrawn, number))
+            drawn = weights.rows.viewed(partial(_redrawn, number))
+            with drawn.held() if rows.count >= KEPT_ROWS else nullcontext():
+                trees = grower.grow(drawn, len(fold), _drawn_targets)
             stage = replace(trees, value=np.rint(trees.value))
             totals = weights.rows.total(partial(_ErrorTotals.of, stage), 24 * len(fold))
             loss = (totals.error / (totals.weight * totals.largest)).clip(1e-12, 0.5)

@@ -22,6 +22,7 @@ from winnowfit.operators.rows import Rows
 from winnowfit.operators.state import RowState, Step
 from winnowfit.operators.trees.binning import Coding
 from winnowfit.operators.trees.nodes import Limits, Trees, narrowed
+from winnowfit.operators.trees.splits import column_sums
 
 MAX_LEAVES = 2**12
 
@@ -30,6 +31,8 @@ _SAVE_EVERY = 10
 _ROWS_PER_LEAF = 128
 # Histograms are built, sent and searched in pieces of about this many cells, which stay in cache.
 _PIECE_CELLS = 2**15
+# Leaves that have so many rows of a block on average are summed one by one.
+LARGE_LEAF_ROWS = 2**13
 
 # Given what the trees predict so far, per tree and row: the weight, and the weighted target to fit.
 Summands = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -72,6 +75,7 @@ class HistogramGrower:
     def __init__(self, coding: Coding, limits: Limits, leaf_penalty: float = 0.0):
         self._limits, self._penalty = limits, leaf_penalty
         self._first_bin, self._bins = np.cumsum(coding.bins) - coding.bins, int(coding.bins.sum())
+        self._is_bin = np.arange(coding.bins.max()) < coding.bins[:, None]
 
     def grow(self, rows: Blocks, count: int, summands: Summands) -> Trees:
         """Grow so many trees to their limits, best split first.
@@ -123,8 +127,29 @@ class HistogramGrower:
         """The histograms of one block for the given leaves, a piece of consecutive leaves at a time."""
         leaf, place_of = trees.leaves(block.x), np.full(len(trees), -1)
         place_of[leaves] = np.arange(len(leaves))
-        weight, summand = map(np.ravel, np.broadcast_arrays(*summands(block, trees.value.take(leaf))))
-        place = narrowed(place_of).take(leaf.ravel())
+        per_tree = np.broadcast_arrays(narrowed(place_of).take(leaf), *summands(block, trees.value.take(leaf)))
+        bounds = [*range(0, len(leaves), max(_PIECE_CELLS // self._bins, 1)), len(leaves)]
+        if leaf.size >= LARGE_LEAF_ROWS * len(leaves):
+            return self._of_large_leaves(block, bounds, trees.tree[leaves], *per_tree)
+        return self._of_small_leaves(block, bounds, *map(np.ravel, per_tree))
+
+    def _of_large_leaves(
+        self, block: Block, bounds: list[int], tree: np.ndarray, *per_tree: np.ndarray
+    ) -> Iterator[_Histograms]:
+        def of_leaf(number: int) -> np.ndarray:
+            place, weight, summand = (own[tree[number]] for own in per_tree)
+            row = np.flatnonzero((place == number) & (weight > 0))
+            both = np.empty(len(row), complex)
+            both.real, both.imag = summand.take(row), weight.take(row)
+            return column_sums(block.x.take(row, axis=0), both, self._is_bin.shape[1])[self._is_bin]
+
+        for first, stop in pairwise(bounds):
+            totals = np.stack(list(map(of_leaf, range(first, stop))))
+            yield _Histograms(totals.imag, totals.real)
+
+    def _of_small_leaves(
+        self, block: Block, bounds: list[int], place: np.ndarray, weight: np.ndarray, summand: np.ndarray
+    ) -> Iterator[_Histograms]:
         counted = np.flatnonzero((place >= 0) & (weight > 0))
         place = place[counted]
         order = place.argsort(kind="stable")
@@ -133,7 +158,6 @@ class HistogramGrower:
         row, both, width = counted % len(block), summand[counted] + 1j * weight[counted], block.x.shape[1]
 
         step, cells = max(_PIECE_CELLS // 2 // width, 1), block.x + self._first_bin.astype(np.int32)
-        bounds = [*range(0, len(leaves), max(_PIECE_CELLS // self._bins, 1)), len(leaves)]
         for (first, stop), (begin, end) in zip(pairwise(bounds), pairwise(place.searchsorted(bounds))):
             totals = np.zeros((stop - first, self._bins), dtype=complex)
             for chunk in (slice(start, min(start + step, end)) for start in range(begin, end, step)):

@@ -5,11 +5,15 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 
 from winnowfit.catalog import Params
 
+# Trees of at most so many nodes on average take at least so many rows one split at a time.
+_FEW_NODES, _MANY_ROWS = 2**7, 2**12
+
 
 def narrowed(whole: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest signed type that holds them."""
@@ -130,6 +134,8 @@ class Trees:
 
     def leaves(self, x: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
         """Where rows end up, per tree and row. ``roots`` may name other trees for each row."""
+        if roots is None and x.dtype == np.uint8 and len(x) >= _MANY_ROWS and len(self) <= _FEW_NODES * len(self.roots):
+            return self._leaves_by_split(x)
         roots = self.roots[:, None] if roots is None else roots
         cells, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
         node = roots + np.zeros(len(x), dtype=int)
@@ -138,6 +144,15 @@ class Trees:
             node = self.left.take(node) + (value > self.threshold.take(node))
         return node
 
+    def _leaves_by_split(self, codes: np.ndarray) -> np.ndarray:
+        """Comparing whole columns of bytes costs far less than looking up each row's node."""
+        node = self.roots.astype(np.min_scalar_type(len(self)))[:, None].repeat(len(codes), axis=1)
+        column = cache(lambda feature: codes[:, feature].copy())
+        for inner in np.flatnonzero(self.is_split).tolist():
+            own, right = node[self.tree[inner]], column(self.feature[inner]) > math.floor(self.threshold[inner])
+            own += (own == inner) * (right + node.dtype.type(self.left[inner] - inner))
+        return node.astype(int)
+
     def arrivals(self, columns: np.ndarray, root: int, row: np.ndarray) -> dict[int, np.ndarray]:
         """Per leaf of one tree: which of these rows reach it. ``columns`` has a line of codes per feature."""
         reached, waiting = {}, [(root, row)]

@@ -23,6 +23,7 @@ _GROUP_CELLS = 2**14
 _TILE_CELLS = 2**16
 # A node of more rows than this is searched faster in histograms than by sorting.
 SORTED_ROWS = 96
+_PAIRED_ROWS = 2**14
 # The weights of a block or a cell add up to fewer bits than this, which leaves the upper ones for counting rows.
 _WEIGHT_BITS = 27
 
@@ -112,6 +113,26 @@ class Sample(NamedTuple):
     codes: np.ndarray
 
 
+def column_sums(codes: np.ndarray, summands: np.ndarray, bins: int) -> np.ndarray:
+    """The rows' summands by column and bin.
+
+    With more rows than pairs of bins, two columns share each scatter, and the margins of their table are the sums.
+    """
+    rows, width = codes.shape
+    if rows < bins**2:
+        sums = np.zeros((width, bins), summands.dtype)
+        for own, column in zip(sums, codes.T):
+            np.add.at(own, column.astype(np.intp), summands)
+        return sums
+    pairs = np.ascontiguousarray(np.pad(codes, ((0, 0), (0, 1))) if width % 2 else codes).view("<u2")
+    tables = np.zeros((pairs.shape[1], bins, bins), summands.dtype)
+    for some in (slice(first, first + _PAIRED_ROWS) for first in range(0, rows, _PAIRED_ROWS)):
+        cells = pairs[some] - (pairs[some] >> 8) * np.uint16(256 - bins)
+        for table, column in zip(tables, cells.T):
+            np.add.at(table.reshape(-1), column.astype(np.intp), summands[some])
+    return np.stack([tables.sum(axis=1), tables.sum(axis=2)], axis=1).reshape(-1, bins)[:width]
+
+
 def binned_sums(
     codes: np.ndarray, sizes: np.ndarray, candidates: np.ndarray, weight: np.ndarray, y: np.ndarray, bins: int
 ) -> list[np.ndarray]:
