@@ -1,12 +1,19 @@
 """What fits may leave on disk, send to one task or spend on tasks, however long they run."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.test_learners import FOLDS, WIDTH, made_up_block, on_spark
 from winnowfit.operators.group_rows import GroupRows
 from winnowfit.operators.passes import TaskBlocks
 from winnowfit.operators.regressors import boosting, regressor
+from winnowfit.operators.rows import SparkRows
+from winnowfit.operators.selectors import information
+from winnowfit.operators.state import RowState
 from winnowfit.operators.trees import crowns, histograms, nodes
 from winnowfit.operators.trees.binning import Coding
 from winnowfit.operators.trees.nodes import Limits
@@ -48,3 +55,28 @@ def test_large_leaves_give_the_same_model_by_either_route(monkeypatch, algo, wid
         monkeypatch.setattr(nodes, "_MANY_ROWS", least)
         predicted.append(own.learner.fit(rows, [own.trial(range(width), {"n_estimators": 3})], [0, 1])(rows.block))
     assert np.array_equal(*predicted)
+
+
+def test_only_the_latest_checkpoint_of_a_fit_is_kept(spark):
+    block, saved = made_up_block(50), []
+    with RowState(on_spark(spark, block), lambda own: own.y[:, None]) as state:
+        for _ in range(3):
+            state.update(lambda own: 2 * own.state)
+            saved.append(Path(urlparse(state.saved.blocks.getCheckpointFile()).path))
+        assert [folder.exists() for folder in saved] == [False, False, True]
+        state.rows.release()
+        assert state.rows.total(lambda own: own.state.sum(), 8) == pytest.approx(8 * block.y.sum())
+    assert not saved[-1].exists()
+
+
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_mutual_information_leaves_no_shuffle_files(spark):
+    block, shuffles = made_up_block(300), shuffle_files(spark)
+    rows = SparkRows(WIDTH, FOLDS, spark.createDataFrame(pa.table(block.to_arrow())).coalesce(1), 1)
+    found = information.mutual_information(rows)
+    assert shuffle_files(spark) <= shuffles
+    assert found == pytest.approx(information.mutual_information(GroupRows.of(block, FOLDS)), abs=1e-4)
