@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.support.results import assert_close
 from tests.test_learners import FOLDS, WIDTH, made_up_block, on_spark
 from winnowfit.operators.group_rows import GroupRows
 from winnowfit.operators.passes import TaskBlocks
@@ -14,9 +15,10 @@ from winnowfit.operators.regressors import boosting, regressor
 from winnowfit.operators.rows import SparkRows
 from winnowfit.operators.selectors import information
 from winnowfit.operators.state import RowState
-from winnowfit.operators.trees import crowns, histograms, nodes
+from winnowfit.operators.trees import crowns, forests, histograms, nodes
 from winnowfit.operators.trees.binning import Coding
 from winnowfit.operators.trees.nodes import Limits
+from winnowfit.session import shared_folder
 
 
 def test_histograms_of_a_pass_are_bounded_over_all_its_tasks(monkeypatch):
@@ -80,3 +82,17 @@ def test_mutual_information_leaves_no_shuffle_files(spark):
     found = information.mutual_information(rows)
     assert shuffle_files(spark) <= shuffles
     assert found == pytest.approx(information.mutual_information(GroupRows.of(block, FOLDS)), abs=1e-4)
+
+
+def test_groves_leave_no_shuffle_files_and_no_outdated_votes(spark, monkeypatch):
+    block, own, shared = made_up_block(300), regressor("RFR"), Path(urlparse(shared_folder(spark)).path)
+    trials = [own.trial(range(WIDTH), {"n_estimators": trees}) for trees in (3, 5)]
+    expected = own.learner.fit(GroupRows.of(block, FOLDS), trials, range(FOLDS))(block)
+    monkeypatch.setattr(forests, "GROVE_ROWS", 2 * len(block))
+    rows = on_spark(spark, block)
+    Coding.fit(rows)
+    shuffles, votes = shuffle_files(spark), set(shared.glob("votes-*"))
+    table = own.learner.predict_folds(rows, rows, trials, range(FOLDS)).toPandas()
+    assert shuffle_files(spark) <= shuffles
+    assert len(set(shared.glob("votes-*")) - votes) == FOLDS
+    assert_close(table.pivot(index="trial", columns="row_id", values="y_pred"), expected, 1e-12, 0)
