@@ -1,11 +1,13 @@
 """What fits may leave on disk, send to one task or spend on tasks, however long they run."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from tests.support.results import assert_close
 from tests.test_learners import FOLDS, WIDTH, made_up_block, on_spark
@@ -96,3 +98,11 @@ def test_groves_leave_no_shuffle_files_and_no_outdated_votes(spark, monkeypatch)
     assert shuffle_files(spark) <= shuffles
     assert len(set(shared.glob("votes-*")) - votes) == FOLDS
     assert_close(table.pivot(index="trial", columns="row_id", values="y_pred"), expected, 1e-12, 0)
+
+
+@pytest.mark.parametrize("count", [300_000, 3_000_000])
+def test_boosting_passes_take_few_tasks_whatever_the_default_parallelism(spark, monkeypatch, count):
+    rows = replace(on_spark(spark, made_up_block(200), partitions=128), known_count=count)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 100)
+    with histograms.coded_state(rows, Limits(max_depth=3), lambda own: own.y[:, None]) as state:
+        assert state.rows.blocks.getNumPartitions() == 16

@@ -42,6 +42,7 @@ MAX_MOMENT_BYTES = 2**28
 
 _MAX_PARTITION_CELLS = 2**24
 _GROUP_TASKS = 16
+_JOINED_ROWS = 2**17
 # Beyond this many cells per core, scanning the compressed files again beats caching doubles.
 _CACHED_CELLS_PER_CORE = 2**28
 # A split of a compressed file can hold twenty times its size in doubles. Larger ones than this are not cached.
@@ -209,7 +210,7 @@ class SparkRows(Rows):
         busy = min(self.frame.sparkSession.sparkContext.defaultParallelism, math.ceil(self.count / min_rows))
         partitions = max(busy, math.ceil(self.count * self.width / _MAX_PARTITION_CELLS))
         packed = self.flat_map(lambda block: [SparkBlocks.packed(block)], SparkBlocks.SCHEMA)
-        return SparkBlocks.unpack(packed.coalesce(partitions)).joined(min_rows)
+        return SparkBlocks.unpack(packed.coalesce(partitions)).joined(min(min_rows, _JOINED_ROWS))
 
     def regrouped(self, group_of: Callable[[Block], np.ndarray], groups: int) -> SparkBlocks:
         def pack(group: pa.Table) -> pa.Table:

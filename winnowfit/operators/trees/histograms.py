@@ -7,6 +7,7 @@ All but tiny histograms are shuffled by leaf, and only the best split of each le
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,8 @@ MAX_LEAVES = 2**12
 _PASS_BYTES = 2**28
 _SAVE_EVERY = 10
 _ROWS_PER_LEAF = 128
+# Every task of every pass reports back, so beyond so many tasks each must have so many rows.
+_SMALL_TASKS, _TASK_ROWS = 16, 2**19
 # Histograms are built, sent and searched in pieces of about this many cells, which stay in cache.
 _PIECE_CELLS = 2**15
 # Leaves that have so many rows of a block on average are summed one by one.
@@ -48,7 +51,8 @@ def bounded_limits(params: Params) -> Limits:
 
 def coded_state(coded: Rows, limits: Limits, start: Step) -> RowState:
     """Keep coded rows at a byte per cell, in partitions that are larger than their histograms."""
-    return RowState(coded, start, _SAVE_EVERY, min_rows=max(_ROWS_PER_LEAF * limits.leaves, 2**12))
+    share = min(math.ceil(coded.count / _SMALL_TASKS), _TASK_ROWS)
+    return RowState(coded, start, _SAVE_EVERY, min_rows=max(_ROWS_PER_LEAF * limits.leaves, 2**12, share))
 
 
 @dataclass(frozen=True)
