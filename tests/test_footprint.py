@@ -7,10 +7,12 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 
 from tests.support.results import assert_close
 from tests.test_learners import FOLDS, WIDTH, made_up_block, on_spark
+from winnowfit.operators import partials
+from winnowfit.operators import rows as rows_module
 from winnowfit.operators.group_rows import GroupRows
 from winnowfit.operators.passes import TaskBlocks
 from winnowfit.operators.regressors import boosting, regressor
@@ -21,6 +23,7 @@ from winnowfit.operators.trees import crowns, forests, histograms, nodes
 from winnowfit.operators.trees.binning import Coding
 from winnowfit.operators.trees.nodes import Limits
 from winnowfit.session import shared_folder
+from winnowfit.sources.samples import Dataset
 
 
 def test_histograms_of_a_pass_are_bounded_over_all_its_tasks(monkeypatch):
@@ -106,3 +109,22 @@ def test_boosting_passes_take_few_tasks_whatever_the_default_parallelism(spark,
     monkeypatch.setattr(SparkContext, "defaultParallelism", 100)
     with histograms.coded_state(rows, Limits(max_depth=3), lambda own: own.y[:, None]) as state:
         assert state.rows.blocks.getNumPartitions() == 16
+
+
+@pytest.mark.parametrize(("kept", "is_cached"), [("id < 100", False), ("id % 10 = 0", True)])
+def test_rows_are_cached_only_if_their_largest_partition_is_small(spark, monkeypatch, kept, is_cached):
+    monkeypatch.setattr(rows_module, "CACHED_PARTITION_CELLS", 50)
+    frame = spark.range(1000, numPartitions=10).where(kept).selectExpr("id AS row_id", "id % 7 AS x", "id AS y")
+    with rows_module.open_rows(Dataset.from_label_block(frame, label_count=1)) as rows:
+        assert (rows.count, rows.frame.is_cached) == (100, is_cached)
+
+
+def test_large_partial_results_are_merged_in_a_task_each(spark):
+    def of_partition(batches):
+        return [(key, 1) for _ in batches for key in range(-1, 11)]
+
+    def merging_task(total):
+        return TaskContext.get().partitionId()
+
+    tasks = partials.aggregate_by_key(spark.range(4, numPartitions=4), 4, of_partition, 2**29, merging_task)
+    assert len(set(tasks.values())) == 12

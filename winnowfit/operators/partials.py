@@ -36,7 +36,7 @@ UNFINISHED_BYTES = 2**19
 # How many partial results of a key one task merges, depending on their size.
 MIN_FAN_IN, MAX_FAN_IN = 32, 512
 
-_MERGE_TASK_BYTES = 2**23
+_MERGE_TASK_BYTES, _MAX_MERGE_TASK_BYTES = 2**23, 2**27
 _PARTIALS = StructType().add("key", LongType()).add("source", LongType()).add("payload", BinaryType())
 
 
@@ -120,7 +120,7 @@ def aggregate_items(
     if _collectable(partitions, size, finish):
         return _finished(results.collect(), partitions, finish)
     while partitions > 1:
-        tasks = min(math.ceil(partitions * size / _MERGE_TASK_BYTES), cores)
+        tasks = _merge_tasks(partitions * size, cores)
         partitions = math.ceil(partitions / _fan_in(size))
         results = _merged_items(results, partitions, max(tasks, partitions), finish if partitions == 1 else unchanged)
     collected = results.collect()
@@ -144,6 +144,11 @@ def _merged_items(results: RDD, parents: int, tasks: int, then: Callable) -> RDD
     return results.map(addressed).partitionBy(tasks, sum).mapPartitions(merge)
 
 
+def _merge_tasks(shuffled: int, cores: int) -> int:
+    """No more tasks than cores, unless each would then have too many bytes to read."""
+    return max(min(math.ceil(shuffled / _MERGE_TASK_BYTES), cores), math.ceil(shuffled / _MAX_MERGE_TASK_BYTES))
+
+
 def _fan_in(size: int) -> int:
     return min(max(MAX_SHARED_BYTES // max(size, 1), MIN_FAN_IN), MAX_FAN_IN)
 
@@ -160,11 +165,13 @@ def _merged(results: DataFrame, partitions: int, size: int, finish: Callable[[T]
 
     while not _collectable(partitions, size, finish):
         cores = results.sparkSession.sparkContext.defaultParallelism
-        tasks = min(math.ceil(partitions * size / _MERGE_TASK_BYTES), cores)
+        tasks = _merge_tasks(partitions * size, cores)
         partitions = math.ceil(partitions / _fan_in(size))
+        tasks = max(tasks, partitions)
+        # The merges are few and large, so they are dealt out in turn: a hash would give some tasks several.
         results = (
             results.withColumn("parent", F.col("source") % partitions)
-            .repartition(max(tasks, partitions), "key", "parent")
+            .repartitionById(tasks, F.pmod(F.col("key") % tasks * partitions + F.col("parent"), tasks).cast("int"))
             .sortWithinPartitions("key", "parent", "source")
             .mapInArrow(partial(merge, finish if partitions == 1 else unchanged), _PARTIALS)
         )

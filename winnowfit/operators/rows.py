@@ -31,7 +31,7 @@ from winnowfit.operators.moments import Moments, Summary
 from winnowfit.operators.partials import add, aggregate_by_key, run_as_tasks, unchanged
 from winnowfit.operators.passes import Blocks, HeldBlocks, Partials, SparkBlocks, View
 from winnowfit.session import cached, concurrently, ship_package
-from winnowfit.sources.frames import scan_partitions
+from winnowfit.sources.frames import row_counts, scan_partitions
 from winnowfit.sources.samples import Dataset
 
 T = TypeVar("T")
@@ -45,8 +45,8 @@ _GROUP_TASKS = 16
 _JOINED_ROWS = 2**17
 # Beyond this many cells per core, scanning the compressed files again beats caching doubles.
 _CACHED_CELLS_PER_CORE = 2**28
-# A split of a compressed file can hold twenty times its size in doubles. Larger ones than this are not cached.
-CACHED_PARTITION_CELLS = 2**25
+# A split of a compressed file can hold twenty times its size in doubles. If any is larger than this, none is cached.
+CACHED_PARTITION_CELLS = _MAX_PARTITION_CELLS
 
 
 @dataclass(frozen=True, eq=False)
@@ -290,12 +290,12 @@ def open_rows(
     learners even partitions whose content does not depend on how the input was stored; the
     linear learners do without it. ``moments_first`` lets the first scan sum the moments too.
     """
-    count, width = dataset.train.count(), len(dataset.features)
+    (count, largest), width = row_counts(dataset.train), len(dataset.features)
     rows = scan_rows(dataset.train, dataset.features, dataset.target, hashed_fold(folds, seed), folds)
     if shuffled:
         rows = rows.dealt(_even_partitions(count, width))
     cores = dataset.spark.sparkContext.defaultParallelism
-    fits_cache = count * width <= min(_CACHED_CELLS_PER_CORE * cores, CACHED_PARTITION_CELLS * rows.partitions)
+    fits_cache = count * width <= _CACHED_CELLS_PER_CORE * cores and largest * width <= CACHED_PARTITION_CELLS
     with cached(rows.frame) if shuffled or fits_cache else nullcontext():
         if moments_first:
             rows.measured()

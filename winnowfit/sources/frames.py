@@ -7,6 +7,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,12 @@ def scan_partitions(scan: DataFrame) -> int:
     return scan.select().rdd.getNumPartitions()
 
 
+def row_counts(scan: DataFrame) -> tuple[int, int]:
+    """The rows of a table and of its largest partition. Splits that hold no row group's middle are empty."""
+    total, largest = scan.select().groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a table of few splits out over all cores before heavy work. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
