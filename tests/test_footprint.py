@@ -128,3 +128,13 @@ def test_large_partial_results_are_merged_in_a_task_each(spark):
 
     tasks = partials.aggregate_by_key(spark.range(4, numPartitions=4), 4, of_partition, 2**29, merging_task)
     assert len(set(tasks.values())) == 12
+
+
+def test_compressed_rows_are_scanned_once_and_keep_every_value(spark):
+    block, scanned = made_up_block(300), spark.sparkContext.accumulator(0)
+    plain = on_spark(spark, block)
+    counting = plain.flat_map(lambda own: scanned.add(len(own)) or [own.to_arrow()], block.SCHEMA)
+    with replace(plain, frame=counting).compressed() as rows:
+        found = rows.select([3, 1]).total(lambda own: own, block.x.nbytes).in_id_order()
+    assert scanned.value == len(block)
+    assert np.array_equal(found.x, block.x[:, [3, 1]]) and np.array_equal(found.y, block.y)

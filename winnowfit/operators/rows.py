@@ -8,10 +8,11 @@ number of rows. One pass serves the models of all folds at once.
 from __future__ import annotations
 
 import math
+import pickle
 import threading
 from abc import abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import Self, TypeVar
@@ -167,17 +168,21 @@ class SparkRows(Rows):
     partitions: int
     views: tuple[View, ...] = ()
     known_count: int | None = None
+    # The blocks of ``frame`` before any view, if passes read those in its place.
+    source: Blocks | None = None
 
     @property
     def count(self) -> int:
         if self.known_count is not None:
             return self.known_count
-        if self._known.keys() & {"moments", "summaries"}:
+        if self.source is not None or self._known.keys() & {"moments", "summaries"}:
             return sum(part.count for part in self.fold_summaries().values())
         return self.once("count", self.frame.count)
 
     def totals(self, of_block: Partials[T], size: int, finish: Callable[[T], R] = unchanged) -> dict[int, R]:
         views = self.views
+        if self.source is not None:
+            return reduce(lambda blocks, view: blocks.viewed(view), views, self.source).totals(of_block, size, finish)
 
         def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, T]]:
             return (pair for batch in batches for block in blocks_of(batch, views) for pair in of_block(block))
@@ -203,7 +208,19 @@ class SparkRows(Rows):
     def dealt(self, partitions: int) -> SparkRows:
         """The rows in even partitions and a random order, both of which depend on their ids alone."""
         frame = self.frame.repartition(partitions, "row_id").sortWithinPartitions(F.xxhash64("row_id"))
-        return replace(self, frame=frame, partitions=partitions)
+        return replace(self, frame=frame, partitions=partitions, source=None)
+
+    @contextmanager
+    def compressed(self) -> Iterator[SparkRows]:
+        """The same rows, with their blocks cached in compressed form for the passes inside a ``with`` block."""
+
+        def pack(block: Block) -> list[pa.RecordBatch]:
+            plain = pickle.dumps(block, pickle.HIGHEST_PROTOCOL)
+            return [pa.record_batch({"block": [pa.compress(plain, "zstd", asbytes=True)], "size": [len(plain)]})]
+
+        packed = replace(self, views=()).flat_map(pack, "block binary, size long")
+        with SparkBlocks(self.frame.sparkSession, packed.rdd.map(tuple)).held() as held:
+            yield replace(self, source=held.viewed(lambda own: pickle.loads(pa.decompress(*own, "zstd"))))
 
     def as_blocks(self, min_rows: int) -> SparkBlocks:
         """As few partitions as keep the cores busy and fit a task."""
@@ -224,7 +241,7 @@ class SparkRows(Rows):
     def followed_by(self, other: SparkRows) -> SparkRows:
         """These rows and the other ones, both seen through the views of these."""
         frame = self.frame.unionByName(other.frame)
-        return replace(self, frame=frame, partitions=self.partitions + other.partitions, known_count=None)
+        return replace(self, frame=frame, partitions=self.partitions + other.partitions, known_count=None, source=None)
 
     def viewed(self, view: View, **changes: int) -> SparkRows:
         return replace(self, views=(*self.views, view), known_count=self.count, **changes)
@@ -283,12 +300,14 @@ def open_rows(
     seed: int = DEFAULT_SEED,
     shuffled: bool = False,
     moments_first: bool = False,
+    compressed: bool = False,
 ) -> Iterator[SparkRows]:
     """The complete training rows in hashed folds, kept at hand for the length of a ``with`` block.
 
     ``shuffled`` deals the rows out by a hash of their id. That one shuffle gives iterative
     learners even partitions whose content does not depend on how the input was stored; the
     linear learners do without it. ``moments_first`` lets the first scan sum the moments too.
+    ``compressed`` suits many passes over a table whose splits may be too large to cache as doubles.
     """
     (count, largest), width = row_counts(dataset.train), len(dataset.features)
     rows = scan_rows(dataset.train, dataset.features, dataset.target, hashed_fold(folds, seed), folds)
@@ -296,7 +315,11 @@ def open_rows(
         rows = rows.dealt(_even_partitions(count, width))
     cores = dataset.spark.sparkContext.defaultParallelism
     fits_cache = count * width <= _CACHED_CELLS_PER_CORE * cores and largest * width <= CACHED_PARTITION_CELLS
-    with cached(rows.frame) if shuffled or fits_cache else nullcontext():
+    with ExitStack() as held:
+        if compressed:
+            rows = held.enter_context(rows.compressed())
+        elif shuffled or fits_cache:
+            held.enter_context(cached(rows.frame))
         if moments_first:
             rows.measured()
         elif shuffled:

@@ -124,7 +124,7 @@ def mutual_information_selection(spark: SparkSession, data_dir: str) -> DataFram
 def binned_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide features by mutual information with the target over sixteen equal-frequency bins."""
     dataset = train_only(spark, data_dir, WIDE)
-    with open_rows(replace(dataset, train=spread(dataset.train))) as rows:
+    with open_rows(replace(dataset, train=spread(dataset.train)), compressed=True) as rows:
         scored = zip(range(rows.width), dataset.features, *binned_information(rows))
     scores = small_frame(spark, scored, "ordinal int, feature string, n_bins int, mi double")
     return with_smallest_size(with_rank(scores, scores["mi"], absolute=1e-12))
