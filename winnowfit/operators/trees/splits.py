@@ -3,11 +3,13 @@
 A node takes the cut between two bins that removes the most squared error, if any does. Its *key*, a
 hash of its place in its tree, orders the features: the first ones are its candidates, and of equally
 good ones the first wins. Targets and weights are whole numbers, so a node gets the same split from
-histograms summed over all partitions as from sorting its rows in one task.
+histograms summed over all partitions as from sorting its rows in one task. Rough scores only rule
+out features that cannot win; every choice between close ones, and every cut, rests on exact sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -21,11 +23,11 @@ from winnowfit.operators.trees.nodes import Limits, Trees
 # Features are searched in groups of about this many values, which stay in the processor's cache.
 _GROUP_CELLS = 2**14
 _TILE_CELLS = 2**16
-# A node of more rows than this is searched faster in histograms than by sorting.
-SORTED_ROWS = 96
+# A node of more rows than this is searched in histograms. The running sums of sorting must fit 32 bits.
+SORTED_ROWS = 256
+# Each subset of the rows of so small a node has a number that fits a byte.
+_SUBSET_ROWS = 8
 _PAIRED_ROWS = 2**14
-# The weights of a block or a cell add up to fewer bits than this, which leaves the upper ones for counting rows.
-_WEIGHT_BITS = 27
 
 
 class Splits(NamedTuple):
@@ -138,20 +140,29 @@ def binned_sums(
 ) -> list[np.ndarray]:
     """The rows, weights and target sums by candidate, node and bin, of rows that lie node by node."""
     drawn, step = len(candidates), max(_GROUP_CELLS // len(candidates), 1)
-    # Rows and weights ride along as the imaginary part, so that one scatter adds up all three.
-    summands, sums = np.empty(len(y), complex), np.zeros((len(sizes), drawn * bins), complex)
-    summands.real, summands.imag = weight * y.astype(float), weight + float(2**_WEIGHT_BITS)
-    first_bins = np.tile(np.arange(drawn) * bins, step)
-    for node, (start, stop) in enumerate(pairwise([0, *sizes.cumsum().tolist()])):
+    weight = weight.astype(np.int64)
+    total = weight * y.astype(np.int64)
+    # All three share one integer, so that one scatter adds them up, over runs of rows too short to overflow it.
+    weight_bits, total_bits = (int(np.abs(own).max(initial=0)).bit_length() for own in (weight, total))
+    row_bits = (63 - weight_bits - total_bits) // 3
+    longest, low_bits = 2**row_bits - 1, 2 * row_bits + weight_bits
+    summands, runs = (total << low_bits) + (weight << row_bits) + 1, sizes // longest + 1
+    packed, first_runs = np.zeros((runs.sum(), drawn * bins), np.int64), runs.cumsum() - runs
+    starts = (sizes.cumsum() - sizes - first_runs * longest).repeat(runs) + np.arange(len(packed)) * longest
+    first_bins, owners = np.tile(np.arange(drawn) * bins, step), np.arange(len(sizes)).repeat(runs)
+    for table, owner, (start, stop) in zip(packed, owners, pairwise([*starts.tolist(), len(y)])):
         for first in range(start, stop, step):
             some = slice(first, min(first + step, stop))
-            own = codes[some] if drawn == codes.shape[1] else codes[some].take(candidates[:, node], axis=1)
+            own = codes[some]
+            if drawn < codes.shape[1]:
+                own = own.take(candidates[:, owner], axis=1)
             cells = own.ravel().astype(np.intp)
             cells += first_bins[: len(cells)]
-            np.add.at(sums[node], cells, summands[some].repeat(drawn))
-    sums = sums.reshape(len(sizes), drawn, bins).swapaxes(0, 1)
-    counts = sums.imag.astype(np.int64)
-    return [counts >> _WEIGHT_BITS, counts & 2**_WEIGHT_BITS - 1, sums.real.astype(np.int64)]
+            np.add.at(table, cells, summands[some].repeat(drawn))
+    sums = [packed & longest, (packed & 2**low_bits - 1) >> row_bits, packed >> low_bits]
+    if len(packed) > len(sizes):
+        sums = [np.stack([part.sum(axis=0) for part in np.split(own, first_runs[1:])]) for own in sums]
+    return [own.reshape(len(sizes), drawn, bins).swapaxes(0, 1) for own in sums]
 
 
 def _turn(features: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -167,127 +178,187 @@ def _scores(imbalance: np.ndarray, weight_product: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _exchanges(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Steps of disjoint pairs of places which, each put in order, sort so many values (Batcher 1968)."""
-    steps, powers = [], [1 << bit for bit in reversed(range((size - 1).bit_length()))]
-    for power in powers:
-        for gap, bit in [(power, 0), *((larger - power, power) for larger in powers if larger > power)]:
-            lower = np.flatnonzero(np.arange(size - gap) & power == bit)
-            steps.append((lower, lower + gap))
-    return steps
+def _members(size: int) -> np.ndarray:
+    """Per row of a node of this size and per numbered subset: 1 if the row is in it."""
+    return (np.arange(2**size) >> np.arange(size)[:, None] & 1).astype(float)
+
+
+# Some nodes, and per node and candidate a score that is highest for the candidates with the best cut.
+_Found = tuple[np.ndarray, np.ndarray]
+
+
+class _Cuts(NamedTuple):
+    """Per line of features: the rows' order, and for a cut after each its score, left weight and imbalance."""
+
+    order: np.ndarray
+    scores: np.ndarray
+    mass: np.ndarray
+    imbalance: np.ndarray
 
 
 class _Level:
     """The rows of many nodes, lying node by node, so that each array operation serves many of them."""
 
     def __init__(self, codes: np.ndarray, row: np.ndarray, sizes: np.ndarray, weight: np.ndarray, y: np.ndarray):
-        self._codes, self._row, self._weight, self._y = codes, row, weight, y
-        self._starts, self._owner = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
-        self._start_of = self._starts.repeat(sizes)
-        mass, total = (np.add.reduceat(own, self._starts) for own in (weight, weight * y))
-        self._whole = np.stack([sizes, mass, total])
+        self._codes, self._row, self._sizes, self._weight, self._y = codes, row, sizes, weight, y
+        self._starts = sizes.cumsum() - sizes
+        self._mass, self._total = (np.add.reduceat(own, self._starts) for own in (weight, weight * y))
+        self._mass_of = self._mass.repeat(sizes)
         # These add up to zero in each node, so one running sum serves all nodes.
-        self._residual = weight * (y * mass.repeat(sizes) - total.repeat(sizes))
-        self._place = np.arange(len(row)) - self._start_of
-        self._fewer = np.minimum(self._place + 1, sizes.repeat(sizes) - self._place - 1)
-        self._mass_before = (mass.cumsum() - mass).repeat(sizes)
-        self._mass_through = mass.cumsum().repeat(sizes) + (self._fewer == 0)
-        # A sort key packs the node, a code and the place inside the node.
-        self._place_bits = int(sizes.max() - 1).bit_length()
-        keys = (self._owner << 8 + self._place_bits) | self._place
-        self._keys = keys.astype(np.uint32) if len(sizes) << 8 + self._place_bits <= 2**32 else keys
+        self._residual = weight * (y * self._mass_of - self._total.repeat(sizes))
 
     def best_splits(self, rule: SplitRule, keys: np.ndarray) -> tuple[Splits, np.ndarray]:
         """The splits, and the rows in an order in which each node's left side comes first."""
-        candidates, allowed = rule.candidates(keys), self._fewer[:-1] >= rule.limits.min_leaf
-        if len(candidates) * len(self._row) <= _GROUP_CELLS:
-            best = np.maximum.reduceat(self._cuts(candidates, allowed)[0], self._starts, axis=1)
-        else:
-            best = self._best_by_size(candidates, rule.limits.min_leaf)
-        _, feature = rule.first_best(best, candidates, keys)
-        (scores,), (order,) = self._cuts(feature[None], allowed)
-        top, row = np.maximum.reduceat(scores, self._starts), self._row[order]
-        places = np.where(scores == top[self._owner], np.arange(len(row)), len(row))
-        last = np.minimum.reduceat(places, self._starts)
-        sums = np.zeros((3, len(row) + 1), np.int64)
-        np.cumsum([np.ones_like(row), self._weight[order], (self._weight * self._y)[order]], axis=1, out=sums[:, 1:])
-        left = sums[:, last + 1] - sums[:, self._starts]
+        feature = self._best_features(rule, keys)
+        (order,), (scores,), (mass,), (imbalance,) = self._cuts(feature[None], rule.limits.min_leaf)
+        top, row = np.maximum.reduceat(scores, self._starts), self._row.take(order)
+        places = np.flatnonzero(scores == top.repeat(self._sizes))
+        last, whole = places[places.searchsorted(self._starts)], np.stack([self._sizes, self._mass, self._total])
+        total = (imbalance[last] + self._total * mass[last]) // self._mass
+        left = np.stack([last + 1 - self._starts, mass[last], total])
         threshold = (self._codes[row[last], feature].astype(int) + self._codes[row[last + 1], feature]) // 2
-        return Splits(feature, threshold, top / self._whole[1], left, self._whole - left), row
-
-    def _best_by_size(self, candidates: np.ndarray, min_leaf: float) -> np.ndarray:
-        """Per candidate and node: the score of the best cut. Nodes of about equal size are searched together."""
-        order = self._whole[0].argsort(kind="stable")
-        sizes, best, first = self._whole[0, order], np.empty((len(order), len(candidates))), 0
-        candidates, bins = np.broadcast_to(candidates, best.T.shape), int(self._codes.max()) + 1
-        while first < len(order):
-            if sizes[first] <= SORTED_ROWS:
-                length = min(int(sizes[first]) * 3 // 2, SORTED_ROWS)
-                search, end = self._best_of_sorted, sizes.searchsorted(length, "right")
-            else:
-                length, search, end = bins, self._best_of_binned, len(order)
-            nodes = order[first:end][: _TILE_CELLS // (length * len(candidates)) + 1]
-            best[nodes] = search(nodes, candidates[:, nodes], min_leaf)
-            first += len(nodes)
-        return best.T
-
-    def _best_of_binned(self, nodes: np.ndarray, candidates: np.ndarray, min_leaf: float) -> np.ndarray:
-        sizes, mass, total = self._whole[:, nodes]
-        own = np.arange(sizes.sum()) + (self._starts[nodes] - sizes.cumsum() + sizes).repeat(sizes)
-        codes = self._codes.take(self._row[own], axis=0)
-        sums = binned_sums(codes, sizes, candidates, self._weight[own], self._y[own], int(codes.max()) + 1)
-        left_mass, left_total = (own.cumsum(axis=2) for own in sums[1:])
-        imbalance = left_total * mass[:, None] - left_mass * total[:, None]
-        scores = _scores(imbalance, np.maximum(left_mass * (mass[:, None] - left_mass), 1))
-        if min_leaf > 1:
-            left_rows = sums[0].cumsum(axis=2)
-            scores *= np.minimum(left_rows, sizes[:, None] - left_rows) >= min_leaf
-        return scores.max(axis=2).T
-
-    def _best_of_sorted(self, nodes: np.ndarray, candidates: np.ndarray, min_leaf: float) -> np.ndarray:
-        """Arrays go by place, node and candidate. Short nodes are padded with places that sort last."""
-        sizes, mass, _ = self._whole[:, nodes]
-        place, width = np.arange(sizes.max())[:, None], self._codes.shape[1]
-        own = self._starts[nodes] + np.minimum(place, sizes - 1)
+        return Splits(feature, threshold, top / self._mass, left, whole - left), row
+
+    def _best_features(self, rule: SplitRule, keys: np.ndarray) -> np.ndarray:
+        """Per node: the feature of its best cut, or any if no cut gains."""
+        candidates, min_leaf = rule.candidates(keys), rule.limits.min_leaf
+        if len(candidates) * len(self._row) <= _GROUP_CELLS:
+            return rule.first_best(self._best_of_cuts(candidates, min_leaf), candidates, keys)[1]
+        feature, by_node = np.empty(len(keys), int), np.broadcast_to(candidates, (len(candidates), len(keys)))
+        order = self._sizes.clip(max=SORTED_ROWS + 1).astype(np.int16).argsort(kind="stable")
+        classes = np.split(order, [np.count_nonzero(self._sizes <= most) for most in (_SUBSET_ROWS, SORTED_ROWS)])
+        for search, alike in zip((self._search_subsets, self._search_sorted, self._search_binned), classes):
+            for nodes, best in search(alike, by_node, min_leaf) if len(alike) else ():
+                own = candidates if candidates.shape[1] == 1 else candidates[:, nodes]
+                feature[nodes] = rule.first_best(best.T, own, keys[nodes])[1]
+        return feature
+
+    def _tiles(self, nodes: np.ndarray, drawn: int, growth: float) -> Iterator[np.ndarray]:
+        """Nodes of ascending size, in groups that fit the cache and within which sizes grow by this factor at most."""
+        sizes, first = self._sizes[nodes], 0
+        while first < len(nodes):
+            length = int(sizes[first] * growth)
+            cells = max(length * drawn, 2 ** min(length, _SUBSET_ROWS))
+            tile = nodes[first : sizes.searchsorted(length, "right")][: _TILE_CELLS // cells + 1]
+            yield tile
+            first += len(tile)
+
+    def _places(self, nodes: np.ndarray) -> np.ndarray:
+        """Where the rows of these nodes lie."""
+        sizes = self._sizes[nodes]
+        return np.arange(sizes.sum()) + (self._starts[nodes] - sizes.cumsum() + sizes).repeat(sizes)
+
+    def _codes_at(self, places: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Codes by place, node and candidate."""
+        row, width = self._row.take(places), self._codes.shape[1]
         if len(candidates) == width:
-            keys = self._codes.take(self._row[own], axis=0).astype(np.uint16)
-        else:
-            keys = self._codes.take(self._row[own][:, :, None] * width + candidates.T).astype(np.uint16)
-        keys <<= 8
-        keys[place >= sizes] = 0xFF00
-        keys |= place[:, None].astype(np.uint16)
-        for lower, upper in _exchanges(len(place)):
-            pair = keys.take(lower, axis=0), keys.take(upper, axis=0)
-            keys[lower], keys[upper] = np.minimum(*pair), np.maximum(*pair)
-        order = (keys[:-1] & 0xFF).astype(np.intp)
-        order += (np.arange(len(nodes)) * len(place)).repeat(len(candidates)).reshape(len(nodes), -1)
-        left_mass, scores = (values[own.T].astype(float).take(order) for values in (self._weight, self._residual))
-        for running in (left_mass, scores):
-            for before, line in pairwise(running):
-                line += before
+            return self._codes.take(row, axis=0)
+        return self._codes.take(row[:, :, None] * width + candidates[:, nodes].T)
+
+    def _search_subsets(self, alike: np.ndarray, candidates: np.ndarray, min_leaf: float) -> Iterator[_Found]:
+        """A tiny node has so few subsets of rows that all are scored, and each cut looks up its left side."""
+        for nodes in self._tiles(alike, len(candidates), 1):
+            members = _members(int(self._sizes[nodes[0]]))
+            own, rows = self._starts[nodes] + np.arange(len(members))[:, None], members.sum(axis=0)
+            mass, imbalance = (values.take(own.T).astype(float) @ members for values in (self._weight, self._residual))
+            mass *= mass[:, -1:] - mass
+            mass[:, np.minimum(rows, len(members) - rows) < max(min_leaf, 1)] = np.inf
+            codes = self._codes_at(own, nodes, candidates).reshape(len(members), -1)
+            subset = np.zeros(codes.shape, np.uint8)
+            for line in codes[::-1]:
+                subset += subset
+                subset += (line <= codes).view(np.uint8)
+            subset = subset.astype(np.intp)
+            subset += (np.arange(len(nodes)) << len(members)).repeat(len(candidates))
+            yield nodes, _scores(imbalance, mass).take(subset, mode="wrap").max(axis=0).reshape(len(nodes), -1)
+
+    def _search_sorted(self, nodes: np.ndarray, candidates: np.ndarray, min_leaf: float) -> Iterator[_Found]:
+        """Rough scores leave few contenders. Where a node has several, those get their exact scores."""
+        tiles = self._tiles(nodes, len(candidates), 1.4)
+        best = np.concatenate([self._contenders(tile, candidates, min_leaf) for tile in tiles], dtype=float)
+        place, candidate = np.nonzero((best > 0) & (best.sum(axis=1, keepdims=True) > 1))
+        if len(place):
+            own, features = self._places(nodes[place]), candidates[candidate, nodes[place]]
+            pairs = _Level(self._codes, self._row[own], self._sizes[nodes[place]], self._weight[own], self._y[own])
+            (best[place, candidate],) = pairs._best_of_cuts(features[None], min_leaf)
+        yield nodes, best
+
+    def _contenders(self, nodes: np.ndarray, candidates: np.ndarray, min_leaf: float) -> np.ndarray:
+        """Per node and candidate: whether it may have the best cut. Arrays go by place, node and candidate.
+
+        A sort key is a code followed by 24 bits of the residual, whose lowest ones give way to the weight.
+        One running sum thus yields the exact weight and the rough imbalance of every cut.
+        """
+        sizes, mass = self._sizes[nodes], self._mass[nodes]
+        place, unit = np.arange(sizes.max())[:, None], 1 << int(mass.max()).bit_length()
+        own = self._starts[nodes] + np.minimum(place, sizes - 1)
+        weight, residual = self._weight.take(own), self._residual.take(own)
+        largest = np.abs(residual).max(axis=0)
+        scaled = residual * ((2**23 - unit) / np.maximum(largest, 1))
+        summands = (np.rint((scaled - weight) / unit) * unit + weight).astype(np.int32)
+        keys = self._codes_at(own, nodes, candidates).astype(np.uint32)
+        keys <<= 24
+        # Short nodes are padded with places that sort last.
+        keys |= np.where(place < sizes, summands & 0xFFFFFF, -1).view(np.uint32)[:, :, None]
+        keys.sort(axis=0)
+        running = (keys[:-1] << 8).view(np.int32)
+        running >>= 8
+        for before, line in pairwise(running.reshape(len(running), -1)):
+            line += before
+        left_mass, scores = (running & unit - 1).astype(np.float32), running.astype(np.float32)
         # An infinite weight on the right gives no score to a cut that leaves too few rows on a side.
         allowed = np.minimum(place + 1, sizes - place - 1)[:-1] >= max(min_leaf, 1)
-        left_mass *= np.where(allowed, mass, np.inf)[:, :, None] - left_mass
+        left_mass *= np.where(allowed, mass, np.inf).astype(np.float32)[:, :, None] - left_mass
         scores *= scores
+        # Every cut that may be made scores above zero.
+        scores += 1
         scores /= left_mass
-        keys >>= 8
-        scores *= keys[1:] > keys[:-1]
-        return scores.max(axis=0)
-
-    def _cuts(self, features: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per line of ``features``: the score of cutting after each row in its order, and that order."""
-        offsets = features if features.shape[1] == 1 else features.take(self._owner, axis=1)
-        codes = self._codes.take(offsets + self._row * self._codes.shape[1])
-        keys = codes.astype(self._keys.dtype)
-        keys <<= self._place_bits
-        keys |= self._keys
+        keys >>= 24
+        scores *= keys[1:] != keys[:-1]
+        # Each row is off by half a unit at most, and so the root of a score by that times the root of the weight.
+        roots, slack = np.sqrt(scores.max(axis=0)), unit * np.sqrt(mass) + 2
+        least = np.where(largest > 0, roots.max(axis=1) * (1 - 1e-5) - slack, np.inf)
+        return roots > least.clip(0)[:, None]
+
+    def _search_binned(self, alike: np.ndarray, candidates: np.ndarray, min_leaf: float) -> Iterator[_Found]:
+        bins = int(self._codes.max()) + 1
+        step = _TILE_CELLS // 2 // (bins * len(candidates)) + 1
+        for nodes in (alike[first : first + step] for first in range(0, len(alike), step)):
+            sizes, mass, total = (own[nodes, None] for own in (self._sizes, self._mass, self._total))
+            own = self._places(nodes)
+            codes = self._codes.take(self._row[own], axis=0)
+            sums = binned_sums(codes, sizes[:, 0], candidates[:, nodes], self._weight[own], self._y[own], bins)
+            left_mass, left_total = (own.cumsum(axis=2) for own in sums[1:])
+            scores = _scores(left_total * mass - left_mass * total, np.maximum(left_mass * (mass - left_mass), 1))
+            if min_leaf > 1:
+                left_rows = sums[0].cumsum(axis=2)
+                scores *= np.minimum(left_rows, sizes - left_rows) >= min_leaf
+            yield nodes, scores.max(axis=2).T
+
+    def _best_of_cuts(self, features: np.ndarray, min_leaf: float) -> np.ndarray:
+        """Per line of ``features`` and node: the score of the best cut."""
+        return np.maximum.reduceat(self._cuts(features, min_leaf).scores, self._starts, axis=1)
+
+    def _cuts(self, features: np.ndarray, min_leaf: float) -> _Cuts:
+        sizes, start_of = self._sizes, self._starts.repeat(self._sizes)
+        place, place_bits = np.arange(len(self._row)) - start_of, int(sizes.max() - 1).bit_length()
+        # A sort key packs the node, a code and the place inside the node.
+        kind = np.uint32 if len(sizes) << 8 + place_bits <= 2**32 else np.int64
+        offsets = features if features.shape[1] == 1 else features.repeat(sizes, axis=1)
+        keys = self._codes.take(offsets + self._row * self._codes.shape[1]).astype(kind)
+        keys <<= place_bits
+        keys |= (np.arange(len(sizes)) << 8 + place_bits).astype(kind).repeat(sizes) | place.astype(kind)
         keys.sort(axis=1)
-        order = (keys & (1 << self._place_bits) - 1) + self._start_of
-        mass = self._weight.take(order).cumsum(axis=1)
-        product = self._mass_through - mass
-        mass -= self._mass_before
-        product *= mass
-        scores = _scores(self._residual.take(order).cumsum(axis=1), product)
-        keys >>= self._place_bits
-        scores[:, :-1] *= (keys[:, 1:] > keys[:, :-1]) & allowed
-        return scores, order
+        order = (keys & (1 << place_bits) - 1) + start_of
+        mass, imbalance = self._weight.take(order), self._residual.take(order)
+        mass[:, self._starts[1:]] -= self._mass[:-1]
+        for running in (mass, imbalance):
+            running.cumsum(axis=1, out=running)
+        product = (self._mass_of - mass) * mass
+        product[:, self._starts + sizes - 1] = 1
+        scores = _scores(imbalance, product)
+        keys >>= place_bits
+        scores[:, :-1] *= keys[:, 1:] > keys[:, :-1]
+        if min_leaf > 1:
+            scores *= np.minimum(place + 1, sizes.repeat(sizes) - place - 1) >= min_leaf
+        return _Cuts(order, scores, mass, imbalance)
