@@ -6,8 +6,9 @@ of the deepest tree, so a grid of 162 points takes six fits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 
@@ -21,6 +22,8 @@ from winnowfit.operators.trees.histograms import HistogramGrower, bounded_limits
 from winnowfit.operators.trees.nodes import Limits, Trees
 
 _TARGET_LEVELS = 256
+# The counts of so many nodes are merged together.
+_PIECE_NODES = 256
 
 
 class BoundedTreeLearner(IterativeLearner):
@@ -88,13 +91,20 @@ def _settle_medians(rows: Blocks, trees: Trees, first: int, levels: np.ndarray,
     """Set the size and median level of the nodes from ``first`` on, and return their absolute errors."""
     cells = (len(trees) - first) * len(levels)
 
-    def count_levels(block: Block) -> np.ndarray:
+    def count_levels(block: Block) -> Iterator[tuple[int, np.ndarray]]:
         place = trees.leaves(block.x) - first
         cell = (place * len(levels) + block.y.astype(int))[block.fitted_by(folds) & (place >= 0)]
-        return np.bincount(cell, minlength=cells).reshape(-1, len(levels))
+        counts = np.bincount(cell, minlength=cells).reshape(-1, len(levels))
+        return enumerate(np.split(counts, range(_PIECE_NODES, len(counts), _PIECE_NODES)))
 
-    counts = rows.total(count_levels, 8 * cells)
+    pieces = rows.totals(count_levels, 8 * cells, partial(_medians, levels))
+    trees.rows[first:], trees.value[first:], errors = np.hstack(list(pieces.values()))
+    return errors
+
+
+def _medians(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The size, median level and absolute error of each node: all that is collected of its counts."""
     balance = 2 * counts.cumsum(axis=1) - counts.sum(axis=1, keepdims=True)
     lower, upper = (balance >= 0).argmax(axis=1), (balance > 0).argmax(axis=1)
-    trees.rows[first:], trees.value[first:] = counts.sum(axis=1), (lower + upper) / 2
-    return (counts * np.abs(levels - levels[lower, None])).sum(axis=1)
+    errors = (counts * np.abs(levels - levels[lower, None])).sum(axis=1)
+    return np.stack([counts.sum(axis=1), (lower + upper) / 2, errors])
