@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -40,6 +40,10 @@ _TILE_PAIRS = 2**16
 _PASS_GROWTH = 8
 # Rough distances count steps of a feature's range; those of so many features add up within 16 bits.
 _ROUGH_STEPS, _ROUGH_FEATURES = 2**10 - 1, 2**5
+# If a lower bound leaves more than this share of all pairs, rough distances thin them out further.
+_MEASURED_SHARE = 0.25
+# A bit above every rough distance, which marks the rows that do not count for a side.
+_FAR = np.int32(2**30)
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,22 @@ class _Nearest:
         return _Nearest(np.take_along_axis(distance, kept, 2), np.take_along_axis(row_id, kept, 2))
 
 
+@dataclass(frozen=True)
+class _Links:
+    """Neighbours in the order of their ids, each with its ``slot``, and per slot what one of them counts."""
+
+    row_id: np.ndarray
+    slot: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, nearest: _Nearest) -> _Links:
+        real = np.isfinite(nearest.distance)
+        places = np.flatnonzero(real)[nearest.row_id[real].argsort(kind="stable")]
+        share = np.array([-1, 1])[:, None] / np.maximum(real.sum(axis=2), 1)
+        return cls(nearest.row_id.take(places), (places // real.shape[2]).astype(np.int16), share)
+
+
 @dataclass(frozen=True)
 class _Candidates:
     """Rows that may be among the nearest. A ``slot`` numbers the side and anchor in a ``_Nearest`` of ``shape``."""
@@ -85,12 +105,49 @@ class _Candidates:
         return nearest
 
     def _ranked(self) -> tuple[_Candidates, np.ndarray]:
-        order = np.lexsort((self.row_id, self.distance, self.slot))
+        # Non-negative floats order like their bits. Only the few ties then need their ids compared.
+        keys = self.slot.astype(np.int64) << 32 | self.distance.view(np.int32)
+        order = keys.argsort()
+        repeated = np.diff(keys[order], prepend=-1, append=-1) == 0
+        tied = np.flatnonzero(repeated[1:] | repeated[:-1])
+        order[tied] = order[tied][np.lexsort((self.row_id[order[tied]], keys[order[tied]]))]
         rank = np.arange(len(order)) - self.slot[order].searchsorted(self.slot[order])
         kept, rank = order[rank < self.shape[2]], rank[rank < self.shape[2]]
         return _Candidates(self.shape, self.slot[kept], self.distance[kept], self.row_id[kept]), rank
 
 
+@dataclass(frozen=True)
+class _DistanceFloor:
+    """A lower bound on the distances of anchors and rows: the matrix product of their ``factors`` and ``terms``.
+
+    Each feature has two ``pivots``, and each anchor takes the one on its side of the ``middle``. A difference
+    times the sign of the row's offset from that pivot is their gap, or less if the row lies between the two.
+    """
+
+    points: np.ndarray
+    middle: np.ndarray
+    pivots: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray) -> _DistanceFloor:
+        middle = points.mean(axis=0)
+        sides = points <= middle, points > middle
+        means = [(points * side).sum(axis=0) / np.maximum(side.sum(axis=0), 1) for side in sides]
+        return cls(points, middle, np.concatenate(means, dtype=np.float32))
+
+    @cached_property
+    def factors(self) -> np.ndarray:
+        """A line per anchor. Its last factor takes off more than rounding can add."""
+        taken = np.hstack([self.points <= self.middle, self.points > self.middle])
+        rounding = np.full((len(taken), 1), -1e-6 * (len(self.middle) + 1) ** 2)
+        return np.hstack([taken, taken * (self.pivots - np.tile(self.points, 2)), rounding], dtype=np.float32)
+
+    def terms(self, values: np.ndarray) -> np.ndarray:
+        offsets = np.tile(values, 2) - self.pivots
+        signs = (offsets > 0).view(np.int8) - (offsets < 0).view(np.int8)
+        return np.hstack([np.abs(offsets), signs, np.ones((len(values), 1))], dtype=np.float32)
+
+
 @dataclass(frozen=True)
 class _Buckets:
     """The regions as the leaves of a tree, and the number of buckets in each."""
@@ -118,7 +175,10 @@ def relief_weights(rows: Rows, neighbours: int = 100, precision: float = 0.02, s
     waves = math.ceil(rows.count / WAVE_ROWS) if layout.counts.sum() > 1 else 0
 
     def inside(bucket: Block, anchors: Block) -> np.ndarray:
-        return _contrasts(anchors, _nearest(anchors, hit_within, neighbours, bucket), bucket)
+        contrasts = np.zeros(anchors.x.shape)
+        for own in (slice(first, first + _GROUP_ANCHORS) for first in range(0, len(anchors), _GROUP_ANCHORS)):
+            contrasts[own] = _contrasts_inside(anchors.take(own), hit_within, neighbours, bucket)
+        return contrasts
 
     def of_wave(wave: int, bucket: Block) -> Block:
         anchors = bucket.take((uniform(bucket.row_id, seed) * waves).astype(int) == wave)
@@ -129,8 +189,8 @@ def relief_weights(rows: Rows, neighbours: int = 100, precision: float = 0.02, s
         count, total, squares = 0, np.zeros(rows.width), np.zeros(rows.width)
         for wave in range(waves):
             anchors = buckets.total(partial(of_wave, wave), 20 * WAVE_ROWS * (rows.width + 3))
-            nearest = _nearest_of_all(buckets, rows.count, anchors, hit_within, neighbours)
-            changes = buckets.total(partial(_contrasts, anchors, nearest), anchors.x.nbytes) - anchors.state
+            links = _Links.of(_nearest_of_all(buckets, rows.count, anchors, hit_within, neighbours))
+            changes = buckets.total(partial(_contrasts, anchors, links), anchors.x.nbytes) - anchors.state
             count += len(anchors)
             total += changes.sum(axis=0)
             squares += (changes**2).sum(axis=0)
@@ -163,14 +223,18 @@ def _nearest_of_all(rows: Blocks, count: int, anchors: Block, hit_within: float,
     The neighbours so far rule out nearly all rows of the next pass. What is left is keyed by group of
     anchors, so that many tasks merge it.
     """
+    anchors = replace(anchors, x=anchors.x.astype(np.float32), state=None)
+    floor = _DistanceFloor.of(anchors.x)
 
     def per_group(low: float, high: float, farthest: _Nearest, block: Block) -> Iterator[tuple]:
         if not low <= uniform(block.row_id[:1], -2)[0] < high:
             return
+        block = replace(block, x=block.x.astype(np.float32))
+        terms = floor.terms(block.x)
         for first in range(0, len(anchors), _GROUP_ANCHORS):
             own = slice(first, first + _GROUP_ANCHORS)
             bounds = _Nearest(farthest.distance[:, own], farthest.row_id[:, own])
-            search = partial(_closer, bounds) if low else _nearest
+            search = partial(_closer, bounds, floor.factors[own] @ terms.T) if low else _nearest
             yield first, search(anchors.take(own), hit_within, neighbours, block)
 
     nearest, shares = _Nearest.none((2, len(anchors), neighbours)), [1.0]
@@ -188,27 +252,47 @@ def _nearest_of_all(rows: Blocks, count: int, anchors: Block, hit_within: float,
     return nearest
 
 
-def _closer(farthest: _Nearest, anchors: Block, hit_within: float, neighbours: int, block: Block) -> _Candidates:
-    """The rows of a block that come before the ``farthest`` neighbour so far, per side and anchor."""
-    columns, points = (np.ascontiguousarray(own.x.T, np.float32) for own in (block, anchors))
-    # Rounding to steps moves each feature's gap by at most one, so no closer row is beyond this reach.
-    reach = np.minimum(farthest.distance.astype(float) * _ROUGH_STEPS * 1.001 + len(columns) + 1, 2**31 - 1)
-    rough, reach = _rough_distances(points, columns), reach.astype(np.int32)
-    anchor, row = np.divmod(np.flatnonzero(rough <= reach.max(axis=0)[:, None]), len(block))
-    side = 1 - (np.abs(anchors.y[anchor] - block.y[row]) < hit_within)
-    near = (rough[anchor, row] <= reach[side, anchor]) & (anchors.row_id[anchor] != block.row_id[row])
-    anchor, row, side = anchor[near], row[near], side[near]
-    distance, row_id, bound = np.zeros(len(row), np.float32), block.row_id[row], farthest.distance[side, anchor]
-    for own, column in zip(points, columns):
-        distance += np.abs(own.take(anchor) - column.take(row))
-    closer = (distance < bound) | ((distance == bound) & (row_id < farthest.row_id[side, anchor]))
-    slot = (side * len(anchors) + anchor).astype(np.int16)
-    return _Candidates((2, len(anchors), neighbours), slot[closer], distance[closer], row_id[closer]).bounded()
-
-
-def _rough_distances(points: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Per anchor and row, in steps. Both come as a line per feature, with values from 0 to 1."""
-    points, columns = (np.rint(own * _ROUGH_STEPS).astype(np.int16) for own in (points, columns))
+def _closer(
+    farthest: _Nearest, least: np.ndarray, anchors: Block, hit_within: float, neighbours: int, block: Block
+) -> _Candidates:
+    """The rows of a block that come before the ``farthest`` neighbour so far, per side and anchor.
+
+    ``least`` is a lower bound on the distance of every anchor and row.
+    """
+    points, values = (np.asarray(own.x, np.float32) for own in (anchors, block))
+    reach, bounds = farthest.distance.max(axis=0)[:, None], farthest.distance.ravel()
+    possible = least <= reach
+    if np.count_nonzero(possible) > _MEASURED_SHARE * possible.size:
+        # Rounding to steps moves each feature's gap by at most one, so no closer row is beyond so many.
+        steps = reach.astype(float) * _ROUGH_STEPS * 1.001 + points.shape[1] + 1
+        possible &= _rough_distances(points, values) <= steps
+    pair = np.flatnonzero(possible)
+    anchor = pair // len(block)
+    row = pair - anchor * len(block)
+    slot = anchor + len(anchors) * ~(np.abs(anchors.y.take(anchor) - block.y.take(row)) < hit_within)
+    near = np.flatnonzero(least.take(pair) <= bounds.take(slot))
+    anchor, row, slot = anchor.take(near), row.take(near), slot.take(near)
+    distance, row_id, bound = _distances(points, values, anchor, row), block.row_id.take(row), bounds.take(slot)
+    closer = (distance < bound) | ((distance == bound) & (row_id < farthest.row_id.take(slot)))
+    kept = np.flatnonzero(closer & (anchors.row_id.take(anchor) != row_id))
+    shape = 2, len(anchors), neighbours
+    return _Candidates(shape, slot[kept].astype(np.int16), distance[kept], row_id[kept]).bounded()
+
+
+def _distances(points: np.ndarray, values: np.ndarray, anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The distances of some pairs of an anchor and a row, added up feature after feature."""
+    distance, step = np.zeros(len(row), np.float32), max(2 * _TILE_PAIRS // points.shape[1], _GROUP_ANCHORS)
+    for some in (slice(first, first + step) for first in range(0, len(row), step)):
+        gaps, own = points.take(anchor[some], axis=0), distance[some]
+        gaps -= values.take(row[some], axis=0)
+        for gap in np.abs(gaps, out=gaps).T:
+            own += gap
+    return distance
+
+
+def _rough_distances(points: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Per anchor and row, in steps. The values of both lie between 0 and 1."""
+    points, columns = (np.rint(own.T * _ROUGH_STEPS).astype(np.int16, order="C") for own in (points, values))
     distance = np.zeros((points.shape[1], columns.shape[1]), np.int32)
     gap = np.empty(distance.shape, np.int16)
     for first in range(0, len(columns), _ROUGH_FEATURES):
@@ -219,6 +303,38 @@ def _rough_distances(points: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return distance
 
 
+def _are_nearest(anchors: Block, hit_within: float, neighbours: int, bucket: Block) -> np.ndarray:
+    """Per anchor, side and row. Rough distances settle all rows but those about as far as the last neighbour."""
+    points, values = (own.x.astype(np.float32) for own in (anchors, bucket))
+    rough, is_hit = _rough_distances(points, values), np.abs(anchors.y[:, None] - bucket.y) < hit_within
+    rough[anchors.row_id[:, None] == bucket.row_id] = _FAR
+    sides = np.stack([rough | other * _FAR for other in (~is_hit, is_hit)], axis=1).reshape(-1, len(bucket))
+    found = min(neighbours, len(bucket))
+    last = np.partition(sides, found - 1)[:, found - 1, None]
+    # Rounding to steps moves each feature's gap by at most one, for a row and for the last neighbour.
+    slack = 2 * points.shape[1] + 2 + last // 500
+    near = sides < last - slack
+    slot, row = np.divmod(np.flatnonzero(~near & (sides <= np.minimum(last + slack, _FAR - 1))), len(bucket))
+    row = row[(slot << 32 | _distances(points, values, slot // 2, row).view(np.int32)).argsort(kind="stable")]
+    kept = np.count_nonzero(near, axis=1)[slot] + np.arange(len(slot)) - slot.searchsorted(slot) < found
+    near[slot[kept], row[kept]] = True
+    return near.reshape(len(anchors), 2, -1)
+
+
+def _contrasts_inside(anchors: Block, hit_within: float, neighbours: int, bucket: Block) -> np.ndarray:
+    """Per anchor and feature: misses minus hits, if its neighbours are the nearest rows of one bucket."""
+    found = np.flatnonzero(_are_nearest(anchors, hit_within, neighbours, bucket))
+    starts = found.searchsorted(np.arange(2 * len(anchors) + 1) * len(bucket))
+    row, counts = found - found // len(bucket) * len(bucket), np.diff(starts)
+    share = (np.tile([-1, 1], len(anchors)) / np.maximum(counts, 1)).repeat(counts)
+    contrasts = np.zeros(anchors.x.shape)
+    for own, point, (start, stop) in zip(contrasts, anchors.x, pairwise(starts[::2].tolist())):
+        gaps = bucket.x.take(row[start:stop], axis=0)
+        gaps -= point
+        np.dot(share[start:stop], np.abs(gaps, out=gaps), out=own)
+    return contrasts
+
+
 def _nearest(anchors: Block, hit_within: float, neighbours: int, block: Block) -> _Nearest:
     columns, points = np.ascontiguousarray(block.x.T, np.float32), anchors.x.astype(np.float32)
     nearest, found = _Nearest.none((2, len(anchors), neighbours)), min(neighbours, len(block))
@@ -239,19 +355,18 @@ def _nearest(anchors: Block, hit_within: float, neighbours: int, block: Block) -
     return nearest
 
 
-def _contrasts(anchors: Block, nearest: _Nearest, block: Block) -> np.ndarray:
+def _contrasts(anchors: Block, links: _Links, block: Block) -> np.ndarray:
     """Per anchor and feature: what the neighbours in this block add to misses minus hits."""
-    real = np.isfinite(nearest.distance)
-    share = np.array([-1, 1])[:, None] / np.maximum(real.sum(axis=2), 1)
-    # The last bits of an id show of nearly all neighbours in other blocks that they need no search.
-    occurs, place = np.zeros(2**16, bool), np.zeros(real.shape, int)
-    occurs[block.row_id & 0xFFFF] = True
-    likely = np.flatnonzero(occurs.take(nearest.row_id & 0xFFFF))
-    place.put(likely, np.searchsorted(block.row_id, nearest.row_id.take(likely)).clip(max=len(block) - 1))
-    here = real & (block.row_id[place] == nearest.row_id)
-    contrasts = np.zeros(anchors.x.shape)
-    for anchor in np.flatnonzero(here.any(axis=(0, 2))):
-        side, rank = np.nonzero(here[:, anchor])
-        gaps = np.abs(block.x[place[side, anchor, rank]] - anchors.x[anchor])
-        contrasts[anchor] = share[side, anchor] @ gaps
+    ids, row = np.unique(block.row_id, return_index=True)
+    starts = links.row_id.searchsorted(ids)
+    counts = links.row_id.searchsorted(ids, "right") - starts
+    link, row = np.arange(counts.sum()) + (starts - counts.cumsum() + counts).repeat(counts), row.repeat(counts)
+    contrasts, width = np.zeros(anchors.x.shape), anchors.x.shape[1]
+    step = _TILE_PAIRS // width + 1
+    for some in (slice(first, first + step) for first in range(0, len(link), step)):
+        slot = links.slot[link[some]].astype(int)
+        anchor = slot % len(anchors)
+        gaps = np.abs(block.x.take(row[some], axis=0) - anchors.x.take(anchor, axis=0))
+        gaps *= links.share.take(slot)[:, None]
+        np.add.at(contrasts.reshape(-1), (anchor[:, None] * width + np.arange(width)).ravel(), gaps.ravel())
     return contrasts
