@@ -120,6 +120,10 @@ class Moments:
         scatter += other.scatter
         return Moments(self.summary + other.summary, scatter)
 
+    def __reduce__(self) -> tuple:
+        """The scatter is symmetric, so only one triangle travels."""
+        return _from_triangle, (self.summary, self.scatter[np.tri(len(self.scatter), dtype=bool)])
+
     def rescaled(self, shift: np.ndarray, scale: np.ndarray) -> Moments:
         return Moments(self.summary.rescaled(shift, scale), self.scatter / np.outer(scale, scale))
 
@@ -142,6 +146,13 @@ class Moments:
         return np.where(1 - matrix**2 < PERFECT_FIT_GAP, np.sign(matrix), matrix)
 
 
+def _from_triangle(summary: Summary, triangle: np.ndarray) -> Moments:
+    lower = np.tri(len(summary.mean), dtype=bool)
+    scatter = np.empty(lower.shape)
+    scatter[lower] = scatter.T[lower] = triangle
+    return Moments(summary, scatter)
+
+
 Mergeable = TypeVar("Mergeable", Summary, Moments)
 
 

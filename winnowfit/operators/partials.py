@@ -35,6 +35,8 @@ COLLECTED_BYTES = 2**26
 UNFINISHED_BYTES = 2**19
 # How many partial results of a key one task merges, depending on their size.
 MIN_FAN_IN, MAX_FAN_IN = 32, 512
+# A scan has a partial result per split and runs once, so it can afford more levels of smaller merges.
+_MIN_SCAN_FAN_IN = 8
 
 _MERGE_TASK_BYTES, _MAX_MERGE_TASK_BYTES = 2**23, 2**27
 _PARTIALS = StructType().add("key", LongType()).add("source", LongType()).add("payload", BinaryType())
@@ -153,6 +155,10 @@ def _fan_in(size: int) -> int:
     return min(max(MAX_SHARED_BYTES // max(size, 1), MIN_FAN_IN), MAX_FAN_IN)
 
 
+def _scan_fan_in(size: int) -> int:
+    return min(max(_MAX_MERGE_TASK_BYTES // max(size, 1), _MIN_SCAN_FAN_IN), MAX_FAN_IN)
+
+
 def _collectable(partitions: int, size: int, finish: Callable) -> bool:
     limit = COLLECTED_BYTES if finish is unchanged else min(COLLECTED_BYTES, UNFINISHED_BYTES)
     return partitions <= 1 or (partitions <= MAX_FAN_IN and partitions * size <= limit)
@@ -166,7 +172,7 @@ def _merged(results: DataFrame, partitions: int, size: int, finish: Callable[[T]
     while not _collectable(partitions, size, finish):
         cores = results.sparkSession.sparkContext.defaultParallelism
         tasks = _merge_tasks(partitions * size, cores)
-        partitions = math.ceil(partitions / _fan_in(size))
+        partitions = math.ceil(partitions / _scan_fan_in(size))
         tasks = max(tasks, partitions)
         # The merges are few and large, so they are dealt out in turn: a hash would give some tasks several.
         results = (
