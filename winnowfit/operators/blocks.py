@@ -108,6 +108,10 @@ class Block:
     def take(self, rows: np.ndarray | slice) -> Block:
         return Block(*(array[rows] for array in self._arrays()))
 
+    def tiles(self, rows: int) -> Iterator[Block]:
+        """Consecutive pieces of so many rows, for work that takes far more memory per row than the block does."""
+        return (self.take(slice(first, first + rows)) for first in range(0, max(len(self), 1), rows))
+
     def in_id_order(self) -> Block:
         return self.take(np.argsort(self.row_id))
 

@@ -11,6 +11,8 @@ from winnowfit.operators.blocks import Block, mixed
 from winnowfit.operators.rows import Rows
 
 _STEPS = 2
+# So many distances at a time stay in the processor's cache.
+_TILE_CELLS = 2**17
 
 
 @dataclass(frozen=True)
@@ -32,17 +34,29 @@ def cluster_centres(rows: Rows, count: int) -> np.ndarray:
     """The means of up to ``count`` clusters that together hold every row. Partitioning has no effect on them."""
     mean, size = rows.summary().mean[:-1], 8 * count * (rows.width + 3)
     centred = rows.viewed(partial(Block.rescaled, shift=mean, scale=1))
-    centres = np.unique(centred.total(partial(_First.of, count), size).block.x, axis=0)
+    centres = centred.total(partial(_First.of, count), size, lambda first: np.unique(first.block.x, axis=0))
     for _ in range(_STEPS):
-        sums, members = centred.total(partial(_nearest_sums, centres), size)
-        centres = sums[members > 0] / members[members > 0, None]
+        centres = centred.total(partial(_nearest_sums, centres), size, _means)
     return centres + mean
 
 
+def _means(totals: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    sums, members = totals
+    return sums[members > 0] / members[members > 0, None]
+
+
 def _nearest_sums(centres: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
     halves = (centres**2).sum(axis=1) / 2
     # A slight handicap for later centres settles exact ties, which rounding would settle at random.
-    nearest = (block.x @ centres.T - halves - np.linspace(0, 1e-9 * halves.mean(), len(halves))).argmax(axis=1)
+    handicap = np.linspace(0, 1e-9 * halves.mean(), len(halves))
+
+    def nearest_in(tile: Block) -> np.ndarray:
+        closeness = tile.x @ centres.T
+        closeness -= halves
+        closeness -= handicap
+        return closeness.argmax(axis=1)
+
+    nearest = np.concatenate(list(map(nearest_in, block.tiles(_TILE_CELLS // len(centres) + 1))))
     sums = np.zeros_like(centres)
     np.add.at(sums, nearest, block.x)
     return sums, np.bincount(nearest, minlength=len(centres))

@@ -35,9 +35,9 @@ class Blocks(ABC):
     def viewed(self, view: View) -> Self:
         """The same rows with ``view`` applied to each block as it is read."""
 
-    def total(self, of_block: Callable[[Block], T], size: int) -> T:
+    def total(self, of_block: Callable[[Block], T], size: int, finish: Callable[[T], R] = unchanged) -> R:
         """One pass: add up ``of_block`` over all rows."""
-        return self.totals(lambda block: [(0, of_block(block))], size)[0]
+        return self.totals(lambda block: [(0, of_block(block))], size, finish)[0]
 
     def iterate(self, passes: Callable[[Blocks], T]) -> T:
         """Run a few passes over these rows, each of which needs the totals of the one before."""

@@ -34,7 +34,9 @@ _MAX_PASSES = 5000
 # With so many coefficients in all models, caching the duals of every pass costs less than replaying them.
 _KEPT_COEFFICIENTS = 2**10
 # Rows are mapped in tiles of about this many values, which stay in the processor's cache.
-_TILE_CELLS = 2**18
+_TILE_CELLS = 2**17
+# Products with many columns need more rows than that to run at full speed: so many per model, or for the scatter.
+_ROWS_PER_MODEL, _SCATTER_ROWS = 8, 2**11
 # The step size is balanced this often, at first only, so that the iteration is sure to settle.
 _BALANCE_EVERY, _BALANCE_UNTIL = 5, 200
 # Relative duality gaps at which to stop: for predictions, and where the weights are the result.
@@ -59,6 +61,10 @@ def _gaussian(centre: np.ndarray, terms: np.ndarray, x: np.ndarray) -> np.ndarra
     return np.exp(exponent, out=exponent)
 
 
+def _mapped_moments(feature_map: FeatureMap, block: Block) -> Moments:
+    return reduce(add, (Moments.of(feature_map(tile.x)) for tile in block.tiles(_SCATTER_ROWS)))
+
+
 @dataclass(frozen=True)
 class _Space:
     """Mapped features with their ``mean``, and a ``basis`` in which the penalty is a plain sum of
@@ -72,7 +78,7 @@ class _Space:
     @classmethod
     def of(cls, rows: Rows, params: Params) -> _Space:
         feature_map, basis = _kernel(rows, params)
-        moments = rows.total(lambda block: Moments.of(feature_map(block.x)), Moments.size(len(basis)))
+        moments = rows.total(partial(_mapped_moments, feature_map), Moments.size(len(basis)))
         curvature, rotation = np.linalg.eigh(basis.T @ moments.scatter @ basis)
         # Too much curvature only shortens steps, so that is the side on which to allow for rounding.
         curvature = curvature.clip(0) + 1e-15 * curvature.max(initial=0)
@@ -103,6 +109,11 @@ class _Iterate:
     intercept: np.ndarray
     step: np.ndarray
 
+    @property
+    def tile_rows(self) -> int:
+        features, models = self.coefficients.shape
+        return max(_TILE_CELLS // (features + 8 * models), min(_ROWS_PER_MODEL * models, _SCATTER_ROWS))
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         return features @ self.coefficients + self.intercept
 
@@ -118,9 +129,7 @@ class _Losses:
 
     def after(self, iterates: Sequence[_Iterate], block: Block) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """The duals; and their sums with and without features, the loss, and its lower bound from them."""
-        step = max(_TILE_CELLS // (len(iterates[0].coefficients) + 8 * len(self.cost)), 1)
-        tiles = (block.take(slice(first, first + step)) for first in range(0, len(block), step))
-        duals, totals = zip(*(self._tile_after(iterates, tile) for tile in tiles))
+        duals, totals = zip(*(self._tile_after(iterates, tile) for tile in block.tiles(iterates[0].tile_rows)))
         return np.concatenate(duals), reduce(add, totals)
 
     def _tile_after(self, iterates: Sequence[_Iterate], block: Block) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
@@ -207,7 +216,8 @@ class SvrLearner(IterativeLearner):
         feature_map, models, _ = _fit(rows, variants, folds, _PREDICTION_GAP)
 
         def predict(block: Block) -> np.ndarray:
-            by_model = models.predict(feature_map(block.x)).reshape(len(block), -1, len(folds))
+            by_tile = [models.predict(feature_map(tile.x)) for tile in block.tiles(models.tile_rows)]
+            by_model = np.concatenate(by_tile).reshape(len(block), -1, len(folds))
             return by_model[np.arange(len(block)), :, block.predicted_by(folds)].T
 
         return predict
