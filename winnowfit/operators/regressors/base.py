@@ -43,10 +43,10 @@ class Trial:
 
 @dataclass(frozen=True)
 class Fitted:
-    """A predictor whose fit has something to report, such as the passes that it took."""
+    """A predictor whose fit has something to report for each variant, such as the passes that it took."""
 
     predict: Predictor
-    facts: Params
+    facts: Sequence[Params]
 
     def __call__(self, block: Block) -> np.ndarray:
         return self.predict(block)
@@ -168,22 +168,17 @@ class IterativeLearner(Learner):
         """Fit parameter sets that can share their passes, on all features of ``rows``."""
 
     def fit(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> Predictor:
-        return self.fit_groups(rows, trials, folds, self.fit_variants)
-
-    def fit_groups(
-        self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int], fit_variants: Callable[..., Predictor]
-    ) -> Predictor:
         """Run ``fit_variants`` side by side for all groups of trials that share their passes."""
         groups = places_by(trials, lambda trial: (trial.columns, self.fit_key(trial.params)))
 
         def fit_group(places: list[int]) -> Predictor:
             variants = [trials[place].params for place in places]
-            return fit_variants(rows.select(trials[places[0]].columns), variants, folds)
+            return self.fit_variants(rows.select(trials[places[0]].columns), variants, folds)
 
         predictors = rows.fit_each(fit_group, groups)
         for places, predictor in zip(groups, predictors):
-            for place in places if isinstance(predictor, Fitted) else ():
-                trials[place].facts.update(predictor.facts)
+            for place, facts in zip(places, predictor.facts) if isinstance(predictor, Fitted) else ():
+                trials[place].facts.update(facts)
 
         def predict(block: Block) -> np.ndarray:
             predicted = np.empty((len(trials), len(block)))

@@ -9,18 +9,18 @@ That takes a few dozen Spark jobs where one job per gradient step would take man
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 
 from winnowfit.catalog import DEFAULT_SEED, Params
 from winnowfit.operators.blocks import BLOCK_CELLS, Block, generator, uniform
 from winnowfit.operators.passes import HeldBlocks
-from winnowfit.operators.regressors.base import Fitted, IterativeLearner, Predictor, Trial
+from winnowfit.operators.regressors.base import Fitted, IterativeLearner, Predictor
 from winnowfit.operators.rows import Rows
 
 # Adam's step size, decay rates and stabiliser (Kingma and Ba 2015), and the rows per step.
@@ -32,10 +32,25 @@ _BLOCK_ROWS, _STEPS_PER_MERGE = 2048, 150
 _SMALL_BLOCKS = 16
 # Training ends after so many merges in a row in which no model gained this share of the target's variance.
 _PATIENCE, _TOLERANCE = 2, 2e-3
+# So many networks share each reading of a block. Further ones train in jobs beside them, which keeps all cores busy.
+_NETWORKS_PER_PASS = 4
 
+_settings = itemgetter("hidden_layers", "activation", "alpha", "max_iter")
+
+
+def _rectified(signal: np.ndarray) -> np.ndarray:
+    """NumPy compares with an array of zeros faster than with a single one."""
+    return np.maximum(signal, np.zeros_like(signal[0]), out=signal)
+
+
+def _tanh_slope(output: np.ndarray) -> np.ndarray:
+    return np.subtract(1, np.square(output, out=output), out=output)
+
+
+# A function and its slope at a given output. Both may overwrite their argument.
 _ACTIVATIONS = {
-    "relu": (lambda signal: np.maximum(signal, 0, out=signal), lambda output: output > 0),
-    "tanh": (lambda signal: np.tanh(signal, out=signal), lambda output: 1 - output * output),
+    "relu": (_rectified, lambda output: output > 0),
+    "tanh": (lambda signal: np.tanh(signal, out=signal), _tanh_slope),
 }
 
 
@@ -99,13 +114,12 @@ def _train_block(
     parameters, momentum, smoothed = state
     gradient = np.empty_like(parameters)
     layers, gradients = network.layers(parameters), network.layers(gradient)
-    x, y = block.x.astype(np.float32), block.y.astype(np.float32)
     rng = generator(epochs.start, block.row_id[0])
     batches = math.ceil(len(block) / _BATCH_ROWS)
     for epoch in epochs:
         loss = np.zeros(len(parameters))
         for place, batch in enumerate(np.array_split(rng.permutation(len(block)), batches), start=1):
-            loss += network.backward(layers, gradients, x[batch], y[batch], fitting[:, batch])
+            loss += network.backward(layers, gradients, block.x.take(batch, axis=0), block.y[batch], fitting[:, batch])
             # The offset keeps the moments of idle weights from decaying into slow subnormals.
             gradient += 1e-15
             momentum += (1 - _MOMENTUM) * (gradient - momentum)
@@ -127,54 +141,68 @@ def _dealt(rows: Rows) -> HeldBlocks:
     return rows.regrouped(lambda block: (uniform(block.row_id, DEFAULT_SEED) * blocks).astype(int), blocks)
 
 
-class NetworkLearner(IterativeLearner):
-    separate_by = ("hidden_layers", "activation", "alpha", "max_iter")
+def _centred(mean: np.ndarray, precision: type, block: Block) -> Block:
+    """Centring only moves the biases' starting point, and it lets single precision do for training."""
+    return replace(block, x=(block.x - mean[:-1]).astype(precision), y=(block.y - mean[-1]).astype(precision))
 
-    def fit(self, rows: Rows, trials: Sequence[Trial], folds: Sequence[int]) -> Predictor:
-        """All networks on the same features train on one copy of the blocks."""
-        with ExitStack() as stack:
-            sets = {trial.columns for trial in trials}
-            dealt = {columns: stack.enter_context(_dealt(rows.select(columns)).held()) for columns in sets}
-            for blocks in dealt.values():
-                # Fills the cache, which the fits would otherwise race to do.
-                blocks.total(len, 8)
 
-            def fit_variants(own: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
-                return self._fit_on(dealt[own.selected_from()[1]], own, variants, folds)
+class _Training:
+    """One network for all folds: its shared parameters and moments, and how far it has come."""
+
+    def __init__(self, rows: Rows, folds: int, hidden_layers: str, activation: str, alpha: float, max_passes: int):
+        summary, hidden = rows.summary(), map(int, hidden_layers.split(","))
+        self.network, self.passes = _Architecture((rows.width, *hidden, 1), activation, alpha), 0
+        parameters = self.network.initial(folds, summary.std[-1])
+        self.shared = np.stack([parameters, 0 * parameters, 0 * parameters], dtype=np.float32)
+        self._stride = math.ceil(_STEPS_PER_MERGE / math.ceil(rows.count / _block_count(rows) / _BATCH_ROWS))
+        self._max_passes, self._least_gain = max_passes, _TOLERANCE * summary.scale[-1] ** 2
+        self._least_loss, self._idle_merges = np.inf, 0
 
-            return self.fit_groups(rows, trials, folds, fit_variants)
+    @property
+    def next_epochs(self) -> range:
+        """Empty once training has ended."""
+        stride = self._stride if self._idle_merges < _PATIENCE else 0
+        return range(self.passes, min(self.passes + stride, self._max_passes))
 
+    def merge(self, summed: np.ndarray, loss: np.ndarray, count: np.ndarray) -> None:
+        self.shared, loss, self.passes = summed / count[:, None], loss / count, self.next_epochs.stop
+        self._idle_merges = 0 if np.any(self._least_loss - loss >= self._least_gain) else self._idle_merges + 1
+        self._least_loss = np.minimum(self._least_loss, loss)
+
+
+def _train_together(blocks: HeldBlocks, folds: Sequence[int], trainings: Sequence[_Training]) -> None:
+    """Each pass serves all networks that have not ended yet."""
+
+    def train(starts: Sequence[tuple], block: Block) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+        return enumerate(_train_block(*start, block, block.fitted_by(folds)) for start in starts)
+
+    while trainings := [own for own in trainings if own.next_epochs]:
+        starts = [(own.network, own.shared, own.next_epochs) for own in trainings]
+        for place, totals in blocks.totals(partial(train, starts), sum(own.shared.nbytes for own in trainings)).items():
+            trainings[place].merge(*totals)
+
+
+class NetworkLearner(IterativeLearner):
     def fit_variants(self, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
-        with _dealt(rows).held() as dealt:
-            return self._fit_on(dealt, rows, variants, folds)
-
-    def _fit_on(self, dealt: HeldBlocks, rows: Rows, variants: Sequence[Params], folds: Sequence[int]) -> Predictor:
-        params, summary = variants[0], rows.summary()
-        hidden = tuple(int(units) for units in params["hidden_layers"].split(","))
-        network = _Architecture((rows.width, *hidden, 1), params["activation"], params["alpha"])
-
-        def centred(block: Block) -> Block:
-            # Centring only moves the biases' starting point, and it lets single precision do.
-            return replace(block, x=block.x - summary.mean[:-1], y=block.y - summary.mean[-1])
-
-        def train(shared: np.ndarray, epochs: range, block: Block) -> tuple[np.ndarray, ...]:
-            return _train_block(network, shared, epochs, centred(block), block.fitted_by(folds))
-
-        parameters = network.initial(len(folds), summary.std[-1])
-        shared = np.stack([parameters, 0 * parameters, 0 * parameters], dtype=np.float32)
-        stride = math.ceil(_STEPS_PER_MERGE / math.ceil(rows.count / _block_count(rows) / _BATCH_ROWS))
-        least_loss, idle_merges, passes = np.inf, 0, 0
-        while passes < params["max_iter"] and idle_merges < _PATIENCE:
-            epochs = range(passes, min(passes + stride, params["max_iter"]))
-            summed, loss, count = dealt.total(partial(train, shared, epochs), shared.nbytes)
-            shared, loss, passes = summed / count[:, None], loss / count, epochs.stop
-            gained = np.any(least_loss - loss >= _TOLERANCE * summary.scale[-1] ** 2)
-            least_loss, idle_merges = np.minimum(least_loss, loss), 0 if gained else idle_merges + 1
-        layers = network.layers(shared[0].astype(float))
+        """All networks on the same features train on one copy of the blocks."""
+        by_settings = {own: _Training(rows, len(folds), *own) for own in dict.fromkeys(map(_settings, variants))}
+        distinct, mean = list(by_settings.values()), rows.summary().mean
+        jobs = math.ceil(len(distinct) / _NETWORKS_PER_PASS)
+        with _dealt(rows).viewed(partial(_centred, mean, np.float32)).held() as blocks:
+            if jobs > 1:
+                # Fills the cache, which the jobs would otherwise race to do.
+                blocks.total(len, 8)
+            rows.fit_each(partial(_train_together, blocks, folds), [distinct[job::jobs] for job in range(jobs)])
+        trained = [by_settings[_settings(params)] for params in variants]
+        models = [(own.network, own.shared[0].astype(float)) for own in trained]
 
         def predict(block: Block) -> np.ndarray:
-            by_model = network.forward(layers, centred(block).x)[-1]
-            predicted = by_model[block.predicted_by(folds), np.arange(len(block)), 0]
-            return np.tile(predicted + summary.mean[-1], (len(variants), 1))
-
-        return Fitted(predict, {"passes": passes})
+            x, model_of = _centred(mean, float, block).x, block.predicted_by(folds)
+            predicted = np.empty((len(models), len(block)))
+            for model in np.unique(model_of):
+                held = x[model_of == model]
+                for line, (network, parameters) in zip(predicted, models):
+                    line[model_of == model] = network.forward(network.layers(parameters[[model]]), held)[-1].ravel()
+            return predicted + mean[-1]
+
+        return Fitted(predict, [{"passes": own.passes} for own in trained])
